@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,7 @@ def _in_order(points: DataFrame, series: list[str], span: Fraction) -> DataFrame
         {
             "_position": F.row_number().over(along),
             "_previous": F.lag("_x").over(along),
+            "_next": F.lead("_x").over(along),
             "_last": F.max("_x").over(whole),
             "n": F.count("*").over(whole),
         }
@@ -83,72 +85,82 @@ def _in_order(points: DataFrame, series: list[str], span: Fraction) -> DataFrame
 
 
 def _with_neighbourhoods(targets: DataFrame, ordered: Measured, series: list[str]) -> DataFrame:
-    """Add each target's first neighbour ``_start``, bandwidth ``_reach`` and nearest x ``_origin``.
+    """Add each target's first neighbour ``_start``, its bandwidth ``_reach``, and the x of its nearest points.
 
-    Moving right, the neighbourhood changes halfway between the point it loses and the one it gains,
-    and the nearest point changes halfway between two points. A target takes the last such changes.
+    Moving right, a run of nearest points changes halfway between the point it loses and the one it
+    gains. A target takes the last change of the run of one, of two, and of a whole neighbourhood.
     """
-    ends = ordered.view(ordered.frame.select(*series, *named(_position="_position - _size + 1", _high="_x")))
-    runs = lookup(ordered.frame, ends, [*series, "_position"], "inner", null_safe=True)
-    run_changes = runs.select(*series, "_high", *named(x0="(_previous + _high) / 2", _start="_position", _low="_x"))
-    nearest_changes = ordered.frame.select(*series, *named(x0="(_previous + _x) / 2", _origin="_x"))
-    events = targets.unionByName(run_changes, True).unionByName(nearest_changes, True)
 
-    # Each target fans out to its neighbours next, so Spark must not merge these small partitions.
-    events = events.repartition(shuffle_width(targets.sparkSession), *series)
+    def changes(runs: DataFrame, gained: str, **values: str) -> DataFrame:
+        return runs.dropna(subset=gained).select(*series, *named(x0=f"(_previous + {gained}) / 2", **values))
+
+    ends = ordered.view(ordered.frame.select(*series, *named(_position="_position - _size + 1", _end="_x")))
+    neighbourhoods = lookup(ordered.frame, ends, [*series, "_position"], "inner", null_safe=True)
+    events = (
+        targets.unionByName(changes(ordered.frame, "_x", _nearest="_x"), True)
+        .unionByName(changes(ordered.frame, "_next", _left="_x", _right="_next"), True)
+        .unionByName(changes(neighbourhoods, "_end", _start="_position", _low="_x", _high="_end"), True)
+    )
     so_far = Window.partitionBy(*series).orderBy("x0", "n").rowsBetween(Window.unboundedPreceding, 0)
-    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("_start", "_low", "_high", "_origin")}
-    located = events.withColumns(latest).dropna(subset="n")
+    latest = {name: F.last(name, True).over(so_far) for name in events.columns if name not in targets.columns}
+    # Each target fans out to its neighbours next, so Spark must not merge these small partitions.
+    spread = events.repartition(shuffle_width(targets.sparkSession), *series)
+    located = spread.withColumns(latest).dropna(subset="n")
     return located.withColumn("_reach", F.expr("greatest(abs(_low - x0), abs(_high - x0))"))
 
 
 def _weighted_sums(targets: DataFrame, ordered: Measured, series: list[str], identity: list[str]) -> DataFrame:
-    """Sum the powers of u by weight (s), by weight times y (t) and by squared weight (q).
+    """Sum the products of the basis 1, u, v by weight (s), by squared weight (q), and with y (t).
 
-    u is measured from the nearest point and not from x0, which keeps the sums well conditioned
-    when x0 lies in a long gap.
+    This is Newton's basis at the two nearest points. Unlike plain powers of x, it keeps the sums
+    well conditioned next to a long gap in the series.
     """
-    wanted = targets.withColumn("_position", F.expr("explode(sequence(_start, _start + _size - 1))"))
+
+    def basis_at(x: str, suffix: str) -> list[str]:
+        return [f"{x} - _nearest AS u{suffix}", f"({x} - _left) * ({x} - _right) AS v{suffix}"]
+
+    wanted = targets.selectExpr("*", *basis_at("x0", "0"), "explode(sequence(_start, _start + _size - 1)) AS _position")
     values = ordered.view(ordered.frame.select(*series, "_position", "_x", "_y"))
     neighbours = (
         lookup(wanted, values, [*series, "_position"], null_safe=True)
-        .selectExpr("*", "_x - _origin AS u", "coalesce(try_divide(abs(_x - x0), _reach), 1) AS _distance")
-        .selectExpr("*", "1 - _distance * _distance * _distance AS _closeness")
+        .selectExpr("*", *basis_at("_x", ""), "if(_reach > 0, (_reach - abs(_x - x0)) / _reach, 0) AS _slack")
+        # 1 - (distance / reach)^3, in a form that stays accurate near the edge of the neighbourhood.
+        .selectExpr("*", "_slack * (3 - _slack * (3 - _slack)) AS _closeness")
         .selectExpr("*", "_closeness * _closeness * _closeness AS w")
     )
-    sums = {"_weighted": "count_if(w > 0)"}
-    for name, factor, powers in (("s", "w", 5), ("t", "w * _y", 3), ("q", "w * w", 5)):
-        sums |= {f"{name}{power}": f"sum({factor}{' * u' * power})" for power in range(powers)}
-    return neighbours.groupBy(*identity, "_origin").agg(*named(**sums))
+    basis = ("1", "u", "v")
+    sums = {"_weighted": "count_if(w > 0)"} | {f"t{i}": f"sum(w * _y * {term})" for i, term in enumerate(basis)}
+    for i, j in combinations_with_replacement(range(3), 2):
+        sums |= {f"s{i}{j}": f"sum(w * {basis[i]} * {basis[j]})", f"q{i}{j}": f"sum(w * w * {basis[i]} * {basis[j]})"}
+    return neighbours.groupBy(*identity, "u0", "v0").agg(*named(**sums))
 
 
 def _solve(sums: DataFrame) -> DataFrame:
     """Solve the 3 x 3 normal equations by cofactors.
 
-    A neighbour's coefficient in the fit is ``w * (c0 + c1 * u + c2 * u^2)``, and ``_gain`` is the
+    A neighbour's coefficient in the fit is ``w * (c0 + c1 * u + c2 * v)``, and ``_gain`` is the
     sum of the squared coefficients.
     """
     cofactors = sums.selectExpr(
         "*",
-        "x0 - _origin AS u0",
-        "s2 * s4 - s3 * s3 AS a00",
-        "s2 * s3 - s1 * s4 AS a01",
-        "s1 * s3 - s2 * s2 AS a02",
-        "s0 * s4 - s2 * s2 AS a11",
-        "s1 * s2 - s0 * s3 AS a12",
-        "s0 * s2 - s1 * s1 AS a22",
+        "s11 * s22 - s12 * s12 AS a00",
+        "s02 * s12 - s01 * s22 AS a01",
+        "s01 * s12 - s02 * s11 AS a02",
+        "s00 * s22 - s02 * s02 AS a11",
+        "s01 * s02 - s00 * s12 AS a12",
+        "s00 * s11 - s01 * s01 AS a22",
     )
-    determinant = "if(_weighted >= 3, s0 * a00 + s1 * a01 + s2 * a02, NULL)"
+    determinant = "if(_weighted >= 3, s00 * a00 + s01 * a01 + s02 * a02, NULL)"
     coefficients = cofactors.selectExpr(
         "*",
-        f"try_divide(a00 + u0 * (a01 + u0 * a02), {determinant}) AS c0",
-        f"try_divide(a01 + u0 * (a11 + u0 * a12), {determinant}) AS c1",
-        f"try_divide(a02 + u0 * (a12 + u0 * a22), {determinant}) AS c2",
+        f"try_divide(a00 + u0 * a01 + v0 * a02, {determinant}) AS c0",
+        f"try_divide(a01 + u0 * a11 + v0 * a12, {determinant}) AS c1",
+        f"try_divide(a02 + u0 * a12 + v0 * a22, {determinant}) AS c2",
     )
     return coefficients.selectExpr(
         "*",
         "c0 * t0 + c1 * t1 + c2 * t2 AS fit",
-        "c0 * c0 * q0 + 2 * c0 * c1 * q1 + (c1 * c1 + 2 * c0 * c2) * q2 + 2 * c1 * c2 * q3 + c2 * c2 * q4 AS _gain",
+        "c0 * c0 * q00 + c1 * c1 * q11 + c2 * c2 * q22 + 2 * (c0 * c1 * q01 + c0 * c2 * q02 + c1 * c2 * q12) AS _gain",
     )
 
 

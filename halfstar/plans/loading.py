@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.calendar import calendar_month
 from halfstar.functions.scale import is_valid
 from halfstar.operators.joins import lookup
+from halfstar.plans.files import import_movies, import_ratings
 from halfstar.runtime.materialize import materialize
 from halfstar.runtime.session import fresh_path
-from halfstar.sources.dumps import load_dump, parse_movies, parse_ratings, read_lines, write_lines
+from halfstar.sources.dumps import parse_movies, parse_ratings, write_lines
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_catalog, read_table
 
@@ -31,14 +32,12 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ratings_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rating dump from text files into a stored table, and quarantine its broken lines."""
-    lines = _as_text_files(read_table(spark, data_dir, "rating_lines"))
-    return load_dump(lines, parse_ratings, Store(spark, output_dir), "ratings")
+    return import_ratings(spark, _restore_dump(spark, data_dir, "rating_lines"), output_dir)
 
 
 def load_movies_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the movie dump from text files into a stored catalog, and quarantine its broken lines."""
-    lines = _as_text_files(read_table(spark, data_dir, "movie_lines"))
-    return load_dump(lines, parse_movies, Store(spark, output_dir), "movies")
+    return import_movies(spark, _restore_dump(spark, data_dir, "movie_lines"), output_dir)
 
 
 def build_rating_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,8 +51,8 @@ def build_rating_facts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return draft.read("facts")
 
 
-def _as_text_files(archived: DataFrame) -> DataFrame:
-    """Restore a dump that is archived as a table of lines to text files, and read those."""
-    path = fresh_path(archived.sparkSession, "dump")
-    write_lines(archived, path)
-    return read_lines(archived.sparkSession, path)
+def _restore_dump(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Write a dump that is archived as a table of lines back to text files, and return their folder."""
+    path = fresh_path(spark, "dump")
+    write_lines(read_table(spark, data_dir, name), path)
+    return path

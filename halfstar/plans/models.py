@@ -87,14 +87,13 @@ def predict_clamped(spark: SparkSession, data_dir: str, penalty: float = DEFAULT
 
 def explain_predictions(spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Every held-back rating with the mean, five effects and user bounds that make up its prediction."""
-    predictions = fit_history(spark, data_dir, CLAMPED, penalty).transform(_requests(spark, data_dir))
+    predictions = fit_history(spark, data_dir, CLAMPED, penalty).transform(_described_requests(spark, data_dir))
     return predictions.select("probe_id", "mu", *[term.effect for term in CLAMPED.terms], *BOUNDS)
 
 
 def predict_with_fallback(spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Predict every request from whichever effects are known; a new movie still has genres and a year."""
-    catalog = materialize(read_catalog(spark, data_dir).drop("title"))
-    requests = lookup(_requests(spark, data_dir), catalog, MOVIE.key)
+    requests = _described_requests(spark, data_dir)
     effects = [term.effect for term in CLAMPED.terms]
     n_known = " + ".join(f"int({effect} IS NOT NULL)" for effect in effects)
     known = fit_history(spark, data_dir, CLAMPED, penalty).transform(requests).select("*", *named(n_known=n_known))
@@ -160,6 +159,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(read_table(spark, data_dir, "probe_ratings")).drop("rating")
 
 
+def _described_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests with genres and year from the catalog; a model knows these only for the movies it has seen."""
+    return lookup(_requests(spark, data_dir), materialize(read_catalog(spark, data_dir).drop("title")), MOVIE.key)
+
+
 def _predict_requests(spark: SparkSession, data_dir: str, spec: ModelSpec, penalty: float) -> DataFrame:
     predictions = fit_history(spark, data_dir, spec, penalty).transform(_requests(spark, data_dir))
     return predictions.select("probe_id", "user_id", "movie_id", "raw_pred", "pred")

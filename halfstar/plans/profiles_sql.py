@@ -31,15 +31,20 @@ near AS (
     SELECT t.*, x, y, abs(x - x0) AS d, count(*) OVER target AS n, row_number() OVER (target ORDER BY d) AS nth
     FROM targets t JOIN points p ON t.series IS NOT DISTINCT FROM p.series
     WINDOW target AS (PARTITION BY t.series, step, x0)),
+reached AS (
+    SELECT *, max(d) FILTER (nth <= 3 * n // 10) OVER target AS h,
+           max(x) FILTER (nth = 1) OVER target AS x1, max(x) FILTER (nth = 2) OVER target AS x2
+    FROM near WINDOW target AS (PARTITION BY series, step, x0) QUALIFY d < h),
 weighted AS (
-    SELECT *, pow(1 - pow(d / h, 3), 3) AS w
-    FROM (SELECT *, max(d) FILTER (nth <= 3 * n // 10) OVER (PARTITION BY series, step, x0) AS h FROM near) WHERE d < h),
+    SELECT *, pow((h - d) * (h * h + h * d + d * d) / pow(h, 3), 3) AS w, x - x1 AS u, u::DOUBLE * (x - x2) AS v
+    FROM reached),
 linear AS (
-    SELECT *, x - sum(w * x) OVER target / sum(w) OVER target AS p, p + (x0 - x) AS p0
+    SELECT *, sum(w * u) OVER target / sum(w) OVER target AS mean_u,
+           sum(w * v) OVER target / sum(w) OVER target AS mean_v, u - mean_u AS p, x0 - x1 - mean_u AS p0
     FROM weighted WINDOW target AS (PARTITION BY series, step, x0) QUALIFY count(*) OVER target >= 3),
 quadratic AS (
-    SELECT *, sum(w * p * p * p) OVER target / sum(w * p * p) OVER target AS a,
-           sum(w * p * p) OVER target / sum(w) OVER target AS b, p * p - a * p - b AS q, p0 * p0 - a * p0 - b AS q0
+    SELECT *, sum(w * p * (v - mean_v)) OVER target / sum(w * p * p) OVER target AS slope,
+           v - mean_v - slope * p AS q, (x0 - x1) * (x0 - x2) - mean_v - slope * p0 AS q0
     FROM linear WINDOW target AS (PARTITION BY series, step, x0)),
 coefficients AS (
     SELECT *, w * (1 / sum(w) OVER target + p * p0 / sum(w * p * p) OVER target + q * q0 / sum(w * q * q) OVER target) AS l

@@ -23,6 +23,7 @@ from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE, USER, Term
 from halfstar.operators.joins import lookup
 from halfstar.runtime.materialize import Measured, materialize
 from halfstar.sources.store import Draft, Store
+from halfstar.streaming.merging import append_new_events
 
 TRIPLE = (USER.key, MOVIE.key, "rating")
 LOGS = ("history", "events")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.runtime.materialize import parameter_table
 from halfstar.sources.tables import SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -22,6 +24,18 @@ def data_set(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def table(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
+    """A table of literal rows."""
+    return parameter_table(spark, rows, schema)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
