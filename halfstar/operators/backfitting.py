@@ -62,7 +62,7 @@ class _Backfit:
     def __init__(self, rows: DataFrame, catalog: DataFrame, fits: Fits):
         self.fits = fits
         self.penalty = double_sql(fits.penalties[0])
-        self.rows = stage(rows.select(MOVIE.key, USER.key, MONTH.key, "rating"), USER.key)
+        self.rows = stage(rows.select(MOVIE.key, USER.key, MONTH.key, "rating"))
         self.hot = HotKeys(self.rows)
         self.tables: dict[Term, Measured] = {}
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import CALENDAR_YEARS, utc_date
 from halfstar.functions.metrics import count_missing, rmse
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE_USER, EffectModel, ModelSpec, fit_effects
+from halfstar.operators.joins import HotKeys, cluster_by
 from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, assign_folds
 from halfstar.runtime.materialize import collect_bounded, parameter_table, stage
 
@@ -45,7 +46,7 @@ def learning_curve_scores(
     settings: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Deal ``train`` into folds, and score ``test`` with a fit on the first one, two, ... ``folds``."""
-    dealt = stage(assign_folds(train, settings).drop(settings.id_column), settings.keys[0])
+    dealt = stage(cluster_by(assign_folds(train, settings), settings.keys[0], HotKeys(train)).drop(settings.id_column))
     counts = range(1, settings.folds + 1)
     model = fit_effects(dealt, spec, penalty, subsets=[F.expr(f"fold <= {count}") for count in counts])
     return _score_subsets(model, model.transform(test), "folds", counts)

@@ -12,8 +12,10 @@ fifty fits take the scans and shuffles of one, and no rating is ever copied per
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,18 +118,14 @@ class Fits:
         joined = ", ".join(values)
         return f"array({joined})" if len(self) > 1 else joined
 
-    def at(self, column: str, index: int) -> str:
+    def at(self, column: str, index: int | str) -> str:
         """SQL that takes one value out of a column."""
         return f"`{column}`[{index}]" if len(self) > 1 else f"`{column}`"
 
-    def shrink(self, centres: Sequence[float | None]) -> str:
-        """SQL for every fit's effect from ``_n`` and ``_total``, less each subset's centre."""
-        if len(self) == 1:
-            return f"(_total - _n * {double_sql(centres[0])}) / (_n + {double_sql(self.penalties[0])})"
-        subset = f"int(fit div {len(self.penalties)})"
-        centre = f"{doubles_sql(centres)}[{subset}]"
-        penalty = f"{doubles_sql(self.penalties)}[fit % {len(self.penalties)}]"
-        return f"transform(_total, (total, fit) -> (total - _n[{subset}] * {centre}) / (_n[{subset}] + {penalty}))"
+    def shrink(self, counts: Sequence[str], totals: Sequence[str]) -> str:
+        """SQL for every fit's effect, given SQL for the count of each subset and the total of each fit."""
+        penalties = cycle(map(double_sql, self.penalties))
+        return self.pack(f"{totals[fit]} / ({counts[subset]} + {next(penalties)})" for fit, subset in self.each())
 
 
 @dataclass(frozen=True)
@@ -149,32 +147,39 @@ class EffectModel:
 
         ``subset`` names, from 0, the one training subset whose fits predict a row; by default all
         do. Adds ``subset``, ``lam``, ``mu``, each term's effect and count, the bounds of a clamped
-        model, ``raw_pred`` and ``pred``. A level that training did not see gives null.
+        model, ``raw_pred`` and ``pred``. A level that training did not see gives null. Keys that
+        came from a catalog are known only for the levels of the first term that training saw,
+        unless the rows bring their own.
         """
-        hot = HotKeys(rows)
-        if len(self.fits) == 1:
-            rows = attach_effects(rows, self.tables, hot)
-            rows = rows.select("*", *named(subset="0", lam=double_sql(self.fits.penalties[0])))
-        elif subset is None:
-            rows = attach_effects(rows, self.tables, hot)
-            rows = rows.select("*", *named(subset=f"explode(sequence(0, {self.fits.subsets - 1}))"))
-            rows = self._row_per_penalty(self._keep_subset(rows, *self.spec.terms))
-        else:
-            rows = attach_effects(rows.withColumn("subset", subset), self.tables, hot, self._keep_subset)
-            rows = self._row_per_penalty(rows)
-        rows = rows.withColumn("mu", F.expr(f"{doubles_sql(self.means)}[subset]"))
-        return rows.withColumns({"raw_pred": self.spec.raw_prediction(), "pred": self.spec.prediction()})
-
-    def _keep_subset(self, rows: DataFrame, *terms: Term) -> DataFrame:
         width = len(self.fits.penalties)
-        per_subset = [term.count for term in terms] + list(BOUNDS if self.spec.clamp_by in terms else ())
-        columns = {name: f"`{name}`[subset]" for name in per_subset}
-        columns |= {term.effect: f"slice(`{term.effect}`, subset * {width} + 1, {width})" for term in terms}
-        return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+        first_fit = dict.fromkeys(self.tables, f"subset * {width}")
+
+        def keep_own_subset(joined: DataFrame, term: Term) -> DataFrame:
+            """Spare the next shuffle the effects of all the other subsets."""
+            if subset is None or self.fits.subsets == 1 or self.tables[term].fits_broadcast:
+                return joined
+            first_fit[term] = "0"
+            return joined.withColumn(term.effect, F.expr(f"slice(`{term.effect}`, subset * {width} + 1, {width})"))
 
-    def _row_per_penalty(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr("*", f"posexplode({doubles_sql(self.fits.penalties)}) AS (_fit, lam)")
-        return rows.withColumns({term.effect: F.expr(f"`{term.effect}`[_fit]") for term in self.spec.terms}).drop("_fit")
+        labelled = rows if subset is None else rows.withColumn("subset", subset)
+        joined = attach_effects(labelled, self.tables, HotKeys(rows), keep_own_subset)
+        if subset is None:
+            joined = joined.selectExpr("*", f"{_each_index(self.fits.subsets)} AS subset")
+
+        at = self.fits.at
+        per_subset = [term.count for term in self.tables] + list(BOUNDS if self.spec.clamp_by else ())
+        values = {
+            "lam": f"{doubles_sql(self.fits.penalties)}[_penalty]",
+            "mu": f"{doubles_sql(self.means)}[subset]",
+            **{name: at(name, "subset") for name in per_subset},
+            **{term.effect: at(term.effect, f"{start} + _penalty") for term, start in first_fit.items()},
+        }
+        return (
+            joined.selectExpr("*", f"{_each_index(width)} AS _penalty")
+            .withColumns({name: F.expr(sql) for name, sql in values.items()})
+            .withColumns({"raw_pred": self.spec.raw_prediction(), "pred": self.spec.prediction()})
+            .drop("_penalty")
+        )
 
 
 def attach_effects(
@@ -214,61 +219,22 @@ def fit_effects(
     penalties = penalties if isinstance(penalties, Iterable) else [penalties]
     subsets = [F.lit(True)] if subsets is None else subsets
     fits = Fits(tuple(dict.fromkeys(map(float, penalties))), len(subsets))
-    residuals: _Residuals = _RowResiduals(rows, spec, fits, subsets)
-
-    leading = spec.terms[0]
-    totals = residuals.totals([leading])
+    residuals = _RatingResiduals(rows, spec, fits, subsets)
     if borrowed := [term.key for term in spec.terms if term.key not in rows.columns]:
         if catalog is None:
             raise ValueError(f"the rows lack {', '.join(borrowed)}, and no catalog was given")
-        totals = totals.join(catalog.select(leading.key, *borrowed), leading.key, "left")
-    means, sizes, table = _fit_leading_term(totals, leading, fits)
-    residuals.centres = means
-    tables = {leading: table}
+        catalog = catalog.select(spec.terms[0].key, *borrowed)
 
+    tables = {spec.terms[0]: residuals.fit_means_and(spec.terms[0], catalog if borrowed else None)}
+    means, sizes = residuals.means, residuals.sizes
     for position, term in enumerate(spec.terms[1:], start=1):
-        residuals.subtract(spec.terms[position - 1], table)
         residuals = residuals.condensed_for(spec.terms[position:])
-        table = materialize(_shrunk(residuals.totals([term]), term, fits, [0.0] * fits.subsets), **_null_check(term))
-        _reject_null_level(table, term)
-        tables[term] = table
+        tables[term] = residuals.fit(term)
     return EffectModel(spec, fits, means, sizes, tables)
 
 
-def _fit_leading_term(
-    totals: DataFrame, term: Term, fits: Fits
-) -> tuple[tuple[float | None, ...], tuple[int, ...], Measured]:
-    """Return the subsets' means and sizes and the term's table. The means need no pass of their own."""
-    subsets = range(fits.subsets)
-    stored = materialize(
-        totals,
-        **{f"size_{subset}": f"sum({fits.at('_n', subset)})" for subset in subsets},
-        **{f"total_{subset}": f"sum({fits.at('_total', subset * len(fits.penalties))})" for subset in subsets},
-        **_null_check(term),
-    )
-    _reject_null_level(stored, term)
-    sizes = tuple(stored.facts[f"size_{subset}"] or 0 for subset in subsets)
-    means = tuple(stored.facts[f"total_{subset}"] / size if size else None for subset, size in enumerate(sizes))
-    if not all(mean is None or math.isfinite(mean) for mean in means):
-        raise ValueError("every training row needs a finite target")
-    return means, sizes, stored.view(_shrunk(stored.frame, term, fits, means))
-
-
-def _shrunk(totals: DataFrame, term: Term, fits: Fits, centres: Sequence[float | None]) -> DataFrame:
-    return totals.withColumn(term.effect, F.expr(fits.shrink(centres))).drop("_total").withColumnRenamed("_n", term.count)
-
-
-def _null_check(term: Term) -> dict[str, str]:
-    return {"null_levels": f"count_if(`{term.key}` IS NULL)"}
-
-
-def _reject_null_level(table: Measured, term: Term) -> None:
-    if table.facts["null_levels"] and not term.null_is_level:
-        raise ValueError(f"{term.key} is null in some training rows")
-
-
-class _Residuals:
-    """What the effects so far leave unexplained, as cells that hold ``_n`` rows summing to ``_total``."""
+class _Residuals(ABC):
+    """What the effects that have been fitted so far leave unexplained."""
 
     def __init__(self, frame: DataFrame, fits: Fits):
         self.frame = frame
@@ -276,34 +242,38 @@ class _Residuals:
         self.hot = HotKeys(frame)
         self.subtracted: dict[Term, Measured] = {}
 
-    def subtract(self, term: Term, table: Measured) -> None:
-        self.subtracted[term] = table
+    @abstractmethod
+    def counts(self) -> list[str]:
+        """For each subset, a SQL aggregate of the number of ratings."""
 
-    def totals(self, terms: Sequence[Term]) -> DataFrame:
-        """``_n`` and ``_total`` of the residuals for each combination of the terms' levels."""
-        joined = attach_effects(self.frame, self.subtracted, self.hot)
-        return joined.groupBy(*[term.key for term in terms]).agg(*named(**self._aggregates(terms)))
+    @abstractmethod
+    def totals(self) -> list[str]:
+        """For each fit, a SQL aggregate of the sum of the residuals."""
+
+    def bounds(self, term: Term) -> dict[str, str]:
+        """Further SQL aggregates that a term's table needs."""
+        return {}
 
     def condensed_for(self, remaining: Sequence[Term]) -> _Residuals:
         """The cheapest form of the residuals from which to fit the remaining terms."""
         return self
 
+    def fit(self, term: Term) -> Measured:
+        """Fit a term, subtract its effect from the residuals, and return its table."""
+        columns = {term.count: self.fits.pack(self.counts()), term.effect: self.fits.shrink(self.counts(), self.totals())}
+        self.subtracted[term] = _store_levels(self._aggregate([term], columns | self.bounds(term)), term)
+        return self.subtracted[term]
+
+    def _aggregate(self, terms: Sequence[Term], columns: Mapping[str, str]) -> DataFrame:
+        joined = attach_effects(self.frame, self.subtracted, self.hot)
+        return joined.groupBy(*[term.key for term in terms]).agg(*named(**columns))
+
     def _effects(self, fit: int) -> list[str]:
         return [self.fits.at(term.effect, fit) for term in self.subtracted]
 
-    def _aggregates(self, terms: Sequence[Term]) -> dict[str, str]:
-        at = self.fits.at
-        return {
-            "_n": self.fits.pack(f"sum({at('_n', subset)})" for subset in range(self.fits.subsets)),
-            "_total": self.fits.pack(
-                f"sum({at('_total', fit)} - {at('_n', subset)} * ({' + '.join(self._effects(fit)) or 0}))"
-                for fit, subset in self.fits.each()
-            ),
-        }
 
-
-class _RowResiduals(_Residuals):
-    """The same, still as one row per rating, with a flag for each subset that the rating trains."""
+class _RatingResiduals(_Residuals):
+    """One row per rating, with a flag for each subset that it trains."""
 
     def __init__(self, rows: DataFrame, spec: ModelSpec, fits: Fits, subsets: Sequence[Column]):
         keys = [term.key for term in spec.terms if term.key in rows.columns]
@@ -316,7 +286,43 @@ class _RowResiduals(_Residuals):
             self.filters = [f" FILTER (WHERE _in_{i})" for i in range(len(subsets))]
         super().__init__(frame, fits)
         self.clamp_by = spec.clamp_by
-        self.centres: Sequence[float | None] = [0.0] * len(subsets)
+        self.means: tuple[float | None, ...] = ()
+        self.sizes: tuple[int, ...] = ()
+
+    def fit_means_and(self, term: Term, catalog: DataFrame | None) -> Measured:
+        """Like ``fit``, for the first term. Its sums also give the means, which so need no pass of their own."""
+        counts = {f"_count_{subset}": sql for subset, sql in enumerate(self.counts())}
+        sums = {f"_sum_{subset}": sql for subset, sql in enumerate(self._per_subset("sum(_target)"))}
+        levels = self._aggregate([term], counts | sums | self.bounds(term))
+        described = levels if catalog is None else levels.join(catalog, term.key, "left")
+        stored = _store_levels(described, term, **{name: f"sum({name})" for name in counts | sums})
+
+        self.sizes = tuple(stored.facts[name] or 0 for name in counts)
+        self.means = tuple(stored.facts[name] / size if size else None for name, size in zip(sums, self.sizes))
+        if not all(mean is None or math.isfinite(mean) for mean in self.means):
+            raise ValueError("every training row needs a finite target")
+
+        centred = [f"({total} - {n} * {double_sql(mean)})" for total, n, mean in zip(sums, counts, self.means)]
+        effect = self.fits.shrink(list(counts), [centred[subset] for _, subset in self.fits.each()])
+        table = stored.frame.select("*", *named(**{term.count: self.fits.pack(counts), term.effect: effect}))
+        self.subtracted[term] = stored.view(table.drop(*counts, *sums), len(self.fits) - len(sums))
+        return self.subtracted[term]
+
+    def counts(self) -> list[str]:
+        return self._per_subset("count(1)")
+
+    def totals(self) -> list[str]:
+        # With the mean outside the sum, the code that Spark generates per rating is the same for any data.
+        counts = self.counts()
+        return [
+            f"(sum({' - '.join(['_target', *self._effects(fit)])}){self.filters[subset]}"
+            f" - {counts[subset]} * {double_sql(self.means[subset])})"
+            for fit, subset in self.fits.each()
+        ]
+
+    def bounds(self, term: Term) -> dict[str, str]:
+        extremes = [self.fits.pack(self._per_subset(f"{end}(_target)")) for end in ("min", "max")]
+        return dict(zip(BOUNDS, extremes)) if term == self.clamp_by else {}
 
     def condensed_for(self, remaining: Sequence[Term]) -> _Residuals:
         """Roll the ratings up to cells of the remaining terms, once that beats reading them again.
@@ -325,19 +331,36 @@ class _RowResiduals(_Residuals):
         """
         all_coarse = all(term.coarse and term != self.clamp_by for term in remaining)
         saves_shuffle = not all(table.fits_broadcast for table in self.subtracted.values())
-        if all_coarse and (len(remaining) == 2 or (len(remaining) > 2 and saves_shuffle)):
-            return _Residuals(materialize(self.totals(remaining)).frame, self.fits)
-        return self
+        if not (all_coarse and (len(remaining) == 2 or (len(remaining) > 2 and saves_shuffle))):
+            return self
+        cells = self._aggregate(remaining, {"_n": self.fits.pack(self.counts()), "_total": self.fits.pack(self.totals())})
+        return _CellResiduals(materialize(cells).frame, self.fits)
 
-    def _aggregates(self, terms: Sequence[Term]) -> dict[str, str]:
-        def per_subset(aggregate: str) -> str:
-            return self.fits.pack(aggregate + clause for clause in self.filters)
+    def _per_subset(self, aggregate: str) -> list[str]:
+        return [aggregate + clause for clause in self.filters]
+
+
+class _CellResiduals(_Residuals):
+    """Cells that each stand for ``_n`` ratings whose residuals summed to ``_total`` when they were rolled up."""
+
+    def counts(self) -> list[str]:
+        return [f"sum({self.fits.at('_n', subset)})" for subset in range(self.fits.subsets)]
+
+    def totals(self) -> list[str]:
+        at = self.fits.at
+        return [
+            f"sum({at('_total', fit)} - {at('_n', subset)} * ({' + '.join(self._effects(fit)) or 0}))"
+            for fit, subset in self.fits.each()
+        ]
+
+
+def _store_levels(levels: DataFrame, term: Term, **facts: str) -> Measured:
+    stored = materialize(levels, null_levels=f"count_if(`{term.key}` IS NULL)", **facts)
+    if stored.facts["null_levels"] and not term.null_is_level:
+        raise ValueError(f"{term.key} is null in some training rows")
+    return stored
 
-        def total(fit: int, subset: int) -> str:
-            residual = " - ".join(["_target", double_sql(self.centres[subset]), *self._effects(fit)])
-            return f"sum({residual}){self.filters[subset]}"
 
-        aggregates = {"_n": per_subset("count(1)"), "_total": self.fits.pack(total(*fit) for fit in self.fits.each())}
-        if self.clamp_by in terms:
-            aggregates |= zip(BOUNDS, (per_subset("min(_target)"), per_subset("max(_target)")))
-        return aggregates
+def _each_index(count: int) -> str:
+    """SQL that gives a row for each of 0 to ``count - 1``."""
+    return f"explode(sequence(0, {count - 1}))" if count > 1 else "0"

@@ -124,7 +124,7 @@ def score_repeated_holdouts(
 
 def mark_best(scores: DataFrame, measure: str, *parameters: str) -> DataFrame:
     """Add ``is_best`` to a table with one row per grid point; ties go to the smallest parameters."""
-    grid = scores.coalesce(1).agg(
+    grid = scores.agg(
         F.collect_list(F.struct(*scores.columns)).alias("_points"), lowest(measure, *parameters).alias("_best")
     )
     points = grid.select(F.inline(F.sort_array("_points")), "_best")

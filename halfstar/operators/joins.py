@@ -41,6 +41,15 @@ class HotKeys:
         entries = ", ".join(f"{value}L, {count}" for value, count in tasks.items())
         return F.expr(f"if({digest} IN ({digests}), map({entries})[{digest}], 1)")
 
+    def salt(self, rows: DataFrame, tasks: Column) -> Column:
+        """Which of its key's tasks a row goes to.
+
+        The partition number separates even identical rows. Row order plays no part, so a task that
+        is run again after a failure sends every row to the same place.
+        """
+        values = [F.col(f"`{name}`") for name in self._rows.columns if name in rows.columns]
+        return F.pmod(F.xxhash64(F.spark_partition_id(), *values), tasks).cast("int")
+
     def _estimate(self, digest: str) -> dict[int, int]:
         sample = self._rows.selectExpr(f"{digest} AS digest").sample(SAMPLE_FRACTION, seed=0)
         commonest = sample.rollup("digest").count().orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1)
@@ -70,15 +79,23 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast:
         return _join(rows, table.frame, keys, how, null_safe, "broadcast")
-    tasks = (hot or HotKeys(rows)).tasks_needed(keys)
+    hot = hot or HotKeys(rows)
+    tasks = hot.tasks_needed(keys)
     if tasks is None:
         return _join(rows, table.frame, keys, how, null_safe, "merge")
-    # The partition number separates even identical rows, and a retried task gets the same one.
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % tasks)
+    dealt = rows.withColumn("_salt", hot.salt(rows, tasks))
     copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return _join(dealt, copies, [*keys, "_salt"], how, null_safe, "merge").drop("_salt")
 
 
+def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Bring the rows of each key together, except hot ones, so that partial aggregation on it folds them."""
+    tasks = hot.tasks_needed([key])
+    if tasks is None:
+        return rows.repartition(key)
+    return rows.withColumn("_salt", hot.salt(rows, tasks)).repartition(key, "_salt").drop("_salt")
+
+
 def mark_seen(rows: DataFrame, known: DataFrame, flags: dict[str, str]) -> DataFrame:
     """Add a boolean column per ``flag: key`` pair: whether the row's key occurs in ``known``."""
     hot = HotKeys(rows)

@@ -28,7 +28,7 @@ def fit_jointly(rows: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: fl
     """
     if penalty <= 0:
         raise ValueError("the joint fit is unique only with a positive penalty")
-    rows = stage(rows.select(MOVIE.key, USER.key, "rating"), USER.key)
+    rows = stage(rows.select(MOVIE.key, USER.key, "rating"))
     hot = HotKeys(rows)
     start = fit_effects(rows, MOVIE_USER, penalty)
     lam, mean = double_sql(penalty), double_sql(start.means[0])

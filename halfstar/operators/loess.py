@@ -103,9 +103,7 @@ def _with_neighbourhoods(targets: DataFrame, ordered: Measured, series: list[str
     )
     so_far = Window.partitionBy(*series).orderBy("x0", "n").rowsBetween(Window.unboundedPreceding, 0)
     latest = {name: F.last(name, True).over(so_far) for name in events.columns if name not in targets.columns}
-    # Each target fans out to its neighbours next, so Spark must not merge these small partitions.
-    spread = events.repartition(shuffle_width(targets.sparkSession), *series)
-    located = spread.withColumns(latest).dropna(subset="n")
+    located = events.withColumns(latest).dropna(subset="n")
     return located.withColumn("_reach", F.expr("greatest(abs(_low - x0), abs(_high - x0))"))
 
 
@@ -119,7 +117,9 @@ def _weighted_sums(targets: DataFrame, ordered: Measured, series: list[str], ide
     def basis_at(x: str, suffix: str) -> list[str]:
         return [f"{x} - _nearest AS u{suffix}", f"({x} - _left) * ({x} - _right) AS v{suffix}"]
 
-    wanted = targets.selectExpr("*", *basis_at("x0", "0"), "explode(sequence(_start, _start + _size - 1)) AS _position")
+    # Each target is about to fan out to its neighbours, so even a single series is spread over all tasks.
+    spread = targets.repartition(shuffle_width(targets.sparkSession), *series, "step", "x0")
+    wanted = spread.selectExpr("*", *basis_at("x0", "0"), "explode(sequence(_start, _start + _size - 1)) AS _position")
     values = ordered.view(ordered.frame.select(*series, "_position", "_x", "_y"))
     neighbours = (
         lookup(wanted, values, [*series, "_position"], null_safe=True)

@@ -8,13 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.runtime.materialize import collect_bounded, materialize, parameter_table
+from halfstar.runtime.materialize import collect_bounded, materialize
 from halfstar.runtime.session import shuffle_width
 
-MIN_BUCKETS = 1 << 9
-MAX_BUCKETS = 1 << 20
-BUCKETS_PER_TASK = 8
-
 
 def shuffle_key(id_column: str, seed: int, tag: str) -> Column:
     """A row's place in a random order, as the MD5 of ``seed:tag:id``.
@@ -27,16 +23,16 @@ def shuffle_key(id_column: str, seed: int, tag: str) -> Column:
 
 def number_shuffled(rows: DataFrame, id_column: str, name: str, *, seed: int, tag: str) -> DataFrame:
     """Number the rows from 1 in the order of their ``shuffle_key``."""
-    buckets = min(max(MIN_BUCKETS, BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)), MAX_BUCKETS)
     keyed = rows.withColumn("_key", shuffle_key(id_column, seed, tag))
-    bucket = F.expr(f"int(shiftright(bigint(conv(substring(_key, 1, 6), 16, 10)) * {buckets}, 24))")
+    leading_bits = "bigint(conv(substring(_key, 1, 6), 16, 10))"
+    bucket = F.expr(f"int(shiftright({leading_bits} * {shuffle_width(rows.sparkSession)}, 24))")
     return _number_by_bucket(keyed.withColumn("_bucket", bucket), ["_key", id_column], name).drop("_key")
 
 
 def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 in an order that has no ties."""
-    ranges = rows.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())
-    return _number_by_bucket(materialize(ranges).frame, order, name)
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+    return _number_by_bucket(materialize(ranges.withColumn("_bucket", F.spark_partition_id())).frame, order, name)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -54,10 +50,12 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataF
 
 
 def _number_by_bucket(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number rows within ``_bucket``, which rises with ``order``, and add the sizes of earlier buckets."""
-    sizes = dict(sorted(collect_bounded(rows.groupBy("_bucket").count(), MAX_BUCKETS, "buckets")))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = parameter_table(rows.sparkSession, starts, "_bucket int, _offset long")
-    within = rows.withColumn("_within", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    numbered = within.join(F.broadcast(offsets), "_bucket", "left").withColumn(name, F.expr("_offset + _within"))
-    return numbered.drop("_bucket", "_offset", "_within")
+    """Sort each ``_bucket``, which rises with ``order``, in a task of its own, and count on from earlier buckets."""
+    buckets = shuffle_width(rows.sparkSession)
+    sizes = dict(collect_bounded(rows.groupBy("_bucket").count(), buckets, "buckets"))
+    starts = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=1)
+    # The lower 33 bits of this id count the rows of a partition from zero.
+    within_bucket = f"(monotonically_increasing_id() & {2**33 - 1})"
+    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_bucket] + {within_bucket}")
+    in_order = rows.repartitionById(buckets, "_bucket").sortWithinPartitions(*order)
+    return in_order.withColumn(name, number).drop("_bucket")

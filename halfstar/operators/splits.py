@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
-from halfstar.operators.joins import HotKeys, lookup, mark_seen
+from halfstar.operators.joins import HotKeys, cluster_by, lookup, mark_seen
 from halfstar.operators.ranking import number_shuffled
 from halfstar.operators.sampling import quartile_strata, stratified_draws
 from halfstar.runtime.materialize import materialize, stage
@@ -29,7 +29,7 @@ class SplitSettings:
     folds: int = 10
     id_column: str = "rating_id"
     target: str = "rating"
-    # Every held-out value of these columns must occur in training. Splits are stored by the first.
+    # Every held-out value of these columns must occur in training. Folds are stored by the first.
     keys: tuple[str, ...] = ("user_id", "movie_id")
 
     def __post_init__(self) -> None:
@@ -50,9 +50,12 @@ def stratified_sample(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT,
 
 
 def holdout(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT, tag: str = VALIDATION_TAG) -> DataFrame:
-    """Add ``drawn``, a stratified sample, and ``held_out``: drawn rows whose keys all occur undrawn."""
+    """Add ``drawn``, a stratified sample, and ``held_out``: drawn rows whose keys all occur undrawn.
+
+    Store or ``stage`` the result before making many passes over it.
+    """
     sampled = stratified_sample(rows, settings, tag).drop("stratum")
-    return stage(repair_coverage(sampled, {"held_out": "drawn"}, settings.keys), settings.keys[0])
+    return repair_coverage(sampled, {"held_out": "drawn"}, settings.keys)
 
 
 def training_and_held_out(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,26 +71,18 @@ def repeated_holdouts(rows: DataFrame, seeds: Sequence[int], settings: SplitSett
     )
     labels = {f"_held_{index}": f"_drawn_{index}" for index in range(len(seeds))}
     repaired = repair_coverage(rows.withColumns(dict(zip(labels.values(), draws))), labels, settings.keys)
-    staged = stage(repaired.drop(*labels.values()), settings.keys[0])
+    staged = stage(repaired.drop(*labels.values()))
     return staged.withColumn("held_out", F.array(*labels)).drop(*labels)
 
 
-def split_dev(outer: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
-    """Hold a test set out of the rows that an earlier ``holdout`` left for development.
+def nested_split(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> dict[str, DataFrame]:
+    """Hold out a ``validation`` set, and divide the rest into ``train`` and ``test`` in the same way.
 
-    Replaces ``drawn`` and ``held_out`` with ``drawn_outer``, ``drawn_inner`` and ``split``, which
-    is ``train``, ``test`` or ``validation``.
+    Each set has ``drawn_outer`` and ``drawn_inner``, which mark the two samples before their repair.
     """
-    outer = outer.withColumnRenamed("drawn", "drawn_outer")
-    inner = holdout(outer.where("NOT held_out").drop("held_out"), settings, TEST_TAG)
-    dev = inner.withColumnRenamed("drawn", "drawn_inner").withColumn("split", F.expr("if(held_out, 'test', 'train')"))
-    validation = outer.where("held_out").withColumns({"drawn_inner": F.lit(False), "split": F.lit("validation")})
-    return dev.unionByName(validation).drop("held_out")
-
-
-def nested_split(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
-    """Hold out a validation set, then a test set from the rest; see ``split_dev`` for the columns."""
-    return split_dev(holdout(rows, settings), settings)
+    dev, validation = training_and_held_out(stage(holdout(rows, settings)).withColumnRenamed("drawn", "drawn_outer"))
+    train, test = training_and_held_out(holdout(dev, settings, TEST_TAG).withColumnRenamed("drawn", "drawn_inner"))
+    return {"train": train, "test": test, "validation": validation.withColumn("drawn_inner", F.lit(False))}
 
 
 def assign_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
@@ -99,7 +94,8 @@ def assign_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> Da
 def cross_validation_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
     """Add ``fold`` and ``held_out``: whether the row's keys all occur in other folds, so that its fold tests it."""
     dealt = stage(assign_folds(rows, settings))
-    return stage(repair_coverage(dealt, {"held_out": "fold"}, settings.keys), settings.keys[0])
+    repaired = repair_coverage(dealt, {"held_out": "fold"}, settings.keys)
+    return stage(cluster_by(repaired, settings.keys[0], HotKeys(dealt)))
 
 
 def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
@@ -108,7 +104,7 @@ def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[s
     ``labels`` maps each new boolean column to an existing one that names the row's candidate set:
     a fold number, or true for a single draw; 0 or false means none. A candidate is held out unless
     all rows of one of its keys lie in its own set. This is one pass: a candidate that returns to
-    training covers no other. Only candidates take part in the joins.
+    training covers no other.
     """
     confined_flags = {
         f"_confined_{flag}": f"min(int(`{label}`)) = max(int(`{label}`)) AND min(int(`{label}`)) != 0"
@@ -117,16 +113,20 @@ def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[s
     by_key = rows.groupingSets([[key] for key in keys], *keys).agg(*named(**confined_flags))
     confined = materialize(by_key.where(" OR ".join(confined_flags)))
 
-    is_candidate = " OR ".join(f"int(`{label}`) != 0" for label in labels.values())
-    candidates = rows.where(is_candidate)
-    hot = HotKeys(candidates)
-    candidates = candidates.select("*", *named(**{flag: f"int(`{label}`) != 0" for flag, label in labels.items()}))
-    for key in keys:
-        of_key = confined.view(confined.frame.dropna(subset=key).select(key, *confined_flags))
+    def repaired(part: DataFrame) -> DataFrame:
+        hot = HotKeys(part)
         still_held = {flag: F.expr(f"`{flag}` AND `_confined_{flag}` IS NOT TRUE") for flag in labels}
-        candidates = lookup(candidates, of_key, key, hot=hot).withColumns(still_held).drop(*confined_flags)
-    others = rows.where(f"NOT ({is_candidate})").withColumns(dict.fromkeys(labels, F.lit(False)))
-    return candidates.unionByName(others)
+        for key in keys:
+            of_key = confined.view(confined.frame.dropna(subset=key).select(key, *confined_flags))
+            part = lookup(part, of_key, key, hot=hot).withColumns(still_held).drop(*confined_flags)
+        return part
+
+    flagged = rows.select("*", *named(**{flag: f"int(`{label}`) != 0" for flag, label in labels.items()}))
+    if confined.fits_broadcast:
+        return repaired(flagged)
+    # The joins have to shuffle, so the rows that are no candidates bypass them.
+    is_candidate = F.expr(" OR ".join(labels))
+    return repaired(flagged.where(is_candidate)).unionByName(flagged.where(~is_candidate))
 
 
 def mark_covered(candidates: DataFrame, train: DataFrame, keys: Sequence[str] = DEFAULT_SPLIT.keys) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_FIELDS
 from halfstar.operators.dense_core import DEFAULT_MIN_PARTNERS, dense_core
@@ -46,11 +47,10 @@ def sample_and_rest(spark: SparkSession, data_dir: str, seed: int = 1, fraction:
 def split_nested(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1) -> DataFrame:
     """Store train, test and validation sets of about 81, 9 and 10%, after checking that they lose no row."""
     ratings = read_valid(spark, data_dir)
-    split = nested_split(ratings, SplitSettings(seed=seed))
-    names = ("train", "test", "validation")
+    sets = nested_split(ratings, SplitSettings(seed=seed))
     with Store(spark, output_dir).publish() as draft:
-        draft.write_all(**{name: split.where(split["split"] == name) for name in names})
-        train, test, validation = map(draft.read, names)
+        draft.write_all(**sets)
+        train, test, validation = (draft.read(name).withColumn("split", F.lit(name)) for name in sets)
         check_partition(ratings, [train, test, validation])
     return train.union(test).union(validation).drop("ts")
 

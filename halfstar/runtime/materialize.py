@@ -60,25 +60,23 @@ def carry_over(frame: DataFrame, **facts: str) -> Measured:
     return _measured(frame, stage, facts)
 
 
-def stage(frame: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def stage(frame: DataFrame) -> DataFrame:
     """Write a rating-sized table to the shared folder as Parquet, and read it back.
 
     Unlike a checkpoint the copy is compressed, and later passes read only the columns they need.
-    ``cluster_by`` keeps the rows of a key together, which makes partial aggregation on that key
-    effective; Spark splits a key that is too large for one task. The copy lasts as long as the
-    application.
+    It lasts as long as the application.
     """
     spark = frame.sparkSession
     folder = Folder(spark, shared_folder(spark))
     path = folder.claim(f"halfstar-stage-{uuid.uuid4().hex}")
-    (frame.hint("rebalance", cluster_by) if cluster_by else frame).write.parquet(path)
+    frame.write.parquet(path)
     folder.release_on_exit()
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that is known to be small; fail rather than truncate it if it is not."""
-    rows = frame.coalesce(1).limit(limit + 1).collect()
+    rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows
