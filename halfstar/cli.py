@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,7 @@ TABLE_JOB_MODULES = (
 )
 
 
-def jobs_in(*modules) -> dict[str, Callable[..., DataFrame]]:
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of job modules that return a DataFrame, by name."""
     return {
         name: function
@@ -60,7 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs_in(files, *TABLE_JOB_MODULES).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty

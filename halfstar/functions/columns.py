@@ -1,4 +1,8 @@
-"""Small helpers for building column expressions."""
+"""Small helpers for building column expressions.
+
+Long formulas, and the fifty sums of a cross-validation, are written as SQL text. That reaches the JVM
+in one call, where the same formula in column operators takes several calls for every operator.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Aggregates that fit and judge predictions."""
+"""Aggregates that fit and score predictions."""
 
 from __future__ import annotations
 

@@ -78,7 +78,8 @@ class _Backfit:
         movies = self.movies.view(self.movies.frame.withColumn(MOVIE.effect, movie_effect).drop("rest", "rest_squared"))
         all_three = movies.select(MOVIE.key, "b_i + b_g + b_y AS b_i")
         for term, other in ((USER, MONTH), (MONTH, USER)):
-            self._refit(term, self._rows_without({MOVIE: all_three, **self._effects_of(other)}), "count(1)", "sum(rest)")
+            rows = self._rows_without({MOVIE: all_three, **self._effects_of(other)})
+            self._refit(term, rows, "count(1)", "sum(rest)")
 
         by_movie = self._rows_without(self._effects_of(USER, MONTH)).groupBy(MOVIE.key)
         rests = by_movie.agg(*named(rest="sum(rest)", rest_squared="sum(rest * rest)"))

@@ -1,7 +1,7 @@
 """Scores of a model trained on growing parts of the data: more years, or more rows.
 
 Test rows with a level that a part has not seen are cold. They are predicted without that effect,
-so that every part is judged on all of its test rows.
+so that every part is scored on all of its test rows.
 """
 
 from __future__ import annotations

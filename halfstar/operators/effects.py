@@ -260,7 +260,8 @@ class _Residuals(ABC):
 
     def fit(self, term: Term) -> Measured:
         """Fit a term, subtract its effect from the residuals, and return its table."""
-        columns = {term.count: self.fits.pack(self.counts()), term.effect: self.fits.shrink(self.counts(), self.totals())}
+        counts = self.counts()
+        columns = {term.count: self.fits.pack(counts), term.effect: self.fits.shrink(counts, self.totals())}
         self.subtracted[term] = _store_levels(self._aggregate([term], columns | self.bounds(term)), term)
         return self.subtracted[term]
 
@@ -333,8 +334,8 @@ class _RatingResiduals(_Residuals):
         saves_shuffle = not all(table.fits_broadcast for table in self.subtracted.values())
         if not (all_coarse and (len(remaining) == 2 or (len(remaining) > 2 and saves_shuffle))):
             return self
-        cells = self._aggregate(remaining, {"_n": self.fits.pack(self.counts()), "_total": self.fits.pack(self.totals())})
-        return _CellResiduals(materialize(cells).frame, self.fits)
+        columns = {"_n": self.fits.pack(self.counts()), "_total": self.fits.pack(self.totals())}
+        return _CellResiduals(materialize(self._aggregate(remaining, columns)).frame, self.fits)
 
     def _per_subset(self, aggregate: str) -> list[str]:
         return [aggregate + clause for clause in self.filters]

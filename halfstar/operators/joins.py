@@ -15,6 +15,7 @@ from halfstar.runtime.session import run_together, shuffle_width
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 10
+EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp")
 
 
 class HotKeys:
@@ -44,11 +45,11 @@ class HotKeys:
     def salt(self, rows: DataFrame, tasks: Column) -> Column:
         """Which of its key's tasks a row goes to.
 
-        The partition number separates even identical rows. Row order plays no part, so a task that
-        is run again after a failure sends every row to the same place.
+        The partition number separates even identical rows. Neither row order nor floating-point
+        values play a part, so a task that is run again sends every row to the same place.
         """
-        values = [F.col(f"`{name}`") for name in self._rows.columns if name in rows.columns]
-        return F.pmod(F.xxhash64(F.spark_partition_id(), *values), tasks).cast("int")
+        exact = [f"`{name}`" for name, kind in self._rows.dtypes if kind in EXACT_TYPES and name in rows.columns]
+        return F.pmod(F.expr(f"bigint(hash({', '.join(exact) or 0})) + spark_partition_id()"), tasks).cast("int")
 
     def _estimate(self, digest: str) -> dict[int, int]:
         sample = self._rows.selectExpr(f"{digest} AS digest").sample(SAMPLE_FRACTION, seed=0)
@@ -83,9 +84,41 @@ def lookup(
     tasks = hot.tasks_needed(keys)
     if tasks is None:
         return _join(rows, table.frame, keys, how, null_safe, "merge")
-    dealt = rows.withColumn("_salt", hot.salt(rows, tasks))
-    copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return _join(dealt, copies, [*keys, "_salt"], how, null_safe, "merge").drop("_salt")
+    return _salted_join(rows.withColumn("_salt", hot.salt(rows, tasks)), table.frame, tasks, keys, how, null_safe)
+
+
+class RepeatedLookups:
+    """Inner lookups from the same rows in every iteration of a loop; use it in a ``with`` block.
+
+    Where a lookup has to shuffle, the rows are salted, partitioned and sorted only once, and later
+    iterations shuffle just the table. A partition that is lost is computed again from the rows.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._hot = HotKeys(rows)
+        self._arranged: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> RepeatedLookups:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for arranged in self._arranged.values():
+            arranged.unpersist()
+
+    def lookup(self, table: Measured, key: str) -> DataFrame:
+        """Join the rows to this iteration's table."""
+        if table.fits_broadcast:
+            return lookup(self._rows, table, key, "inner")
+        tasks = self._hot.tasks_needed([key])
+        tasks = F.lit(1) if tasks is None else tasks
+        if key not in self._arranged:
+            salted = self._rows.withColumn("_salt", self._hot.salt(self._rows, tasks))
+            partitioned = salted.repartition(shuffle_width(salted.sparkSession), key, "_salt")
+            self._arranged[key] = partitioned.sortWithinPartitions(key, "_salt").persist()
+            # Spark relies on the partitioning of a cached table only once it has been computed.
+            self._arranged[key].count()
+        return _salted_join(self._arranged[key], table.frame, tasks, [key], "inner", null_safe=False)
 
 
 def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
@@ -118,6 +151,13 @@ def rows_absent_from(rows: DataFrame, other: DataFrame, on: Sequence[str] | None
     return lookup(rows, materialize(common), keys, "left_anti", null_safe=True)
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, tasks: Column, keys: list[str], how: str, null_safe: bool
+) -> DataFrame:
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return _join(rows, copies, [*keys, "_salt"], how, null_safe, "merge").drop("_salt")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool, strategy: str) -> DataFrame:
     aliases = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if null_safe else "="

@@ -7,12 +7,14 @@ preconditioner. All vectors stay in tables; only dot products are collected.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double_sql, named
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE, MOVIE_USER, USER, EffectModel, fit_effects
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import RepeatedLookups
 from halfstar.runtime.materialize import Measured, carry_over, materialize, stage
 
 # A thousandth of the lowest rating.
@@ -29,16 +31,20 @@ def fit_jointly(rows: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: fl
     if penalty <= 0:
         raise ValueError("the joint fit is unique only with a positive penalty")
     rows = stage(rows.select(MOVIE.key, USER.key, "rating"))
-    hot = HotKeys(rows)
-    start = fit_effects(rows, MOVIE_USER, penalty)
-    lam, mean = double_sql(penalty), double_sql(start.means[0])
+    with RepeatedLookups(rows) as ratings:
+        return _refine(fit_effects(rows, MOVIE_USER, penalty), ratings, tolerance)
+
+
+def _refine(start: EffectModel, ratings: RepeatedLookups, tolerance: float) -> EffectModel:
+    lam, mean = double_sql(start.fits.penalties[0]), double_sql(start.means[0])
 
     def user_response(movie_values: Measured, explained: str) -> Measured:
-        by_user = lookup(rows, movie_values, MOVIE.key, hot=hot).groupBy(USER.key)
-        return materialize(by_user.agg(*named(n_user="count(1)", b_u=f"sum({explained}) / (count(1) + {lam})")))
+        by_user = ratings.lookup(movie_values, MOVIE.key).groupBy(USER.key)
+        effects = by_user.agg(*named(n_user="count(1)", b_u=f"sum({explained}) / (count(1) + {lam})"))
+        return start.tables[USER].view(effects)
 
     def per_movie(users: Measured, **sums: str) -> DataFrame:
-        return lookup(rows, users, USER.key, hot=hot).groupBy(MOVIE.key).agg(*named(**sums))
+        return ratings.lookup(users, USER.key).groupBy(MOVIE.key).agg(*named(**sums))
 
     # The one-pass movie effects ignore the user effects, which are therefore all of the residual.
     equations = per_movie(start.tables[USER], residual="-sum(b_u)", margin=f"{lam} + sum({lam} / (n_user + {lam}))")
@@ -53,8 +59,8 @@ def fit_jointly(rows: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: fl
         state = _step(applied.withColumn("image", F.expr("diagonal * direction - echo")).drop("echo"))
         if (state.facts["error_bound"] or 0.0) <= tolerance:
             movies = state.select(MOVIE.key, MOVIE.count, MOVIE.effect)
-            tables = {MOVIE: movies, USER: user_response(movies, f"rating - {mean} - b_i")}
-            return EffectModel(MOVIE_USER, start.fits, start.means, start.sizes, tables)
+            users = materialize(user_response(movies, f"rating - {mean} - b_i").frame)
+            return replace(start, tables={MOVIE: movies, USER: users})
     raise RuntimeError(f"the joint fit did not converge in {MAX_ITERATIONS} iterations")
 
 

@@ -35,13 +35,14 @@ def search_penalty(
     """
     low, high = bounds
     grid = [low, *np.expm1(np.linspace(math.log1p(low), math.log1p(high), FIRST_GRID_POINTS))[1:-1], high]
-    tried = None
+    tried, curve = None, {}
     while grid:
         predictions = fit_effects(train, spec, grid, catalog=catalog).transform(test).dropna(subset="pred")
         points = parameter_table(train.sparkSession, zip(grid), "lam double")
         scores = materialize(score(predictions, points, spec.target)).frame
         tried = scores if tried is None else tried.union(scores)
-        intervals = _promising_intervals(sorted(dict(tried.select("lam", "rmse").dropna().collect()).items()), tolerance)
+        curve.update(scores.select("lam", "rmse").dropna().collect())
+        intervals = _promising_intervals(sorted(curve.items()), tolerance)
         inner_points = max(POINTS_PER_REFINEMENT // max(len(intervals), 1), 1)
         grid = [point for interval in intervals for point in np.linspace(*interval, inner_points + 2)[1:-1]]
     best = tried.agg(F.max("n_test").alias("n"), lowest("rmse", "lam").alias("best"))

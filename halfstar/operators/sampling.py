@@ -87,10 +87,8 @@ def stratified_draws(
         standard_errors *= 8
 
     numbers = range(1, len(quotas) + 1)
-    return [
-        key <= F.element_at(F.lit([cutoffs.get((draw, number), BEFORE_ALL_KEYS) for number in numbers]), strata.number())
-        for draw, key in enumerate(keys)
-    ]
+    by_draw = ([cutoffs.get((draw, number), BEFORE_ALL_KEYS) for number in numbers] for draw in range(len(keys)))
+    return [key <= F.element_at(F.lit(by_stratum), strata.number()) for key, by_stratum in zip(keys, by_draw)]
 
 
 def _band(fraction: float, size: int, standard_errors: float) -> tuple[str, str]:

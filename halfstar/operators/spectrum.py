@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import double_sql, named
 from halfstar.functions.vectors import from_matrix, to_matrix
 from halfstar.operators.effects import MOVIE, USER
+from halfstar.operators.joins import RepeatedLookups
 from halfstar.operators.residual_matrix import ResidualMatrix, random_vector, vector_sum
 from halfstar.runtime.materialize import Measured, carry_over, materialize, parameter_table
 
@@ -35,10 +36,13 @@ def singular_values(matrix: ResidualMatrix, count: int = 10, tolerance: float =
     """
     columns = matrix.cells.groupBy(MOVIE.key).agg(*named(energy="sum(residual * residual)", cells="count(1)"))
     energies = materialize(columns, total="sum(energy)", size="sum(cells)")
-    count = min(count, energies.rows, matrix.baseline.tables[USER].rows)
+    users = matrix.baseline.tables[USER]
+    count = min(count, energies.rows, users.rows)
     total = energies.facts["total"]
     if count and total > ZERO_CELL_ENERGY * energies.facts["size"]:
-        squares = _leading_eigenvalues(matrix, energies, count, tolerance, seed)
+        with RepeatedLookups(matrix.cells) as cells:
+            start = _first_block(energies, count + EXTRA_VECTORS, seed)
+            squares = _leading_eigenvalues(cells, users, start, count, tolerance)
         components = [(np.sqrt(square), square / total) for square in squares]
     else:
         components = [(0.0, None)] * count
@@ -50,7 +54,7 @@ def singular_values(matrix: ResidualMatrix, count: int = 10, tolerance: float =
 
 
 def _leading_eigenvalues(
-    matrix: ResidualMatrix, energies: Measured, count: int, tolerance: float, seed: int
+    cells: RepeatedLookups, users: Measured, basis: Measured, count: int, tolerance: float
 ) -> np.ndarray:
     """The largest eigenvalues of M = A'A.
 
@@ -58,12 +62,12 @@ def _leading_eigenvalues(
     times the newest. What the image adds to the basis is the next block, and bounds the error.
     """
     size = width = count + EXTRA_VECTORS
-    basis = _first_block(energies, width, seed)
     projected = np.zeros((0, 0))
     for _ in range(MAX_ITERATIONS):
-        product = vector_sum("block", width, "residual")
-        users = materialize(matrix.gather(basis.select(MOVIE.key, "block"), MOVIE.key, block=product))
-        images = matrix.gather(users, USER.key, image=product).join(basis.frame, MOVIE.key)
+        product = F.expr(vector_sum("block", width, "residual"))
+        by_user = cells.lookup(basis.select(MOVIE.key, "block"), MOVIE.key).groupBy(USER.key)
+        by_movie = cells.lookup(users.view(by_user.agg(product.alias("block")), width), USER.key).groupBy(MOVIE.key)
+        images = by_movie.agg(product.alias("image")).join(basis.frame, MOVIE.key)
         extended = carry_over(images.selectExpr(MOVIE.key, "concat(earlier, block, image) AS vector"))
 
         gram = _gram(extended.frame, size + width)

@@ -30,7 +30,8 @@ FROM scored WHERE pred_3 IS NOT NULL"""
 )
 
 CLAMP_IMPACT = f"""{_FIT}
-SELECT CASE WHEN pred_2 < min_rating THEN 'raised' WHEN pred_2 > max_rating THEN 'lowered' ELSE 'unchanged' END AS outcome,
+SELECT CASE WHEN pred_2 < min_rating THEN 'raised' WHEN pred_2 > max_rating THEN 'lowered'
+            ELSE 'unchanged' END AS outcome,
        n_user >= 20 AS active_user, count(*) AS n, {rmse("pred_2")} AS rmse_before, {rmse("pred_3")} AS rmse_after
 FROM predicted GROUP BY ALL"""
 

@@ -8,8 +8,8 @@ from halfstar.functions.calendar import calendar_month
 from halfstar.functions.scale import is_valid
 from halfstar.operators.joins import lookup
 from halfstar.plans.files import import_movies, import_ratings
+from halfstar.runtime.files import scratch_path
 from halfstar.runtime.materialize import materialize
-from halfstar.runtime.session import fresh_path
 from halfstar.sources.dumps import parse_movies, parse_ratings, write_lines
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_catalog, read_table
@@ -53,6 +53,6 @@ def build_rating_facts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _restore_dump(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write a dump that is archived as a table of lines back to text files, and return their folder."""
-    path = fresh_path(spark, "dump")
+    path = scratch_path(spark)
     write_lines(read_table(spark, data_dir, name), path)
     return path

@@ -47,7 +47,8 @@ quadratic AS (
            v - mean_v - slope * p AS q, (x0 - x1) * (x0 - x2) - mean_v - slope * p0 AS q0
     FROM linear WINDOW target AS (PARTITION BY series, step, x0)),
 coefficients AS (
-    SELECT *, w * (1 / sum(w) OVER target + p * p0 / sum(w * p * p) OVER target + q * q0 / sum(w * q * q) OVER target) AS l
+    SELECT *, w * (1 / sum(w) OVER target + p * p0 / sum(w * p * p) OVER target
+                   + q * q0 / sum(w * q * q) OVER target) AS l
     FROM quadratic WINDOW target AS (PARTITION BY series, step, x0)
     UNION ALL BY NAME SELECT series, step, x0, y0, n FROM near WHERE nth = 1),
 fits AS (

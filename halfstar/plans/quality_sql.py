@@ -26,7 +26,8 @@ UNION ALL SELECT 'repeated_pair', count(*) - count(DISTINCT (user_id, movie_id))
 PROBE_COVERAGE = f"""
 WITH train AS {facts(RATINGS)},
 marked AS (
-    SELECT *, user_id IN (SELECT user_id FROM train) AS user_seen, movie_id IN (SELECT movie_id FROM train) AS movie_seen,
+    SELECT *, user_id IN (SELECT user_id FROM train) AS user_seen,
+           movie_id IN (SELECT movie_id FROM train) AS movie_seen,
            month IN (SELECT month FROM train) AS month_seen
     FROM {facts(PROBES)})
 SELECT user_seen, movie_seen, month_seen, count(*) AS n,

@@ -63,7 +63,8 @@ def drawn(rows: str, tag: str, seed: int = 1) -> str:
     SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY md5('{seed}:{tag}:' || rating_id))
               <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS drawn
     FROM (SELECT * EXCLUDE (edges), greatest(len([e FOR e IN edges IF e < rating]), 1)::INTEGER AS stratum
-          FROM (SELECT *, list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]) OVER ()) AS edges FROM {rows})))"""
+          FROM (SELECT *, list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]) OVER ()) AS edges
+                FROM {rows})))"""
 
 
 def holdout(rows: str, tag: str, seed: int = 1) -> str:
@@ -110,7 +111,8 @@ def fitted(split: str, penalties: str = grid(4.75, 4.75), catalog: str = "movies
         steps += [
             f"""{effect} AS (SELECT run, lam, {key}, count(*) AS n, sum(rest) / (count(*) + lam) AS {effect}
                  FROM rest_{step} GROUP BY run, lam, {key})""",
-            f"rest_{step + 1} AS (SELECT s.* REPLACE (rest - {effect}.{effect} AS rest) FROM rest_{step} s {joins[-1]})",
+            f"""rest_{step + 1} AS (SELECT s.* REPLACE (rest - {effect}.{effect} AS rest)
+                 FROM rest_{step} s {joins[-1]})""",
         ]
     steps.append(
         f"""scored AS (
@@ -119,7 +121,8 @@ def fitted(split: str, penalties: str = grid(4.75, 4.75), catalog: str = "movies
                     ELSE pred_2 END AS pred_3
         FROM (SELECT s.*, mu.mu, b_i.b_i, b_u.b_u, b_t.b_t, b_g.b_g, b_y.b_y, b_i.n AS n_movie, b_u.n AS n_user,
                      min_rating, max_rating
-              FROM split s LEFT JOIN mu USING (run, lam) LEFT JOIN bounds USING (run, lam, user_id) {" ".join(joins)}))"""
+              FROM split s LEFT JOIN mu USING (run, lam) LEFT JOIN bounds USING (run, lam, user_id)
+              {" ".join(joins)}))"""
     )
     return "WITH " + ",\n".join(steps)
 

@@ -8,7 +8,8 @@ _HISTORY_AND_FEED = history_and(EVENTS, "event_id")
 UPSERT_LATEST_RATINGS = f"""
 SELECT user_id, movie_id, rating, ts, source
 FROM (SELECT *, 'ratings' AS source FROM {RATINGS} UNION ALL BY NAME SELECT *, 'rating_feed' AS source FROM {EVENTS})
-QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
+                           ORDER BY ts DESC, event_id DESC NULLS LAST, rating_id DESC) = 1"""
 
 REFRESH_EFFECTS = f"""{fitted(f"(SELECT * REPLACE (false AS held_out) FROM {_HISTORY_AND_FEED})")}
 SELECT 'movie' AS term, movie_id AS id, n, b_i AS effect FROM b_i UNION ALL SELECT 'user', user_id, n, b_u FROM b_u"""

@@ -49,14 +49,16 @@ SELECT run::INTEGER AS test_year, count(*) FILTER (NOT held_out) AS n_train, cou
 FROM scored GROUP BY run HAVING n_train > 0"""
 
 _TENTH_BY_TENTH = f"""(
-    SELECT run, user_id, movie_id, rating, ts, false AS held_out FROM {folds(RATINGS)}, range(1, 11) t(run) WHERE fold <= run
+    SELECT run, user_id, movie_id, rating, ts, false AS held_out
+    FROM {folds(RATINGS)}, range(1, 11) t(run) WHERE fold <= run
     UNION ALL SELECT run, user_id, movie_id, rating, ts, true FROM {PROBES}, range(1, 11) t(run))"""
 LEARNING_CURVE = f"""{fitted(_TENTH_BY_TENTH)}
 SELECT run::INTEGER AS tenths, count(*) FILTER (NOT held_out) AS n_train, {_COLD_SCORE}
 FROM range(1, 11) t(run) LEFT JOIN scored USING (run) GROUP BY run"""
 
 PREPARE_DATASET = f"""{_PREPARED}
-SELECT rating_id AS line_id, user_id, movie_id, rating, ts, title, genres, drawn, if(held_out, 'validation', 'dev') AS split
+SELECT rating_id AS line_id, user_id, movie_id, rating, ts, title, genres, drawn,
+       if(held_out, 'validation', 'dev') AS split
 FROM prepared LEFT JOIN dump_catalog USING (movie_id)"""
 
 RATING_STUDY_END_TO_END = f"""{_PREPARED},

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from halfstar.runtime.session import shared_folder
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk.
@@ -42,10 +44,12 @@ class Folder:
             self._file_system.delete(self._entry(name), True)
         self._claimed &= needed
 
-    def release_on_exit(self) -> None:
-        """Have the claimed entries that exist by now removed when the application ends."""
-        for name in self._claimed:
-            self._file_system.deleteOnExit(self._entry(name))
+    def create_temporary(self, name: str) -> str:
+        """Create a subfolder that is removed when the application ends, and return its path."""
+        path = self.claim(name)
+        self._file_system.mkdirs(self._entry(name))
+        self._file_system.deleteOnExit(self._entry(name))
+        return path
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -70,3 +74,9 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self.locate(name))
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for files that are needed only until the application ends."""
+    own_folder = Folder(spark, shared_folder(spark)).create_temporary(f"halfstar-scratch-{uuid.uuid4().hex}")
+    return f"{own_folder}/files"

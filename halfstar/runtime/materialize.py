@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -13,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from halfstar.functions.columns import named
-from halfstar.runtime.files import Folder
+from halfstar.runtime.files import scratch_path
 from halfstar.runtime.session import broadcast_limit, shared_folder
 
 WORD = 8
@@ -66,12 +65,9 @@ def stage(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint the copy is compressed, and later passes read only the columns they need.
     It lasts as long as the application.
     """
-    spark = frame.sparkSession
-    folder = Folder(spark, shared_folder(spark))
-    path = folder.claim(f"halfstar-stage-{uuid.uuid4().hex}")
+    path = scratch_path(frame.sparkSession)
     frame.write.parquet(path)
-    folder.release_on_exit()
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

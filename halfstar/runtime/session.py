@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -46,17 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="halfstar-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
-
-
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/halfstar-{purpose}-{uuid.uuid4().hex}"
+    return folder.rstrip("/")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -14,22 +14,25 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.runtime.files import Folder
-from halfstar.runtime.session import fresh_path, run_together
+from halfstar.runtime.session import run_together, shared_folder
 
 MANIFESTS = "_manifests"
 # A writer keeps this many of its own latest editions, so that a reader can finish with an older one.
 KEPT_EDITIONS = 3
+GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 class Edition:
@@ -80,7 +83,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, path or fresh_path(spark, "output"))
+        self.folder = Folder(spark, path or f"{shared_folder(spark)}/halfstar-output-{uuid.uuid4().hex}")
         self._recent: deque[set[str]] = deque(maxlen=KEPT_EDITIONS)
 
     def child(self, name: str) -> Store:
@@ -124,9 +127,21 @@ class Store:
 
 
 def fingerprint(*ingredients: Any) -> str:
-    """Identify a computation by its settings and inputs; an edition stands for its exact files."""
-    described = [item.tables if isinstance(item, Edition) else repr(item) for item in ingredients]
-    return hashlib.sha256(json.dumps(described, sort_keys=True).encode()).hexdigest()
+    """Identify a computation by its settings, and by the editions and files that it reads."""
+    return hashlib.sha256(json.dumps(list(map(_describe, ingredients)), sort_keys=True).encode()).hexdigest()
+
+
+def _describe(ingredient: Any) -> Any:
+    """A DataFrame stands for the names, sizes and dates of its files. One without files is always new."""
+    if isinstance(ingredient, Edition):
+        return ingredient.tables
+    if not isinstance(ingredient, DataFrame):
+        return repr(ingredient)
+    paths = [GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(uri)) for uri in ingredient.inputFiles()]
+    if not paths:
+        return uuid.uuid4().hex
+    files = ingredient.sparkSession.read.format("binaryFile").load(paths)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def _manifest_name(number: int) -> str:

@@ -68,7 +68,8 @@ class RefreshedEffects:
         mean = double_sql(total / size if size else None)
 
         shares = touched.select(MOVIE.key, "star_share", "weight_share", "star_shift", "weight_shift")
-        by_user = [lookup(added, shares, MOVIE.key).selectExpr(USER.key, "1L", "rating - star_share", "1 - weight_share")]
+        new = lookup(added, shares, MOVIE.key)
+        by_user = [new.selectExpr(USER.key, "1L", "rating - star_share", "1 - weight_share")]
         for ratings in earlier:
             affected = lookup(ratings, shares, MOVIE.key, "inner")
             by_user.append(affected.selectExpr(USER.key, "0L", "-star_shift", "-weight_shift"))

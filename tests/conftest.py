@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from halfstar.runtime.session import build_session
 from halfstar.sources.store import Store
 from tests.made_up_data import write_awkward_tables, write_empty_tables
-from tests.support import NO_BROADCAST, data_set, session_settings
+from tests.support import NO_BROADCAST, JobRun, Outcome, data_set
+
+JOBS_AT_ONCE = 8
 
 
 @pytest.fixture(scope="session")
@@ -42,11 +47,31 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["typical", "awkward"])
-def data_dir(request, spark):
-    """Each non-empty folder in turn; the awkward one without broadcasts, as if its tables were large."""
-    with session_settings(spark, NO_BROADCAST if request.param == "awkward" else {}):
-        yield request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def finished_runs(request, spark, tmp_path_factory) -> dict[JobRun, Future]:
+    """All the job runs that the selected tests ask for with ``after_running``, made side by side to save time."""
+    folders = {data: request.getfixturevalue(f"{data}_dir") for data in ("typical", "awkward", "empty")}
+    # The awkward tables run without broadcasts, which takes every join down the path that large tables take.
+    without_broadcasts = spark.newSession()
+    for name, value in NO_BROADCAST.items():
+        without_broadcasts.conf.set(name, value)
+
+    def run(wanted: JobRun, output_dir: str) -> Outcome:
+        options = dict(wanted.options)
+        if "output_dir" in inspect.signature(wanted.job).parameters:
+            options["output_dir"] = output_dir
+        result = wanted.job(without_broadcasts if wanted.data == "awkward" else spark, folders[wanted.data], **options)
+        return Outcome(wanted.job.__name__, folders[wanted.data], Store(spark, output_dir), result.toArrow())
+
+    tests = [item for item in request.session.items if "outcome" in item.fixturenames]
+    runs = dict.fromkeys(test.callspec.params["outcome"] for test in tests)
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {wanted: pool.submit(run, wanted, str(tmp_path_factory.mktemp("output"))) for wanted in runs}
+
+
+@pytest.fixture
+def outcome(request, finished_runs) -> Outcome:
+    return finished_runs[request.param].result()
 
 
 @pytest.fixture

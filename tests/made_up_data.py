@@ -12,12 +12,28 @@ import pyarrow.parquet as pq
 
 from halfstar.sources.tables import SCHEMAS
 
-ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "long": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 START_OF_2015 = 1_420_070_400
 YEAR_SECONDS = 365 * 86_400
 
-ODD_TITLES = [None, "", "(1999)", "A (95)", "B (1995) ", "C (1995)\n", "D\n(1984) (2001)", "E (１９９５)", "F(0000)", "🎬 (2001)"]
+ODD_TITLES = [
+    None,
+    "",
+    "(1999)",
+    "A (95)",
+    "B (1995) ",
+    "C (1995)\n",
+    "D\n(1984) (2001)",
+    "E (１９９５)",
+    "F(0000)",
+    "🎬 (2001)",
+]
 GENRES = [None, "", "Drama", "drama", "Drama|Comedy", "Comedy|Drama", " Drama |Drama||", "Féerie", "Féerie", "|"]
 ODD_RATINGS = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.25, 3.7, 5.5, 4.500000000000001]
 ODD_TIMES = [None, 0, -1, LARGEST, SMALLEST, 253_402_300_799, 253_402_300_800, -62_135_596_800, -62_135_596_801]

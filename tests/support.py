@@ -5,20 +5,52 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from halfstar.runtime.materialize import parameter_table
+from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@dataclass(frozen=True)
+class JobRun:
+    """A job with its options, on the ``typical``, ``awkward`` or ``empty`` tables."""
+
+    job: Callable[..., DataFrame]
+    data: str
+    options: tuple[tuple[str, object], ...]
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a job read, stored and returned."""
+
+    job_name: str
+    data_dir: str
+    store: Store
+    table: pa.Table
+
+    @property
+    def rows(self) -> list[Row]:
+        return [Row(**row) for row in self.table.to_pylist()]
+
+
+def after_running(*jobs: Callable[..., DataFrame], on: Iterable[str] = ("typical", "awkward"), **options: object):
+    """Run a test once per job and set of tables, with the ``outcome`` fixture."""
+    runs = [JobRun(job, data, tuple(options.items())) for data in on for job in jobs]
+    return pytest.mark.parametrize("outcome", runs, indirect=True, ids=lambda run: f"{run.data}-{run.job.__name__}")
+
+
 def data_set(name: str) -> str:
     """The folder of one of the shared data sets."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

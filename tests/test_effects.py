@@ -91,7 +91,8 @@ def test_fits_made_together_equal_fits_made_alone(spark, typical_dir):
     for subset, penalty in ((0, 4.75), (1, 0), (2, 0)):
         alone = fit_effects(rows.where(subsets[subset]), CLAMPED, penalty, catalog=catalog).transform(rows)
         columns = ["rating_id", "raw_pred", "pred"]
-        assert_same_rows(together.where(f"subset = {subset} AND lam = {penalty}").select(columns), alone.select(columns))
+        same_fit = together.where(f"subset = {subset} AND lam = {penalty}")
+        assert_same_rows(same_fit.select(columns), alone.select(columns))
 
 
 def test_any_columns_can_be_terms_and_no_penalty_gives_plain_means(spark):

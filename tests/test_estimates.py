@@ -8,31 +8,33 @@ from halfstar.plans.diagnostics import approx_error_quantiles, bootstrap_rmse_in
 from halfstar.plans.quality import approx_monthly_reach
 from halfstar.plans.shared_sql import MONTH, RATINGS
 from tests.brute_force import movie_user_predictions, root_mean_square
-from tests.support import run_sql, session_settings, valid_rows
+from tests.support import after_running, run_sql, session_settings, valid_rows
 
 
 def held_back_errors(data_dir):
     return movie_user_predictions(valid_rows(data_dir), valid_rows(data_dir, "probe_ratings"))
 
 
-def test_reach_is_within_five_percent(spark, data_dir):
+@after_running(approx_monthly_reach)
+def test_reach_is_within_five_percent(outcome):
     exact = run_sql(
         f"""SELECT period, [count(*), count(DISTINCT user_id), count(DISTINCT movie_id)] AS counts
         FROM (SELECT *, unnest([{MONTH}, left({MONTH}, 4), 'all']) AS period FROM {RATINGS})
         WHERE period IS NOT NULL GROUP BY period""",
-        data_dir,
+        outcome.data_dir,
     )
     counts = dict(zip(*exact.to_pydict().values()))
-    estimates = approx_monthly_reach(spark, data_dir).collect()
+    estimates = outcome.rows
     assert sorted(row.period for row in estimates) == sorted(counts)
     for period, n, *distinct in estimates:
         assert n == counts[period][0]
         assert distinct == pytest.approx(counts[period][1:], rel=0.05, abs=2)
 
 
-def test_error_quantiles_are_within_a_fifth_of_a_percent_of_their_rank(spark, data_dir):
-    groups = dict(list(held_back_errors(data_dir).groupby("rating")))
-    estimates = approx_error_quantiles(spark, data_dir).collect()
+@after_running(approx_error_quantiles)
+def test_error_quantiles_are_within_a_fifth_of_a_percent_of_their_rank(outcome):
+    groups = dict(list(held_back_errors(outcome.data_dir).groupby("rating")))
+    estimates = outcome.rows
     assert {row.rating: row.n for row in estimates} == {rating: len(rows) for rating, rows in groups.items()}
     for rating, n, *quantiles in estimates:
         errors = sorted(groups[rating].error.abs())
@@ -41,20 +43,26 @@ def test_error_quantiles_are_within_a_fifth_of_a_percent_of_their_rank(spark, da
             assert errors[low - 1] - 1e-9 <= estimate <= errors[high - 1] + 1e-9
 
 
-def test_the_bootstrap_agrees_with_the_delta_method_and_with_itself(spark, data_dir):
-    errors = held_back_errors(data_dir).error
+@after_running(bootstrap_rmse_interval)
+def test_the_bootstrap_agrees_with_the_delta_method_and_with_itself(spark, outcome):
+    errors = held_back_errors(outcome.data_dir).error
     rmse = root_mean_square(errors)
     expected_se = (errors**2).std() / (2 * rmse * math.sqrt(len(errors)))
-    interval = bootstrap_rmse_interval(spark, data_dir).first()
+    (interval,) = outcome.rows
     assert (interval.n, interval.rmse) == (len(errors), pytest.approx(rmse))
     assert interval.se == pytest.approx(expected_se, rel=0.15)
     ends = [rmse - 1.96 * expected_se, rmse + 1.96 * expected_se]
     assert [interval.ci_low, interval.ci_high] == pytest.approx(ends, abs=expected_se / 2)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
-        assert tuple(bootstrap_rmse_interval(spark, data_dir).first()) == pytest.approx(tuple(interval), rel=1e-12)
+        again = bootstrap_rmse_interval(spark, outcome.data_dir).first()
+    assert tuple(again) == pytest.approx(tuple(interval), rel=1e-12)
 
 
-def test_estimates_take_empty_tables(spark, empty_dir):
-    assert approx_monthly_reach(spark, empty_dir).collect() == []
-    assert approx_error_quantiles(spark, empty_dir).collect() == []
-    assert bootstrap_rmse_interval(spark, empty_dir).collect() == [(0, None, None, None, None)]
+@after_running(approx_monthly_reach, approx_error_quantiles, on=["empty"])
+def test_no_ratings_give_no_estimates(outcome):
+    assert outcome.rows == []
+
+
+@after_running(bootstrap_rmse_interval, on=["empty"])
+def test_no_predictions_give_no_interval(outcome):
+    assert outcome.rows == [(0, None, None, None, None)]

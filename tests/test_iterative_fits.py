@@ -14,10 +14,9 @@ from halfstar.plans.recommendations import residual_singular_values
 from halfstar.plans.splitting import dense_rating_core
 from halfstar.plans.tuning import refine_penalty
 from halfstar.sources.models import load_model
-from halfstar.sources.store import Store
 from halfstar.sources.tables import read_model_rows
 from tests import brute_force
-from tests.support import table, valid_rows
+from tests.support import after_running, table, valid_rows
 
 TRIPLES = "user_id long, movie_id long, rating double"
 
@@ -26,29 +25,34 @@ def both_forms(spark, rows):
     return table(spark, rows, TRIPLES), pd.DataFrame(rows, columns=["user_id", "movie_id", "rating"])
 
 
-def test_backfitting_follows_brute_force_and_stores_its_last_model(spark, data_dir, tmp_path):
-    progress = sorted(backfit_five_effects(spark, data_dir, str(tmp_path), passes=3).collect())
-    assert np.array(progress) == pytest.approx(np.array(brute_force.backfitting_progress(data_dir, 3)), rel=1e-10)
-    stored = load_model(Store(spark, str(tmp_path))).transform(read_model_rows(spark, data_dir))
+@after_running(backfit_five_effects)
+def test_backfitting_follows_brute_force_and_stores_its_last_model(spark, outcome):
+    progress, expected = sorted(outcome.rows), brute_force.backfitting_progress(outcome.data_dir, 10)
+    assert np.array(progress) == pytest.approx(np.array(expected), rel=1e-10)
+    stored = load_model(outcome.store).transform(read_model_rows(spark, outcome.data_dir))
     assert score(stored).first().rmse == pytest.approx(progress[-1].train_rmse, rel=1e-10)
 
 
-def test_joint_effects_are_the_ridge_solution(spark, data_dir):
-    fitted = {(row.term, row.id): row.adjusted_mean for row in joint_movie_user_effects(spark, data_dir).collect()}
-    assert fitted == pytest.approx(brute_force.ridge_adjusted_means(valid_rows(data_dir)), abs=5e-4)
+@after_running(joint_movie_user_effects)
+def test_joint_effects_are_the_ridge_solution(outcome):
+    fitted = {(row.term, row.id): row.adjusted_mean for row in outcome.rows}
+    assert fitted == pytest.approx(brute_force.ridge_adjusted_means(valid_rows(outcome.data_dir)), abs=5e-4)
 
 
 def test_joint_effects_converge_on_dense_communities_that_barely_touch(spark):
-    communities = [(user + base, movie + base, stars) for base, stars in ((0, 5), (10, 1)) for user in (1, 2) for movie in (1, 2)]
+    members = {5: (1, 2), 1: (11, 12)}
+    communities = [(user, movie, stars) for stars, keys in members.items() for user in keys for movie in keys]
     rows, frame = both_forms(spark, communities * 500 + [(1, 11, 3.0)])
     model = fit_jointly(rows)
-    fitted = {(term.name, key): model.means[0] + b for term in model.tables for key, _, b in model.effects(term).collect()}
+    (mean,) = model.means
+    fitted = {(term.name, key): mean + b for term in model.tables for key, _, b in model.effects(term).collect()}
     assert fitted == pytest.approx(brute_force.ridge_adjusted_means(frame), abs=5e-4)
 
 
-def test_the_dense_core_is_what_repeated_filtering_leaves(spark, data_dir):
-    core = {(row.term, row.id): row.n_partners for row in dense_rating_core(spark, data_dir, min_partners=8).collect()}
-    assert core and core == brute_force.dense_core(valid_rows(data_dir), 8)
+@after_running(dense_rating_core, min_partners=8)
+def test_the_dense_core_is_what_repeated_filtering_leaves(outcome):
+    core = {(row.term, row.id): row.n_partners for row in outcome.rows}
+    assert core and core == brute_force.dense_core(valid_rows(outcome.data_dir), 8)
 
 
 def test_a_chain_unravels_down_to_the_block_it_hangs_from(spark):
@@ -58,9 +62,10 @@ def test_a_chain_unravels_down_to_the_block_it_hangs_from(spark):
     assert sorted(core.collect()) == [(term, key, 2) for term in ("movie", "user") for key in (-1, 0)]
 
 
-def test_singular_values_match_a_dense_decomposition(spark, data_dir):
-    exact = brute_force.residual_singular_values(valid_rows(data_dir))
-    components = residual_singular_values(spark, data_dir).toPandas()
+@after_running(residual_singular_values)
+def test_singular_values_match_a_dense_decomposition(outcome):
+    exact = brute_force.residual_singular_values(valid_rows(outcome.data_dir))
+    components = outcome.table.to_pandas()
     assert components.component.tolist() == list(range(1, 11))
     assert components.singular_value.to_numpy() == pytest.approx(exact[:10], rel=0.005)
     assert components.energy_share.to_numpy() == pytest.approx(exact[:10] ** 2 / (exact**2).sum(), rel=0.01)
@@ -87,20 +92,29 @@ def test_a_matrix_of_zeros_has_no_energy_to_share(spark):
     assert singular_values(matrix).collect() == [(1, 0.0, None), (2, 0.0, None)]
 
 
-def test_the_refined_penalty_is_as_good_as_any_on_a_fine_grid(spark, data_dir):
-    train, test = valid_rows(data_dir), valid_rows(data_dir, "probe_ratings")
+@after_running(refine_penalty)
+def test_the_refined_penalty_is_as_good_as_any_on_a_fine_grid(outcome):
+    train, test = valid_rows(outcome.data_dir), valid_rows(outcome.data_dir, "probe_ratings")
 
     def rmse_at(penalty):
         return brute_force.root_mean_square(brute_force.movie_user_predictions(train, test, penalty).error)
 
-    best = refine_penalty(spark, data_dir).first()
+    (best,) = outcome.rows
     assert best.n == len(brute_force.movie_user_predictions(train, test))
     assert 0 <= best.lam <= 20 and best.rmse == pytest.approx(rmse_at(best.lam), rel=1e-10)
     assert best.rmse <= min(map(rmse_at, np.linspace(0, 20, 201))) * (1 + 1e-5)
 
 
-def test_iterative_jobs_take_empty_tables(spark, empty_dir):
-    assert backfit_five_effects(spark, empty_dir, passes=2).collect() == [(1, None, 0.0), (2, None, 0.0)]
-    assert refine_penalty(spark, empty_dir).collect() == [(0, None, None)]
-    for job in (joint_movie_user_effects, dense_rating_core, residual_singular_values):
-        assert job(spark, empty_dir).collect() == []
+@after_running(backfit_five_effects, on=["empty"], passes=2)
+def test_backfitting_nothing_still_reports_every_pass(outcome):
+    assert outcome.rows == [(1, None, 0.0), (2, None, 0.0)]
+
+
+@after_running(refine_penalty, on=["empty"])
+def test_no_test_rows_give_no_penalty(outcome):
+    assert outcome.rows == [(0, None, None)]
+
+
+@after_running(joint_movie_user_effects, dense_rating_core, residual_singular_values, on=["empty"])
+def test_no_ratings_give_no_rows(outcome):
+    assert outcome.rows == []

@@ -1,36 +1,16 @@
 """Every job that has a SQL statement returns what that statement returns, on three very different inputs."""
 
-from __future__ import annotations
-
 import importlib
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
 
 from halfstar.cli import TABLE_JOB_MODULES, jobs_in
-from tests.support import NO_BROADCAST, assert_same_rows, run_sql, session_settings
+from tests.support import after_running, assert_same_rows, run_sql
 
 JOBS = jobs_in(*TABLE_JOB_MODULES)
 STATEMENTS = {
     name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
 }
-# The awkward tables run without broadcasts, which takes every join down the path that large tables take.
-SETTINGS = {"typical": {}, "awkward": NO_BROADCAST, "empty": {}}
-JOBS_AT_ONCE = 6
-
-
-@pytest.fixture(scope="module", params=SETTINGS)
-def runs(request, spark):
-    """The data folder and the results of the selected jobs, which run side by side to save time."""
-    data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    selected = [case["name"] for case in cases if case["runs"] == request.param]
-    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        yield data_dir, {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in selected}
-        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_job_matches_its_sql(runs, name):
-    data_dir, results = runs
-    assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], data_dir), tolerance=1e-8)
+@after_running(*[job for name, job in JOBS.items() if STATEMENTS[name]], on=["typical", "awkward", "empty"])
+def test_job_matches_its_sql(outcome):
+    assert_same_rows(outcome.table, run_sql(STATEMENTS[outcome.job_name], outcome.data_dir), tolerance=1e-8)

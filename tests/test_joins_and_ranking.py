@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, rows_absent_from
+from halfstar.operators.joins import RepeatedLookups, lookup, rows_absent_from
 from halfstar.operators.ranking import number_shuffled, number_sorted, top_per_group
 from halfstar.runtime.materialize import materialize
 from halfstar.runtime.session import BROADCAST_SETTING
@@ -36,10 +36,19 @@ def test_a_salted_lookup_equals_a_broadcast_one(spark, skewed, labels, how, null
 def test_no_task_gets_a_whole_hot_key(spark, skewed, labels):
     settings = {**NO_BROADCAST, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
-        sizes = lookup(skewed, labels, "key").groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("label")).collect()
+        by_task = lookup(skewed, labels, "key").groupBy(F.spark_partition_id())
+        sizes = by_task.agg(F.count("*"), F.max("label")).collect()
     assert max(size for _, size, _ in sizes) < 60_000 / 5
 
 
+def test_a_repeated_lookup_shuffles_only_the_table(spark, skewed, labels):
+    with session_settings(spark, NO_BROADCAST), RepeatedLookups(skewed) as rows:
+        joined = rows.lookup(labels, "key")
+        above_the_rows, _ = plan_of(joined).split("InMemoryTableScan", 1)
+        assert "SortMergeJoin" in above_the_rows and "Exchange" not in above_the_rows
+        assert_same_rows(joined, skewed.join(labels.frame, "key"))
+
+
 def test_a_hot_key_matches_across_integer_widths(spark, skewed, labels):
     with session_settings(spark, NO_BROADCAST):
         assert lookup(skewed.selectExpr("int(key) AS key"), labels, "key", "inner").count() == 30_000

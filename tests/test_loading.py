@@ -47,7 +47,8 @@ def test_lines_are_numbered_in_file_order_however_the_files_are_split(spark, tmp
 
 
 @pytest.mark.parametrize(
-    ("job", "source"), [(load_ratings_file, "rating_lines"), (load_movies_file, "movie_lines"), (build_rating_facts, "ratings")]
+    ("job", "source"),
+    [(load_ratings_file, "rating_lines"), (load_movies_file, "movie_lines"), (build_rating_facts, "ratings")],
 )
 def test_a_load_quarantines_the_rest_unchanged_and_a_rerun_adds_nothing(spark, awkward_dir, store, job, source):
     first, second = (job(spark, awkward_dir, store.folder.path).count() for _ in range(2))

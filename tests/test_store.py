@@ -61,3 +61,12 @@ def test_a_finished_stage_is_rebuilt_only_when_its_fingerprint_changes(store):
     for setting in (1, 1, 2):
         store.publish_once(builds.append, fingerprint(setting))
     assert len(builds) == 2
+
+
+def test_a_fingerprint_notices_a_file_that_was_replaced_under_its_name(spark, tmp_path):
+    dump = tmp_path / "odd [name] 100%.txt"
+    prints = []
+    for text in ("one\n", "one\ntwo\n"):
+        dump.write_text(text)
+        prints += [fingerprint(spark.read.text(str(tmp_path))) for _ in range(2)]
+    assert prints[0] == prints[1] != prints[2] == prints[3]
