@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.runtime.materialize import collect_bounded, materialize
+from halfstar.runtime.materialize import collect_bounded, materialize, stage
 from halfstar.runtime.session import shuffle_width
 
 
@@ -35,6 +35,15 @@ def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return _number_by_bucket(materialize(ranges.withColumn("_bucket", F.spark_partition_id())).frame, order, name)
 
 
+def with_row_id(rows: DataFrame, name: str = "rating_id") -> DataFrame:
+    """Give a table that has no id the unique one that splits need: its rows' numbers in order of their values.
+
+    Identical rows are interchangeable, so the result does not depend on row order or partitioning.
+    """
+    told_apart = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    return number_sorted(told_apart, told_apart.columns, name).drop("_copy")
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Keep each group's first ``k`` rows, numbered in ``place``.
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.calendar import month_key
 from halfstar.operators.effects import DEFAULT_PENALTY, MONTH
 from halfstar.operators.splits import SplitSettings
-from halfstar.sources.dumps import load_dump, parse_movies, parse_ratings, read_lines
+from halfstar.sources.dumps import latest_movies, load_dump, parse_movies, parse_ratings, read_lines, with_line_ids
 from halfstar.sources.models import load_model
 from halfstar.sources.store import Store
+from halfstar.sources.tables import read_table, write_table
 from halfstar.streaming.ingest import ingest_rating_lines
 from halfstar.streaming.sources import TEXT_LINES
 from halfstar.study import Study
@@ -28,14 +29,31 @@ def run_study(
     return study.run(read_lines(spark, ratings_path), read_lines(spark, movies_path))
 
 
-def import_ratings(spark: SparkSession, ratings_path: str, output_dir: str | None) -> DataFrame:
+def import_ratings(
+    spark: SparkSession, ratings_path: str, output_dir: str | None, line_end: str | None = None
+) -> DataFrame:
     """Load rating text files into a stored table, and quarantine their broken lines."""
-    return load_dump(read_lines(spark, ratings_path), parse_ratings, Store(spark, output_dir), "ratings")
+    return load_dump(read_lines(spark, ratings_path, line_end), parse_ratings, Store(spark, output_dir), "ratings")
 
 
-def import_movies(spark: SparkSession, movies_path: str, output_dir: str | None) -> DataFrame:
+def import_movies(
+    spark: SparkSession, movies_path: str, output_dir: str | None, line_end: str | None = None
+) -> DataFrame:
     """Load movie text files into a stored catalog, and quarantine their broken lines."""
-    return load_dump(read_lines(spark, movies_path), parse_movies, Store(spark, output_dir), "movies")
+    return load_dump(read_lines(spark, movies_path, line_end), parse_movies, Store(spark, output_dir), "movies")
+
+
+def create_data_folder(spark: SparkSession, ratings_path: str, movies_path: str, data_dir: str) -> DataFrame:
+    """Turn two text dumps into the tables that the other jobs read, and return the ratings.
+
+    The dumps are archived there too, broken lines included. No existing table is replaced.
+    """
+    for name, path in (("rating_lines", ratings_path), ("movie_lines", movies_path)):
+        write_table(with_line_ids(read_lines(spark, path)), data_dir, name)
+    ratings = parse_ratings(read_table(spark, data_dir, "rating_lines")).accepted
+    write_table(ratings.withColumnRenamed("line_id", "rating_id"), data_dir, "ratings")
+    write_table(latest_movies(parse_movies(read_table(spark, data_dir, "movie_lines")).accepted), data_dir, "movies")
+    return read_table(spark, data_dir, "ratings")
 
 
 def ingest_landed_ratings(

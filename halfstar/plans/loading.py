@@ -10,7 +10,7 @@ from halfstar.operators.joins import lookup
 from halfstar.plans.files import import_movies, import_ratings
 from halfstar.runtime.files import scratch_path
 from halfstar.runtime.materialize import materialize
-from halfstar.sources.dumps import parse_movies, parse_ratings, write_lines
+from halfstar.sources.dumps import LINE_END, parse_movies, parse_ratings, write_lines
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_catalog, read_table
 
@@ -32,12 +32,12 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ratings_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rating dump from text files into a stored table, and quarantine its broken lines."""
-    return import_ratings(spark, _restore_dump(spark, data_dir, "rating_lines"), output_dir)
+    return import_ratings(spark, _restore_dump(spark, data_dir, "rating_lines"), output_dir, LINE_END)
 
 
 def load_movies_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the movie dump from text files into a stored catalog, and quarantine its broken lines."""
-    return import_movies(spark, _restore_dump(spark, data_dir, "movie_lines"), output_dir)
+    return import_movies(spark, _restore_dump(spark, data_dir, "movie_lines"), output_dir, LINE_END)
 
 
 def build_rating_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

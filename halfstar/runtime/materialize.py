@@ -66,7 +66,8 @@ def stage(frame: DataFrame) -> DataFrame:
     It lasts as long as the application.
     """
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
+    # Most columns are ids, for which building a dictionary takes a third of the time and saves little.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

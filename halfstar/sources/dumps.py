@@ -41,8 +41,8 @@ class Parsed:
     rejected: DataFrame
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str = LINE_END) -> DataFrame:
-    """Read a UTF-8 text file, or a folder of them, as a ``line`` column."""
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read a UTF-8 text file, or a folder of them, as a ``line`` column. By default any line ending is accepted."""
     return spark.read.schema(TEXT_SCHEMA).text(path, lineSep=line_end)
 
 
@@ -71,7 +71,7 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column to a new folder of text files."""
+    """Write ``line`` to a new folder of text files. Read with ``LINE_END``, they give it back exactly."""
     lines.select("line").write.text(path, lineSep=LINE_END)
 
 

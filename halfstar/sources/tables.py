@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.functions.calendar import month_key
 from halfstar.functions.scale import is_valid
@@ -26,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add a table to a data folder, with its declared schema; fails if the folder has it already."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_valid(spark: SparkSession, data_dir: str, name: str = "ratings") -> DataFrame:
     """Read the rows of a rating table that are complete and on the half-star scale."""
     return read_table(spark, data_dir, name).where(is_valid())

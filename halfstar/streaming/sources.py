@@ -23,10 +23,9 @@ class Landing:
     file_format: str
     schema: str
 
-    def watch(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the files that are in the folder and those that arrive later."""
-        reader = spark.readStream.format(self.file_format).schema(self.schema).option("lineSep", LINE_END)
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(path)
+    def watch(self, spark: SparkSession, path: str, **options: str | int) -> DataFrame:
+        """Stream a folder's present and future files, with reader options such as ``maxFilesPerTrigger``."""
+        return spark.readStream.load(path, self.file_format, self.schema, **options)
 
     def replay(self, recorded: DataFrame, store: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Backfill: stream a recorded table, unchanged, in about ``batches`` micro-batches.
@@ -40,7 +39,8 @@ class Landing:
                 files = recorded.repartition(files_per_batch * batches)
                 files.write.format(self.file_format).save(store.folder.locate(name))
         replay = store.current().notes["replay"]
-        return self.watch(store.spark, store.folder.locate(replay["folder"]), replay["files_per_batch"])
+        path = store.folder.locate(replay["folder"])
+        return self.watch(store.spark, path, maxFilesPerTrigger=replay["files_per_batch"], lineSep=LINE_END)
 
 
 RATING_FEED = Landing("parquet", SCHEMAS["rating_feed"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import RepeatedLookups, lookup, rows_absent_from
-from halfstar.operators.ranking import number_shuffled, number_sorted, top_per_group
+from halfstar.operators.ranking import number_shuffled, number_sorted, top_per_group, with_row_id
 from halfstar.runtime.materialize import materialize
 from halfstar.runtime.session import BROADCAST_SETTING
 from tests.support import NO_BROADCAST, assert_same_rows, plan_of, session_settings, table
@@ -82,6 +82,12 @@ def test_sorted_numbers_run_through_long_ties_in_the_first_column(spark):
     assert dict(numbered.collect()) == {key: position for position, key in enumerate(expected, start=1)}
 
 
+def test_row_ids_are_unique_among_copies_and_ignore_row_order(skewed):
+    numbered = with_row_id(skewed, "id").toArrow()
+    assert sorted(numbered["id"].to_pylist()) == list(range(1, 60_001))
+    assert_same_rows(with_row_id(skewed.repartition(5), "id"), numbered)
+
+
 def test_top_lists_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed.withColumn("score", F.hash("key")), ["key"], ["score"], 3))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

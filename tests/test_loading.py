@@ -4,7 +4,8 @@ import gzip
 
 import pytest
 
-from halfstar.plans.loading import build_rating_facts, load_movies_file, load_ratings_file
+from halfstar.plans.files import create_data_folder
+from halfstar.plans.loading import build_rating_facts, load_movies_file, load_ratings_file, rejected_rating_lines
 from halfstar.sources.dumps import latest_movies, parse_movies, parse_ratings, read_lines, with_line_ids
 from halfstar.sources.tables import LINE_SCHEMA, read_table
 from tests.support import session_settings, table
@@ -55,3 +56,14 @@ def test_a_load_quarantines_the_rest_unchanged_and_a_rerun_adds_nothing(spark, a
     quarantine, rows = store.read("quarantine").drop("reason"), read_table(spark, awkward_dir, source)
     assert 0 < quarantine.count() == rows.count() - first == rows.count() - second
     assert quarantine.exceptAll(rows.select(quarantine.columns)).isEmpty()
+
+
+def test_dumps_with_windows_line_endings_become_a_data_folder(spark, tmp_path):
+    # The header line is there to be rejected.
+    (tmp_path / "ratings.dat").write_bytes(b"user::movie\r\n1::7::4.5::0\r\n")
+    (tmp_path / "movies.dat").write_bytes(b"7::Alpha (1995)::Drama\r\n")
+    data_dir = str(tmp_path / "tables")
+    create_data_folder(spark, str(tmp_path / "ratings.dat"), str(tmp_path / "movies.dat"), data_dir)
+    facts = build_rating_facts(spark, data_dir, str(tmp_path / "facts"))
+    assert facts.collect() == [(2, 1, 7, 4.5, 0, "Alpha (1995)", "Drama", 1995, "1970-01")]
+    assert rejected_rating_lines(spark, data_dir).collect() == [(1, "user::movie", "field_count")]
