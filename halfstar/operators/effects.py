@@ -191,9 +191,12 @@ def attach_effects(
     """Join effect tables to rows, calling ``trim`` after each join.
 
     Joins that shuffle go first, while the rows are still narrow. Terms whose key the rows lack go
-    last, since another table supplies it. Columns that the rows already have are not replaced.
+    last, since another table supplies it. Keys that the rows have are kept; earlier effects are not.
     """
-    given = set(rows.columns)
+    given = {term.key for term in tables}.intersection(rows.columns)
+    supplied = {name for table in tables.values() for name in table.frame.columns}
+    if outdated := supplied.intersection(rows.columns) - given:
+        rows = rows.drop(*outdated)
     for term in sorted(tables, key=lambda term: (term.key not in given, tables[term].fits_broadcast)):
         table = tables[term]
         if repeated := given.intersection(table.frame.columns) - {term.key}:

@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.runtime.materialize import collect_bounded, materialize, stage
+from halfstar.functions.columns import named
+from halfstar.runtime.materialize import collect_bounded, stage
 from halfstar.runtime.session import shuffle_width
 
 
@@ -22,17 +23,19 @@ def shuffle_key(id_column: str, seed: int, tag: str) -> Column:
 
 
 def number_shuffled(rows: DataFrame, id_column: str, name: str, *, seed: int, tag: str) -> DataFrame:
-    """Number the rows from 1 in the order of their ``shuffle_key``."""
-    keyed = rows.withColumn("_key", shuffle_key(id_column, seed, tag))
-    leading_bits = "bigint(conv(substring(_key, 1, 6), 16, 10))"
-    bucket = F.expr(f"int(shiftright({leading_bits} * {shuffle_width(rows.sparkSession)}, 24))")
-    return _number_by_bucket(keyed.withColumn("_bucket", bucket), ["_key", id_column], name).drop("_key")
+    """Number the rows from 1 in the order of their ``shuffle_key``.
+
+    The keys are uniform, so equal ranges of them make even partitions without sampling the data.
+    """
+    width = shuffle_width(rows.sparkSession)
+    key_range = F.expr(f"int(shiftright(bigint(conv(substring(_key, 1, 6), 16, 10)) * {width}, 24))")
+    ranges = rows.withColumn("_key", shuffle_key(id_column, seed, tag)).repartitionById(width, key_range)
+    return _number_in_place(ranges.sortWithinPartitions("_key", id_column).drop("_key"), name)
 
 
 def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 in an order that has no ties."""
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
-    return _number_by_bucket(materialize(ranges.withColumn("_bucket", F.spark_partition_id())).frame, order, name)
+    return _number_in_place(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
 
 
 def with_row_id(rows: DataFrame, name: str = "rating_id") -> DataFrame:
@@ -58,13 +61,13 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataF
     return rows.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def _number_by_bucket(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort each ``_bucket``, which rises with ``order``, in a task of its own, and count on from earlier buckets."""
-    buckets = shuffle_width(rows.sparkSession)
-    sizes = dict(collect_bounded(rows.groupBy("_bucket").count(), buckets, "buckets"))
-    starts = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=1)
+def _number_in_place(in_order: DataFrame, name: str) -> DataFrame:
+    """Store the rows with their place in their partition, and add the sizes of the partitions before it."""
     # The lower 33 bits of this id count the rows of a partition from zero.
-    within_bucket = f"(monotonically_increasing_id() & {2**33 - 1})"
-    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_bucket] + {within_bucket}")
-    in_order = rows.repartitionById(buckets, "_bucket").sortWithinPartitions(*order)
-    return in_order.withColumn(name, number).drop("_bucket")
+    place = f"monotonically_increasing_id() & {2**33 - 1}"
+    placed = stage(in_order.select("*", *named(_partition="spark_partition_id()", _place=place)))
+    width = shuffle_width(in_order.sparkSession)
+    sizes = dict(collect_bounded(placed.groupBy("_partition").count(), width, "partitions"))
+    starts = accumulate((sizes.get(partition, 0) for partition in range(width)), initial=1)
+    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_partition] + _place")
+    return placed.withColumn(name, number).drop("_partition", "_place")

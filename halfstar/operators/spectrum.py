@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double_sql, named
-from halfstar.functions.vectors import from_matrix, to_matrix
+from halfstar.functions.vectors import from_matrix, random_vector, to_matrix, vector_sum
 from halfstar.operators.effects import MOVIE, USER
 from halfstar.operators.joins import RepeatedLookups
-from halfstar.operators.residual_matrix import ResidualMatrix, random_vector, vector_sum
+from halfstar.operators.residual_matrix import ResidualMatrix
 from halfstar.runtime.materialize import Measured, carry_over, materialize, parameter_table
 
 EXTRA_VECTORS = 6

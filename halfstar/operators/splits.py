@@ -93,7 +93,7 @@ def assign_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> Da
 
 def cross_validation_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
     """Add ``fold`` and ``held_out``: whether the row's keys all occur in other folds, so that its fold tests it."""
-    dealt = stage(assign_folds(rows, settings))
+    dealt = assign_folds(rows, settings)
     repaired = repair_coverage(dealt, {"held_out": "fold"}, settings.keys)
     return stage(cluster_by(repaired, settings.keys[0], HotKeys(dealt)))
 

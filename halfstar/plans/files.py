@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.calendar import month_key
 from halfstar.operators.effects import DEFAULT_PENALTY, MONTH
 from halfstar.operators.splits import SplitSettings
+from halfstar.runtime.materialize import parameter_table
 from halfstar.sources.dumps import latest_movies, load_dump, parse_movies, parse_ratings, read_lines, with_line_ids
 from halfstar.sources.models import load_model
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, write_table
+from halfstar.sources.tables import RATING_SCHEMA, read_table, write_table
 from halfstar.streaming.ingest import ingest_rating_lines
 from halfstar.streaming.sources import TEXT_LINES
 from halfstar.study import Study
@@ -62,7 +63,7 @@ def ingest_landed_ratings(
     """Append the rating files that have landed since the last run; with an interval, keep watching."""
     store = Store(spark, output_dir)
     ingest_rating_lines(TEXT_LINES.watch(spark, landing_dir), store, interval).awaitTermination()
-    return store.read("ratings")
+    return store.read("ratings") if store.current().tables else parameter_table(spark, [], RATING_SCHEMA)
 
 
 def score_with_saved_model(spark: SparkSession, model_dir: str, requests_path: str) -> DataFrame:

@@ -74,6 +74,12 @@ def test_predictions_equal_the_hand_worked_values(spark, model, spec, expected,
     assert tuple(score(predictions).first()) == (6, expected.count(None), None)
 
 
+def test_effects_left_on_the_rows_by_another_model_are_replaced(spark, model):
+    rows = ratings_table(spark, TEST)
+    stale = rows.withColumns({"b_i": F.lit(9.0), "max_rating": F.lit(0.5)})
+    assert_same_rows(*[model.transform(frame).select("rating_id", "pred") for frame in (stale, rows)])
+
+
 def test_a_stored_model_predicts_like_the_fitted_one(spark, model, tmp_path):
     store = Store(spark, str(tmp_path))
     assert not has_model(store)
