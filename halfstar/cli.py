@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
@@ -81,6 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
     job, save_to, show = (arguments.pop(name) for name in ("job", "save_to", "show"))
     result = job(spark or build_session(), **arguments)
     if save_to:

@@ -26,7 +26,8 @@ from halfstar.operators.effects import (
     Term,
     attach_effects,
 )
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import RepeatedLookups, lookup
+from halfstar.operators.profiling import rated_movies
 from halfstar.runtime.materialize import Measured, carry_over, materialize, stage
 
 DEFAULT_PASSES = 10
@@ -47,8 +48,10 @@ def backfit(
     """Return the model after the last pass, and the progress of every pass. One pass equals ``fit_effects``."""
     if passes < 1:
         raise ValueError("at least one pass is needed")
-    fit = _Backfit(rows, catalog, Fits((float(penalty),)))
-    progress = [fit.run_pass(number) for number in range(1, passes + 1)]
+    rows = stage(rows.select(MOVIE.key, USER.key, MONTH.key, "rating"))
+    with RepeatedLookups(rows) as ratings:
+        fit = _Backfit(ratings, rated_movies(rows, catalog), Fits((float(penalty),)))
+        progress = [fit.run_pass(number) for number in range(1, passes + 1)]
     return fit.model(), progress
 
 
@@ -59,15 +62,13 @@ class _Backfit:
     what the mean, user and month effects leave of its ratings.
     """
 
-    def __init__(self, rows: DataFrame, catalog: DataFrame, fits: Fits):
+    def __init__(self, ratings: RepeatedLookups, movie_totals: DataFrame, fits: Fits):
         self.fits = fits
         self.penalty = double_sql(fits.penalties[0])
-        self.rows = stage(rows.select(MOVIE.key, USER.key, MONTH.key, "rating"))
-        self.hot = HotKeys(self.rows)
+        self.ratings = ratings
         self.tables: dict[Term, Measured] = {}
 
-        totals = self.rows.groupBy(MOVIE.key).agg(*named(n_movie="count(1)", total="sum(rating)"))
-        described = totals.join(catalog.select(MOVIE.key, GENRES.key, YEAR.key), MOVIE.key, "left")
+        described = movie_totals.selectExpr(MOVIE.key, GENRES.key, YEAR.key, "n AS n_movie", "total")
         stored = materialize(described, size="sum(n_movie)", mean="sum(total) / sum(n_movie)")
         self.size, self.mean = stored.facts["size"] or 0, stored.facts["mean"]
         start = named(rest=f"total - n_movie * {double_sql(self.mean)}", b_g="0D", b_y="0D")
@@ -108,7 +109,10 @@ class _Backfit:
     def _rows_without(self, effects: dict[Term, Measured]) -> DataFrame:
         """The ratings with ``rest``: what is left of each after the mean and the given effects."""
         rest = " - ".join(["rating", double_sql(self.mean), *(term.effect for term in effects)])
-        return attach_effects(self.rows, effects, self.hot).withColumn("rest", F.expr(rest))
+        largest = max(effects, key=lambda term: effects[term].size_bytes)
+        others = {term: table for term, table in effects.items() if term != largest}
+        joined = attach_effects(self.ratings.lookup(effects[largest], largest.key), others, self.ratings.hot)
+        return joined.withColumn("rest", F.expr(rest))
 
     def _refit(self, term: Term, cells: DataFrame, count: str, total: str, error_before: str = "0D") -> None:
         """Refit a term, and note the squared error that remains once its new effect is subtracted."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.columns import named
 from halfstar.operators.effects import MOVIE, USER
 from halfstar.operators.joins import HotKeys, lookup
-from halfstar.runtime.materialize import Measured, materialize, stage
+from halfstar.runtime.materialize import materialize, stage
 
 DEFAULT_MIN_PARTNERS = 20
 
@@ -21,18 +21,19 @@ def dense_core(ratings: DataFrame, min_partners: int = DEFAULT_MIN_PARTNERS) ->
     """
     pairs = stage(ratings.select(USER.key, MOVIE.key).distinct())
     hot = HotKeys(pairs)
-    is_weak = f"n_partners < {int(min_partners)}"
+    is_weak = {side.name: f"term = '{side.name}' AND n_partners < {int(min_partners)}" for side in (USER, MOVIE)}
+    weak_counts = {name: f"count_if({condition})" for name, condition in is_weak.items()}
     ends = pairs.selectExpr(f"stack(2, '{USER.name}', {USER.key}, '{MOVIE.name}', {MOVIE.key}) AS (term, id)")
-    members = materialize(ends.groupBy("term", "id").agg(*named(n_partners="count(1)")), weak=f"count_if({is_weak})")
+    members = materialize(ends.groupBy("term", "id").agg(*named(n_partners="count(1)")), **weak_counts)
 
-    while weak := members.facts["weak"]:
-        changes = members.frame.where(f"NOT {is_weak}")
+    while any(members.facts.values()):
+        changes = members.frame.where(f"n_partners >= {int(min_partners)}")
         for side, other in ((USER, MOVIE), (MOVIE, USER)):
-            leaving = members.frame.where(f"{is_weak} AND term = '{side.name}'").selectExpr(f"id AS {side.key}")
-            sized = Measured(leaving, weak, members.size_bytes * weak // members.rows)
-            lost = lookup(pairs, sized, side.key, "left_semi", hot=hot)
-            changes = changes.union(lost.selectExpr(f"'{other.name}'", other.key, "-1L"))
+            if weak := members.facts[side.name]:
+                leaving = members.where(is_weak[side.name], weak).select(f"id AS {side.key}")
+                lost = lookup(pairs, leaving, side.key, "left_semi", hot=hot)
+                changes = changes.union(lost.selectExpr(f"'{other.name}'", other.key, "-1L"))
         # Those that left earlier have only losses here, and those at zero have no pair left to lose.
         remaining = changes.groupBy("term", "id").agg(*named(n_partners="sum(n_partners)")).where("n_partners > 0")
-        members = materialize(remaining, weak=f"count_if({is_weak})")
+        members = materialize(remaining, **weak_counts)
     return members.frame

@@ -15,6 +15,8 @@ from halfstar.runtime.session import run_together, shuffle_width
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 10
+# Pieces land on pieces at random, so they have to be much smaller than a task to even out.
+PIECES_PER_TASK = 8
 EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp")
 
 
@@ -28,36 +30,36 @@ class HotKeys:
         self._rows = rows
         self._found: dict[tuple[str, ...], dict[int, int]] = {}
 
-    def tasks_needed(self, keys: Sequence[str]) -> Column | None:
-        """The number of tasks over which to spread a row's key; None if one is enough for every key."""
+    def pieces(self, keys: Sequence[str]) -> Column | None:
+        """The number of pieces into which to cut a row's key; None if no key needs cutting."""
         keys = tuple(keys)
         types = dict(self._rows.dtypes)
         digest = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
         if keys not in self._found:
             self._found[keys] = self._estimate(digest)
-        tasks = self._found[keys]
-        if not tasks:
+        pieces = self._found[keys]
+        if not pieces:
             return None
-        digests = ", ".join(f"{value}L" for value in tasks)
-        entries = ", ".join(f"{value}L, {count}" for value, count in tasks.items())
+        digests = ", ".join(f"{value}L" for value in pieces)
+        entries = ", ".join(f"{value}L, {count}" for value, count in pieces.items())
         return F.expr(f"if({digest} IN ({digests}), map({entries})[{digest}], 1)")
 
-    def salt(self, rows: DataFrame, tasks: Column) -> Column:
-        """Which of its key's tasks a row goes to.
+    def salt(self, rows: DataFrame, pieces: Column) -> Column:
+        """Which piece of its key a row belongs to.
 
         The partition number separates even identical rows. Neither row order nor floating-point
         values play a part, so a task that is run again sends every row to the same place.
         """
         exact = [f"`{name}`" for name, kind in self._rows.dtypes if kind in EXACT_TYPES and name in rows.columns]
-        return F.pmod(F.expr(f"bigint(hash({', '.join(exact) or 0})) + spark_partition_id()"), tasks).cast("int")
+        return F.pmod(F.expr(f"bigint(hash({', '.join(exact) or 0})) + spark_partition_id()"), pieces).cast("int")
 
     def _estimate(self, digest: str) -> dict[int, int]:
         sample = self._rows.selectExpr(f"{digest} AS digest").sample(SAMPLE_FRACTION, seed=0)
         commonest = sample.rollup("digest").count().orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1)
         counts = dict(commonest.collect())
-        half_a_task = counts.pop(None, 0) / (2 * shuffle_width(self._rows.sparkSession))
-        threshold = max(half_a_task, MIN_SAMPLED_ROWS)
-        return {value: math.ceil(count / half_a_task) for value, count in counts.items() if count > threshold}
+        per_task = counts.pop(None, 0) / shuffle_width(self._rows.sparkSession)
+        hot = {value: count for value, count in counts.items() if count > max(per_task / 2, MIN_SAMPLED_ROWS)}
+        return {value: math.ceil(PIECES_PER_TASK * count / per_task) for value, count in hot.items()}
 
 
 def lookup(
@@ -72,7 +74,7 @@ def lookup(
     """Join many ``rows`` to a ``table`` that holds each key at most once.
 
     A table within the broadcast limit is broadcast. A larger one is joined by shuffle, with the
-    rows of every hot key dealt over as many tasks as its share needs.
+    rows of every hot key cut into as many pieces as its share needs.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe`` a null key
     matches a null key. Pass ``hot`` to share one estimate between joins of the same rows.
@@ -81,10 +83,10 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, table.frame, keys, how, null_safe, "broadcast")
     hot = hot or HotKeys(rows)
-    tasks = hot.tasks_needed(keys)
-    if tasks is None:
+    pieces = hot.pieces(keys)
+    if pieces is None:
         return _join(rows, table.frame, keys, how, null_safe, "merge")
-    return _salted_join(rows.withColumn("_salt", hot.salt(rows, tasks)), table.frame, tasks, keys, how, null_safe)
+    return _salted_join(rows.withColumn("_salt", hot.salt(rows, pieces)), table.frame, pieces, keys, how, null_safe)
 
 
 class RepeatedLookups:
@@ -96,7 +98,7 @@ class RepeatedLookups:
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._hot = HotKeys(rows)
+        self.hot = HotKeys(rows)
         self._arranged: dict[str, DataFrame] = {}
 
     def __enter__(self) -> RepeatedLookups:
@@ -110,23 +112,23 @@ class RepeatedLookups:
         """Join the rows to this iteration's table."""
         if table.fits_broadcast:
             return lookup(self._rows, table, key, "inner")
-        tasks = self._hot.tasks_needed([key])
-        tasks = F.lit(1) if tasks is None else tasks
+        pieces = self.hot.pieces([key])
+        pieces = F.lit(1) if pieces is None else pieces
         if key not in self._arranged:
-            salted = self._rows.withColumn("_salt", self._hot.salt(self._rows, tasks))
+            salted = self._rows.withColumn("_salt", self.hot.salt(self._rows, pieces))
             partitioned = salted.repartition(shuffle_width(salted.sparkSession), key, "_salt")
             self._arranged[key] = partitioned.sortWithinPartitions(key, "_salt").persist()
             # Spark relies on the partitioning of a cached table only once it has been computed.
             self._arranged[key].count()
-        return _salted_join(self._arranged[key], table.frame, tasks, [key], "inner", null_safe=False)
+        return _salted_join(self._arranged[key], table.frame, pieces, [key], "inner", null_safe=False)
 
 
 def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Bring the rows of each key together, except hot ones, so that partial aggregation on it folds them."""
-    tasks = hot.tasks_needed([key])
-    if tasks is None:
+    pieces = hot.pieces([key])
+    if pieces is None:
         return rows.repartition(key)
-    return rows.withColumn("_salt", hot.salt(rows, tasks)).repartition(key, "_salt").drop("_salt")
+    return rows.withColumn("_salt", hot.salt(rows, pieces)).repartition(key, "_salt").drop("_salt")
 
 
 def mark_seen(rows: DataFrame, known: DataFrame, flags: dict[str, str]) -> DataFrame:
@@ -152,9 +154,9 @@ def rows_absent_from(rows: DataFrame, other: DataFrame, on: Sequence[str] | None
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, tasks: Column, keys: list[str], how: str, null_safe: bool
+    rows: DataFrame, table: DataFrame, pieces: Column, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(rows, copies, [*keys, "_salt"], how, null_safe, "merge").drop("_salt")
 
 

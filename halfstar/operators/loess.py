@@ -5,7 +5,8 @@ weights, no robustness passes, and a direct fit at every output point.
 
 The nearest points to any position are consecutive in x. So one ordered pass finds every position's
 neighbourhood, and a position is joined only to the points in it. The fit is then a closed form over
-weighted sums.
+weighted sums. Only the ordered pass and the final noise estimate see a series in one task, and a
+series has a point per period or year, however many ratings there are.
 """
 
 from __future__ import annotations

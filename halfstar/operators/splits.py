@@ -111,13 +111,13 @@ def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[s
         for flag, label in labels.items()
     }
     by_key = rows.groupingSets([[key] for key in keys], *keys).agg(*named(**confined_flags))
-    confined = materialize(by_key.where(" OR ".join(confined_flags)))
+    confined = materialize(by_key.where(" OR ".join(confined_flags)), **{key: f"count(`{key}`)" for key in keys})
 
     def repaired(part: DataFrame) -> DataFrame:
         hot = HotKeys(part)
         still_held = {flag: F.expr(f"`{flag}` AND `_confined_{flag}` IS NOT TRUE") for flag in labels}
         for key in keys:
-            of_key = confined.view(confined.frame.dropna(subset=key).select(key, *confined_flags))
+            of_key = confined.where(f"`{key}` IS NOT NULL", confined.facts[key]).select(f"`{key}`", *confined_flags)
             part = lookup(part, of_key, key, hot=hot).withColumns(still_held).drop(*confined_flags)
         return part
 

@@ -39,6 +39,10 @@ class Measured:
         """Project to SQL expressions that are together no wider than the table."""
         return self.view(self.frame.selectExpr(*expressions))
 
+    def where(self, condition: str, rows: int) -> Measured:
+        """Filter by a SQL condition whose matching ``rows`` were counted among the facts."""
+        return Measured(self.frame.where(condition), rows, self.size_bytes * rows // max(self.rows, 1))
+
 
 def materialize(frame: DataFrame, **facts: str) -> Measured:
     """Checkpoint a table to the shared folder, measuring it in the same pass.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import re
 import uuid
 from collections import deque
@@ -107,6 +108,7 @@ class Store:
         yield draft
         manifest = _manifest_name(number + 1)
         self.folder.create_text(manifest, json.dumps({"tables": draft.tables, "notes": draft.notes}, indent=1))
+        logging.getLogger(__name__).info("published %s in %s", sorted(draft.tables), self.folder.path)
         self._recent.append({manifest, *(part for name in draft.tables for part in draft.parts(name))})
         self.folder.release_all_but(set().union(*self._recent))
 
