@@ -25,6 +25,7 @@ from halfstar.functions.scale import clamp
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.runtime.materialize import Measured, materialize
 
+# The penalty of the final model.
 DEFAULT_PENALTY = 4.75
 BOUNDS = ("min_rating", "max_rating")
 
@@ -265,8 +266,11 @@ class _Residuals(ABC):
         """Fit a term, subtract its effect from the residuals, and return its table."""
         counts = self.counts()
         columns = {term.count: self.fits.pack(counts), term.effect: self.fits.shrink(counts, self.totals())}
-        self.subtracted[term] = _store_levels(self._aggregate([term], columns | self.bounds(term)), term)
-        return self.subtracted[term]
+        return self._subtract(term, _store_levels(self._aggregate([term], columns | self.bounds(term)), term))
+
+    def _subtract(self, term: Term, table: Measured) -> Measured:
+        self.subtracted[term] = table
+        return table
 
     def _aggregate(self, terms: Sequence[Term], columns: Mapping[str, str]) -> DataFrame:
         joined = attach_effects(self.frame, self.subtracted, self.hot)
@@ -286,8 +290,9 @@ class _RatingResiduals(_Residuals):
         if len(subsets) == 1:
             frame, self.filters = rows.where(subsets[0]).select(*keys, target), [""]
         else:
-            frame = rows.select(*keys, target, *[member.alias(f"_in_{i}") for i, member in enumerate(subsets)])
-            self.filters = [f" FILTER (WHERE _in_{i})" for i in range(len(subsets))]
+            flags = {f"_in_{index}": member for index, member in enumerate(subsets)}
+            frame = rows.withColumns(flags).where(" OR ".join(flags)).select(*keys, target, *flags)
+            self.filters = [f" FILTER (WHERE {flag})" for flag in flags]
         super().__init__(frame, fits)
         self.clamp_by = spec.clamp_by
         self.means: tuple[float | None, ...] = ()
@@ -309,8 +314,7 @@ class _RatingResiduals(_Residuals):
         centred = [f"({total} - {n} * {double_sql(mean)})" for total, n, mean in zip(sums, counts, self.means)]
         effect = self.fits.shrink(list(counts), [centred[subset] for _, subset in self.fits.each()])
         table = stored.frame.select("*", *named(**{term.count: self.fits.pack(counts), term.effect: effect}))
-        self.subtracted[term] = stored.view(table.drop(*counts, *sums), len(self.fits) - len(sums))
-        return self.subtracted[term]
+        return self._subtract(term, stored.view(table.drop(*counts, *sums), len(self.fits) - len(sums)))
 
     def counts(self) -> list[str]:
         return self._per_subset("count(1)")
@@ -340,6 +344,11 @@ class _RatingResiduals(_Residuals):
         columns = {"_n": self.fits.pack(self.counts()), "_total": self.fits.pack(self.totals())}
         return _CellResiduals(materialize(self._aggregate(remaining, columns)).frame, self.fits)
 
+    def _subtract(self, term: Term, table: Measured) -> Measured:
+        count = f"`{term.count}`"
+        self.hot.use_counts(term.key, table.frame, f"array_max({count})" if len(self.fits) > 1 else count)
+        return super()._subtract(term, table)
+
     def _per_subset(self, aggregate: str) -> list[str]:
         return [aggregate + clause for clause in self.filters]
 

@@ -14,7 +14,7 @@ from halfstar.runtime.session import run_together, shuffle_width
 
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.02
-MIN_SAMPLED_ROWS = 10
+MIN_ROWS_SEEN = 10
 # Pieces land on pieces at random, so they have to be much smaller than a task to even out.
 PIECES_PER_TASK = 8
 EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp")
@@ -23,12 +23,18 @@ EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp")
 class HotKeys:
     """Finds the keys of a table that would overload a task, once per set of key columns.
 
-    The estimate comes from a sample. It decides only how rows are spread, never which are kept.
+    The estimate comes from counts that are at hand, or else from a sample. It decides only how rows
+    are spread, never which are kept.
     """
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self._found: dict[tuple[str, ...], dict[int, int]] = {}
+        self._counts: dict[tuple[str, ...], tuple[DataFrame, str]] = {}
+
+    def use_counts(self, key: str, summary: DataFrame, count: str) -> None:
+        """Name a summary whose SQL expression ``count`` gives each key's rows, which saves scanning them."""
+        self._counts[(key,)] = (summary, count)
 
     def pieces(self, keys: Sequence[str]) -> Column | None:
         """The number of pieces into which to cut a row's key; None if no key needs cutting."""
@@ -36,7 +42,7 @@ class HotKeys:
         types = dict(self._rows.dtypes)
         digest = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
         if keys not in self._found:
-            self._found[keys] = self._estimate(digest)
+            self._found[keys] = self._estimate(keys, digest)
         pieces = self._found[keys]
         if not pieces:
             return None
@@ -53,13 +59,13 @@ class HotKeys:
         exact = [f"`{name}`" for name, kind in self._rows.dtypes if kind in EXACT_TYPES and name in rows.columns]
         return F.pmod(F.expr(f"bigint(hash({', '.join(exact) or 0})) + spark_partition_id()"), pieces).cast("int")
 
-    def _estimate(self, digest: str) -> dict[int, int]:
-        sample = self._rows.selectExpr(f"{digest} AS digest").sample(SAMPLE_FRACTION, seed=0)
-        commonest = sample.rollup("digest").count().orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1)
-        counts = dict(commonest.collect())
+    def _estimate(self, keys: tuple[str, ...], digest: str) -> dict[int, int]:
+        evidence, count = self._counts.get(keys) or (self._rows.sample(SAMPLE_FRACTION, seed=0), "1")
+        with_total = evidence.select(*named(digest=digest, n=count)).rollup("digest").agg(*named(n="sum(n)"))
+        counts = dict(with_total.orderBy(F.desc("n"), "digest").limit(MAX_HOT_KEYS + 1).collect())
         per_task = counts.pop(None, 0) / shuffle_width(self._rows.sparkSession)
-        hot = {value: count for value, count in counts.items() if count > max(per_task / 2, MIN_SAMPLED_ROWS)}
-        return {value: math.ceil(PIECES_PER_TASK * count / per_task) for value, count in hot.items()}
+        hot = {value: n for value, n in counts.items() if n > max(per_task / 2, MIN_ROWS_SEEN)}
+        return {value: math.ceil(PIECES_PER_TASK * n / per_task) for value, n in hot.items()}
 
 
 def lookup(

@@ -23,6 +23,7 @@ from halfstar.operators.joins import lookup
 from halfstar.runtime.materialize import Measured, materialize
 from halfstar.runtime.session import shuffle_width
 
+# The share of the points in a neighbourhood, the points on a curve, and the half-width of a 95% band.
 DEFAULT_SPAN = 0.3
 DEFAULT_STEPS = 80
 Z_95 = 1.96

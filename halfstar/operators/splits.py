@@ -50,12 +50,8 @@ def stratified_sample(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT,
 
 
 def holdout(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT, tag: str = VALIDATION_TAG) -> DataFrame:
-    """Add ``drawn``, a stratified sample, and ``held_out``: drawn rows whose keys all occur undrawn.
-
-    Store or ``stage`` the result before making many passes over it.
-    """
-    sampled = stratified_sample(rows, settings, tag).drop("stratum")
-    return repair_coverage(sampled, {"held_out": "drawn"}, settings.keys)
+    """Add ``drawn``, a stratified sample, and ``held_out``: drawn rows whose keys all occur undrawn."""
+    return _hold_out(stratified_sample(rows, settings, tag).drop("stratum"), {"held_out": "drawn"}, settings.keys)
 
 
 def training_and_held_out(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +66,8 @@ def repeated_holdouts(rows: DataFrame, seeds: Sequence[int], settings: SplitSett
         rows, strata, settings.id_column, fraction=settings.fraction, seeds=seeds, tag=VALIDATION_TAG
     )
     labels = {f"_held_{index}": f"_drawn_{index}" for index in range(len(seeds))}
-    repaired = repair_coverage(rows.withColumns(dict(zip(labels.values(), draws))), labels, settings.keys)
-    staged = stage(repaired.drop(*labels.values()))
-    return staged.withColumn("held_out", F.array(*labels)).drop(*labels)
+    splits = _hold_out(rows.withColumns(dict(zip(labels.values(), draws))), labels, settings.keys)
+    return splits.withColumn("held_out", F.array(*labels)).drop(*labels, *labels.values())
 
 
 def nested_split(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> dict[str, DataFrame]:
@@ -80,7 +75,7 @@ def nested_split(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> di
 
     Each set has ``drawn_outer`` and ``drawn_inner``, which mark the two samples before their repair.
     """
-    dev, validation = training_and_held_out(stage(holdout(rows, settings)).withColumnRenamed("drawn", "drawn_outer"))
+    dev, validation = training_and_held_out(holdout(rows, settings).withColumnRenamed("drawn", "drawn_outer"))
     train, test = training_and_held_out(holdout(dev, settings, TEST_TAG).withColumnRenamed("drawn", "drawn_inner"))
     return {"train": train, "test": test, "validation": validation.withColumn("drawn_inner", F.lit(False))}
 
@@ -99,7 +94,7 @@ def cross_validation_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SP
 
 
 def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
-    """Decide which test candidates can be held out without taking a whole key away from training.
+    """Return the test candidates, marking those that can be held out without taking a whole key from training.
 
     ``labels`` maps each new boolean column to an existing one that names the row's candidate set:
     a fold number, or true for a single draw; 0 or false means none. A candidate is held out unless
@@ -113,20 +108,15 @@ def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[s
     by_key = rows.groupingSets([[key] for key in keys], *keys).agg(*named(**confined_flags))
     confined = materialize(by_key.where(" OR ".join(confined_flags)), **{key: f"count(`{key}`)" for key in keys})
 
-    def repaired(part: DataFrame) -> DataFrame:
-        hot = HotKeys(part)
-        still_held = {flag: F.expr(f"`{flag}` AND `_confined_{flag}` IS NOT TRUE") for flag in labels}
-        for key in keys:
-            of_key = confined.where(f"`{key}` IS NOT NULL", confined.facts[key]).select(f"`{key}`", *confined_flags)
-            part = lookup(part, of_key, key, hot=hot).withColumns(still_held).drop(*confined_flags)
-        return part
-
     flagged = rows.select("*", *named(**{flag: f"int(`{label}`) != 0" for flag, label in labels.items()}))
-    if confined.fits_broadcast:
-        return repaired(flagged)
-    # The joins have to shuffle, so the rows that are no candidates bypass them.
-    is_candidate = F.expr(" OR ".join(labels))
-    return repaired(flagged.where(is_candidate)).unionByName(flagged.where(~is_candidate))
+    candidates = flagged.where(" OR ".join(labels))
+    hot = HotKeys(candidates)
+    still_held = {flag: F.expr(f"`{flag}` AND `_confined_{flag}` IS NOT TRUE") for flag in labels}
+    for key in keys:
+        if count := confined.facts[key]:
+            of_key = confined.where(f"`{key}` IS NOT NULL", count).select(f"`{key}`", *confined_flags)
+            candidates = lookup(candidates, of_key, key, hot=hot).withColumns(still_held).drop(*confined_flags)
+    return candidates
 
 
 def mark_covered(candidates: DataFrame, train: DataFrame, keys: Sequence[str] = DEFAULT_SPLIT.keys) -> DataFrame:
@@ -156,3 +146,10 @@ def check_partition(rows: DataFrame, parts: Sequence[DataFrame], id_column: str
     wrong = entries.groupBy(id_column).agg(*named(_balance="sum(_entry)")).where("_balance != 0").count()
     if wrong:
         raise SplitError(f"{wrong} rows were lost, repeated or invented by the split")
+
+
+def _hold_out(sampled: DataFrame, labels: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    """Repair one or more draws. The rows are stored once, and only the drawn ones are joined and stored again."""
+    sampled = stage(sampled)
+    undrawn = sampled.where(f"NOT ({' OR '.join(labels.values())})").withColumns(dict.fromkeys(labels, F.lit(False)))
+    return undrawn.unionByName(stage(repair_coverage(sampled, labels, keys)))

@@ -121,4 +121,5 @@ def _replayed_feed(store: Store, data_dir: str, batches: int) -> DataFrame:
 
 def _catch_up(monitor: monitors.Monitor, store: Store, data_dir: str, batches: int) -> DataFrame:
     monitor.follow(_replayed_feed(store, data_dir, batches), store).awaitTermination()
+    monitor.compact(store)
     return monitor.read(store)

@@ -46,6 +46,10 @@ class Monitor:
         """Start or resume the stream."""
         return publish_batches(first_deliveries(feed, max_delay), store, self._update, interval)
 
+    def compact(self, store: Store) -> None:
+        """Store the totals as one row per key, for readers of the plain files. The stream must not be running."""
+        self._totals().compact(store)
+
     def read(self, store: Store) -> DataFrame:
         """The summary as of the last finished batch."""
         return store.read("report") if self.report else self._totals().read(store.current())

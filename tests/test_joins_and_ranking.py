@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import RepeatedLookups, lookup, rows_absent_from
+from halfstar.operators.joins import HotKeys, RepeatedLookups, lookup, rows_absent_from
 from halfstar.operators.ranking import number_shuffled, number_sorted, top_per_group, with_row_id
 from halfstar.runtime.materialize import materialize
 from halfstar.runtime.session import BROADCAST_SETTING
@@ -33,10 +33,14 @@ def test_a_salted_lookup_equals_a_broadcast_one(spark, skewed, labels, how, null
     assert broadcast.num_rows == {"left": 60_000, "left_anti": 60_000 - matches}.get(how, matches)
 
 
-def test_no_task_gets_a_whole_hot_key(spark, skewed, labels):
+@pytest.mark.parametrize("counted", [False, True])
+def test_no_task_gets_a_whole_hot_key(spark, skewed, labels, counted):
+    hot = HotKeys(skewed)
+    if counted:
+        hot.use_counts("key", skewed.groupBy("key").count(), "count")
     settings = {**NO_BROADCAST, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
-        by_task = lookup(skewed, labels, "key").groupBy(F.spark_partition_id())
+        by_task = lookup(skewed, labels, "key", hot=hot).groupBy(F.spark_partition_id())
         sizes = by_task.agg(F.count("*"), F.max("label")).collect()
     assert max(size for _, size, _ in sizes) < 60_000 / 5
 

@@ -75,7 +75,7 @@ def test_a_returned_candidate_covers_no_other(spark):
     drawn = [(3, 1, 20, True), (4, 3, 10, True), (5, 3, 20, True), (6, 1, 30, True)]
     candidates = table(spark, undrawn + drawn, "id long, user_id long, movie_id long, drawn boolean")
     repaired = repair_coverage(candidates, {"held_out": "drawn"}, ["user_id", "movie_id"])
-    assert {row.id: row.held_out for row in repaired.collect()} == {key: key == 3 for key in range(1, 7)}
+    assert {row.id: row.held_out for row in repaired.collect()} == {key: key == 3 for key, *_ in drawn}
 
 
 def test_the_first_folds_take_the_remainder(spark):
