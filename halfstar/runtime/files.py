@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from halfstar.runtime.session import shared_folder
 
+SHIPPED_CODE = "halfstar-code"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk.
@@ -42,6 +47,7 @@ class Folder:
         """Remove the claimed entries that are not needed any more."""
         for name in self._claimed - needed:
             self._file_system.delete(self._entry(name), True)
+            self._file_system.cancelDeleteOnExit(self._entry(name))
         self._claimed &= needed
 
     def create_temporary(self, name: str) -> str:
@@ -61,10 +67,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         pending = f"{name}.{uuid.uuid4().hex}.pending"
         stream = self._file_system.create(self._hadoop_path(self.claim(pending)), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._file_system.rename(self._entry(pending), self._hadoop_path(self.claim(name))):
@@ -76,7 +86,33 @@ class Folder:
         return self._hadoop_path(self.locate(name))
 
 
+class Scratch:
+    """A new path in the shared folder. Its files last until they are released, or the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+        self.path = f"{self._shared.create_temporary(f'halfstar-scratch-{uuid.uuid4().hex}')}/files"
+
+    def release(self) -> None:
+        """Remove the files now."""
+        self._shared.release_all_but(set())
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in the shared folder, for files that are needed only until the application ends."""
-    own_folder = Folder(spark, shared_folder(spark)).create_temporary(f"halfstar-scratch-{uuid.uuid4().hex}")
-    return f"{own_folder}/files"
+    """A new path in the shared folder, for files that are needed until the application ends."""
+    return Scratch(spark).path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, also on executors that start later and do not have it installed."""
+    package = Path(__file__).resolve().parents[1]
+    # A package that is not a folder is an archive, which spark-submit has distributed already.
+    if not package.is_dir() or any(SHIPPED_CODE in path for path in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder, name = Folder(spark, scratch_path(spark)), f"{SHIPPED_CODE}-{uuid.uuid4().hex}.zip"
+    folder.create_file(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.locate(name))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from halfstar.functions.columns import named
-from halfstar.runtime.files import scratch_path
+from halfstar.runtime.files import Scratch
 from halfstar.runtime.session import broadcast_limit, shared_folder
 
 WORD = 8
@@ -26,6 +26,12 @@ class Measured:
     rows: int
     size_bytes: int
     facts: Mapping[str, Any] = field(default_factory=dict)
+    files: Scratch | None = None
+
+    def release(self) -> None:
+        """Remove the files of a table made by ``carry_over``, once nothing will read it again."""
+        if self.files:
+            self.files.release()
 
     @property
     def fits_broadcast(self) -> bool:
@@ -58,18 +64,20 @@ def carry_over(frame: DataFrame, **facts: str) -> Measured:
     """Like ``materialize``, for the table that a loop hands to its next iteration.
 
     A checkpoint inherits Spark's size estimate, which every join multiplies, so in a loop the number
-    grows until planning stalls. A written table starts again from its real size.
+    grows until planning stalls. A written table starts again from its real size, and the loop can
+    ``release`` it as soon as its successor is written.
     """
-    return _measured(frame, stage, facts)
+    files = Scratch(frame.sparkSession)
+    return replace(_measured(frame, lambda observed: stage(observed, files), facts), files=files)
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Write a rating-sized table to the shared folder as Parquet, and read it back.
+def stage(frame: DataFrame, files: Scratch | None = None) -> DataFrame:
+    """Write a large table to the shared folder as Parquet, and read it back.
 
     Unlike a checkpoint the copy is compressed, and later passes read only the columns they need.
-    It lasts as long as the application.
+    It lasts as long as the application, unless the caller releases its ``files``.
     """
-    path = scratch_path(frame.sparkSession)
+    path = (files or Scratch(frame.sparkSession)).path
     # Most columns are ids, for which building a dictionary takes a third of the time and saves little.
     frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -98,12 +106,20 @@ def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame], facts:
     return Measured(stored, values.pop("_rows"), values.pop("_bytes") or 0, values)
 
 
-def _row_bytes(schema: StructType) -> str:
-    """SQL for the approximate in-memory size of a row of numbers, strings and numeric arrays."""
-    parts = [f"{WORD * (len(schema) + 2)}L"]
-    for column in schema:
-        if isinstance(column.dataType, StringType):
-            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif isinstance(column.dataType, ArrayType):
-            parts.append(f"{WORD} * coalesce(array_size(`{column.name}`) + 2, 0)")
-    return " + ".join(parts)
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the approximate in-memory size of a row."""
+    beyond_slots = (_value_bytes(f"{prefix}`{column.name}`", column.dataType) for column in schema)
+    return " + ".join([f"{WORD * (len(schema) + 2)}L", *filter(None, beyond_slots)])
+
+
+def _value_bytes(value: str, kind: DataType) -> str | None:
+    """SQL for the bytes that a value needs beyond its one word; None for a value of fixed size."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _row_bytes(kind, f"{value}.")
+    if isinstance(kind, ArrayType):
+        each = _value_bytes("_item", kind.elementType)
+        items = f"aggregate({value}, 0L, (_sum, _item) -> _sum + {each})" if each else "0"
+        return f"coalesce({WORD}L * (array_size({value}) + 2) + {items}, 0)"
+    return None
