@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.columns import named
+from halfstar.llm.chat import Budget, format_windows
 from halfstar.llm.corpus import read_corpus_table
+from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.mixing import SCHEDULE_COLUMNS, Layout, even_targets, mix_sources
 from halfstar.llm.packing import packing_manifest
+from halfstar.llm.pii import find_personal_data, with_personal_spans
+from halfstar.llm.pii_mentions import BASE_KINDS, DISCOVERED_KIND
 from halfstar.llm.quality import assess_quality
+from halfstar.llm.search import integer_vectors, top_matches
 from halfstar.llm.sharding import shard_names, write_shards
 from halfstar.llm.simhash import group_near_duplicates
+from halfstar.llm.substrings import remove_repeats
 from halfstar.llm.tokens import Vocabulary
 from halfstar.runtime.files import scratch_path
 from halfstar.runtime.materialize import stage
@@ -21,6 +27,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_manifest(read_corpus_table(spark, data_dir), Vocabulary.word_bpe(tokenizer_dir))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The exact best matches, among all embeddings, of those whose id is a multiple of ``query_every``."""
+    vectors = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_matches(vectors.where(f"vec_id % {query_every} = 0"), vectors, k).drop("postings_read")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main signals, its probability of being good, and whether it is kept."""
     verdicts = assess_quality(read_corpus_table(spark, data_dir)).verdicts
@@ -28,6 +40,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *signals, "base_failed", "kept", "p_good")
 
 
+def chat_windows(spark: SparkSession, data_dir: str, tokens: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
+    """All conversations as formatted training windows with loss masks."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_windows(turns, Vocabulary.word_bpe(tokenizer_dir), Budget(tokens))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier documents, and a digest of what remains."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    summary = named(n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *summary)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's validated entities by kind, a digest of their places, and all its spans, discovered ones too."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    counts = {f"n_{kind}": f"bigint(size(filter(spans, span -> span.kind = '{kind}')))" for kind in BASE_KINDS}
+    base = listed(f"filter(spans, span -> span.kind != '{DISCOVERED_KIND}')")
+    summary = named(**counts, base_sha256=f"sha2({base}, 256)", spans=listed("spans"))
+    return with_personal_spans(docs, find_personal_data(docs)).select("doc_id", *summary)
+
+
 def source_mixture(spark: SparkSession, data_dir: str, max_epochs: int = 4) -> DataFrame:
     """The schedule of a mixture as large as the corpus, with its sources as even as the epochs allow."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "source", *named(size="char_length(text) + 1"))
@@ -50,3 +88,10 @@ def sharded_documents(
     stored = write_shards(read_corpus_table(spark, data_dir), output_dir or scratch_path(spark), shard_names(shards))
     content = named(n_bytes="bigint(coalesce(octet_length(text), 0))", text_crc32="crc32(binary(coalesce(text, '')))")
     return stored.select("doc_id", "shard", "slot", *content)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, where its base phrases stand, and how sure the detection is."""
+    labels = named(base_labels="array_join(base_labels, ',')", labels="array_join(labels, ',')")
+    scanned = scan_licenses(read_corpus_table(spark, data_dir))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score")
