@@ -175,10 +175,10 @@ EXACT_NAMES = signatures(
     ("artistic-2.0", "artistic", f"artistic (?:{LIC} )?{V}2 0"),
     ("artistic-1.0", "artistic", f"artistic (?:{LIC} )?{V}1 0"),
     ("afl-3.0", "academic|afl", f"(?:academic free {LIC}|afl) {V}3 0"),
-    ("osl-3.0", "software|osl 3", f"(?:open software {LIC}|osl) {V}3 0"),
+    ("osl-3.0", "software|osl 3|v3", f"(?:open software {LIC}|osl) {V}3 0"),
     ("ecl-2.0", "educational|ecl", f"(?:educational community {LIC}|ecl) {V}2 0"),
     ("bsl-1.0", "boost|bsl", f"boost software {LIC}(?: {V}1 0)?|bsl 1 0"),
-    ("busl-1.1", "business|busl 1", f"(?:business source {LIC}|busl) {V}1 1"),
+    ("busl-1.1", "business|busl 1|v1", f"(?:business source {LIC}|busl) {V}1 1"),
     ("elastic-2.0", "elastic", f"elastic {LIC} {V}2(?: 0)?"),
     ("lppl-1.3", "latex|lppl", f"(?:latex project public {LIC}|lppl) {V}1 3[abc]?"),
     ("ofl-1.1", "font|ofl", f"(?:(?:sil )?open font {LIC}|ofl) {V}1 1"),

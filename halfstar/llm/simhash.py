@@ -89,19 +89,21 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_size: int = B
         raise ValueError(f"the radius must be 0 to {MAX_RADIUS}, and a bucket must hold 2 ** radius fingerprints")
     bucket, links = ["hidden", "shown"], None
     tables = ", ".join(f"{hidden}L" for hidden in hidden_bits(ALL_BITS, radius))
-    members = fingerprints.select("fingerprint", *named(tables=f"array({tables})"))
+    entries = fingerprints.select("fingerprint", *named(hidden=f"explode(array({tables}))"))
     while True:
-        entries = members.select("fingerprint", F.explode("tables").alias("hidden"))
         entries = entries.withColumn("shown", F.expr("fingerprint & ~hidden"))
         overfull = entries.groupBy(*bucket).count().where(F.col("count") > bucket_size).select(*bucket)
-        crowded = materialize(map_rows(overfull, _covered, "hidden long, shown long, tables array<long>", radius=radius))
+        covered = map_rows(overfull, _covered, "hidden long, shown long, tables array<long>", radius=radius)
+        crowded = materialize(covered)
         small = lookup(entries, crowded, bucket, "left_anti").groupBy(*bucket)
         shared = small.agg(*named(members="collect_list(fingerprint)")).where("size(members) > 1")
         found = map_rows(shared.select("members"), _spanning_links, "node long, other long", radius=radius)
         links = found if links is None else links.union(found)
         if not crowded.rows:
             return links
-        members = stage(lookup(entries, crowded, bucket, "inner").select("fingerprint", "tables"))
+        finer = lookup(entries, crowded, bucket, "inner").select("fingerprint", *named(hidden="explode(tables)"))
+        # Two tables can lead to the same finer one.
+        entries = stage(finer.distinct())
 
 
 def hidden_bits(free: int, radius: int) -> list[int]:
