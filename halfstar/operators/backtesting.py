@@ -12,12 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import CALENDAR_YEARS, utc_date
+from halfstar.functions.calendar import CALENDAR_YEARS, FIRST_SECOND, utc_date
 from halfstar.functions.metrics import count_missing, rmse
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE_USER, EffectModel, ModelSpec, fit_effects
-from halfstar.operators.joins import HotKeys, cluster_by
 from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, assign_folds
-from halfstar.runtime.materialize import collect_bounded, parameter_table, stage
+from halfstar.runtime.materialize import collect_bounded, parameter_table
 
 # Keeps the rows of one pass narrow enough for compiled aggregation, however many years there are.
 YEARS_PER_PASS = 32
@@ -25,9 +24,14 @@ SCORE_SCHEMA = "n_train long, n_test long, n_cold long, rmse double, rmse_warm d
 
 
 def backtest_by_year(rows: DataFrame, spec: ModelSpec = MOVIE_USER, penalty: float = DEFAULT_PENALTY) -> DataFrame:
-    """Score each UTC ``test_year`` of ``ts`` but the first, with a fit on all earlier years."""
-    dated = rows.withColumn("year", F.year(utc_date("ts"))).dropna(subset="year")
-    years = sorted(row.year for row in collect_bounded(dated.select("year").distinct(), CALENDAR_YEARS, "years"))
+    """Score each UTC ``test_year`` of ``ts`` but the first, with a fit on all rows before it.
+
+    Times before the calendar count as one earliest year. Times after it lie in no year, and before none.
+    """
+    outside = F.when(F.col("ts") < FIRST_SECOND, 0).otherwise(CALENDAR_YEARS + 1)
+    dated = rows.withColumn("year", F.coalesce(F.year(utc_date("ts")), outside))
+    found = collect_bounded(dated.select("year").distinct(), CALENDAR_YEARS + 2, "years")
+    years = sorted(row.year for row in found if row.year <= CALENDAR_YEARS)
 
     def score_years(tested: Sequence[int]) -> DataFrame:
         model = fit_effects(dated, spec, penalty, subsets=[F.expr(f"year < {year}") for year in tested])
@@ -46,9 +50,9 @@ def learning_curve_scores(
     settings: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Deal ``train`` into folds, and score ``test`` with a fit on the first one, two, ... ``folds``."""
-    dealt = stage(cluster_by(assign_folds(train, settings), settings.keys[0], HotKeys(train)).drop(settings.id_column))
     counts = range(1, settings.folds + 1)
-    model = fit_effects(dealt, spec, penalty, subsets=[F.expr(f"fold <= {count}") for count in counts])
+    subsets = [F.expr(f"fold <= {count}") for count in counts]
+    model = fit_effects(assign_folds(train, settings), spec, penalty, subsets=subsets, scattered=True)
     return _score_subsets(model, model.transform(test), "folds", counts)
 
 

@@ -7,22 +7,28 @@ Terms are fitted once each, in order, on what the earlier ones leave unexplained
 One call can fit many models: every penalty of a grid on every one of several training subsets,
 such as the folds of a cross-validation. Their effects sit side by side in an array per level, so
 fifty fits take the scans and shuffles of one, and no rating is ever copied per fit.
+
+The ratings are shuffled at most once for each term whose table is too large to broadcast. Terms
+that describe the first one, such as a movie's genres and year, are fitted from a roll-up that has
+at most one cell per movie.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.calendar import UNDATED
 from halfstar.functions.columns import double_sql, doubles_sql, named
 from halfstar.functions.scale import clamp
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import HotKeys, RepeatedLookups, lookup
 from halfstar.runtime.materialize import Measured, materialize
 
 # The penalty of the final model.
@@ -41,6 +47,8 @@ class Term:
     null_is_level: bool = False
     # Whether the number of levels stays modest however many ratings there are.
     coarse: bool = False
+    # A level that pools unrelated rows. They train together, but no other row is predicted from them.
+    catch_all: int | None = None
 
     @property
     def count(self) -> str:
@@ -50,7 +58,7 @@ class Term:
 
 MOVIE = Term("movie", "movie_id", "b_i")
 USER = Term("user", "user_id", "b_u")
-MONTH = Term("month", "month_key", "b_t", coarse=True)
+MONTH = Term("month", "month_key", "b_t", coarse=True, catch_all=UNDATED)
 GENRES = Term("genres", "genres", "b_g", null_is_level=True, coarse=True)
 YEAR = Term("year", "release_year", "b_y", null_is_level=True, coarse=True)
 
@@ -143,37 +151,51 @@ class EffectModel:
         """A term's levels with ``n``, their training rows, and their effect."""
         return self.tables[term].frame.select(term.key, F.col(term.count).alias("n"), term.effect)
 
-    def transform(self, rows: DataFrame, subset: Column | None = None) -> DataFrame:
+    def transform(self, rows: DataFrame, subset: Column | None = None, trained_on: str = "false") -> DataFrame:
         """Predict rows, giving one output row per input row and fit.
 
         ``subset`` names, from 0, the one training subset whose fits predict a row; by default all
         do. Adds ``subset``, ``lam``, ``mu``, each term's effect and count, the bounds of a clamped
-        model, ``raw_pred`` and ``pred``. A level that training did not see gives null. Keys that
+        model, ``raw_pred`` and ``pred``. A level that training did not see gives null, and so does
+        a catch-all level, except in the rows that meet the SQL condition ``trained_on``. Keys that
         came from a catalog are known only for the levels of the first term that training saw,
         unless the rows bring their own.
         """
         width = len(self.fits.penalties)
-        first_fit = dict.fromkeys(self.tables, f"subset * {width}")
+        trimmed: set[Term] = set()
 
         def keep_own_subset(joined: DataFrame, term: Term) -> DataFrame:
             """Spare the next shuffle the effects of all the other subsets."""
             if subset is None or self.fits.subsets == 1 or self.tables[term].fits_broadcast:
                 return joined
-            first_fit[term] = "0"
+            trimmed.add(term)
             return joined.withColumn(term.effect, F.expr(f"slice(`{term.effect}`, subset * {width} + 1, {width})"))
 
         labelled = rows if subset is None else rows.withColumn("subset", subset)
         joined = attach_effects(labelled, self.tables, HotKeys(rows), keep_own_subset)
         if subset is None:
             joined = joined.selectExpr("*", f"{_each_index(self.fits.subsets)} AS subset")
+        return self.predict_joined(joined, trimmed, trained_on)
+
+    def predict_joined(self, joined: DataFrame, trimmed: Iterable[Term] = (), trained_on: str = "false") -> DataFrame:
+        """Finish ``transform`` for rows that have their ``subset`` and all tables' columns.
+
+        The effects of ``trimmed`` terms have been cut down to those of the row's subset.
+        """
+        at, width = self.fits.at, len(self.fits.penalties)
+
+        def effect(term: Term) -> str:
+            value = at(term.effect, "_penalty" if term in trimmed else f"subset * {width} + _penalty")
+            if term.catch_all is None:
+                return value
+            return f"if(`{term.key}` != {term.catch_all} OR {trained_on}, {value}, NULL)"
 
-        at = self.fits.at
         per_subset = [term.count for term in self.tables] + list(BOUNDS if self.spec.clamp_by else ())
         values = {
             "lam": f"{doubles_sql(self.fits.penalties)}[_penalty]",
             "mu": f"{doubles_sql(self.means)}[subset]",
             **{name: at(name, "subset") for name in per_subset},
-            **{term.effect: at(term.effect, f"{start} + _penalty") for term, start in first_fit.items()},
+            **{term.effect: effect(term) for term in self.tables},
         }
         return (
             joined.selectExpr("*", f"{_each_index(width)} AS _penalty")
@@ -202,7 +224,7 @@ def attach_effects(
         table = tables[term]
         if repeated := given.intersection(table.frame.columns) - {term.key}:
             table = table.view(table.frame.drop(*repeated))
-        joined = lookup(rows, table, term.key, null_safe=term.null_is_level, hot=hot if term.key in given else None)
+        joined = lookup(rows, table, term.key, null_safe=term.null_is_level, hot=hot if hot.knows(term.key) else None)
         rows = trim(joined, term)
     return rows
 
@@ -214,27 +236,55 @@ def fit_effects(
     *,
     catalog: DataFrame | None = None,
     subsets: Sequence[Column] | None = None,
+    scattered: bool = False,
 ) -> EffectModel:
     """Fit ``spec`` at every penalty, on all rows or on each of ``subsets``, which are row conditions.
 
     ``catalog`` holds, once per level of the first term, the keys that the rows lack, such as a
-    movie's genres. It is joined to that term's table and never to the ratings.
+    movie's genres. It is joined to that term's table. Say that the rows are ``scattered`` if they
+    are in random order, as folds are: they are then grouped before wide sums are taken per user.
+    """
+    with fitted_rows(rows, spec, penalties, catalog, subsets, scattered) as (model, _):
+        return model
+
+
+@contextmanager
+def fitted_rows(
+    rows: DataFrame,
+    spec: ModelSpec,
+    penalties: float | Sequence[float],
+    catalog: DataFrame | None,
+    subsets: Sequence[Column] | None,
+    scattered: bool,
+    carried: Sequence[str] = (),
+) -> Iterator[tuple[EffectModel, Callable[[], DataFrame]]]:
+    """Yield the model of ``fit_effects``, and a function that gives the training rows joined to its tables.
+
+    Those rows have the ``carried`` columns. Within the block they can be read without shuffling them again.
     """
     penalties = penalties if isinstance(penalties, Iterable) else [penalties]
     subsets = [F.lit(True)] if subsets is None else subsets
     fits = Fits(tuple(dict.fromkeys(map(float, penalties))), len(subsets))
-    residuals = _RatingResiduals(rows, spec, fits, subsets)
     if borrowed := [term.key for term in spec.terms if term.key not in rows.columns]:
         if catalog is None:
             raise ValueError(f"the rows lack {', '.join(borrowed)}, and no catalog was given")
         catalog = catalog.select(spec.terms[0].key, *borrowed)
 
-    tables = {spec.terms[0]: residuals.fit_means_and(spec.terms[0], catalog if borrowed else None)}
-    means, sizes = residuals.means, residuals.sizes
-    for position, term in enumerate(spec.terms[1:], start=1):
-        residuals = residuals.condensed_for(spec.terms[position:])
-        tables[term] = residuals.fit(term)
-    return EffectModel(spec, fits, means, sizes, tables)
+    first, *others = spec.terms
+    rolled_up = []
+    while others and others[-1].key in borrowed and others[-1] != spec.clamp_by:
+        rolled_up.insert(0, others.pop())
+    with ExitStack() as caches:
+        ratings = _RatingResiduals(rows, spec, fits, subsets, scattered, carried, caches)
+        tables = {first: ratings.fit_means_and(first, catalog if borrowed else None)}
+        tables |= {term: ratings.fit(term) for term in others}
+        cells = ratings.cells_of(rolled_up) if rolled_up else None
+        from_cells = {term: cells.fit(term) for term in rolled_up}
+
+        def joined() -> DataFrame:
+            return attach_effects(ratings.joined(), from_cells, HotKeys(ratings.joined()))
+
+        yield EffectModel(spec, fits, ratings.means, ratings.sizes, tables | from_cells), joined
 
 
 class _Residuals(ABC):
@@ -244,7 +294,9 @@ class _Residuals(ABC):
         self.frame = frame
         self.fits = fits
         self.hot = HotKeys(frame)
-        self.subtracted: dict[Term, Measured] = {}
+        self.subtracted: list[Term] = []
+        # The tables of subtracted terms whose columns ``frame`` lacks.
+        self.unjoined: dict[Term, Measured] = {}
 
     @abstractmethod
     def counts(self) -> list[str]:
@@ -258,9 +310,9 @@ class _Residuals(ABC):
         """Further SQL aggregates that a term's table needs."""
         return {}
 
-    def condensed_for(self, remaining: Sequence[Term]) -> _Residuals:
-        """The cheapest form of the residuals from which to fit the remaining terms."""
-        return self
+    def joined(self) -> DataFrame:
+        """The rows with all subtracted effects."""
+        return attach_effects(self.frame, self.unjoined, self.hot)
 
     def fit(self, term: Term) -> Measured:
         """Fit a term, subtract its effect from the residuals, and return its table."""
@@ -269,22 +321,34 @@ class _Residuals(ABC):
         return self._subtract(term, _store_levels(self._aggregate([term], columns | self.bounds(term)), term))
 
     def _subtract(self, term: Term, table: Measured) -> Measured:
-        self.subtracted[term] = table
+        self.subtracted.append(term)
+        self.unjoined[term] = table
         return table
 
     def _aggregate(self, terms: Sequence[Term], columns: Mapping[str, str]) -> DataFrame:
-        joined = attach_effects(self.frame, self.subtracted, self.hot)
-        return joined.groupBy(*[term.key for term in terms]).agg(*named(**columns))
+        return self.joined().groupBy(*[term.key for term in terms]).agg(*named(**columns))
 
     def _effects(self, fit: int) -> list[str]:
         return [self.fits.at(term.effect, fit) for term in self.subtracted]
 
 
 class _RatingResiduals(_Residuals):
-    """One row per rating, with a flag for each subset that it trains."""
+    """One row per rating, with a flag for each subset that it trains.
 
-    def __init__(self, rows: DataFrame, spec: ModelSpec, fits: Fits, subsets: Sequence[Column]):
-        keys = [term.key for term in spec.terms if term.key in rows.columns]
+    Small tables are joined afresh in every pass. A large one is joined once, and ``frame`` then keeps its columns.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        spec: ModelSpec,
+        fits: Fits,
+        subsets: Sequence[Column],
+        scattered: bool,
+        carried: Sequence[str],
+        caches: ExitStack,
+    ):
+        keys = dict.fromkeys([*(term.key for term in spec.terms if term.key in rows.columns), *carried])
         # A missing target becomes NaN, which sums cannot skip, so it shows in the mean.
         target = F.expr(f"coalesce(double(`{spec.target}`), double('NaN')) AS _target")
         if len(subsets) == 1:
@@ -295,8 +359,25 @@ class _RatingResiduals(_Residuals):
             self.filters = [f" FILTER (WHERE {flag})" for flag in flags]
         super().__init__(frame, fits)
         self.clamp_by = spec.clamp_by
+        self._own_keys = set(keys)
         self.means: tuple[float | None, ...] = ()
         self.sizes: tuple[int, ...] = ()
+        self._scattered, self._caches = scattered, caches
+        self._grouped: tuple[str, RepeatedLookups] | None = None
+        # A large first table travels as counts and sums, which are far fewer numbers than the effects made of them.
+        self._first_effects: list[Column] = []
+
+    def fit(self, term: Term) -> Measured:
+        if not term.coarse:
+            self._join_large_tables()
+            if self._scattered and term.key in self._own_keys:
+                self._grouped = term.key, self._caches.enter_context(RepeatedLookups(self.frame, self.hot))
+                self.frame = self._grouped[1].grouped_by(term.key)
+        return super().fit(term)
+
+    def joined(self) -> DataFrame:
+        self._join_large_tables()
+        return super().joined().select("*", *self._first_effects)
 
     def fit_means_and(self, term: Term, catalog: DataFrame | None) -> Measured:
         """Like ``fit``, for the first term. Its sums also give the means, which so need no pass of their own."""
@@ -313,8 +394,12 @@ class _RatingResiduals(_Residuals):
 
         centred = [f"({total} - {n} * {double_sql(mean)})" for total, n, mean in zip(sums, counts, self.means)]
         effect = self.fits.shrink(list(counts), [centred[subset] for _, subset in self.fits.each()])
-        table = stored.frame.select("*", *named(**{term.count: self.fits.pack(counts), term.effect: effect}))
-        return self._subtract(term, stored.view(table.drop(*counts, *sums), len(self.fits) - len(sums)))
+        derived = named(**{term.count: self.fits.pack(counts), term.effect: effect})
+        table = stored.view(stored.frame.select("*", *derived).drop(*counts, *sums), len(self.fits) - len(sums))
+        self._subtract(term, table)
+        if not table.fits_broadcast:
+            self._first_effects, self.unjoined = derived, {term: stored}
+        return table
 
     def counts(self) -> list[str]:
         return self._per_subset("count(1)")
@@ -332,17 +417,23 @@ class _RatingResiduals(_Residuals):
         extremes = [self.fits.pack(self._per_subset(f"{end}(_target)")) for end in ("min", "max")]
         return dict(zip(BOUNDS, extremes)) if term == self.clamp_by else {}
 
-    def condensed_for(self, remaining: Sequence[Term]) -> _Residuals:
-        """Roll the ratings up to cells of the remaining terms, once that beats reading them again.
-
-        Cells of three or more terms are so many that they pay off only if they save a shuffle.
-        """
-        all_coarse = all(term.coarse and term != self.clamp_by for term in remaining)
-        saves_shuffle = not all(table.fits_broadcast for table in self.subtracted.values())
-        if not (all_coarse and (len(remaining) == 2 or (len(remaining) > 2 and saves_shuffle))):
-            return self
+    def cells_of(self, terms: Sequence[Term]) -> _CellResiduals:
+        """Roll the residuals up to the combinations of the remaining terms."""
         columns = {"_n": self.fits.pack(self.counts()), "_total": self.fits.pack(self.totals())}
-        return _CellResiduals(materialize(self._aggregate(remaining, columns)).frame, self.fits)
+        return _CellResiduals(materialize(self._aggregate(terms, columns)).frame, self.fits)
+
+    def _join_large_tables(self) -> None:
+        for term, table in list(self.unjoined.items()):
+            if table.fits_broadcast or term.key not in self._own_keys:
+                continue
+            key, grouped = self._grouped or (None, None)
+            if term.coarse or term == self.subtracted[0]:
+                self.frame = lookup(self.frame, table, term.key, null_safe=term.null_is_level, hot=self.hot)
+            else:
+                rows = grouped if key == term.key else self._caches.enter_context(RepeatedLookups(self.frame, self.hot))
+                self.frame = rows.attach(table, term.key, term.null_is_level)
+            del self.unjoined[term]
+            self._scattered, self._grouped = True, None
 
     def _subtract(self, term: Term, table: Measured) -> Measured:
         count = f"`{term.count}`"

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
 from halfstar.functions.metrics import count_missing, lowest, strict_rmse
-from halfstar.operators.effects import CLAMPED, FIVE_EFFECTS, MOVIE_USER, EffectModel, ModelSpec, fit_effects
+from halfstar.operators.effects import (
+    CLAMPED,
+    FIVE_EFFECTS,
+    MOVIE_USER,
+    EffectModel,
+    ModelSpec,
+    fit_effects,
+    fitted_rows,
+)
 from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, cross_validation_folds, repeated_holdouts
-from halfstar.runtime.materialize import parameter_table
+from halfstar.runtime.materialize import materialize, parameter_table
 
 # The validation RMSE that the final model is expected to reach.
 TARGET_RMSE = 0.8649
@@ -31,6 +40,13 @@ class Method:
     spec: ModelSpec
     penalties: tuple[float, ...]
 
+    def on_grid(self, grid: str | None) -> Method:
+        """The method with other penalties, written as ``first:last:step`` or ``1,2.5,10``; None keeps its own."""
+        if grid is None:
+            return self
+        penalties = penalty_grid(*map(float, grid.split(":"))) if ":" in grid else map(float, grid.split(","))
+        return replace(self, penalties=tuple(sorted(set(penalties))))
+
 
 # The methods that the study compares, each with its penalty grid.
 MODEL_1 = Method("Model #1", MOVIE_USER, penalty_grid(2.75, 4.75))
@@ -76,13 +92,17 @@ def sweep(train: DataFrame, test: DataFrame, methods: Sequence[Method], catalog:
     return score(predictions, parameter_table(train.sparkSession, trials, "method string, lam double"), largest.target)
 
 
+@contextmanager
 def fit_folds(
     folds: DataFrame, method: Method, catalog: DataFrame | None = None, settings: SplitSettings = DEFAULT_SPLIT
-) -> tuple[EffectModel, DataFrame]:
-    """Fit every fold of ``cross_validation_folds``; return the fits and their out-of-fold predictions."""
+) -> Iterator[tuple[EffectModel, DataFrame]]:
+    """Fit every fold of ``cross_validation_folds``; yield the fits and the prediction of each row by its own fold.
+
+    Within the block, predicting reuses the rows as the fit has partitioned them.
+    """
     trains = [F.expr(f"fold != {fold} OR NOT held_out") for fold in range(1, settings.folds + 1)]
-    model = fit_effects(folds, method.spec, method.penalties, catalog=catalog, subsets=trains)
-    return model, model.transform(folds.where("held_out"), subset=F.col("fold") - 1)
+    with fitted_rows(folds, method.spec, method.penalties, catalog, trains, True, folds.columns) as (model, joined):
+        yield model, model.predict_joined(joined().withColumn("subset", F.col("fold") - 1))
 
 
 def cross_validate(
@@ -92,9 +112,11 @@ def cross_validate(
     settings: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Score a method on every ``fold`` at every ``lam``."""
-    model, predictions = fit_folds(cross_validation_folds(rows, settings), method, catalog, settings)
+    folds = cross_validation_folds(rows, settings).drop(settings.id_column)
     trials = [(fold + 1, penalty) for fold in range(settings.folds) for penalty in method.penalties]
-    scores = score(predictions, parameter_table(rows.sparkSession, trials, "fold int, lam double"), method.spec.target)
+    groups = parameter_table(rows.sparkSession, trials, "fold int, lam double")
+    with fit_folds(folds, method, catalog, settings) as (model, predictions):
+        scores = materialize(score(predictions.where("held_out"), groups, method.spec.target)).frame
     n_train = F.element_at(F.lit(list(model.sizes)), F.col("fold")).cast("long")
     return scores.select("fold", "lam", n_train.alias("n_train"), "n_test", "n_missing", "rmse")
 

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
-from halfstar.runtime.materialize import Measured, materialize
+from halfstar.runtime.materialize import Measured, carry_over, materialize
 from halfstar.runtime.session import run_together, shuffle_width
 
-MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.02
 MIN_ROWS_SEEN = 10
 # Pieces land on pieces at random, so they have to be much smaller than a task to even out.
@@ -29,43 +27,56 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._found: dict[tuple[str, ...], dict[int, int]] = {}
+        self._found: dict[tuple[str, ...], Measured] = {}
         self._counts: dict[tuple[str, ...], tuple[DataFrame, str]] = {}
 
     def use_counts(self, key: str, summary: DataFrame, count: str) -> None:
         """Name a summary whose SQL expression ``count`` gives each key's rows, which saves scanning them."""
         self._counts[(key,)] = (summary, count)
 
-    def pieces(self, keys: Sequence[str]) -> Column | None:
-        """The number of pieces into which to cut a row's key; None if no key needs cutting."""
-        keys = tuple(keys)
-        types = dict(self._rows.dtypes)
-        digest = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-        if keys not in self._found:
-            self._found[keys] = self._estimate(keys, digest)
-        pieces = self._found[keys]
-        if not pieces:
-            return None
-        digests = ", ".join(f"{value}L" for value in pieces)
-        entries = ", ".join(f"{value}L, {count}" for value, count in pieces.items())
-        return F.expr(f"if({digest} IN ({digests}), map({entries})[{digest}], 1)")
+    def knows(self, key: str) -> bool:
+        """Whether the table has this column."""
+        return key in self._rows.columns
 
-    def salt(self, rows: DataFrame, pieces: Column) -> Column:
-        """Which piece of its key a row belongs to.
+    def any(self, keys: Sequence[str]) -> bool:
+        """Whether some key needs cutting."""
+        return self._hot(tuple(keys)).rows > 0
+
+    def salted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``_salt``: the piece of its key that a row belongs to.
 
         The partition number separates even identical rows. Neither row order nor floating-point
         values play a part, so a task that is run again sends every row to the same place.
         """
         exact = [f"`{name}`" for name, kind in self._rows.dtypes if kind in EXACT_TYPES and name in rows.columns]
-        return F.pmod(F.expr(f"bigint(hash({', '.join(exact) or 0})) + spark_partition_id()"), pieces).cast("int")
+        draw = f"bigint(hash({', '.join(exact) or 0})) + spark_partition_id()"
+        return self._with_salt(rows, tuple(keys), f"int(pmod({draw}, coalesce(_pieces, 1)))")
+
+    def copied(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Repeat a table's rows with every ``_salt`` that ``salted`` can give their key."""
+        return self._with_salt(table, tuple(keys), "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+
+    def _with_salt(self, frame: DataFrame, keys: tuple[str, ...], salt: str) -> DataFrame:
+        # Each hot key holds over half a task's share, so there are fewer than twice as many as partitions.
+        marked = frame.join(F.broadcast(self._hot(keys).frame), F.expr(f"_digest = {self._digest(keys)}"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_digest", "_pieces")
+
+    def _digest(self, keys: tuple[str, ...]) -> str:
+        types = dict(self._rows.dtypes)
+        return f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
 
-    def _estimate(self, keys: tuple[str, ...], digest: str) -> dict[int, int]:
-        evidence, count = self._counts.get(keys) or (self._rows.sample(SAMPLE_FRACTION, seed=0), "1")
-        with_total = evidence.select(*named(digest=digest, n=count)).rollup("digest").agg(*named(n="sum(n)"))
-        counts = dict(with_total.orderBy(F.desc("n"), "digest").limit(MAX_HOT_KEYS + 1).collect())
-        per_task = counts.pop(None, 0) / shuffle_width(self._rows.sparkSession)
-        hot = {value: n for value, n in counts.items() if n > max(per_task / 2, MIN_ROWS_SEEN)}
-        return {value: math.ceil(PIECES_PER_TASK * n / per_task) for value, n in hot.items()}
+    def _hot(self, keys: tuple[str, ...]) -> Measured:
+        """All hot keys, by digest, with the number of pieces that each needs."""
+        if keys not in self._found:
+            evidence, count = self._counts.get(keys) or (self._rows.sample(SAMPLE_FRACTION, seed=0), "1")
+            by_key = evidence.groupBy(*named(_digest=self._digest(keys))).agg(*named(n=f"sum({count})"))
+            counts = carry_over(by_key, total="sum(n)")
+            per_task = (counts.facts["total"] or 1) / shuffle_width(self._rows.sparkSession)
+            hot = counts.frame.where(F.col("n") > max(per_task / 2, MIN_ROWS_SEEN))
+            pieces = F.ceil(F.col("n") * PIECES_PER_TASK / per_task).cast("int")
+            self._found[keys] = materialize(hot.select("_digest", pieces.alias("_pieces")))
+            counts.release()
+        return self._found[keys]
 
 
 def lookup(
@@ -89,52 +100,62 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, table.frame, keys, how, null_safe, "broadcast")
     hot = hot or HotKeys(rows)
-    pieces = hot.pieces(keys)
-    if pieces is None:
+    if not hot.any(keys):
         return _join(rows, table.frame, keys, how, null_safe, "merge")
-    return _salted_join(rows.withColumn("_salt", hot.salt(rows, pieces)), table.frame, pieces, keys, how, null_safe)
+    return _salted_join(hot.salted(rows, keys), hot.copied(table.frame, keys), keys, how, null_safe)
 
 
 class RepeatedLookups:
-    """Inner lookups from the same rows in every iteration of a loop; use it in a ``with`` block.
+    """Lookups from the same rows in every iteration of a loop; use it in a ``with`` block.
 
     Where a lookup has to shuffle, the rows are salted, partitioned and sorted only once, and later
     iterations shuffle just the table. A partition that is lost is computed again from the rows.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, hot: HotKeys | None = None):
         self._rows = rows
-        self.hot = HotKeys(rows)
+        self.hot = hot or HotKeys(rows)
         self._arranged: dict[str, DataFrame] = {}
+        self._kept: list[DataFrame] = []
 
     def __enter__(self) -> RepeatedLookups:
         return self
 
     def __exit__(self, *error: object) -> None:
-        for arranged in self._arranged.values():
-            arranged.unpersist()
+        for frame in self._kept:
+            frame.unpersist()
+
+    def grouped_by(self, key: str) -> DataFrame:
+        """The rows as ``cluster_by`` gives them, kept for later passes and lookups by the same key."""
+        return self._arranged_by(key).drop("_salt")
 
     def lookup(self, table: Measured, key: str) -> DataFrame:
-        """Join the rows to this iteration's table."""
+        """Join the rows to this iteration's table, dropping those without a match."""
         if table.fits_broadcast:
             return lookup(self._rows, table, key, "inner")
-        pieces = self.hot.pieces([key])
-        pieces = F.lit(1) if pieces is None else pieces
+        return _salted_join(self._arranged_by(key), self.hot.copied(table.frame, [key]), [key], "inner", False)
+
+    def attach(self, table: Measured, key: str, null_safe: bool = False) -> DataFrame:
+        """A left join to a large table that can be read many times, as both sides are partitioned only once."""
+        copies = self._keep(self.hot.copied(table.frame, [key]), key)
+        return _salted_join(self._arranged_by(key), copies, [key], "left", null_safe)
+
+    def _arranged_by(self, key: str) -> DataFrame:
         if key not in self._arranged:
-            salted = self._rows.withColumn("_salt", self.hot.salt(self._rows, pieces))
-            partitioned = salted.repartition(shuffle_width(salted.sparkSession), key, "_salt")
-            self._arranged[key] = partitioned.sortWithinPartitions(key, "_salt").persist()
-            # Spark relies on the partitioning of a cached table only once it has been computed.
-            self._arranged[key].count()
-        return _salted_join(self._arranged[key], table.frame, pieces, [key], "inner", null_safe=False)
+            self._arranged[key] = self._keep(self.hot.salted(self._rows, [key]), key)
+        return self._arranged[key]
+
+    def _keep(self, salted: DataFrame, key: str) -> DataFrame:
+        partitioned = salted.repartition(shuffle_width(salted.sparkSession), key, "_salt")
+        self._kept.append(partitioned.sortWithinPartitions(key, "_salt").persist())
+        # Spark relies on the partitioning of a cached table only once it has been computed.
+        self._kept[-1].count()
+        return self._kept[-1]
 
 
 def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Bring the rows of each key together, except hot ones, so that partial aggregation on it folds them."""
-    pieces = hot.pieces([key])
-    if pieces is None:
-        return rows.repartition(key)
-    return rows.withColumn("_salt", hot.salt(rows, pieces)).repartition(key, "_salt").drop("_salt")
+    return hot.salted(rows, [key]).repartition(key, "_salt").drop("_salt")
 
 
 def mark_seen(rows: DataFrame, known: DataFrame, flags: dict[str, str]) -> DataFrame:
@@ -159,10 +180,7 @@ def rows_absent_from(rows: DataFrame, other: DataFrame, on: Sequence[str] | None
     return lookup(rows, materialize(common), keys, "left_anti", null_safe=True)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, pieces: Column, keys: list[str], how: str, null_safe: bool
-) -> DataFrame:
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+def _salted_join(rows: DataFrame, copies: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     return _join(rows, copies, [*keys, "_salt"], how, null_safe, "merge").drop("_salt")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
-from halfstar.operators.joins import HotKeys, cluster_by, lookup, mark_seen
+from halfstar.operators.joins import HotKeys, lookup, mark_seen
 from halfstar.operators.ranking import number_shuffled
 from halfstar.operators.sampling import quartile_strata, stratified_draws
 from halfstar.runtime.materialize import materialize, stage
@@ -29,7 +29,7 @@ class SplitSettings:
     folds: int = 10
     id_column: str = "rating_id"
     target: str = "rating"
-    # Every held-out value of these columns must occur in training. Folds are stored by the first.
+    # Every held-out value of these columns must occur in training.
     keys: tuple[str, ...] = ("user_id", "movie_id")
 
     def __post_init__(self) -> None:
@@ -88,18 +88,16 @@ def assign_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> Da
 
 def cross_validation_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
     """Add ``fold`` and ``held_out``: whether the row's keys all occur in other folds, so that its fold tests it."""
-    dealt = assign_folds(rows, settings)
-    repaired = repair_coverage(dealt, {"held_out": "fold"}, settings.keys)
-    return stage(cluster_by(repaired, settings.keys[0], HotKeys(dealt)))
+    return repair_coverage(assign_folds(rows, settings), {"held_out": "fold"}, settings.keys)
 
 
-def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[str], store: bool = False) -> DataFrame:
     """Return the test candidates, marking those that can be held out without taking a whole key from training.
 
     ``labels`` maps each new boolean column to an existing one that names the row's candidate set:
     a fold number, or true for a single draw; 0 or false means none. A candidate is held out unless
     all rows of one of its keys lie in its own set. This is one pass: a candidate that returns to
-    training covers no other.
+    training covers no other. The result is stored if asked, or if reading it would take a shuffle.
     """
     confined_flags = {
         f"_confined_{flag}": f"min(int(`{label}`)) = max(int(`{label}`)) AND min(int(`{label}`)) != 0"
@@ -116,7 +114,7 @@ def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[s
         if count := confined.facts[key]:
             of_key = confined.where(f"`{key}` IS NOT NULL", count).select(f"`{key}`", *confined_flags)
             candidates = lookup(candidates, of_key, key, hot=hot).withColumns(still_held).drop(*confined_flags)
-    return candidates
+    return stage(candidates) if store or not confined.fits_broadcast else candidates
 
 
 def mark_covered(candidates: DataFrame, train: DataFrame, keys: Sequence[str] = DEFAULT_SPLIT.keys) -> DataFrame:
@@ -149,7 +147,6 @@ def check_partition(rows: DataFrame, parts: Sequence[DataFrame], id_column: str
 
 
 def _hold_out(sampled: DataFrame, labels: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
-    """Repair one or more draws. The rows are stored once, and only the drawn ones are joined and stored again."""
-    sampled = stage(sampled)
+    """Repair one or more draws. A draw is only a condition on the id, so just the drawn rows are joined and stored."""
     undrawn = sampled.where(f"NOT ({' OR '.join(labels.values())})").withColumns(dict.fromkeys(labels, F.lit(False)))
-    return undrawn.unionByName(stage(repair_coverage(sampled, labels, keys)))
+    return undrawn.unionByName(repair_coverage(sampled, labels, keys, store=True))

@@ -33,8 +33,9 @@ def smooth_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def smooth_trends_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed rating trend of every genre combination that was rated in more than 20 periods."""
     genres = materialize(read_table(spark, data_dir, "movies").select("movie_id", "genres"))
-    ratings = lookup(read_valid(spark, data_dir), genres, "movie_id")
-    points = profiling.group_means(ratings, "genres", time_bucket("ts").alias("period_30d"))
+    by_movie = read_valid(spark, data_dir).groupBy("movie_id", time_bucket("ts").alias("period_30d"))
+    totals = lookup(by_movie.agg(*named(n="count(1)", total="sum(rating)")), genres, "movie_id")
+    points = totals.groupBy("genres", "period_30d").agg(*named(n="sum(n)", mean_rating="sum(total) / sum(n)"))
     return loess(points, "period_30d", "mean_rating", by=["genres"], z=None, min_points=MIN_SERIES_POINTS)
 
 

@@ -119,8 +119,8 @@ def fitted(split: str, penalties: str = grid(4.75, 4.75), catalog: str = "movies
         SELECT *, mu + b_i + b_u AS pred_1, pred_1 + b_t + b_g + b_y AS pred_2,
                CASE WHEN pred_2 > max_rating THEN max_rating WHEN pred_2 < min_rating THEN min_rating
                     ELSE pred_2 END AS pred_3
-        FROM (SELECT s.*, mu.mu, b_i.b_i, b_u.b_u, b_t.b_t, b_g.b_g, b_y.b_y, b_i.n AS n_movie, b_u.n AS n_user,
-                     min_rating, max_rating
+        FROM (SELECT s.*, mu.mu, b_i.b_i, b_u.b_u, if(held_out AND s.month = '', NULL, b_t.b_t) AS b_t, b_g.b_g,
+                     b_y.b_y, b_i.n AS n_movie, b_u.n AS n_user, min_rating, max_rating
               FROM split s LEFT JOIN mu USING (run, lam) LEFT JOIN bounds USING (run, lam, user_id)
               {" ".join(joins)}))"""
     )

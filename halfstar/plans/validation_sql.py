@@ -40,7 +40,7 @@ FROM (SELECT run::INTEGER AS seed, {held_out_score("pred_3")}
       FROM range(1, 6) t(run) LEFT JOIN scored USING (run) GROUP BY run)"""
 
 _YEAR_BY_YEAR = f"""(
-    WITH dated AS (SELECT *, year({DAY}) AS rated_in FROM {RATINGS})
+    WITH dated AS (SELECT *, if(ts < -62135596800, 0, year({DAY})) AS rated_in FROM {RATINGS})
     SELECT *, rated_in = run AS held_out
     FROM dated JOIN (SELECT DISTINCT rated_in AS run FROM dated) ON rated_in <= run)"""
 YEARLY_BACKTEST = f"""{fitted(_YEAR_BY_YEAR)}

@@ -39,7 +39,7 @@ class Measured:
 
     def view(self, frame: DataFrame, added_numbers: int = 0) -> Measured:
         """Pass the size on to a frame with no more rows, each at most ``added_numbers`` numbers wider."""
-        return Measured(frame, self.rows, self.size_bytes + self.rows * added_numbers * WORD, self.facts)
+        return Measured(frame, self.rows, self.size_bytes + self.rows * added_numbers * WORD, self.facts, self.files)
 
     def select(self, *expressions: str) -> Measured:
         """Project to SQL expressions that are together no wider than the table."""
@@ -60,15 +60,18 @@ def materialize(frame: DataFrame, **facts: str) -> Measured:
     return _measured(frame, lambda observed: observed.checkpoint(), facts)
 
 
-def carry_over(frame: DataFrame, **facts: str) -> Measured:
+def carry_over(frame: DataFrame, *spent: Measured | None, **facts: str) -> Measured:
     """Like ``materialize``, for the table that a loop hands to its next iteration.
 
     A checkpoint inherits Spark's size estimate, which every join multiplies, so in a loop the number
-    grows until planning stalls. A written table starts again from its real size, and the loop can
-    ``release`` it as soon as its successor is written.
+    grows until planning stalls. A written table starts again from its real size. The ``spent`` tables,
+    which it succeeds, are released once it is written.
     """
     files = Scratch(frame.sparkSession)
-    return replace(_measured(frame, lambda observed: stage(observed, files), facts), files=files)
+    written = _measured(frame, lambda observed: stage(observed, files), facts)
+    for table in filter(None, spent):
+        table.release()
+    return replace(written, files=files)
 
 
 def stage(frame: DataFrame, files: Scratch | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,10 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Checkpoints of finished iterations are freed while the application is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every event they have seen, which must not have to fit in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A study has several hundred distinct stages, and its fits share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
@@ -40,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure that checkpoints go there.
 
     A cluster must name the folder in ``spark.checkpoint.dir``. Only a local session falls back
-    to a temporary folder.
+    to a temporary folder of its own, which it removes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -48,6 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="halfstar-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -68,6 +68,11 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def broadcasts_a_table(plan: str) -> bool:
+    """Whether a plan broadcasts anything but lists of hot keys, which are bounded by the number of partitions."""
+    return any("Broadcast" in line and "Join" in line and "[_digest#" not in line for line in plan.splitlines())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -23,6 +23,13 @@ def test_options_reach_the_job(spark, typical_dir, capsys):
     assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) == 3
 
 
+def test_grid_seed_and_folds_can_be_chosen(spark, typical_dir, tmp_path):
+    options = ["--grid", "1:3:2", "--seed", "5", "--folds", "2", "--save-to", str(tmp_path / "scores")]
+    main(["cv_fold_scores", "--data-dir", typical_dir, *options], spark)
+    trials = spark.read.parquet(options[-1]).select("fold", "lam")
+    assert sorted(trials.collect()) == [(1, 1), (1, 3), (2, 1), (2, 3)]
+
+
 def test_a_model_saved_by_one_command_scores_in_another(spark, typical_dir, tmp_path):
     model, scored = str(tmp_path / "model"), str(tmp_path / "scored")
     requests = f"{typical_dir}/probe_ratings.parquet"

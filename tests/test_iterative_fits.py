@@ -29,7 +29,7 @@ def both_forms(spark, rows):
 def test_backfitting_follows_brute_force_and_stores_its_last_model(spark, outcome):
     progress, expected = sorted(outcome.rows), brute_force.backfitting_progress(outcome.data_dir, 10)
     assert np.array(progress) == pytest.approx(np.array(expected), rel=1e-10)
-    stored = load_model(outcome.store).transform(read_model_rows(spark, outcome.data_dir))
+    stored = load_model(outcome.store).transform(read_model_rows(spark, outcome.data_dir), trained_on="true")
     assert score(stored).first().rmse == pytest.approx(progress[-1].train_rmse, rel=1e-10)
 
 

@@ -9,7 +9,7 @@ from halfstar.operators.joins import HotKeys, RepeatedLookups, lookup, rows_abse
 from halfstar.operators.ranking import number_shuffled, number_sorted, top_per_group, with_row_id
 from halfstar.runtime.materialize import materialize
 from halfstar.runtime.session import BROADCAST_SETTING
-from tests.support import NO_BROADCAST, assert_same_rows, plan_of, session_settings, table
+from tests.support import NO_BROADCAST, assert_same_rows, broadcasts_a_table, plan_of, session_settings, table
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,16 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, labels, counted):
     assert max(size for _, size, _ in sizes) < 60_000 / 5
 
 
+def test_every_hot_key_is_cut_however_many_there_are(spark):
+    keys = spark.range(1_600).toDF("key")
+    hot = HotKeys(keys)
+    hot.use_counts("key", keys.coalesce(1), "if(key < 1500, 1000000, 1)")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert hot.any(["key"])
+    pieces = dict(hot.copied(keys, ["key"]).groupBy("key").count().collect())
+    assert pieces == {key: 107 if key < 1_500 else 1 for key in range(1_600)}
+
+
 def test_a_repeated_lookup_shuffles_only_the_table(spark, skewed, labels):
     with session_settings(spark, NO_BROADCAST), RepeatedLookups(skewed) as rows:
         joined = rows.lookup(labels, "key")
@@ -61,7 +71,8 @@ def test_a_hot_key_matches_across_integer_widths(spark, skewed, labels):
 def test_only_tables_within_the_limit_are_broadcast(spark, skewed, labels):
     for limit, expected in ((labels.size_bytes, True), (labels.size_bytes - 1, False)):
         with session_settings(spark, {BROADCAST_SETTING: str(limit)}):
-            assert ("Broadcast" in plan_of(lookup(skewed, labels, "key"))) == expected
+            plan = plan_of(lookup(skewed, labels, "key"))
+            assert broadcasts_a_table(plan) == expected and ("SortMergeJoin" in plan) != expected
 
 
 def test_absent_rows_keep_their_copies_and_match_on_null_and_nan(spark):

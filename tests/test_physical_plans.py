@@ -9,8 +9,10 @@ from halfstar.operators.evaluation import CROSS_VALIDATED, fit_folds
 from halfstar.operators.splits import cross_validation_folds
 from halfstar.plans import loading, profiles, quality
 from halfstar.plans.models import fit_history
+from halfstar.runtime.materialize import stage
+from halfstar.runtime.session import BROADCAST_SETTING
 from halfstar.sources.tables import read_catalog, read_model_rows
-from tests.support import NO_BROADCAST, plan_of, session_settings
+from tests.support import NO_BROADCAST, broadcasts_a_table, plan_of, session_settings
 
 UNABRIDGED = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -46,10 +48,24 @@ def test_predicting_scans_one_table_per_term_and_shuffles_nothing(spark, typical
 
 
 def test_large_fold_models_fan_out_to_penalties_only_after_their_joins(spark, typical_dir):
-    folds = cross_validation_folds(read_model_rows(spark, typical_dir))
-    model, _ = fit_folds(folds, CROSS_VALIDATED, read_catalog(spark, typical_dir))
-    with session_settings(spark, NO_BROADCAST):
+    folds = stage(cross_validation_folds(read_model_rows(spark, typical_dir)))
+    fitting = fit_folds(folds, CROSS_VALIDATED, read_catalog(spark, typical_dir))
+    with fitting as (model, _), session_settings(spark, NO_BROADCAST):
         plan = plan_of(model.transform(folds, subset=folds.fold - 1))
     after_the_joins, up_to_the_last_join = plan.split("SortMergeJoin", 1)
     assert "_penalty" in after_the_joins and "_penalty" not in up_to_the_last_join
-    assert "Broadcast" not in plan
+    assert not broadcasts_a_table(plan)
+
+
+def test_cross_validation_shuffles_the_ratings_once_per_large_table(spark):
+    keys = "id % 2003 AS user_id", "id % 1009 AS movie_id", "int(200001 + id % 3) AS month_key"
+    ratings = spark.range(20_000).selectExpr("id AS rating_id", *keys, "(id % 10 + 1) / 2 AS rating")
+    catalog = spark.range(1_009).selectExpr("id AS movie_id", "string(id % 4) AS genres", "int(id % 5) AS release_year")
+    folds = cross_validation_folds(ratings)
+    with session_settings(spark, {BROADCAST_SETTING: "50000", "spark.sql.adaptive.enabled": "false"}):
+        with fit_folds(folds, CROSS_VALIDATED, catalog) as (model, predictions):
+            assert [table.fits_broadcast for table in model.tables.values()] == [False, False, True, True, True]
+            plan = plan_of(predictions)
+    # The ratings are shuffled once by movie and once by user, the user table once, and all of that is cached.
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["movie_id", "user_id", "user_id"]
+    assert "Exchange hashpartitioning" not in plan.split("InMemoryTableScan")[0]

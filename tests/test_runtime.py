@@ -1,5 +1,6 @@
 """Measuring, bounded collection and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -28,6 +29,13 @@ def test_a_carried_table_can_be_joined_to_itself_again_and_again(spark):
     assert state.count() == 5
 
 
+def test_a_carried_table_is_removed_once_its_successor_is_written(spark):
+    first = carry_over(spark.range(5))
+    files = [Path(name.removeprefix("file://")) for name in first.frame.inputFiles()]
+    assert all(map(Path.exists, files))
+    assert carry_over(first.frame, first).frame.count() == 5 and not any(map(Path.exists, files))
+
+
 def test_a_bounded_collection_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
