@@ -84,7 +84,7 @@ class _Backfit:
 
         by_movie = self._rows_without(self._effects_of(USER, MONTH)).groupBy(MOVIE.key)
         rests = by_movie.agg(*named(rest="sum(rest)", rest_squared="sum(rest * rest)"))
-        stored = carry_over(rests.join(movies.frame, MOVIE.key), squares="sum(b_i * b_i)")
+        stored = carry_over(rests.join(movies.frame, MOVIE.key), movies, squares="sum(b_i * b_i)")
         frame = stored.frame
         for term, other in ((GENRES, YEAR), (YEAR, GENRES)):
             fitted = f"(b_i + {other.effect})"
@@ -119,6 +119,5 @@ class _Backfit:
         effect = f"{total} / ({count} + {self.penalty})"
         error = f"{error_before} - {effect} * (2 * {total} - {count} * {effect})"
         levels = cells.groupBy(term.key).agg(*named(**{term.count: count, term.effect: effect}, error=error))
-        # The next pass starts from the month effects; the others reach it only through the movie table.
-        keep = carry_over if term == MONTH else materialize
-        self.tables[term] = keep(levels, squares=f"sum({term.effect} * {term.effect})", error="sum(error)")
+        facts = dict(squares=f"sum({term.effect} * {term.effect})", error="sum(error)")
+        self.tables[term] = carry_over(levels, self.tables.get(term), **facts)

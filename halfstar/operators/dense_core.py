@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.columns import named
 from halfstar.operators.effects import MOVIE, USER
 from halfstar.operators.joins import HotKeys, lookup
-from halfstar.runtime.materialize import materialize, stage
+from halfstar.runtime.materialize import carry_over
 
 DEFAULT_MIN_PARTNERS = 20
 
@@ -16,24 +16,20 @@ def dense_core(ratings: DataFrame, min_partners: int = DEFAULT_MIN_PARTNERS) ->
     """The largest set of users and movies in which each has ``min_partners`` partners within the set.
 
     Returns ``term`` (``user`` or ``movie``), ``id`` and ``n_partners``. Weak members are peeled off
-    until none is left. Each iteration only subtracts the pairs of the members that just left, so
-    once those are few the pairs are scanned but no longer shuffled.
+    until none is left. Each iteration reads only the pairs that survived the one before.
     """
-    pairs = stage(ratings.select(USER.key, MOVIE.key).distinct())
-    hot = HotKeys(pairs)
+    pairs = carry_over(ratings.select(USER.key, MOVIE.key).distinct())
     is_weak = {side.name: f"term = '{side.name}' AND n_partners < {int(min_partners)}" for side in (USER, MOVIE)}
     weak_counts = {name: f"count_if({condition})" for name, condition in is_weak.items()}
-    ends = pairs.selectExpr(f"stack(2, '{USER.name}', {USER.key}, '{MOVIE.name}', {MOVIE.key}) AS (term, id)")
-    members = materialize(ends.groupBy("term", "id").agg(*named(n_partners="count(1)")), **weak_counts)
-
-    while any(members.facts.values()):
-        changes = members.frame.where(f"n_partners >= {int(min_partners)}")
-        for side, other in ((USER, MOVIE), (MOVIE, USER)):
+    while True:
+        ends = pairs.frame.selectExpr(f"stack(2, '{USER.name}', {USER.key}, '{MOVIE.name}', {MOVIE.key}) AS (term, id)")
+        members = carry_over(ends.groupBy("term", "id").agg(*named(n_partners="count(1)")), **weak_counts)
+        if not any(members.facts.values()):
+            pairs.release()
+            return members.frame
+        surviving, hot = pairs.frame, HotKeys(pairs.frame)
+        for side in (USER, MOVIE):
             if weak := members.facts[side.name]:
                 leaving = members.where(is_weak[side.name], weak).select(f"id AS {side.key}")
-                lost = lookup(pairs, leaving, side.key, "left_semi", hot=hot)
-                changes = changes.union(lost.selectExpr(f"'{other.name}'", other.key, "-1L"))
-        # Those that left earlier have only losses here, and those at zero have no pair left to lose.
-        remaining = changes.groupBy("term", "id").agg(*named(n_partners="sum(n_partners)")).where("n_partners > 0")
-        members = materialize(remaining, **weak_counts)
-    return members.frame
+                surviving = lookup(surviving, leaving, side.key, "left_anti", hot=hot)
+        pairs = carry_over(surviving, pairs, members)

@@ -56,7 +56,7 @@ def _refine(start: EffectModel, ratings: RepeatedLookups, tolerance: float) -> E
     for _ in range(MAX_ITERATIONS):
         users = user_response(state.select(MOVIE.key, "direction"), "direction")
         applied = per_movie(users, echo="sum(b_u)").join(state.frame, MOVIE.key)
-        state = _step(applied.withColumn("image", F.expr("diagonal * direction - echo")).drop("echo"))
+        state = _step(applied.withColumn("image", F.expr("diagonal * direction - echo")).drop("echo"), state)
         if (state.facts["error_bound"] or 0.0) <= tolerance:
             movies = state.select(MOVIE.key, MOVIE.count, MOVIE.effect)
             users = materialize(user_response(movies, f"rating - {mean} - b_i").frame)
@@ -64,10 +64,11 @@ def _refine(start: EffectModel, ratings: RepeatedLookups, tolerance: float) -> E
     raise RuntimeError(f"the joint fit did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _step(applied: DataFrame) -> Measured:
+def _step(applied: DataFrame, previous: Measured) -> Measured:
     """Take a conjugate-gradient step, given ``image``: the system's matrix times ``direction``."""
-    stored = materialize(
+    stored = carry_over(
         applied,
+        previous,
         curvature="sum(direction * image)",
         residual_norm="sum(residual * residual / diagonal)",
         overlap="sum(residual * image / diagonal)",
@@ -84,4 +85,4 @@ def _step(applied: DataFrame) -> Measured:
         "residual": F.expr(residual),
         "direction": F.expr(f"{residual} / diagonal + {double_sql(carry)} * direction"),
     }
-    return carry_over(stored.frame.withColumns(moved).drop("image"), error_bound="max(abs(residual) / margin)")
+    return carry_over(stored.frame.withColumns(moved).drop("image"), stored, error_bound="max(abs(residual) / margin)")

@@ -68,7 +68,7 @@ def _leading_eigenvalues(
         by_user = cells.lookup(basis.select(MOVIE.key, "block"), MOVIE.key).groupBy(USER.key)
         by_movie = cells.lookup(users.view(by_user.agg(product.alias("block")), width), USER.key).groupBy(MOVIE.key)
         images = by_movie.agg(product.alias("image")).join(basis.frame, MOVIE.key)
-        extended = carry_over(images.selectExpr(MOVIE.key, "concat(earlier, block, image) AS vector"))
+        extended = carry_over(images.selectExpr(MOVIE.key, "concat(earlier, block, image) AS vector"), basis)
 
         gram = _gram(extended.frame, size + width)
         overlap, image_gram = gram[:size, size:], gram[size:, size:]
