@@ -38,6 +38,13 @@ def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return _number_in_place(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
 
 
+def total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of an integer column over all earlier rows, in an order that has no ties."""
+    placed = stage(rows.repartitionByRange(*order).withColumn("_partition", F.spark_partition_id()))
+    within = F.sum(value).over(Window.partitionBy("_partition").orderBy(*order)) - F.col(value)
+    return placed.withColumn(name, _total_of_earlier_partitions(placed, F.sum(value)) + within).drop("_partition")
+
+
 def with_row_id(rows: DataFrame, name: str = "rating_id") -> DataFrame:
     """Give a table that has no id the unique one that splits need: its rows' numbers in order of their values.
 
@@ -66,8 +73,12 @@ def _number_in_place(in_order: DataFrame, name: str) -> DataFrame:
     # The lower 33 bits of this id count the rows of a partition from zero.
     place = f"monotonically_increasing_id() & {2**33 - 1}"
     placed = stage(in_order.select("*", *named(_partition="spark_partition_id()", _place=place)))
-    width = shuffle_width(in_order.sparkSession)
-    sizes = dict(collect_bounded(placed.groupBy("_partition").count(), width, "partitions"))
-    starts = accumulate((sizes.get(partition, 0) for partition in range(width)), initial=1)
-    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_partition] + _place")
+    number = _total_of_earlier_partitions(placed, F.count("*")) + F.col("_place") + 1
     return placed.withColumn(name, number).drop("_partition", "_place")
+
+
+def _total_of_earlier_partitions(placed: DataFrame, total: Column) -> Column:
+    width = shuffle_width(placed.sparkSession)
+    totals = dict(collect_bounded(placed.groupBy("_partition").agg(total), width, "partitions"))
+    starts = accumulate((totals.get(partition, 0) for partition in range(width)), initial=0)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_partition]")

@@ -12,12 +12,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import double_sql
+from halfstar.functions.columns import double_sql, named
 from halfstar.operators.ranking import shuffle_key
 from halfstar.runtime.materialize import collect_bounded
 
 QUANTILE_GROUPS = 4
-MAX_SCALE_VALUES = 100_000
+# The first histogram has this many bins for each doubling of a value, which tells all half stars apart.
+BINS_PER_OCTAVE = 16
+OCTAVES = 2 * 2_100
+BINS_PER_REFINEMENT = 4_096
 BAND_STANDARD_ERRORS = 6
 # Strings that sort before and after every hexadecimal key.
 BEFORE_ALL_KEYS = ""
@@ -58,11 +61,28 @@ class Strata:
 
 
 def quartile_strata(rows: DataFrame, target: str = "rating") -> Strata:
-    """Find the exact quartile strata of a target that lies on a rating scale."""
-    counts = dict(collect_bounded(rows.groupBy(target).count(), MAX_SCALE_VALUES, f"distinct values of {target}"))
-    if any(value is None or math.isnan(value) for value in counts):
-        raise ValueError(f"cannot stratify on {target}: some values are missing")
-    return Strata.from_counts(target, counts)
+    """Find the exact quartile strata of any numeric target.
+
+    Only histograms are collected. A bin that holds a quartile is divided until it has a single value,
+    which takes one pass for a rating scale and a few more for a continuous target.
+    """
+    values = rows.select(F.col(f"`{target}`").cast("double").alias("x"))
+    bins = _bins(values, f"struct(signum(x), floor({BINS_PER_OCTAVE} * log2(abs(x))))", target)
+    while bins:
+        ends = list(accumulate(size for _, _, size in bins))
+        positions = (Fraction((ends[-1] - 1) * group, QUANTILE_GROUPS) for group in range(QUANTILE_GROUPS + 1))
+        needed = {bins[bisect_right(ends, side(at))] for at in positions for side in (math.floor, math.ceil)}
+        if not (wide := [(low, high) for low, high, _ in needed if low < high]):
+            break
+        parts = (
+            f"WHEN x BETWEEN {low} AND {high} THEN array({index}, floor((x - {low}) / ({high} - {low}) * "
+            f"{BINS_PER_REFINEMENT}))"
+            for index, (low, high) in enumerate(map(double_sql, limits) for limits in wide)
+        )
+        finer = f"CASE {' '.join(parts)} END"
+        kept = [entry for entry in bins if entry[:2] not in wide]
+        bins = sorted(kept + _bins(values.where(f"{finer} IS NOT NULL"), finer, target))
+    return Strata.from_counts(target, {high: size for _, high, size in bins})
 
 
 def stratified_draws(
@@ -91,6 +111,15 @@ def stratified_draws(
     return [key <= F.element_at(F.lit(by_stratum), strata.number()) for key, by_stratum in zip(keys, by_draw)]
 
 
+def _bins(values: DataFrame, key: str, target: str) -> list[tuple[float, float, int]]:
+    """The least value, the greatest value and the size of each bin, in order."""
+    summary = values.groupBy(*named(bin=key)).agg(F.min("x"), F.max("x"), F.count("*")).drop("bin")
+    bins = [tuple(row) for row in collect_bounded(summary, BINS_PER_OCTAVE * OCTAVES, "bins")]
+    if any(high is None or not math.isfinite(high) for _, high, _ in bins):
+        raise ValueError(f"cannot stratify on {target}: some values are missing or infinite")
+    return sorted(bins)
+
+
 def _band(fraction: float, size: int, standard_errors: float) -> tuple[str, str]:
     """The keys between which a stratum's cut-off is expected, given that keys are uniform."""
     reach = standard_errors * (math.sqrt(fraction * (1 - fraction) * size) + 1) / max(size, 1)

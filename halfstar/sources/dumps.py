@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import INTEGER_PATTERN, is_padded, parse_integer, split_fixed
 from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import collect_bounded, materialize, parameter_table, stage
+from halfstar.operators.ranking import total_before
+from halfstar.runtime.materialize import materialize, stage
 from halfstar.sources.store import Store
 
 SEPARATOR = "::"
 LINE_END = "\n"
+BYTE_ORDER_MARK = "\ufeff"
 TEXT_SCHEMA = "line string"
 
 DECIMAL_PATTERN = r"[0-9]+(?:\.[0-9]+)?"
@@ -29,9 +30,6 @@ RATING_LINE_PATTERN = rf" *(?:{SEPARATOR}|\t) *".join(
     [INTEGER_PATTERN, INTEGER_PATTERN, HALF_STAR_PATTERN, INTEGER_PATTERN]
 )
 
-# At Spark's default of 128 MB per block this is half a petabyte of text.
-MAX_FILE_BLOCKS = 1 << 22
-
 
 @dataclass(frozen=True)
 class Parsed:
@@ -63,16 +61,17 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
         )
     )
     summary = placed.groupBy("file", "block").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    blocks = sorted(collect_bounded(summary, MAX_FILE_BLOCKS, "file blocks"))
-    starts = accumulate((block.size for block in blocks), initial=1)
-    shifts = [(block.file, block.block, start - block.first) for block, start in zip(blocks, starts)]
-    table = materialize(parameter_table(lines.sparkSession, shifts, "file string, block long, shift long"))
+    blocks = total_before(materialize(summary).frame, ["file", "block"], "size", "before")
+    table = materialize(blocks.selectExpr("file", "block", "before + 1 - first AS shift"))
     return lookup(placed, table, ["file", "block"]).selectExpr("position + shift AS line_id", "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``line`` to a new folder of text files. Read with ``LINE_END``, they give it back exactly."""
-    lines.select("line").write.text(path, lineSep=LINE_END)
+    # Readers drop one byte order mark from the start of a file, so a first line that has its own gets another.
+    opens_file = F.expr(f"monotonically_increasing_id() & {2**33 - 1} = 0")
+    guard = F.when(opens_file & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(guard, "line")).write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
 def with_tabs(line: Column | str) -> Column:

@@ -52,6 +52,13 @@ def test_a_draw_is_exact_even_if_the_keys_are_far_from_uniform(spark, kept):
     assert sample.drawn.tolist() == [True] * quota + [False] * (len(sample) - quota)
 
 
+def test_a_continuous_target_is_cut_at_its_exact_quartiles(spark):
+    rows = spark.range(200_000).selectExpr("id AS rating_id", "pow(id - 70000.5, 3) / 7 AS rating")
+    strata = quartile_strata(rows)
+    assert strata.cuts == pytest.approx(np.quantile(rows.toPandas().rating, [0.25, 0.5, 0.75]), rel=1e-14)
+    assert strata.sizes == (50_000,) * 4 and stratified_sample(rows).where("drawn").count() == 20_000
+
+
 def test_applying_a_draw_shuffles_nothing(spark, typical_dir):
     assert "Exchange" not in plan_of(stratified_sample(read_valid(spark, typical_dir)))
 
