@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_FIELDS
-from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE_USER
+from halfstar.operators.effects import CLAMPED, DEFAULT_PENALTY, MOVIE_USER, EffectModel, ModelSpec
 from halfstar.plans.models import fit_history
 from halfstar.sources.models import has_model, load_model, save_model
 from halfstar.sources.store import Store
@@ -88,9 +88,9 @@ def stream_user_bounds(
 def stream_daily_rmse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Watch the movie and user model's error per day against the target."""
-    monitor = monitors.daily_error(fit_history(spark, data_dir, MOVIE_USER))
-    return _catch_up(monitor, Store(spark, output_dir), data_dir, batches)
+    """Watch the movie and user model's error per day against the target. A resumed stream keeps its model."""
+    store = Store(spark, output_dir)
+    return _catch_up(monitors.daily_error(_stored_model(store, data_dir, MOVIE_USER)), store, data_dir, batches)
 
 
 def stream_score_ratings(
@@ -98,11 +98,16 @@ def stream_score_ratings(
 ) -> DataFrame:
     """Score each incoming rating with the stored final model, which is fitted first if there is none."""
     store = Store(spark, output_dir)
+    model = _stored_model(store, data_dir, CLAMPED)
+    score_feed(_replayed_feed(store, data_dir, batches), model, store).awaitTermination()
+    return store.read("scored")
+
+
+def _stored_model(store: Store, data_dir: str, spec: ModelSpec) -> EffectModel:
     model_store = store.child("model")
     if not has_model(model_store):
-        save_model(fit_history(spark, data_dir), model_store)
-    score_feed(_replayed_feed(store, data_dir, batches), load_model(model_store), store).awaitTermination()
-    return store.read("scored")
+        save_model(fit_history(store.spark, data_dir, spec), model_store)
+    return load_model(model_store)
 
 
 def _in_order_of_arrival(feed: DataFrame, batches: int) -> list[DataFrame]:

@@ -22,7 +22,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +32,8 @@ from halfstar.runtime.session import run_together, shared_folder
 MANIFESTS = "_manifests"
 # A writer keeps this many of its own latest editions, so that a reader can finish with an older one.
 KEPT_EDITIONS = 3
+# This many parts that hold equally many appends are rewritten as one.
+PARTS_PER_MERGE = 16
 GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -62,21 +63,41 @@ class Draft(Edition):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return the stored rows."""
-        return self._add_part(name, rows, [])
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._store(name, rows)], "levels": [0]}
+        return self.read(name)
 
     def write_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them side by side."""
         run_together(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without touching those that it has, and return the added rows as stored."""
-        return self._add_part(name, rows, self.parts(name))
+    def append(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Add rows to a table, and return the added rows as stored.
 
-    def _add_part(self, name: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
+        Small parts are merged level by level, so the number of parts, and the number of times that a row is
+        rewritten, grow only with the logarithm of the appends. Each part is sorted by ``cluster_by``, if given,
+        so that a filter on that column skips most of it.
+        """
+        parts = self.parts(name)
+        levels = self.tables.get(name, {}).get("levels", [0] * len(parts))
+
+        def read(some: list[str]) -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(*map(self.folder.locate, some))
+
+        while len(levels) >= PARTS_PER_MERGE and levels[-PARTS_PER_MERGE] == levels[-1]:
+            merged = self._store(name, read(parts[-PARTS_PER_MERGE:]).hint("rebalance"), cluster_by)
+            parts, levels = [*parts[:-PARTS_PER_MERGE], merged], [*levels[:-PARTS_PER_MERGE], levels[-1] + 1]
+        added = self._store(name, rows, cluster_by)
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*parts, added], "levels": [*levels, 0]}
+        return read([added])
+
+    def _store(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
+        if cluster_by:
+            # The other columns let one frequent value spread over several tasks.
+            order = [cluster_by, *(other for other in rows.columns if other != cluster_by)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(cluster_by)
         rows.write.parquet(self.folder.claim(part))
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
-        return self.spark.read.schema(rows.schema).parquet(self.folder.locate(part))
+        return part
 
 
 class Store:
@@ -134,16 +155,22 @@ def fingerprint(*ingredients: Any) -> str:
 
 
 def _describe(ingredient: Any) -> Any:
-    """A DataFrame stands for the names, sizes and dates of its files. One without files is always new."""
+    """A plain scan stands for its format, options and schema, and the names, sizes and dates of its files.
+
+    Any other DataFrame may give other rows from the same files, so it is always new.
+    """
     if isinstance(ingredient, Edition):
         return ingredient.tables
     if not isinstance(ingredient, DataFrame):
         return repr(ingredient)
-    paths = [GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(uri)) for uri in ingredient.inputFiles()]
-    if not paths:
+    plan = ingredient._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
         return uuid.uuid4().hex
-    files = ingredient.sparkSession.read.format("binaryFile").load(paths)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    scan = plan.relation()
+    roots = [GLOB_CHARACTERS.sub(r"\\\g<0>", root) for root in scan.location().rootPaths().mkString("\0").split("\0")]
+    files = ingredient.sparkSession.read.load(roots, "binaryFile", recursiveFileLookup=True)
+    (listing,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return [scan.toString(), sorted(scan.options().mkString("\0").split("\0")), ingredient.schema.json(), listing]
 
 
 def _manifest_name(number: int) -> str:

@@ -12,7 +12,7 @@ from halfstar.functions.columns import named
 from halfstar.functions.scale import RATING_FIELDS, is_valid
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_per_group
-from halfstar.runtime.materialize import materialize
+from halfstar.runtime.materialize import carry_over
 from halfstar.runtime.session import run_together
 from halfstar.sources.store import Draft, Edition, Store
 
@@ -53,14 +53,18 @@ class MergedTable:
 def append_new_events(draft: Draft, name: str, events: DataFrame) -> DataFrame:
     """Append the events that a table lacks, each once, and return them.
 
-    Looking the batch's ids up in the table, and not the reverse, spares the table a shuffle.
+    Looking the batch's ids up in the table, and not the reverse, spares the table a shuffle. Its parts
+    are sorted by id, so only the range of ids that the batch spans is read.
     """
-    fresh = events.distinct()
+    batch = carry_over(events.distinct(), first="min(event_id)", last="max(event_id)")
+    fresh, first, last = batch.frame, batch.facts["first"], batch.facts["last"]
     if draft.parts(name):
-        batch = materialize(fresh)
-        known = lookup(draft.read(name).select("event_id"), batch.select("event_id"), "event_id", "left_semi")
-        fresh = lookup(batch.frame, batch.view(known), "event_id", "left_anti")
-    return draft.append(name, fresh)
+        in_range = draft.read(name).select("event_id").where(F.col("event_id").between(first, last))
+        known = lookup(in_range, batch.select("event_id"), "event_id", "left_semi")
+        fresh = lookup(fresh, batch.view(known), "event_id", "left_anti")
+    added = draft.append(name, fresh, cluster_by="event_id")
+    batch.release()
+    return added
 
 
 def latest_per_pair(rows: DataFrame) -> DataFrame:

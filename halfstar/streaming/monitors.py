@@ -33,6 +33,8 @@ class Monitor:
     contribute: Callable[[DataFrame], DataFrame]
     combine: dict[str, str]
     report: Callable[[DataFrame], DataFrame] | None = None
+    # Whether ``contribute`` may read a batch more than once.
+    rereads: bool = False
 
     def start_from(self, history: DataFrame, store: Store) -> None:
         """Take in valid ratings from before the stream, unless that is done."""
@@ -44,7 +46,7 @@ class Monitor:
         self, feed: DataFrame, store: Store, interval: str | None = None, max_delay: str | None = None
     ) -> StreamingQuery:
         """Start or resume the stream."""
-        return publish_batches(first_deliveries(feed, max_delay), store, self._update, interval)
+        return publish_batches(first_deliveries(feed, max_delay), store, self._update, interval, self.rereads)
 
     def compact(self, store: Store) -> None:
         """Store the totals as one row per key, for readers of the plain files. The stream must not be running."""
@@ -117,4 +119,4 @@ def daily_error(model: EffectModel, target: float = TARGET_RMSE) -> Monitor:
         above_target = F.coalesce(rmse > target, F.lit(False))
         return totals.withColumns({"rmse": rmse, "above_target": above_target}).drop("squared_error")
 
-    return Monitor("rating_day", contribute, {"n": "sum", "n_missing": "sum", "squared_error": "sum"}, report)
+    return Monitor("rating_day", contribute, {"n": "sum", "n_missing": "sum", "squared_error": "sum"}, report, True)

@@ -7,8 +7,8 @@ A new rating moves the mean, and with it every effect. But each effect is linear
                                                       weight = sum(1 - movie's share of weight)
 
 where a movie's shares are its ``stars`` and ``weight`` over ``n + penalty``. These sums are stored.
-They change only through the movies that a batch names, so earlier ratings are scanned for those
-movies and never refitted.
+They change only through the movies that a batch names. Who rated a movie how often is stored by
+bucket of movies, so a batch reads just its own movies' buckets, and nothing is refitted.
 """
 
 from __future__ import annotations
@@ -16,17 +16,18 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double_sql, named
 from halfstar.functions.scale import is_valid
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE, USER, Term
 from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import Measured, materialize
-from halfstar.sources.store import Draft, Store
+from halfstar.runtime.materialize import Measured, carry_over
+from halfstar.sources.store import Draft, Edition, Store
 from halfstar.streaming.merging import append_new_events
 
 TRIPLE = (USER.key, MOVIE.key, "rating")
-LOGS = ("history", "events")
+BUCKET = f"int(pmod(xxhash64({MOVIE.key}), 4096))"
 
 
 class RefreshedEffects:
@@ -40,17 +41,15 @@ class RefreshedEffects:
 
     def start_from(self, ratings: DataFrame) -> None:
         """Take in the valid rows of a history, unless that is done."""
-        if not self.store.current().parts("history"):
-            with self.store.publish(penalty=self.penalty) as draft:
-                earlier = _logged_ratings(draft)
-                self._update(draft, earlier, draft.write("history", ratings.where(is_valid()).select(*TRIPLE)))
+        if not self.store.current().notes.get("has_history"):
+            with self.store.publish(penalty=self.penalty, has_history=True) as draft:
+                self._update(draft, ratings.where(is_valid()).select(*TRIPLE))
 
     def add(self, events: DataFrame) -> None:
         """Take in the valid events of a batch that have not been taken in before."""
         with self.store.publish(penalty=self.penalty) as draft:
-            earlier = _logged_ratings(draft)
             valid = events.where(is_valid()).select("event_id", *TRIPLE)
-            self._update(draft, earlier, append_new_events(draft, "events", valid))
+            self._update(draft, append_new_events(draft, "events", valid))
 
     def read(self) -> DataFrame:
         """The current effects as ``term`` (``movie`` or ``user``), ``id``, ``n`` and ``effect``."""
@@ -61,7 +60,7 @@ class RefreshedEffects:
         )
         return movies.union(users)
 
-    def _update(self, draft: Draft, earlier: list[DataFrame], added: DataFrame) -> None:
+    def _update(self, draft: Draft, added: DataFrame) -> None:
         touched = self._touched_movies(draft, added)
         size = draft.notes["size"] = draft.notes.get("size", 0) + (touched.facts["size"] or 0)
         total = draft.notes["total"] = draft.notes.get("total", 0.0) + (touched.facts["total"] or 0.0)
@@ -70,9 +69,10 @@ class RefreshedEffects:
         shares = touched.select(MOVIE.key, "star_share", "weight_share", "star_shift", "weight_shift")
         new = lookup(added, shares, MOVIE.key)
         by_user = [new.selectExpr(USER.key, "1L", "rating - star_share", "1 - weight_share")]
-        for ratings in earlier:
-            affected = lookup(ratings, shares, MOVIE.key, "inner")
-            by_user.append(affected.selectExpr(USER.key, "0L", "-star_shift", "-weight_shift"))
+        if draft.parts("raters"):
+            affected = lookup(raters_in(draft, touched.facts["buckets"]), shares, MOVIE.key, "inner")
+            by_user.append(affected.selectExpr(USER.key, "0L", "-count * star_shift", "-count * weight_shift"))
+        draft.append("raters", added.groupBy(*named(bucket=BUCKET), MOVIE.key, USER.key).count(), cluster_by="bucket")
 
         def updated(term: Term, changes: list[DataFrame]) -> DataFrame:
             stored = [draft.read(term.name).drop("effect")] if draft.parts(term.name) else []
@@ -82,6 +82,7 @@ class RefreshedEffects:
 
         by_movie = [touched.frame.selectExpr(MOVIE.key, "added_n", "added_stars", "double(added_n)")]
         draft.write_all(**{MOVIE.name: updated(MOVIE, by_movie), USER.name: updated(USER, by_user)})
+        touched.release()
 
     def _touched_movies(self, draft: Draft, added: DataFrame) -> Measured:
         """The movies of a batch, with their new shares and how far those shifted."""
@@ -100,8 +101,10 @@ class RefreshedEffects:
             f"star_share - if(n = 0, 0, stars / {before}) AS star_shift",
             f"weight_share - if(n = 0, 0, n / {before}) AS weight_shift",
         )
-        return materialize(shares, size="sum(added_n)", total="sum(added_stars)")
+        buckets = f"array_join(collect_set(string({BUCKET})), ' ')"
+        return carry_over(shares, size="sum(added_n)", total="sum(added_stars)", buckets=buckets)
 
 
-def _logged_ratings(draft: Draft) -> list[DataFrame]:
-    return [draft.read(name).select(USER.key, MOVIE.key) for name in LOGS if draft.parts(name)]
+def raters_in(edition: Edition, buckets: str) -> DataFrame:
+    """The stored ``count`` of each movie and user in the buckets named, separated by spaces."""
+    return edition.read("raters").where(F.col("bucket").isin(list(map(int, buckets.split()))))

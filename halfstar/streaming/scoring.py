@@ -7,15 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.calendar import month_key
 from halfstar.operators.effects import MONTH, EffectModel
-from halfstar.runtime.materialize import materialize
 from halfstar.sources.store import Draft, Store
 from halfstar.streaming.sinks import publish_batches
 from halfstar.streaming.sources import first_deliveries
 
 
 def predict_batch(model: EffectModel, events: DataFrame) -> DataFrame:
-    """Predict a micro-batch. It is stored first, so that the stream's state is updated only once."""
-    return model.transform(materialize(events).frame.withColumn(MONTH.key, month_key("ts")))
+    """Predict a micro-batch. It should be cached, as a lookup in a large model samples it first."""
+    return model.transform(events.withColumn(MONTH.key, month_key("ts")))
 
 
 def score_feed(
@@ -26,4 +25,4 @@ def score_feed(
     def append(events: DataFrame, draft: Draft) -> None:
         draft.append("scored", predict_batch(model, events).select("event_id", "user_id", "movie_id", "rating", "pred"))
 
-    return publish_batches(first_deliveries(feed, max_delay), store, append, interval)
+    return publish_batches(first_deliveries(feed, max_delay), store, append, interval, cached=True)

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.sources.store import Draft, Store
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
+
 
 def publish_batches(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame, Draft], None], interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[DataFrame, Draft], None],
+    interval: str | None = None,
+    cached: bool = False,
 ) -> StreamingQuery:
     """Start a query that publishes, for each micro-batch, what ``apply`` writes to a draft.
 
     The batch number is published with the tables, so a batch that Spark runs again after a stop is
     recognised and skipped. The query's own progress is kept in the store's folder as well. With an
-    ``interval`` it keeps running; without, it ends once it has caught up.
+    ``interval`` it keeps running; without, it ends once it has caught up. A batch that ``apply`` reads
+    more than once can be ``cached`` for that long.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -25,9 +37,29 @@ def publish_batches(
             # The stream's state still has to take the batch in.
             batch.write.format("noop").mode("append").save()
             return
-        with store.publish(last_batch=number) as draft:
-            apply(batch, draft)
+        try:
+            with store.publish(last_batch=number) as draft:
+                apply(batch.persist() if cached else batch, draft)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", store.folder.locate("_progress")).start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", store.folder.locate("_progress")).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams remember every event, so one that starts in this block keeps its state off the heap.
+
+    A session that has chosen a state store keeps its choice.
+    """
+    with _starting:
+        chosen = spark.conf.get(STATE_STORE_SETTING, None)
+        spark.conf.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(STATE_STORE_SETTING)

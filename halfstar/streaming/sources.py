@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.functions.scale import is_valid
-from halfstar.sources.dumps import LINE_END, TEXT_SCHEMA
+from halfstar.sources.dumps import LINE_END, TEXT_SCHEMA, write_lines
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 
@@ -22,6 +24,7 @@ class Landing:
 
     file_format: str
     schema: str
+    write: Callable[[DataFrame, str], None]
 
     def watch(self, spark: SparkSession, path: str, **options: str | int) -> DataFrame:
         """Stream a folder's present and future files, with reader options such as ``maxFilesPerTrigger``."""
@@ -36,31 +39,32 @@ class Landing:
             name = f"replay/{uuid.uuid4().hex}"
             files_per_batch = max(recorded.rdd.getNumPartitions(), 1)
             with store.publish(replay={"folder": name, "files_per_batch": files_per_batch}):
-                files = recorded.repartition(files_per_batch * batches)
-                files.write.format(self.file_format).save(store.folder.locate(name))
+                self.write(recorded.repartition(files_per_batch * batches), store.folder.locate(name))
         replay = store.current().notes["replay"]
         path = store.folder.locate(replay["folder"])
         return self.watch(store.spark, path, maxFilesPerTrigger=replay["files_per_batch"], lineSep=LINE_END)
 
 
-RATING_FEED = Landing("parquet", SCHEMAS["rating_feed"])
-TEXT_LINES = Landing("text", TEXT_SCHEMA)
+RATING_FEED = Landing("parquet", SCHEMAS["rating_feed"], lambda rows, path: rows.write.parquet(path))
+TEXT_LINES = Landing("text", TEXT_SCHEMA, write_lines)
 
 
 def first_deliveries(feed: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """The valid events of a stream, each in the first micro-batch that delivers it. Needs update mode.
+    """The valid events of a stream, each in the first micro-batch that delivers it.
 
-    A redelivery repeats the whole row. Unlike ``dropDuplicates``, an aggregation folds such copies
-    before the shuffle, so a storm of redeliveries does not land on one task.
+    The state holds only event ids. Copies within an Arrow batch are dropped before the shuffle, so a
+    storm of redeliveries does not land on one task.
 
     By default an event counts once however late it comes, which takes state for every event. With a
     ``max_delay`` such as ``"30 days"``, events received that long before the newest are forgotten,
     and ignored if they turn up.
     """
-    valid = feed.where(is_valid())
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    events = feed.where(is_valid()).mapInArrow(without_copies, feed.schema)
     if max_delay:
-        valid = valid.withWatermark("received_at", max_delay)
-    # In a stream this is the time of the micro-batch, which stays the same if the batch is run again.
-    stamped = valid.withColumn("_batch_time", F.current_timestamp())
-    events = stamped.groupBy(*feed.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return events.where("_is_new").drop("_is_new")
+        return events.withWatermark("received_at", max_delay).dropDuplicates(["event_id", "received_at"])
+    return events.dropDuplicates(["event_id"])

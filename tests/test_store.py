@@ -70,3 +70,9 @@ def test_a_fingerprint_notices_a_file_that_was_replaced_under_its_name(spark, tm
         dump.write_text(text)
         prints += [fingerprint(spark.read.text(str(tmp_path))) for _ in range(2)]
     assert prints[0] == prints[1] != prints[2] == prints[3]
+
+
+def test_a_fingerprint_tells_apart_different_rows_from_the_same_files(spark, typical_dir):
+    lines = spark.read.parquet(f"{typical_dir}/rating_lines.parquet")
+    assert fingerprint(lines) == fingerprint(spark.read.parquet(f"{typical_dir}/rating_lines.parquet"))
+    assert len({fingerprint(rows) for rows in (lines, lines.where("line_id % 5 = 0"), lines.limit(9))}) == 3
