@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.calendar import month_key
 from halfstar.operators.effects import DEFAULT_PENALTY, MONTH
+from halfstar.operators.profiling import EXAMPLE_USER
 from halfstar.operators.splits import SplitSettings
 from halfstar.runtime.materialize import parameter_table
 from halfstar.sources.dumps import latest_movies, load_dump, parse_movies, parse_ratings, read_lines, with_line_ids
@@ -24,9 +25,12 @@ def run_study(
     output_dir: str,
     penalty: float = DEFAULT_PENALTY,
     seed: int = 1,
+    folds: int = 10,
+    grid: str | None = None,
+    user_id: int = EXAMPLE_USER,
 ) -> DataFrame:
     """Run or resume the whole study on a rating dump and a movie dump in text files."""
-    study = Study(Store(spark, output_dir), SplitSettings(seed=seed), penalty)
+    study = Study(Store(spark, output_dir), SplitSettings(seed=seed, folds=folds), penalty, grid, user_id)
     return study.run(read_lines(spark, ratings_path), read_lines(spark, movies_path))
 
 
