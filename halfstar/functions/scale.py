@@ -28,9 +28,9 @@ def is_valid() -> Column:
 
 
 def clamp(value: Column | str, low: Column | str, high: Column | str) -> Column:
-    """Limit a value to bounds. A null value stays null, where ``greatest`` would return the bound."""
+    """Limit a value to bounds. Null and NaN stay as they are, where ``greatest`` and ``least`` give a bound."""
     value, low, high = as_column(value), as_column(low), as_column(high)
-    return F.when(value > high, high).when(value < low, low).when(low <= high, value)
+    return F.when(F.isnan(value), value).when(value > high, high).when(value < low, low).when(low <= high, value)
 
 
 def within_scale(value: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import month_label
@@ -10,7 +10,6 @@ from halfstar.functions.columns import named
 from halfstar.functions.metrics import count_missing, for_ranking, rmse, strict_rmse
 from halfstar.functions.scale import HALF_STAR_EDGES
 from halfstar.operators.effects import CLAMPED, FIVE_EFFECTS, MOVIE_USER, ModelSpec
-from halfstar.operators.evaluation import score
 from halfstar.operators.histograms import histogram
 from halfstar.operators.profiling import ACTIVE_USER_RATINGS
 from halfstar.operators.ranking import top_overall
@@ -24,8 +23,8 @@ QUANTILE_ACCURACY = 5_000
 
 
 def final_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final model's RMSE over the held-back ratings that it can predict."""
-    return score(_scored(spark, data_dir)).drop("n_missing")
+    """The final model's RMSE on the held-back ratings: null if any prediction is missing, and over those made."""
+    return _predicted(spark, data_dir).agg(*_scores_of("pred"))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +40,7 @@ def rmse_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     known = _predicted(spark, data_dir).dropna(subset=[term.effect for term in MOVIE_USER.terms])
     specs = {1: MOVIE_USER, 2: FIVE_EFFECTS, 3: CLAMPED}
     predictions = known.withColumns({f"pred_{number}": spec.prediction() for number, spec in specs.items()})
-    scores = [
-        F.struct(
-            F.lit(number).alias("model"),
-            F.count("*").alias("n"),
-            count_missing("rating", f"pred_{number}").alias("n_missing"),
-            rmse("rating", f"pred_{number}").alias("rmse_scored"),
-            strict_rmse("rating", f"pred_{number}").alias("rmse"),
-        )
-        for number in specs
-    ]
+    scores = [F.struct(F.lit(number).alias("model"), *_scores_of(f"pred_{number}")) for number in specs]
     return predictions.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
@@ -59,7 +49,8 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_model_rows(spark, data_dir).withColumnRenamed("rating", "train_rating")
     probe = read_model_rows(spark, data_dir, "probe_ratings").withColumnRenamed("rating", "probe_rating")
     both = train.unionByName(probe, allowMissingColumns=True)
-    predicted = fit_history(spark, data_dir).transform(both).dropna(subset="raw_pred")
+    model = fit_history(spark, data_dir)
+    predicted = model.transform(both, trained_on="train_rating IS NOT NULL").dropna(subset="raw_pred")
     specs = dict(enumerate([*map(CLAMPED.first, range(len(CLAMPED.terms) + 1)), CLAMPED]))
     predictions = predicted.withColumns({f"pred_{stage}": spec.prediction() for stage, spec in specs.items()})
     scores = [
@@ -141,6 +132,15 @@ def _scored(spark: SparkSession, data_dir: str, spec: ModelSpec = CLAMPED) -> Da
     return _predicted(spark, data_dir, spec).dropna(subset="raw_pred")
 
 
+def _scores_of(prediction: str) -> list[Column]:
+    return [
+        F.count("*").alias("n"),
+        count_missing("rating", prediction).alias("n_missing"),
+        rmse("rating", prediction).alias("rmse_scored"),
+        strict_rmse("rating", prediction).alias("rmse"),
+    ]
+
+
 def _errors_by(scored: DataFrame, *keys: str) -> DataFrame:
     errors = [*named(n="count(1)", bias="avg(pred - rating)"), rmse("rating", "pred").alias("rmse")]
     return scored.groupBy(*keys).agg(*errors)

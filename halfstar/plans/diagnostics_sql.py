@@ -6,7 +6,9 @@ _FIT = f"{fitted(history_and(PROBES))},\npredicted AS (SELECT * FROM scored WHER
 _ERRORS = f"count(*) AS n, avg(pred_3 - rating) AS bias, {rmse('pred_3')} AS rmse"
 _STAGES = ("mu", "mu + b_i", "pred_1", "pred_1 + b_t", "pred_1 + b_t + b_g", "pred_2", "pred_3")
 
-FINAL_MODEL_RMSE = f"{_FIT} SELECT count(*) AS n_test, {rmse('pred_3')} AS rmse FROM predicted"
+FINAL_MODEL_RMSE = f"""{_FIT}
+SELECT n_test AS n, n_missing, rmse_scored, rmse
+FROM (SELECT {held_out_score("pred_3")}, {rmse("pred_3")} AS rmse_scored FROM scored WHERE held_out)"""
 
 PREDICTION_ERRORS = f"""{_FIT}
 SELECT probe_id, rating, pred_1 AS pred, pred - rating AS error, abs(error) AS absolute_error,

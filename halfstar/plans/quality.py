@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import month_label
+from halfstar.functions.calendar import UNDATED, month_label
 from halfstar.functions.columns import named
 from halfstar.functions.scale import RATING_FIELDS, is_valid, on_scale
 from halfstar.operators.joins import mark_seen, rows_absent_from
@@ -70,7 +70,8 @@ def probe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the held-back ratings by whether training has seen their user, their movie and their month."""
     flags = {"user_seen": "user_id", "movie_seen": "movie_id", "month_seen": "month_key"}
     marked = mark_seen(read_model_rows(spark, data_dir, "probe_ratings"), read_model_rows(spark, data_dir), flags)
-    return marked.groupBy(*flags).agg(
+    dated = marked.withColumn("month_seen", F.expr(f"month_seen AND month_key != {UNDATED}"))
+    return dated.groupBy(*flags).agg(
         *named(n="count(1)", n_users="count(DISTINCT user_id)", n_movies="count(DISTINCT movie_id)")
     )
 

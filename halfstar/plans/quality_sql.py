@@ -28,7 +28,7 @@ WITH train AS {facts(RATINGS)},
 marked AS (
     SELECT *, user_id IN (SELECT user_id FROM train) AS user_seen,
            movie_id IN (SELECT movie_id FROM train) AS movie_seen,
-           month IN (SELECT month FROM train) AS month_seen
+           month IN (SELECT month FROM train WHERE month != '') AS month_seen
     FROM {facts(PROBES)})
 SELECT user_seen, movie_seen, month_seen, count(*) AS n,
        count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies

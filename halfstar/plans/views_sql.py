@@ -22,7 +22,9 @@ SELECT * FROM {PROBES} SEMI JOIN {RATINGS} by_movie USING (movie_id) SEMI JOIN {
 RATED_TITLES = f"SELECT DISTINCT movie_id, title FROM {facts(RATINGS)}"
 
 RATINGS_LIMITED_TO_SCALE = """
-SELECT rating_id, rating, CASE WHEN rating > 5 THEN 5 WHEN rating < 0.5 THEN 0.5 ELSE rating END AS limited_rating
+SELECT rating_id, rating,
+       CASE WHEN isnan(rating) THEN rating WHEN rating > 5 THEN 5 WHEN rating < 0.5 THEN 0.5
+            ELSE rating END AS limited_rating
 FROM ratings"""
 
 OVERALL_MEAN = f"SELECT count(*) AS n, avg(rating) AS mean_rating FROM {RATINGS}"

@@ -78,6 +78,7 @@ def test_only_half_stars_are_on_the_scale(spark):
 
 def test_clamp_never_invents_a_value(spark):
     assert evaluate(spark, "double", [1, 3, 9, None], clamp("value", F.lit(2.0), F.lit(4.0))) == [2, 3, 4, None]
+    assert math.isnan(*evaluate(spark, "double", [math.nan], clamp("value", F.lit(2.0), F.lit(4.0))))
 
 
 def test_a_missing_prediction_voids_only_the_strict_rmse(spark):
