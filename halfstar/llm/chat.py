@@ -17,7 +17,7 @@ from halfstar.functions.columns import named
 from halfstar.llm.batches import chunks, map_rows
 from halfstar.llm.chat_template import TURN_END, escape, header, parse_turns, unescape
 from halfstar.llm.running import with_total_before
-from halfstar.llm.tokens import ID_BYTES, Vocabulary, encoder
+from halfstar.llm.tokens import ID_BYTES, Vocabulary, with_ids
 from halfstar.operators.joins import lookup
 from halfstar.runtime.materialize import materialize
 
@@ -105,16 +105,16 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _windows(rows: Iterable[tuple], vocabulary: Vocabulary, budget: Budget) -> Iterator[tuple]:
-    encode = encoder(vocabulary)
-    for (conv_id, _), section in groupby(rows, itemgetter(0, 1)):
+    escaped = ((*row[:-1], escape(row[-1])) for row in rows)
+    encoded = with_ids(escaped, lambda row: "\n".join(row[-2:]), vocabulary)
+    turns = ((*row[:4], _Turn(*row[-2:], len(ids) // ID_BYTES + MARKER_TOKENS)) for row, ids in encoded)
+    for (conv_id, _), section in groupby(turns, itemgetter(0, 1)):
         system, history, position = None, [], None
         # Rows that share a turn number share a section, so even a section is taken a bounded part at a time.
         for part in chunks(section, 2 * budget.section_turns):
             new = []
-            for _, _, use, before, _, role, text in part:
-                text = escape(text)
-                turn = _Turn(role, text, len(encode(f"{role}\n{text}".encode())) // ID_BYTES + MARKER_TOKENS)
-                system = [turn] * (role == SYSTEM) if system is None else system
+            for _, _, use, before, turn in part:
+                system = [turn] * (turn.role == SYSTEM) if system is None else system
                 if use == OWN:
                     position = before if position is None else position
                     new.append(turn)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from halfstar.llm.batches import map_rows
 from halfstar.llm.corpus import Fields, restore_row, whole_row
 from halfstar.llm.packing_plan import Layout, plan_layouts
 from halfstar.llm.running import with_total_before
-from halfstar.llm.tokens import ID_BYTES, Vocabulary, encoder, pack_ids
+from halfstar.llm.tokens import ID_BYTES, Vocabulary, pack_ids, with_ids
 from halfstar.runtime.materialize import collect_bounded, parameter_table, stage
 from halfstar.runtime.session import shuffle_width
 
@@ -40,7 +41,7 @@ def cut_pieces(
     (little-endian unsigned 32-bit). A null or empty text gives the end id alone. Every row is a document of
     its own, even if its id is null or the row is repeated. Other columns are ignored.
     """
-    texts = fields.select(docs).select("doc_id", F.col("text").cast("binary"))
+    texts = fields.select(docs).select("doc_id", "text")
     return map_rows(texts, _pieces, PIECE_SCHEMA, vocabulary=vocabulary, capacity=capacity)
 
 
@@ -90,9 +91,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _pieces(texts: Iterable[tuple], vocabulary: Vocabulary, capacity: int) -> Iterator[tuple]:
-    encode, end = encoder(vocabulary), pack_ids([vocabulary.end_id])
-    for doc_id, text in texts:
-        ids = encode(text) + end
+    for (doc_id, _), ids in with_ids(texts, itemgetter(1), vocabulary):
+        ids += pack_ids([vocabulary.end_id])
         for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
             part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
             yield doc_id, piece, start, len(part) // ID_BYTES, part

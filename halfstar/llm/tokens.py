@@ -3,38 +3,42 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from halfstar.llm.batches import chunks
+
 ID_BYTES = 4
+CHARACTERS_AT_ONCE = 1 << 23
 REMEMBERED_WORDS = 1 << 19
 LONGEST_REMEMBERED_WORD = 64
 LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 CLOSING_MARKS = ".,;:!?"
-PLAIN_WORD = re.compile(f"([{LATIN_LETTERS}]+)([{CLOSING_MARKS}]?)")
+PLAIN_WORD = f"^[{LATIN_LETTERS}]+[{CLOSING_MARKS}]?$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file that every executor can open, and the id that ends a document.
 
-    Set ``drops_spaces`` for a tokenizer that splits at white space and gives it no ids. Its ids for a text
-    are those of the text's words, so each worker encodes a word once and remembers the result.
+    Set ``by_word`` for a tokenizer that ignores case, splits off punctuation and gives white space no ids. Its ids
+    for a text are those of the text's words, so each worker encodes a word once and remembers the result.
     """
 
     path: str
     end_id: int = 0
-    drops_spaces: bool = False
+    by_word: bool = False
 
     @classmethod
     def word_bpe(cls, folder: str | None = None) -> Vocabulary:
         """The 49k word-level BPE in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-        return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), drops_spaces=True)
+        return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), by_word=True)
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -42,54 +46,73 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def with_ids(rows: Iterable[tuple], text_of: Callable[[tuple], str], vocabulary: Vocabulary) -> Iterator[tuple]:
+    """Pair each row with the packed ids of its text, to which no special token is added."""
+    described = ((row, text_of(row)) for row in rows)
+    for some in chunks(described, CHARACTERS_AT_ONCE, lambda item: len(item[1]) + LONGEST_REMEMBERED_WORD):
+        yield from zip((row for row, _ in some), encoder(vocabulary)([text for _, text in some]))
+
+
 @lru_cache(maxsize=2)
-def encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its packed ids, with no special token added; loaded once per worker."""
+def encoder(vocabulary: Vocabulary) -> Callable[[Sequence[str]], list[bytes]]:
+    """A function from texts to their packed ids; loaded once per worker."""
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: str) -> bytes:
-        return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    def encode(texts: Sequence[str]) -> list[bytes]:
+        return [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
 
-    if not vocabulary.drops_spaces:
-        return lambda text: encode(text.decode(errors="replace"))
-    ids_of_word = _WordMemory(_with_shortcut(tokenizer, encode)).__getitem__
-    return lambda text: b"".join(map(ids_of_word, text.split()))
+    if not vocabulary.by_word:
+        return encode
+    by_word = _WordEncoder(tokenizer, lambda word: encode([word])[0])
+    probes = [f" {letter}a{letter}{letter}{mark}\n{letter}" for letter in LATIN_LETTERS for mark in CLOSING_MARKS]
+    if by_word(probes) != encode(probes):
+        raise ValueError(f"{vocabulary.path} cannot be applied word by word")
+    return by_word
 
 
-def _with_shortcut(tokenizer: Tokenizer, encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """Hand plain words straight to the tokenizer's model, which takes a third of the time of its whole pipeline.
+class _WordEncoder:
+    """Splits texts with Arrow, and gives the tokenizer only the words that it has not met.
 
-    The shortcut is used only if it agrees with the pipeline on every letter and mark that it accepts.
+    A plain word, of Latin letters and perhaps a closing mark, is remembered in lower case and without the mark.
+    It goes straight to the tokenizer's model, which takes a third of the time of its whole pipeline.
     """
-    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return encode
-    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-    tokenize = tokenizer.model.tokenize
-    spelling = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in LATIN_LETTERS}
-    ids_of_mark = {mark: encode(mark) for mark in ("", *CLOSING_MARKS)}
 
-    def encode_word(word: str) -> bytes:
-        if not (plain := PLAIN_WORD.fullmatch(word)):
-            return encode(word)
-        return pack_ids([token.id for token in tokenize(plain[1].translate(spelling))]) + ids_of_mark[plain[2]]
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], bytes]):
+        split, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        spelling = {ord(letter): "".join(part for part, _ in split(letter)) for letter in LATIN_LETTERS}
+        self._stems = _Memory(lambda stem: pack_ids([token.id for token in tokenize(stem.translate(spelling))]))
+        self._others = _Memory(encode)
 
-    probes = (f"{letter}a{letter}{letter}{mark}" for letter in LATIN_LETTERS for mark in ids_of_mark)
-    return encode_word if all(encode_word(probe) == encode(probe) for probe in probes) else encode
+    def __call__(self, texts: Sequence[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, CLOSING_MARKS)), "")
+        others = pc.if_else(plain, pc.utf8_ltrim(words, LATIN_LETTERS), words)
+        nothing = pa.scalar(b"", pa.large_binary())
+        ids = pc.binary_join_element_wise(self._stems.ids_of(stems), self._others.ids_of(others), nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), nothing).to_pylist()
 
 
-class _WordMemory(dict):
-    """The ids of words met so far. When full it forgets the later half, as frequent words are met early."""
+class _Memory(dict):
+    """The ids of words met so far. When full it forgets the latest, as frequent words are met early."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
 
-    def __missing__(self, word: bytes) -> bytes:
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
-            for _ in range(REMEMBERED_WORDS // 2):
+            for _ in range(REMEMBERED_WORDS // 4):
                 self.popitem()
-        ids = self._encode(word.decode(errors="replace"))
+        ids = self._encode(word)
         if len(word) <= LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids

@@ -42,19 +42,21 @@ def count_gapless_sequences(placed, capacity):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text() | st.text("aAéÉßµªÿΣİ'st.,!? \ń \x1c12"))
-def test_encoding_word_by_word_equals_encoding_the_text(text):
-    assert encoder(VOCABULARY)(text.encode()) == pack_ids(plain_ids(text))
+@given(st.lists(st.text() | st.text("aAéÉßµªÿΣİ'st.,!? \ń \x1c12")))
+def test_encoding_word_by_word_equals_encoding_the_text(texts):
+    assert encoder(VOCABULARY)(texts) == [pack_ids(plain_ids(text)) for text in texts]
 
 
 def test_a_full_word_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 8)
-    assert encoder(VOCABULARY)(prose(1).encode()) == pack_ids(plain_ids(prose(1)))
+    assert encoder(VOCABULARY)([prose(1)]) == [pack_ids(plain_ids(prose(1)))]
 
 
 def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts():
     path = VOCABULARY.path.replace("word_bpe_49k", "byte_bpe_50k")
-    assert encoder(Vocabulary(path))(b"two  words\n") == pack_ids(Tokenizer.from_file(path).encode("two  words\n").ids)
+    assert encoder(Vocabulary(path))(["Two  words\n"]) == [pack_ids(Tokenizer.from_file(path).encode("Two  words\n").ids)]
+    with pytest.raises(ValueError, match="word by word"):
+        encoder(Vocabulary(path, by_word=True))
 
 
 @settings(deadline=None)
