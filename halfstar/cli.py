@@ -41,6 +41,7 @@ TABLE_JOB_MODULES = (
     recommendations,
     updates,
 )
+JOB_MODULES = (files, *TABLE_JOB_MODULES)
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -56,11 +57,11 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="halfstar", description="Analyse and predict ratings with Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs_in(files, *TABLE_JOB_MODULES).items():
+    for name, job in jobs_in(*modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -79,9 +80,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     job, save_to, show = (arguments.pop(name) for name in ("job", "save_to", "show"))
