@@ -48,6 +48,7 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Non-negative least squares: the repeat counts whose pieces come closest to the histogram.
 
+    A miss is measured in tokens, because a long piece that is left over wastes more room than a short one.
     Counts that are spread thinly over all patterns would round to nothing. So the fit runs on a working set,
     which in each pass gains the steepest pattern of every length and loses those that have fallen to zero.
     It starts from the pairs that match exactly. A fit short of the optimum only leaves more to ``best_fit``.
@@ -56,7 +57,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     partners = np.where(middle == 0, histogram[longest], histogram[middle] / (1 + (middle == longest)))
     repeats = np.where(shortest == 0, np.minimum(histogram[longest], partners), 0.0)
     for _ in range(PRICING_PASSES):
-        slope = _shortfall(patterns[repeats > 0], repeats[repeats > 0], histogram)[patterns.T].sum(axis=0)
+        slope = _pull(patterns[repeats > 0], repeats[repeats > 0], histogram)[patterns.T].sum(axis=0)
         rising = np.flatnonzero(slope > 1e-3)
         if not len(rising):
             break
@@ -103,20 +104,21 @@ def best_fit(histogram: np.ndarray) -> list[Layout]:
     return [Layout(count, runs, False) for _, count, runs in by_room if runs]
 
 
-def _shortfall(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """For each length, the pieces that these repeats leave without a place."""
-    shortfall = histogram - np.bincount(patterns.ravel(), np.repeat(repeats, 3), len(histogram))
-    shortfall[0] = 0
-    return shortfall
+def _pull(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+    """For each length, the weighted number of pieces that these repeats leave without a place."""
+    return _weights(histogram) * (histogram - np.bincount(patterns.ravel(), np.repeat(repeats, 3), len(histogram)))
+
+
+def _weights(histogram: np.ndarray) -> np.ndarray:
+    return np.linspace(0, 1, len(histogram)) ** 2
 
 
 def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Accelerated projected gradient steps, each scaled by a row sum of the Gram matrix so as not to overshoot."""
-    uses = np.bincount(patterns.ravel(), minlength=len(histogram))
-    uses[0] = 0
+    uses = _weights(histogram) * np.bincount(patterns.ravel(), minlength=len(histogram))
     step = 1 / uses[patterns].sum(axis=1)
     places, ahead = np.ascontiguousarray(patterns.T), repeats
     for done in range(GRADIENT_STEPS):
-        moved = np.maximum(ahead + step * _shortfall(patterns, ahead, histogram)[places].sum(axis=0), 0)
+        moved = np.maximum(ahead + step * _pull(patterns, ahead, histogram)[places].sum(axis=0), 0)
         ahead, repeats = moved + done / (done + 3) * (moved - repeats), moved
     return repeats
