@@ -89,19 +89,22 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     """Split long conversations by counting their turns, and copy to each section the earlier turns it may repeat."""
     size = budget.section_turns
-    long_ones = materialize(rows.groupBy("conv_id").agg(*named(total="count(1)")).where(F.col("total") > size))
-    counts = lookup(rows.select("conv_id", "turn"), long_ones, "conv_id", "inner", null_safe=True)
-    counts = counts.groupBy("conv_id", "turn", "total").agg(*named(n="count(1)"))
+    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > size))
+    of_long_ones = lookup(rows.select("conv_id", "turn"), long_ones, "conv_id", "left_semi", null_safe=True)
+    counts = of_long_ones.groupBy("conv_id", "turn").agg(*named(n="count(1)"))
     stretch = F.expr(f"turn div {size}")
     numbered = with_total_before(counts, "before", F.col("n"), group="conv_id", stretch=stretch, order=["turn"])
-    placed = lookup(rows, materialize(numbered), ["conv_id", "turn"], null_safe=True).fillna(0, ["before"])
+    numbered = materialize(numbered)
+    placed = lookup(rows, numbered, ["conv_id", "turn"], null_safe=True).fillna(0, ["before"])
     here, following = f"before div {size}", f"(before + n + {budget.history_turns} - 1) div {size}"
-    later_sections = f"array_remove(sequence(0L, (total - 1) div {size}), 0L)"
-    uses = f"""
-        array(struct({here} AS section, {OWN} AS use))
-        || if(before = 0 AND total > 0, transform({later_sections}, s -> struct(s AS section, {OPENING} AS use)), array())
-        || if({following} > {here} AND before > 0, array(struct({following} AS section, {HISTORY} AS use)), array())"""
-    return placed.select("conv_id", F.expr(f"inline({uses})"), "before", "turn", "role", "text")
+    uses = f"""array(struct({here} AS section, {OWN} AS use))
+        || if({following} > {here}, array(struct({following} AS section, {HISTORY} AS use)), array())"""
+    own = placed.select("conv_id", F.expr(f"inline({uses})"), "before", "turn", "role", "text")
+
+    first = named(first="min(struct(before, turn, role, text))")
+    openings = placed.where("before = 0 AND n > 0").groupBy("conv_id").agg(*first)
+    later = numbered.frame.select("conv_id", *named(section=here, use=str(OPENING))).where("section > 0").distinct()
+    return own.union(lookup(later, materialize(openings), "conv_id", null_safe=True).select(*later.columns, "first.*"))
 
 
 def _windows(rows: Iterable[tuple], vocabulary: Vocabulary, budget: Budget) -> Iterator[tuple]:
