@@ -25,6 +25,8 @@ from halfstar.runtime.files import ship_package
 from halfstar.runtime.session import shuffle_width
 
 PASSAGE_SCHEMA = "doc_id long, text_hash long, start long, data binary, home long"
+REPORT_SCHEMA = "bucket long, sender long, tags binary, notes binary"
+REPLY_SCHEMA = "sender long, bucket long, tags binary, homes binary"
 SLICE_WINDOWS = 4096
 BLOCK_BYTES = 1 << 21
 HASHED_AT_ONCE = 1 << 15
@@ -75,8 +77,8 @@ def shared_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
     census = _Census(window, gram, n_buckets=n_blocks)
     block = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), F.lit(n_blocks))
     blocks = _slices(texts, window).withColumn("block", block).repartition("block").distinct().groupBy("block")
-    reports = blocks.applyInArrow(lambda rows: census.report(rows), "bucket long, sender long, tags binary, notes binary")
-    replies = reports.groupBy("bucket").applyInArrow(_reply, "sender long, bucket long, tags binary, homes binary")
+    reports = blocks.applyInArrow(lambda rows: census.report(rows), REPORT_SCHEMA)
+    replies = reports.groupBy("bucket").applyInArrow(_reply, REPLY_SCHEMA)
     informed = blocks.cogroup(replies.groupBy("sender"))
     return informed.applyInArrow(lambda rows, answers: census.passages(rows, answers), PASSAGE_SCHEMA)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from typing import Any
 
 import numpy as np
@@ -17,24 +16,19 @@ from halfstar.runtime.files import ship_package
 ROWS_PER_BATCH = 1024
 
 
-def map_batches(rows: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]], schema: str, **options: Any):
-    """Stream each partition through ``function(batches, **options)``."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(partial(function, **options), schema)
-
-
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, **options: Any) -> DataFrame:
     """Stream each partition through ``function(tuples, **options)``, which yields tuples of the ``schema``."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in chunks(function(tuples_of(batches), **options), ROWS_PER_BATCH):
+        for results in chunks(function(_tuples_of(batches), **options), ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
-    return map_batches(rows, convert, schema)
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(convert, schema)
 
 
-def tuples_of(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple]:
+def _tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches, converted a few at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_BATCH):

@@ -29,6 +29,11 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*map(column, rows.columns)).alias("row")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of ``row``, to put rows in an order that a task which is run again repeats. Spark hashes no maps."""
+    return F.xxhash64(F.to_json("row") if "map<" in rows.schema["row"].dataType.simpleString() else "row")
+
+
 def restore_row(rows: DataFrame, *added: str) -> DataFrame:
     """Unpack ``row`` and append the ``added`` columns; one that has the name of an original takes its place."""
     new = {name.lower(): column(name) for name in added}

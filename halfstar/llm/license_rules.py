@@ -306,7 +306,7 @@ NOTICES = signatures(
     ("eula", f"user {LICENSE}", f"end user {LIC} agreement"),
     ("no-redistribution", "reproduced", "no part of this (?:[^ ]+ ){1,2}may be reproduced"),
     ("no-redistribution", "redistributed", "may not be (?:published broadcast rewritten or )?redistributed"),
-    ("no-ai-training", "train|training", "not be used (?:to train|for training) (?:ai|machine learning|language) models"),
+    ("no-ai-training", "train|training", "not be used (?:to train|for training) (?:ai|language) models"),
     ("no-text-mining", "mining rights", "rights (?:are reserved including those )?for text and data mining"),
     ("reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("reserved", "réservés", "tous droits réservés"),

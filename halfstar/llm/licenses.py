@@ -16,7 +16,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DOCUMENT = (*DOCUMENT_KEY, "n_words")
 
 
-def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES, fields: Fields = Fields()):
+def scan_licenses(
+    docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES, fields: Fields = Fields()
+) -> DataFrame:
     """Label every whole text with the licences it names or quotes.
 
     A signature is run only on texts that hold its keywords. A detection is suppressed if it lies inside a longer one,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
-from halfstar.llm.corpus import Fields, column, restore_row, whole_row
+from halfstar.llm.corpus import Fields, column, restore_row, row_hash, whole_row
 from halfstar.llm.running import with_total_before
 from halfstar.runtime.materialize import collect_bounded, materialize, parameter_table
 from halfstar.runtime.session import shuffle_width
@@ -99,6 +99,38 @@ def mix_sources(docs: DataFrame, targets: Targets, layout: Layout = Layout()) ->
     measures 1, and null ids and repeated rows are documents like any other. A source of no weight is left out,
     and the weight of a source without documents goes to the others. An empty table gives no rows.
     """
+    return restore_row(_schedule(docs, targets, layout), *SCHEDULE_COLUMNS)
+
+
+def mixed_documents(docs: DataFrame, targets: Targets, layout: Layout = Layout()) -> DataFrame:
+    """The whole documents that ``mix_sources`` begins, once per epoch and in its order, with unchanged columns."""
+    return restore_row(_schedule(docs, targets, layout).where("start = 0").orderBy("slot", "offset"))
+
+
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Positive weights as whole numbers of slots per period; see ``RESOLUTION``."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact)
+    fractions = [weight / total for weight in exact]
+    period = min(math.lcm(*(fraction.denominator for fraction in fractions)), RESOLUTION)
+    return [max(round(fraction * period), 1) for fraction in fractions]
+
+
+def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """For each slot of one period, the source that fills it and the number of that source's earlier turns."""
+    period = sum(shares)
+    waiting, released = [(0, source, 0) for source in range(len(shares))], []
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _, source, turn = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(turn + 1) * period // shares[source]), source, turn))
+        _, source, turn = heapq.heappop(released)
+        heapq.heappush(waiting, ((turn + 1) * period // shares[source], source, turn + 1))
+        yield source, turn
+
+
+def _schedule(docs: DataFrame, targets: Targets, layout: Layout) -> DataFrame:
+    """The parts, with their documents as ``row``. What is broadcast has a row per source or per slot of one period."""
     if any(not 0 <= weight < math.inf for weight in (*targets.weights.values(), targets.others)):
         raise ValueError("weights must be finite and not negative")
     spark, block_size = docs.sparkSession, layout.block_size
@@ -110,7 +142,8 @@ def mix_sources(docs: DataFrame, targets: Targets, layout: Layout = Layout()) ->
     sizes = collect_bounded(rows.groupBy("stream").agg(F.sum("size")), len(weights), "sources")
     supplies = {stream: size for stream, size in sorted(sizes) if weights[stream]}
     shares = whole_shares([weights[stream] for stream in supplies])
-    period = [(list(supplies)[index], turn) for index, turn in earliest_deadline_first(shares)]
+    taking_part = list(supplies)
+    period = [(taking_part[index], turn) for index, turn in earliest_deadline_first(shares)]
     n_slots = -(-(sum(supplies.values()) if targets.size is None else targets.size) // block_size)
     streams = parameter_table(
         spark,
@@ -125,7 +158,7 @@ def mix_sources(docs: DataFrame, targets: Targets, layout: Layout = Layout()) ->
         F.col("size"),
         group="stream",
         stretch=_range_of_draw(),
-        order=["draw"],
+        order=["draw", row_hash(rows)],
     )
     parts = _parts(laid_out, block_size).withColumn("turn", F.expr("block % share"))
     schedule = named(
@@ -134,36 +167,7 @@ def mix_sources(docs: DataFrame, targets: Targets, layout: Layout = Layout()) ->
         deadline=f"((block + 1) * {len(period)} + share - 1) div share",
         weight=f"share / {len(period)}",
     )
-    return restore_row(parts.join(F.broadcast(turns), ["stream", "turn"]).select("*", *schedule), *SCHEDULE_COLUMNS)
-
-
-def mixed_documents(docs: DataFrame, targets: Targets, layout: Layout = Layout()) -> DataFrame:
-    """The whole documents that ``mix_sources`` begins, once per epoch and in its order, with unchanged columns."""
-    described = layout.describe(docs).withColumnRenamed("row", "document")
-    described = described.withColumn("doc_id", F.col("document").getField(layout.fields.id)).drop("draw")
-    parts = mix_sources(described, targets, Layout(size="size", block_size=layout.block_size, seed=layout.seed))
-    return parts.where("start = 0").orderBy("slot", "offset").select("document.*")
-
-
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as whole numbers of slots per period; see ``RESOLUTION``."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    fractions = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*(fraction.denominator for fraction in fractions)), RESOLUTION)
-    return [max(round(fraction * period), 1) for fraction in fractions]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, the source that fills it and the number of that source's earlier turns."""
-    period = sum(shares)
-    waiting, released = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn + 1) * period // shares[source]), source, turn))
-        _, source, turn = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * period // shares[source], source, turn + 1))
-        yield source, turn
+    return parts.join(F.broadcast(turns), ["stream", "turn"]).select("*", *schedule)
 
 
 def _streams(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
 from halfstar.llm.batches import map_rows
-from halfstar.llm.corpus import Fields, restore_row, whole_row
+from halfstar.llm.corpus import Fields, restore_row, row_hash, whole_row
 from halfstar.llm.packing_plan import Layout, plan_layouts
 from halfstar.llm.running import with_total_before
 from halfstar.llm.tokens import ID_BYTES, Vocabulary, pack_ids, with_ids
@@ -61,7 +61,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # A frequent length, such as that of full pieces, is ranked in as many stretches as its share needs.
     stretches = 1 + histogram * (STRETCHES_PER_TASK * shuffle_width(spark)) // max(histogram.sum(), 1)
     stretch = F.expr(f"pmod(draw, array({', '.join(map(str, stretches))})[int(length)])")
-    drawn = rows.withColumn("draw", F.xxhash64(F.to_json("row") if _holds_map(rows) else "row"))
+    drawn = rows.withColumn("draw", row_hash(rows))
     ranked = with_total_before(drawn, "rank", F.lit(1), group="length", stretch=stretch, order=["draw"])
 
     # The plan has a few rows per length, however many pieces there are.
@@ -98,11 +98,6 @@ def _pieces(texts: Iterable[tuple], vocabulary: Vocabulary, capacity: int) -> It
             yield doc_id, piece, start, len(part) // ID_BYTES, part
 
 
-def _holds_map(rows: DataFrame) -> bool:
-    """Spark does not hash maps."""
-    return "map<" in rows.schema.simpleString()
-
-
 def _histogram(rows: DataFrame, capacity: int) -> np.ndarray:
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in collect_bounded(rows.groupBy("length").count(), capacity, "lengths"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
@@ -29,5 +29,5 @@ def with_total_before(
     return based.withColumn(name, F.col(name) + F.coalesce("_base", F.lit(0))).drop("_stretch", "_value", "_base")
 
 
-def _sum_before(window) -> Column:
+def _sum_before(window: WindowSpec) -> Column:
     return F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_value")

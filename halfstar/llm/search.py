@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
@@ -21,7 +21,9 @@ QUERIES_AT_ONCE = 128
 MATCH_COLUMNS = ("query_id", "vec_id", "score", "postings_read")
 
 
-def integer_vectors(rows: DataFrame, scale: int = 256, id_column: str = "vec_id", vector: str = "embedding"):
+def integer_vectors(
+    rows: DataFrame, scale: int = 256, id_column: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
     """Rows ``(vec_id, vector)``, in which each component x has become ``floor(scale * x)``.
 
     A row takes no part if its id or vector is null, or if a component is null or not finite.
@@ -57,7 +59,7 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 5, tile_rows: i
     return best.select("query_id", F.col("place").alias("rank"), *MATCH_COLUMNS[1:])
 
 
-def _tiles(table: Measured, shard: Column, block: Column):
+def _tiles(table: Measured, shard: Column, block: Column) -> GroupedData:
     return table.frame.withColumn("shard", shard).withColumn("block", block).groupBy("shard", "block")
 
 

@@ -44,7 +44,7 @@ def odd_documents() -> list[tuple]:
         (903, prose(92)),
         (904, prose(93, 30_000)),
         (905, "a" * 20_000),
-        (906, "İSTANBUL ÉTÉ KK é     \x1c \x85 \x00 😀 漢字 it's <|endoftext|>"),
+        (906, "İSTANBUL ÉTÉ K\u212a e\u0301 \xa0 \u2028 \x1c \x85 \x00 😀 漢字 it's <|endoftext|>"),
         (-(2**63), "one"),
         (2**63 - 1, "one two"),
     ]
@@ -59,7 +59,8 @@ def documents(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENT_SCH
 
 def stored_rows(data_dir: str, name: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
     """Columns of a table in a data folder."""
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def as_bag(rows) -> list[str]:

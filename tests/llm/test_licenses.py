@@ -40,7 +40,8 @@ def scan_by_brute_force(doc_id, text):
     standing = [
         rule
         for span, priority, rule in hits
-        if rule.base or not any(span < other or span & other and not other < span and rank < priority for other, rank, _ in hits)
+        if rule.base
+        or not any(span < other or span & other and not other < span and rank < priority for other, rank, _ in hits)
     ]
     places = [place for place, _ in base]
     labels = [sorted({label for _, label in base}), sorted({rule.label for rule in standing})]
@@ -69,7 +70,8 @@ def test_containment_comes_before_priority_and_priority_settles_overlaps(spark):
 
 
 def test_odd_rows_and_jumbled_notices(spark):
-    rng, parts = random.Random(0), [*NOTICES, *BASE_PHRASES, "cc", "_BY_", "é", "\n", " ", " ", "-", "bsd 3 clause clear"]
+    rng = random.Random(0)
+    parts = [*NOTICES, *BASE_PHRASES, "cc", "_BY_", "é", "\n", " ", " ", "-", "bsd 3 clause clear"]
     rows = odd_documents() + [(n % 50, "".join(rng.choices(parts, k=8))) for n in range(80)] + [(None, "cc by")] * 3
     scanned = scan_licenses(documents(spark, rows)).drop("detections")
     assert as_bag(scanned) == as_bag(scan_by_brute_force(*row) for row in rows)

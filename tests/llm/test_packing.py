@@ -54,7 +54,7 @@ def test_a_full_word_memory_changes_no_id(monkeypatch):
 
 def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts():
     path = VOCABULARY.path.replace("word_bpe_49k", "byte_bpe_50k")
-    assert encoder(Vocabulary(path))(["Two  words\n"]) == [pack_ids(Tokenizer.from_file(path).encode("Two  words\n").ids)]
+    assert encoder(Vocabulary(path))(["A  word\n"]) == [pack_ids(Tokenizer.from_file(path).encode("A  word\n").ids)]
     with pytest.raises(ValueError, match="word by word"):
         encoder(Vocabulary(path, by_word=True))
 

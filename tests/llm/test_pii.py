@@ -16,7 +16,8 @@ PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "é", "0", "25", "256", "1.1",
 
 
 def passes_luhn(digits):
-    return sum(d if place % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for place, d in enumerate(digits[::-1])) % 10 == 0
+    doubled = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+    return sum(doubled[digit] if place % 2 else digit for place, digit in enumerate(digits[::-1])) % 10 == 0
 
 
 def plain_entities(text):

@@ -16,6 +16,7 @@ from tests.llm.made_up_corpus import as_bag, documents
 from tests.support import assert_same_rows
 
 SCHEMA = "vec_id long, embedding array<float>"
+SPREADS = st.sampled_from([1, 2, 100, 10**8])
 
 
 def best_by_brute_force(queries, vectors, k):
@@ -26,7 +27,7 @@ def best_by_brute_force(queries, vectors, k):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.integers(0, 999), st.integers(1, 150), st.integers(1, 24), st.sampled_from([1, 2, 100, 10**8]), st.integers(1, 7))
+@given(st.integers(0, 999), st.integers(1, 150), st.integers(1, 24), SPREADS, st.integers(1, 7))
 def test_one_index_agrees_with_brute_force(seed, size, width, spread, k):
     rng = np.random.default_rng(seed)
     ids, vectors = rng.integers(0, 2 * size, size), rng.integers(-spread, spread, (size, width))
@@ -50,7 +51,8 @@ def test_odd_vectors_over_many_tiles(spark):
     usable = [(index, (rng.integers(-4, 4, 6) / 8).tolist()) for index in range(60)]
     usable += [(index, [0.5] * 6) for index in range(60, 90)]
     usable += [(90, []), (95, [1.0]), (95, [1.0]), (100, [0.0] * 6), (-5, [-(2.0**-20)] * 9)]
-    unusable = [(105, None), (110, [None, 1.0]), (115, [math.nan]), (120, [math.inf]), (125, [-math.inf]), (None, [9.0])]
+    unusable = [(105, None), (110, [None, 1.0]), (115, [math.nan])]
+    unusable += [(120, [math.inf]), (125, [-math.inf]), (None, [9.0])]
     vectors = integer_vectors(documents(spark, usable + unusable, SCHEMA))
     found = top_matches(vectors.where("vec_id % 5 = 0"), vectors, 5, tile_rows=8).drop("postings_read")
     integers = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]

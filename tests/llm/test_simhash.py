@@ -51,7 +51,8 @@ def test_some_table_hides_any_bits_within_the_radius(radius):
 
 
 def test_typical_documents(spark, typical_dir):
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups_by_brute_force(stored_rows(typical_dir))]
+    groups = groups_by_brute_force(stored_rows(typical_dir))
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
     assert as_bag(near_duplicate_groups(spark, typical_dir).drop("group_size")) == as_bag(expected)
 
 
@@ -75,7 +76,8 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     page = prose(7, 2_000)
     rows = odd_documents() + [(n, f"{page} {n}") for n in range(1, 30)] + [(None, page), (50, prose(91).title())]
-    docs, expected = documents(spark, rows + [(60, prose(8))] * 3), list(groups_by_brute_force(rows + [(60, prose(8))] * 3))
+    rows += [(60, prose(8))] * 3
+    docs, expected = documents(spark, rows), list(groups_by_brute_force(rows))
     found = group_near_duplicates(docs).collect()
     assert as_bag((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == as_bag(expected)
     kept = drop_near_duplicates(docs)

@@ -17,7 +17,7 @@ from halfstar.llm.substrings import remove_repeats
 from tests.llm.made_up_corpus import as_bag, documents, odd_documents, prose, stored_rows
 from tests.support import data_set
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abababababab", b"a" * 30]), min_size=1).map(b"".join)
+REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 6, b"a" * 30]), min_size=1).map(b"".join)
 
 
 def removed_by_brute_force(rows, window):
