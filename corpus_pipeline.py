@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import read_corpus_table
-from halfstar.llm.mixing import even_targets, mixed_documents
+from halfstar.llm.mixing import Layout, even_targets, mixed_documents
 from halfstar.llm.packing import cut_pieces, place_pieces
 from halfstar.llm.pii import find_personal_data, redact
 from halfstar.llm.quality import keep_good_documents
@@ -36,14 +36,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace validated and discovered identifiers by their kind, and bring ``n_chars`` up to date."""
     redacted = redact(docs, find_personal_data(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
     return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_evenly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources at the most even weights that repeat no document, since copies were just removed."""
-    return mixed_documents(docs, even_targets(docs, MIXTURE_SHARE, max_epochs=1))
+    layout = Layout(size="n_chars")
+    return mixed_documents(docs, even_targets(docs, MIXTURE_SHARE, max_epochs=1, layout=layout), layout)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
