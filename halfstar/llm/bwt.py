@@ -8,9 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from halfstar.llm.batches import run_starts
-
-WORD_BYTES = 8
+KEY_BITS = 63
 
 
 def first_owners(text: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
@@ -24,20 +22,29 @@ def first_owners(text: np.ndarray, owners: np.ndarray, window: int) -> np.ndarra
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The places of a cyclic byte text, sorted by at least ``depth`` bytes from each, by prefix doubling."""
-    size = len(text)
-    keys = np.ndarray(size, ">u8", np.resize(text, size + WORD_BYTES), strides=1).astype(np.uint64)
-    order, sorted_by = np.argsort(keys), WORD_BYTES
-    while sorted_by < depth:
-        starts = run_starts(keys[order])
-        sizes = np.diff(starts, append=size)
-        ranks = np.empty(size, np.int64)
-        ranks[order] = np.repeat(starts, sizes)
-        keys = ranks * size + np.roll(ranks, -sorted_by)
-        tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        places = order[tied]
-        order[tied] = places[np.argsort(keys[places])]
+    size, place_bits = len(text), len(text).bit_length()
+    places, keys, sorted_by = np.arange(size), np.zeros(size, np.int64), (KEY_BITS - place_bits) // 8
+    for offset in range(sorted_by):
+        keys <<= 8
+        keys |= np.roll(text, -offset)
+    while True:
+        if keys.max() >> (KEY_BITS - place_bits):
+            order = np.argsort(keys)
+            keys = keys[order]
+        else:
+            # Sorting keys that carry their place is several times quicker than an indirect sort.
+            keys <<= place_bits
+            keys |= places
+            keys.sort()
+            order = keys & (1 << place_bits) - 1
+            keys >>= place_bits
+        if sorted_by >= depth:
+            return order
+        ranks = np.zeros(size, np.int32)
+        ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+        np.left_shift(ranks, place_bits, out=keys, dtype=np.int64)
+        keys |= np.roll(ranks, -sorted_by)
         sorted_by *= 2
-    return order
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
