@@ -21,7 +21,7 @@ from halfstar.llm.anchors import PASSAGE_SCHEMA, anchor_runs, shared_passages
 from halfstar.llm.batches import chunks, map_rows, run_starts
 from halfstar.llm.bwt import first_owners
 from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import PIECES_PER_TASK, lookup
 from halfstar.runtime.materialize import Measured, carry_over, materialize
 from halfstar.runtime.session import shuffle_width
 
@@ -78,7 +78,7 @@ def _repeated_spans(texts: DataFrame, window: int, index_bytes: int) -> DataFram
     gram = max(window * 16 // 25, 1)
     growth = -(-(window - gram) // 2)
     first = passages = carry_over(shared_passages(texts, window, gram))
-    fair_share = first.size_bytes // shuffle_width(texts.sparkSession)
+    fair_share = first.size_bytes // (PIECES_PER_TASK * shuffle_width(texts.sparkSession))
     capacity, spans = min(max(fair_share, index_bytes // 8), index_bytes), []
     for attempt in count(1):
         gram = min(gram + growth, window)
