@@ -27,7 +27,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._found: dict[tuple[str, ...], Measured] = {}
+        self._found: dict[tuple[str, ...], DataFrame | None] = {}
         self._counts: dict[tuple[str, ...], tuple[DataFrame, str]] = {}
 
     def use_counts(self, key: str, summary: DataFrame, count: str) -> None:
@@ -40,7 +40,7 @@ class HotKeys:
 
     def any(self, keys: Sequence[str]) -> bool:
         """Whether some key needs cutting."""
-        return self._hot(tuple(keys)).rows > 0
+        return self._hot(tuple(keys)) is not None
 
     def salted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_salt``: the piece of its key that a row belongs to.
@@ -57,24 +57,28 @@ class HotKeys:
         return self._with_salt(table, tuple(keys), "explode(sequence(0, coalesce(_pieces, 1) - 1))")
 
     def _with_salt(self, frame: DataFrame, keys: tuple[str, ...], salt: str) -> DataFrame:
-        # Each hot key holds over half a task's share, so there are fewer than twice as many as partitions.
-        marked = frame.join(F.broadcast(self._hot(keys).frame), F.expr(f"_digest = {self._digest(keys)}"), "left")
+        if (hot := self._hot(keys)) is None:
+            marked = frame.withColumn("_pieces", F.lit(1))
+        else:
+            # Each hot key holds over half a task's share, so there are fewer than twice as many as partitions.
+            marked = frame.join(F.broadcast(hot), F.expr(f"_digest = {self._digest(keys)}"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_digest", "_pieces")
 
     def _digest(self, keys: tuple[str, ...]) -> str:
         types = dict(self._rows.dtypes)
         return f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
 
-    def _hot(self, keys: tuple[str, ...]) -> Measured:
-        """All hot keys, by digest, with the number of pieces that each needs."""
+    def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
+        """All hot keys, by digest, with the number of pieces that each needs; None if there is none."""
         if keys not in self._found:
             evidence, count = self._counts.get(keys) or (self._rows.sample(SAMPLE_FRACTION, seed=0), "1")
             by_key = evidence.groupBy(*named(_digest=self._digest(keys))).agg(*named(n=f"sum({count})"))
-            counts = carry_over(by_key, total="sum(n)")
-            per_task = (counts.facts["total"] or 1) / shuffle_width(self._rows.sparkSession)
-            hot = counts.frame.where(F.col("n") > max(per_task / 2, MIN_ROWS_SEEN))
-            pieces = F.ceil(F.col("n") * PIECES_PER_TASK / per_task).cast("int")
-            self._found[keys] = materialize(hot.select("_digest", pieces.alias("_pieces")))
+            counts = carry_over(by_key, total="coalesce(sum(n), 1)", most="coalesce(max(n), 0)")
+            per_task = counts.facts["total"] / shuffle_width(self._rows.sparkSession)
+            threshold = max(per_task / 2, MIN_ROWS_SEEN)
+            pieces = F.ceil(F.col("n") * PIECES_PER_TASK / per_task).cast("int").alias("_pieces")
+            hot = counts.frame.where(F.col("n") > threshold).select("_digest", pieces)
+            self._found[keys] = materialize(hot).frame if counts.facts["most"] > threshold else None
             counts.release()
         return self._found[keys]
 
