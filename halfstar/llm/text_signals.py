@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame
 
 from halfstar.functions.columns import named
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+SENTENCE_ENDS = '.!?:"”»。'
 WINDOW_WORDS = 3
 # A Spark string has fewer than 2**30 words, so a word's place and 34 bits of a hash fit in one number.
 PLACE_BITS = 30
@@ -20,20 +22,24 @@ def with_signals(texts: DataFrame) -> DataFrame:
     ``n_dup_lines`` (those equal to an earlier one), ``n_repeat_words`` (words in a three-word window that occurs
     twice or more), ``n_distinct_words``, ``n_letters``, ``n_capitals``, ``n_letterless_words``, ``n_short_words``
     (of one to three letters, as function words are), ``n_mark_runs`` (such as ``!!``) and ``n_closed_lines``
-    (ending like a sentence).
+    (ending like a sentence). Words are separated by ASCII white space.
     """
     others = [name for name in texts.columns if name != "text"]
-    split = texts.select(
-        "*",
-        *named(
-            words=f"regexp_extract_all(text, r'{WORD}', 0)",
-            lines=rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')",
-        ),
+    rare_space = " OR ".join(f"contains(text, chr({code}))" for code in b"\t\v\f\r")
+    closed = " OR ".join(f"endswith(line, '{mark}')" for mark in SENTENCE_ENDS)
+    split = _with_steps(
+        texts,
+        all_lines=r"split(text, '\n')",
+        lines=r"filter(all_lines, line -> left(line, 1) > ' ' OR line RLIKE r'\S')",
+        fields=rf"split(if({rare_space}, regexp_replace(text, r'\s', ' '), array_join(all_lines, ' ')), ' ')",
+        words="array_remove(fields, '')",
+        # Most of a text is plain lower case, so the searches for other characters run on what is left without it.
+        unusual=f"regexp_replace(text, '[{ascii_lowercase} ]+', ' ')",
     )
     counts = dict(
         n_words="size(words)",
-        word_chars="char_length(array_join(words, ''))",
-        n_symbols=f"regexp_count(text, r'{SYMBOL}')",
+        word_chars="char_length(text) - size(fields) + 1",
+        n_symbols=f"regexp_count(unusual, r'{SYMBOL}')",
         n_lines="size(lines)",
         n_dup_lines="size(lines) - size(array_distinct(lines))",
         n_repeat_words=(
@@ -41,12 +47,12 @@ def with_signals(texts: DataFrame) -> DataFrame:
             " 0, (total, covered) -> total + covered)"
         ),
         n_distinct_words="size(array_distinct(words))",
-        n_other_chars=r"regexp_count(text, r'[^\p{L}\p{M}\s]')",
-        n_capitals=r"regexp_count(text, r'\p{Lu}')",
-        n_letterless_words=r"regexp_count(' ' || text, r'\s[^\s\p{L}]++(?!\S)')",
-        n_short_words=r"regexp_count(' ' || text, r'\s\p{L}{1,3}+(?!\S)')",
-        n_mark_runs=r"regexp_count(text, r'[!?#*$%&|~=]{2,}+')",
-        n_closed_lines=r"""regexp_count(text, r'[.!?:"”»。][\x20\t\r]*+(?:\n|\z)')""",
+        n_other_chars=r"regexp_count(unusual, r'[^\s\p{L}\p{M}]')",
+        n_capitals=r"regexp_count(unusual, r'\p{Lu}')",
+        n_letterless_words=r"size(filter(words, word -> (word < 'a' OR word > 'z') AND word NOT RLIKE r'\p{L}'))",
+        n_short_words=r"size(filter(words, word -> char_length(word) <= 3 AND word NOT RLIKE r'\P{L}'))",
+        n_mark_runs=r"regexp_count(unusual, r'[!?#*$%&|~=]{2,}+')",
+        n_closed_lines=rf"size(filter(transform(lines, line -> btrim(line, ' \t\r')), line -> {closed}))",
     )
     counted = _with_repeated_windows(split).select(
         *others, *named(**{name: f"bigint({sql})" for name, sql in counts.items()})
@@ -58,18 +64,28 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     """Add ``repeats``: the ascending places in ``words`` of all windows that occur more than once.
 
     Sorting hashes, which is cheap, finds the few windows that may have a twin. Sorting those by their words
-    then decides exactly. Each step is a column of its own, so that it is computed once and not per element.
+    then decides exactly.
     """
     members = ", ".join(f"words[place + {step}]" for step in range(WINDOW_WORDS))
-    places = f"slice(sequence(0, size(words)), 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0))"
-    same_hash = " OR ".join(f"shiftright(key ^ get(keys, i {side} 1), {PLACE_BITS}) = 0" for side in "-+")
+    n_windows = f"greatest(size(words) - {WINDOW_WORDS - 1}, 0)"
+    hashes = f"slice(words, 1, {n_windows})"
+    for step in range(2, WINDOW_WORDS + 1):
+        hashes = f"zip_with({hashes}, slice(words, {step}, {n_windows}), (start, word) -> xxhash64(start, word))"
+    same_hash = f"shiftright(keys[i - 1] ^ keys[i], {PLACE_BITS}) = 0"
+    both_places = ", ".join(f"int(keys[{index}] & {2**PLACE_BITS - 1})" for index in ("i - 1", "i"))
     same_words = " OR ".join(f"one.phrase = get(suspects, i {side} 1).phrase" for side in "-+")
-    steps = dict(
-        keys=f"sort_array(transform({places}, place -> shiftleft(xxhash64({members}), {PLACE_BITS}) | place))",
-        twinned=f"transform(filter(keys, (key, i) -> {same_hash}), key -> int(key & {2**PLACE_BITS - 1}))",
+    return _with_steps(
+        rows,
+        keys=f"sort_array(transform({hashes}, (one, i) -> shiftleft(one, {PLACE_BITS}) | i))",
+        pairs=f"if(size(keys) > 1, filter(sequence(1, size(keys) - 1), i -> {same_hash}), array())",
+        twinned=f"array_distinct(flatten(transform(pairs, i -> array({both_places}))))",
         suspects=f"sort_array(transform(twinned, place -> struct(concat_ws(' ', {members}) AS phrase, place AS at)))",
         repeats=f"sort_array(filter(suspects, (one, i) -> {same_words}).at)",
     )
+
+
+def _with_steps(rows: DataFrame, **steps: str) -> DataFrame:
+    """Add columns one projection at a time, so that each is computed once and not per element of a later one."""
     for step in named(**steps):
         rows = rows.select("*", step)
     return rows
