@@ -49,9 +49,15 @@ def stratified_sample(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT,
     return rows.withColumns({"stratum": strata.number(), "drawn": drawn})
 
 
-def holdout(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT, tag: str = VALIDATION_TAG) -> DataFrame:
-    """Add ``drawn``, a stratified sample, and ``held_out``: drawn rows whose keys all occur undrawn."""
-    return _hold_out(stratified_sample(rows, settings, tag).drop("stratum"), {"held_out": "drawn"}, settings.keys)
+def holdout(
+    rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT, tag: str = VALIDATION_TAG, store: bool = False
+) -> DataFrame:
+    """Add ``drawn``, a stratified sample, and ``held_out``: drawn rows whose keys all occur undrawn.
+
+    Reading the result hashes every id. A caller that reads it many times, as a fit does, can ``store`` it first.
+    """
+    sampled = stratified_sample(rows, settings, tag).drop("stratum")
+    return _hold_out(stage(sampled) if store else sampled, {"held_out": "drawn"}, settings.keys)
 
 
 def training_and_held_out(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +72,7 @@ def repeated_holdouts(rows: DataFrame, seeds: Sequence[int], settings: SplitSett
         rows, strata, settings.id_column, fraction=settings.fraction, seeds=seeds, tag=VALIDATION_TAG
     )
     labels = {f"_held_{index}": f"_drawn_{index}" for index in range(len(seeds))}
-    splits = _hold_out(rows.withColumns(dict(zip(labels.values(), draws))), labels, settings.keys)
+    splits = _hold_out(stage(rows.withColumns(dict(zip(labels.values(), draws)))), labels, settings.keys)
     return splits.withColumn("held_out", F.array(*labels)).drop(*labels, *labels.values())
 
 
