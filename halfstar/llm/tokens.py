@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from halfstar.llm.batches import chunks
 
 ID_BYTES = 4
-CHARACTERS_AT_ONCE = 1 << 23
-REMEMBERED_WORDS = 1 << 19
+CHARACTERS_AT_ONCE = 1 << 22
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED_WORD = 64
 LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 CLOSING_MARKS = ".,;:!?"
@@ -51,6 +51,7 @@ def with_ids(rows: Iterable[tuple], text_of: Callable[[tuple], str], vocabulary:
     described = ((row, text_of(row)) for row in rows)
     for some in chunks(described, CHARACTERS_AT_ONCE, lambda item: len(item[1]) + LONGEST_REMEMBERED_WORD):
         yield from zip((row for row, _ in some), encoder(vocabulary)([text for _, text in some]))
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
