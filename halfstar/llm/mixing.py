@@ -1,30 +1,26 @@
 """Interleave sources so that every prefix of the mixture holds each one's target share, to within a block.
 
-This is proportionate-fair scheduling (Baruah et al., 1996). Block j, from 0, of a source of weight w is
-released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slot goes to the released block
-with the earliest deadline. With weights that are fractions of one period the order repeats, so a single period
-is planned, and executors derive every block's slot from it by arithmetic.
+The order of the blocks is that of ``pfair``. Weights are never rounded, so the bound holds however long the mixture
+is. The order repeats, so at most one period is planned, and later slots follow from it by arithmetic.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
 from halfstar.llm.corpus import Fields, column, restore_row, row_hash, whole_row
+from halfstar.llm.pfair import plan_slots, whole_shares
 from halfstar.llm.running import with_total_before
-from halfstar.runtime.materialize import collect_bounded, materialize, parameter_table
+from halfstar.operators.joins import lookup
+from halfstar.runtime.materialize import carry_over, collect_bounded, materialize, parameter_table
 from halfstar.runtime.session import shuffle_width
 
-# Weights are exact if they are fractions of a period of up to this many slots, and are rounded to it otherwise.
-RESOLUTION = 1 << 16
 STRETCHES_PER_TASK = 4
 SCHEDULE_COLUMNS = ("slot", "offset", "start", "length", "epoch", "block", "release", "deadline", "weight")
 
@@ -107,30 +103,8 @@ def mixed_documents(docs: DataFrame, targets: Targets, layout: Layout = Layout()
     return restore_row(_schedule(docs, targets, layout).where("start = 0").orderBy("slot", "offset"))
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as whole numbers of slots per period; see ``RESOLUTION``."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    fractions = [weight / total for weight in exact]
-    period = min(math.lcm(*(fraction.denominator for fraction in fractions)), RESOLUTION)
-    return [max(round(fraction * period), 1) for fraction in fractions]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, the source that fills it and the number of that source's earlier turns."""
-    period = sum(shares)
-    waiting, released = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn + 1) * period // shares[source]), source, turn))
-        _, source, turn = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * period // shares[source], source, turn + 1))
-        yield source, turn
-
-
 def _schedule(docs: DataFrame, targets: Targets, layout: Layout) -> DataFrame:
-    """The parts, with their documents as ``row``. What is broadcast has a row per source or per slot of one period."""
+    """The parts, with their documents as ``row``. What is broadcast unmeasured has a row per named source."""
     if any(not 0 <= weight < math.inf for weight in (*targets.weights.values(), targets.others)):
         raise ValueError("weights must be finite and not negative")
     spark, block_size = docs.sparkSession, layout.block_size
@@ -142,15 +116,10 @@ def _schedule(docs: DataFrame, targets: Targets, layout: Layout) -> DataFrame:
     sizes = collect_bounded(rows.groupBy("stream").agg(F.sum("size")), len(weights), "sources")
     supplies = {stream: size for stream, size in sorted(sizes) if weights[stream]}
     shares = whole_shares([weights[stream] for stream in supplies])
-    taking_part = list(supplies)
-    period = [(taking_part[index], turn) for index, turn in earliest_deadline_first(shares)]
     n_slots = -(-(sum(supplies.values()) if targets.size is None else targets.size) // block_size)
-    streams = parameter_table(
-        spark,
-        _streams(supplies, shares, period, n_slots, block_size, targets.max_epochs, shuffle_width(spark)),
-        "stream int, share long, supply long, demand long, stretches long",
-    )
-    turns = parameter_table(spark, ((*entry, at) for at, entry in enumerate(period)), "stream int, turn long, at long")
+    planned = min(sum(shares), n_slots)
+    turns = carry_over(plan_slots(spark, shares, planned))
+    streams = _streams(turns.frame, supplies, shares, n_slots, block_size, targets.max_epochs)
 
     laid_out = with_total_before(
         rows.join(F.broadcast(streams), "stream"),
@@ -161,31 +130,25 @@ def _schedule(docs: DataFrame, targets: Targets, layout: Layout) -> DataFrame:
         order=["draw", row_hash(rows)],
     )
     parts = _parts(laid_out, block_size).withColumn("turn", F.expr("block % share"))
-    schedule = named(
-        slot=f"block div share * {len(period)} + at",
-        release=f"block * {len(period)} div share",
-        deadline=f"((block + 1) * {len(period)} + share - 1) div share",
-        weight=f"share / {len(period)}",
-    )
-    return parts.join(F.broadcast(turns), ["stream", "turn"]).select("*", *schedule)
+    in_period = {name: F.expr(f"block div share * {planned} + {name}") for name in ("slot", "release", "deadline")}
+    return lookup(parts, turns, ["source", "turn"], "inner").withColumns(in_period)
 
 
 def _streams(
-    supplies: Mapping[int, int],
-    shares: Sequence[int],
-    period: Sequence[tuple[int, int]],
-    n_slots: int,
-    block_size: int,
-    max_epochs: int | None,
-    width: int,
-) -> Iterator[tuple]:
-    """Per source: its share, its size, how much of it the mixture takes, and the stretches in which it is sorted."""
-    whole_periods, rest = divmod(n_slots, max(len(period), 1))
-    last_turns = {stream: turn + 1 for stream, turn in period[:rest]}
-    for (stream, supply), share in zip(supplies.items(), shares):
-        demand = (whole_periods * share + last_turns.get(stream, 0)) * block_size
+    turns: DataFrame, supplies: dict[int, int], shares: list[int], n_slots: int, block_size: int, max_epochs: int | None
+) -> DataFrame:
+    """Per source with a turn: its planned turns, its size, how much of it is taken, and the stretches to sort it in."""
+    spark, period, total = turns.sparkSession, sum(shares), sum(supplies.values())
+    repeats, rest = divmod(n_slots, max(min(period, n_slots), 1))
+    counted = turns.groupBy("source").agg(*named(share="count(1)", in_rest=f"count_if(slot < {rest})"))
+    taking_part, stretches, rows = list(supplies.items()), STRETCHES_PER_TASK * shuffle_width(spark), []
+    for source, share, in_rest in collect_bounded(counted, len(shares), "sources"):
+        stream, supply = taking_part[source]
+        demand = (repeats * share + in_rest) * block_size
         allowed = demand if max_epochs is None else min(demand, max_epochs * supply)
-        yield stream, share, supply, allowed, 1 + supply * STRETCHES_PER_TASK * width // sum(supplies.values())
+        rows.append((stream, source, shares[source] / period, share, supply, allowed, 1 + supply * stretches // total))
+    schema = "stream int, source int, weight double, share long, supply long, demand long, stretches long"
+    return parameter_table(spark, rows, schema)
 
 
 def _range_of_draw() -> Column:

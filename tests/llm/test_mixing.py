@@ -7,16 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm.mixing import (
-    SCHEDULE_COLUMNS,
-    Layout,
-    Targets,
-    earliest_deadline_first,
-    even_targets,
-    mix_sources,
-    mixed_documents,
-    whole_shares,
-)
+from halfstar.llm.mixing import SCHEDULE_COLUMNS, Layout, Targets, even_targets, mix_sources, mixed_documents
+from halfstar.llm.pfair import earliest_deadline_first, whole_shares
 from halfstar.llm.queries import source_mixture
 from tests.llm.made_up_corpus import as_bag, documents
 from tests.support import NO_BROADCAST, session_settings
@@ -51,7 +43,7 @@ def test_earliest_deadline_first_never_deviates_by_a_block(shares):
 
 
 def test_weights_become_whole_shares():
-    assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([1, 1e-9]) == [65_536, 1]
+    assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([1, 1e-9]) == [10**9, 1]
 
 
 def test_odd_rows_are_mixed_in_proportion_and_repeated_in_whole_epochs(spark):
@@ -65,6 +57,14 @@ def test_odd_rows_are_mixed_in_proportion_and_repeated_in_whole_epochs(spark):
     assert all(part.start + part.length <= len(part.text or "") + 1 and part.draw == "own draw" for part in parts)
 
 
+def test_a_long_mixture_does_not_drift_from_small_weights(spark):
+    sizes = {"web": 299_986, "letters": 6, "poems": 7, "notes": 1}
+    docs = documents(spark, [(0, *entry) for entry in sizes.items()], "doc_id long, source string, n long")
+    layout = Layout(size="n", block_size=1)
+    parts = mix_sources(docs, even_targets(docs, layout=layout), layout)
+    assert dict(parts.groupBy("source").count().collect()) == sizes
+
+
 def test_the_schedule_does_not_depend_on_partitioning(spark):
     docs, targets = documents(spark, ROWS, SCHEMA), Targets({"web": 2, "code": 0}, others=1)
     first = as_bag(mix_sources(docs, targets, SMALL_BLOCKS).select("doc_id", "source", *SCHEDULE_COLUMNS))
