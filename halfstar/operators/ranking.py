@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
+from halfstar.runtime.files import Scratch
 from halfstar.runtime.materialize import collect_bounded, stage
 from halfstar.runtime.session import shuffle_width
 
@@ -33,9 +34,9 @@ def number_shuffled(rows: DataFrame, id_column: str, name: str, *, seed: int, ta
     return _number_in_place(ranges.sortWithinPartitions("_key", id_column).drop("_key"), name)
 
 
-def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 1 in an order that has no ties."""
-    return _number_in_place(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
+def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str, files: Scratch | None = None) -> DataFrame:
+    """Number the rows from 1 in an order that has no ties. They are stored, in ``files`` if the caller names some."""
+    return _number_in_place(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, files)
 
 
 def total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -68,11 +69,11 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataF
     return rows.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def _number_in_place(in_order: DataFrame, name: str) -> DataFrame:
+def _number_in_place(in_order: DataFrame, name: str, files: Scratch | None = None) -> DataFrame:
     """Store the rows with their place in their partition, and add the sizes of the partitions before it."""
     # The lower 33 bits of this id count the rows of a partition from zero.
     place = f"monotonically_increasing_id() & {2**33 - 1}"
-    placed = stage(in_order.select("*", *named(_partition="spark_partition_id()", _place=place)))
+    placed = stage(in_order.select("*", *named(_partition="spark_partition_id()", _place=place)), files)
     number = _total_of_earlier_partitions(placed, F.count("*")) + F.col("_place") + 1
     return placed.withColumn(name, number).drop("_partition", "_place")
 
