@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import materialize
+from halfstar.runtime.materialize import carry_over, materialize
 
 
 def with_total_before(
@@ -16,17 +16,32 @@ def with_total_before(
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of each row's ``group``.
 
-    Rows are ordered by ``stretch``, nulls last, and then by ``order``. A task sorts single stretches, and
-    adds the totals of the stretches before, so no task needs a whole group. ``rows`` is read twice.
+    Rows are ordered by ``stretch``, nulls last, and then by ``order``. A task sorts single stretches, and adds the
+    totals of the stretches before. Those totals are summed in sampled ranges in the same way, so no task needs a
+    whole group even if every row is a stretch of its own. ``rows`` is read twice.
     """
-    keys = [group, "_stretch"]
     rows = rows.withColumns({"_stretch": stretch, "_value": value.cast("long")})
-    totals = rows.groupBy(*keys).agg(F.sum("_value").alias("_value"))
-    earlier_stretches = _sum_before(Window.partitionBy(group).orderBy(F.asc_nulls_last("_stretch")))
-    bases = materialize(totals.select(*keys, earlier_stretches.alias("_base")).where("_base != 0"))
+    by_stretch = F.asc_nulls_last("_stretch")
+    in_ranges = _totals(rows, group, "_stretch").repartitionByRange(group, by_stretch)
+    stretches = carry_over(in_ranges.withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = _sum_before(Window.partitionBy(group).orderBy("_range"))
+    ranges = _totals(stretches.frame, group, "_range").withColumn(name, earlier_ranges)
+    starts = _continued(stretches.frame, ranges, [group, "_range"], [by_stretch], name)
+    totalled = _continued(rows, starts, [group, "_stretch"], order, name)
+    stretches.release()
+    return totalled.drop("_stretch", "_value")
+
+
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("_value").alias("_value"))
+
+
+def _continued(rows: DataFrame, starts: DataFrame, keys: list[str], order: Sequence, name: str) -> DataFrame:
+    """Sum within each value of the ``keys``, going on from the total that ``starts`` has for it."""
+    bases = materialize(starts.select(*keys, F.col(name).alias("_base")).where("_base != 0"))
     within = rows.withColumn(name, _sum_before(Window.partitionBy(*keys).orderBy(*order)))
     based = lookup(within, bases, keys, null_safe=True)
-    return based.withColumn(name, F.col(name) + F.coalesce("_base", F.lit(0))).drop("_stretch", "_value", "_base")
+    return based.withColumn(name, F.col(name) + F.coalesce("_base", F.lit(0))).drop("_base")
 
 
 def _sum_before(window: WindowSpec) -> Column:
