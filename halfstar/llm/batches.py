@@ -14,10 +14,18 @@ from pyspark.sql.types import StructType
 from halfstar.runtime.files import ship_package
 
 ROWS_PER_BATCH = 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BYTES_PER_BATCH = 2 << 20
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, **options: Any) -> DataFrame:
-    """Stream each partition through ``function(tuples, **options)``, which yields tuples of the ``schema``."""
+    """Stream each partition through ``function(tuples, **options)``, which yields tuples of the ``schema``.
+
+    A batch is held outside the heap by both the executor and its worker, and Spark's default size is generous for
+    long texts. So a session that has no ``BATCH_SETTING`` of its own is given ``BYTES_PER_BATCH``.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BYTES_PER_BATCH)
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
