@@ -26,10 +26,15 @@ SYSTEM, ASSISTANT = "system", "assistant"
 MARKER_TOKENS = 2
 # How a row serves its section: as the conversation's first turn, as history, or as one of its own turns.
 OPENING, HISTORY, OWN = range(3)
-WINDOW_SCHEMA = (
-    "conv_id long, first_turn long, text string, loss_spans array<struct<start: long, end: long>>, "
-    "n_context_turns int, n_new_turns int, n_tokens long, over_budget boolean"
+READ_BACK_SCHEMA = (
+    "conv_id long, first_turn long, text string, loss_spans array<struct<start: long, end: long>>, n_context_turns int"
 )
+WINDOW_SCHEMA = f"{READ_BACK_SCHEMA}, n_new_turns int, n_tokens long, over_budget boolean, n_turns long"
+AUDIT_SCHEMA = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+    "n_windows long"
+)
+WINDOWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,8 @@ def format_windows(turns: DataFrame, vocabulary: Vocabulary, budget: Budget = Bu
     A window holds ``n_context_turns`` repeated turns, namely the opening system turn if there is one and some recent
     history, and then as many new turns as fit; ``first_turn`` counts the turns before those. ``loss_spans`` are the
     code points of ``text`` that hold new assistant texts, so each is a target exactly once. No turn is shortened:
-    one that does not fit beside the system turn gets a window of its own, marked ``over_budget``.
+    one that does not fit beside the system turn gets a window of its own, marked ``over_budget``. ``n_turns`` counts
+    the turns of the whole conversation.
 
     Null texts and roles are empty, and null ids form one conversation. Rows are ordered by turn, nulls last, and
     then by role and text; repeated rows are repeated turns. An empty table gives no rows. Other columns are ignored.
@@ -76,22 +82,22 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     Returns ``n_turns``; ``turns_sha256``, over role, line break, text and line break of every turn; ``loss_chars``
     and ``loss_sha256`` of the unescaped text under the loss mask; ``formatted_chars``; and ``n_windows``.
-    A digest has to see its input in order, so a conversation streams through one task, a window at a time.
+
+    A conversation whose windows lie together is digested where it is, and only the windows of the others are
+    shuffled. A digest has to see its input in order, so each of those streams through one task, a window at a time.
     """
-    needed = windows.select("conv_id", "first_turn", "text", "loss_spans", "n_context_turns")
-    schema = (
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
-        "n_windows long"
-    )
-    return map_rows(needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), _digests, schema)
+    needed = windows.select("conv_id", "first_turn", "text", "loss_spans", "n_context_turns", "n_new_turns", "n_turns")
+    combined = map_rows(needed, _digest_complete, f"{READ_BACK_SCHEMA}, audit struct<{AUDIT_SCHEMA}>")
+    in_order = combined.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return map_rows(in_order, _digest_rest, AUDIT_SCHEMA)
 
 
 def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     """Split long conversations by counting their turns, and copy to each section the earlier turns it may repeat."""
     size = budget.section_turns
     long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > size))
-    of_long_ones = lookup(rows.select("conv_id", "turn"), long_ones, "conv_id", "left_semi", null_safe=True)
-    counts = of_long_ones.groupBy("conv_id", "turn").agg(*named(n="count(1)"))
+    of_long_ones = lookup(rows.select("conv_id", "turn"), long_ones, "conv_id", "inner", null_safe=True)
+    counts = of_long_ones.groupBy("conv_id", "turn").agg(*named(n="count(1)", n_turns="max(count)"))
     stretch = F.expr(f"turn div {size}")
     numbered = with_total_before(counts, "before", F.col("n"), group="conv_id", stretch=stretch, order=["turn"])
     numbered = materialize(numbered)
@@ -99,9 +105,9 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     here, following = f"before div {size}", f"(before + n + {budget.history_turns} - 1) div {size}"
     uses = f"""array(struct({here} AS section, {OWN} AS use))
         || if({following} > {here}, array(struct({following} AS section, {HISTORY} AS use)), array())"""
-    own = placed.select("conv_id", F.expr(f"inline({uses})"), "before", "turn", "role", "text")
+    own = placed.select("conv_id", F.expr(f"inline({uses})"), "before", "n_turns", "turn", "role", "text")
 
-    first = named(first="min(struct(before, turn, role, text))")
+    first = named(first="min(struct(before, n_turns, turn, role, text))")
     openings = placed.where("before = 0 AND n > 0").groupBy("conv_id").agg(*first)
     later = numbered.frame.select("conv_id", *named(section=here, use=str(OPENING))).where("section > 0").distinct()
     return own.union(lookup(later, materialize(openings), "conv_id", null_safe=True).select(*later.columns, "first.*"))
@@ -110,13 +116,13 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
 def _windows(rows: Iterable[tuple], vocabulary: Vocabulary, budget: Budget) -> Iterator[tuple]:
     escaped = ((*row[:-1], escape(row[-1])) for row in rows)
     encoded = with_ids(escaped, lambda row: "\n".join(row[-2:]), vocabulary)
-    turns = ((*row[:4], _Turn(*row[-2:], len(ids) // ID_BYTES + MARKER_TOKENS)) for row, ids in encoded)
+    turns = ((*row[:5], _Turn(*row[-2:], len(ids) // ID_BYTES + MARKER_TOKENS)) for row, ids in encoded)
     for (conv_id, _), section in groupby(turns, itemgetter(0, 1)):
         system, history, position = None, [], None
         # Rows that share a turn number share a section, so even a section is taken a bounded part at a time.
         for part in chunks(section, 2 * budget.section_turns):
             new = []
-            for _, _, use, before, turn in part:
+            for _, _, use, before, n_turns, turn in part:
                 system = [turn] * (turn.role == SYSTEM) if system is None else system
                 if use == OWN:
                     position = before if position is None else position
@@ -124,7 +130,8 @@ def _windows(rows: Iterable[tuple], vocabulary: Vocabulary, budget: Budget) -> I
                 elif use == HISTORY:
                     history.append(turn)
             for context, own in _spans(system, history, new, budget):
-                yield conv_id, position, *_render(context, own, budget)
+                # Only long conversations were counted; a short one is all in this part.
+                yield conv_id, position, *_render(context, own, budget), n_turns or len(new)
                 position += len(own)
             history = (history + new)[-budget.history_turns - 1 :]
 
@@ -159,16 +166,30 @@ def _render(context: Sequence[_Turn], own: Sequence[_Turn], budget: Budget) -> t
     return "".join(parts), loss_spans, len(context), len(own), n_tokens, n_tokens > budget.tokens
 
 
-def _digests(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for conv_id, windows in groupby(rows, itemgetter(0)):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = n_windows = 0
-        for _, _, formatted, loss_spans, n_context_turns in windows:
-            for role, text in parse_turns(formatted)[n_context_turns:]:
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for target in (unescape(formatted[span["start"] : span["end"]]) for span in loss_spans):
-                loss.update(target.encode())
-                loss_chars += len(target)
-            formatted_chars, n_windows = formatted_chars + len(formatted), n_windows + 1
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
+def _digest_complete(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Replace neighbouring windows that hold all turns of a conversation by its audit, and pass on the others."""
+    for conv_id, run in groupby(rows, itemgetter(0)):
+        for windows in chunks(run, WINDOWS_AT_ONCE):
+            if sum(n_new_turns for *_, n_new_turns, _ in windows) == windows[0][-1]:
+                yield conv_id, None, None, None, None, _digest(conv_id, sorted(windows, key=itemgetter(1)))
+            else:
+                yield from ((*window[:-2], None) for window in windows)
+
+
+def _digest_rest(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for (conv_id, audit), windows in groupby(rows, itemgetter(0, -1)):
+        yield tuple(audit.values()) if audit else _digest(conv_id, windows)
+
+
+def _digest(conv_id: int | None, windows: Iterable[tuple]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for _, _, formatted, loss_spans, n_context_turns, *_ in windows:
+        for role, text in parse_turns(formatted)[n_context_turns:]:
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for target in (unescape(formatted[span["start"] : span["end"]]) for span in loss_spans):
+            loss.update(target.encode())
+            loss_chars += len(target)
+        formatted_chars, n_windows = formatted_chars + len(formatted), n_windows + 1
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows

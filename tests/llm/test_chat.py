@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm.chat import Budget, audit_windows, format_windows
+from halfstar.llm.chat import WINDOW_SCHEMA, Budget, audit_windows, format_windows
 from halfstar.llm.chat_template import TURN_END, escape, header, parse_turns
 from halfstar.llm.queries import chat_windows
 from halfstar.llm.tokens import Vocabulary
 from tests.llm.made_up_corpus import as_bag, documents, prose, stored_rows
+from tests.support import table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 VOCABULARY = Vocabulary.word_bpe()
@@ -72,6 +73,15 @@ def test_odd_turns_are_read_back_whole(spark):
     assert as_bag(windows.where("n_tokens > 100").select("conv_id", "n_new_turns", "over_budget")) == ["(4, 1, True)"]
 
 
+def test_windows_are_read_back_in_any_layout(spark):
+    rows = conversation(1, 30) + conversation(2, 7) + conversation(None, 2)
+    windows = format_windows(documents(spark, rows, SCHEMA), VOCABULARY, Budget(24, 1, section_turns=8)).collect()
+    assert {(row.conv_id, row.n_turns) for row in windows} == {(1, 30), (2, 7), (None, 2)}
+    for layout in (windows[::-1], sorted(windows, key=lambda row: row.first_turn)):
+        audit = audit_windows(table(spark, layout, WINDOW_SCHEMA)).collect()
+        assert as_bag(row[:5] for row in audit) == as_bag(expected_audit(rows))
+
+
 def test_typical_conversations_are_read_back_whole(spark, typical_dir):
     audit = audit_windows(chat_windows(spark, typical_dir, tokens=800)).collect()
     rows = stored_rows(typical_dir, "conversations", ("conv_id", "turn", "role", "text"))
