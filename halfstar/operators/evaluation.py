@@ -112,10 +112,16 @@ def cross_validate(
     settings: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Score a method on every ``fold`` at every ``lam``."""
-    folds = cross_validation_folds(rows, settings).drop(settings.id_column)
+    return score_folds(cross_validation_folds(rows, settings), method, catalog, settings)
+
+
+def score_folds(
+    folds: DataFrame, method: Method, catalog: DataFrame | None = None, settings: SplitSettings = DEFAULT_SPLIT
+) -> DataFrame:
+    """Like ``cross_validate``, for rows that ``cross_validation_folds`` has dealt already."""
     trials = [(fold + 1, penalty) for fold in range(settings.folds) for penalty in method.penalties]
-    groups = parameter_table(rows.sparkSession, trials, "fold int, lam double")
-    with fit_folds(folds, method, catalog, settings) as (model, predictions):
+    groups = parameter_table(folds.sparkSession, trials, "fold int, lam double")
+    with fit_folds(folds.drop(settings.id_column), method, catalog, settings) as (model, predictions):
         scores = materialize(score(predictions.where("held_out"), groups, method.spec.target)).frame
     n_train = F.element_at(F.lit(list(model.sizes)), F.col("fold")).cast("long")
     return scores.select("fold", "lam", n_train.alias("n_train"), "n_test", "n_missing", "rmse")

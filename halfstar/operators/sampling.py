@@ -11,6 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 
 from halfstar.functions.columns import double_sql, named
 from halfstar.operators.ranking import shuffle_key
@@ -32,8 +33,10 @@ class Strata:
     """Right-closed bins of a target column, numbered from 1, and the number of rows in each."""
 
     target: str
-    cuts: tuple[float, ...]
+    cuts: tuple[float | Fraction, ...]
     sizes: tuple[int, ...]
+    # Whole numbers are compared as such, since doubles cannot tell the largest ones apart.
+    whole: bool = False
 
     @classmethod
     def from_counts(cls, target: str, counts: Mapping[float, int]) -> Strata:
@@ -42,22 +45,24 @@ class Strata:
             return cls(target, (), (0,))
         values = sorted(counts)
         ends = list(accumulate(counts[value] for value in values))
+        whole = all(isinstance(value, int) for value in values)
 
-        def quantile(group: int) -> float:
+        def quantile(group: int) -> float | Fraction:
             position = Fraction((ends[-1] - 1) * group, QUANTILE_GROUPS)
             below = values[bisect_right(ends, math.floor(position))]
             above = values[bisect_right(ends, math.ceil(position))]
-            return below + float(position % 1) * (above - below)
+            return below + position % 1 * (above - below)
 
         cuts = sorted({quantile(group) for group in range(QUANTILE_GROUPS + 1)})[1:-1]
         sizes = [0] * (len(cuts) + 1)
         for value, count in counts.items():
             sizes[bisect_left(cuts, value)] += count
-        return cls(target, tuple(cuts), tuple(sizes))
+        return cls(target, tuple(cuts), tuple(sizes), whole)
 
     def number(self) -> Column:
         """The stratum of a row."""
-        return F.expr(" + ".join(["1", *(f"int(`{self.target}` > {double_sql(cut)})" for cut in self.cuts)]))
+        limits = [f"{math.floor(cut)}L" if self.whole else double_sql(cut) for cut in self.cuts]
+        return F.expr(" + ".join(["1", *(f"int(`{self.target}` > {limit})" for limit in limits)]))
 
 
 def quartile_strata(rows: DataFrame, target: str = "rating") -> Strata:
@@ -66,20 +71,18 @@ def quartile_strata(rows: DataFrame, target: str = "rating") -> Strata:
     Only histograms are collected. A bin that holds a quartile is divided until it has a single value,
     which takes one pass for a rating scale and a few more for a continuous target.
     """
-    values = rows.select(F.col(f"`{target}`").cast("double").alias("x"))
-    bins = _bins(values, f"struct(signum(x), floor({BINS_PER_OCTAVE} * log2(abs(x))))", target)
+    kind = rows.schema[target].dataType
+    if not isinstance(kind, NumericType):
+        raise ValueError(f"cannot stratify on {target}: it is not numeric")
+    values = rows.select(F.col(f"`{target}`").cast("long" if isinstance(kind, IntegralType) else "double").alias("x"))
+    bins = _bins(values, f"struct(signum(x), floor({BINS_PER_OCTAVE} * log2(abs(double(x)))))", target)
     while bins:
         ends = list(accumulate(size for _, _, size in bins))
         positions = (Fraction((ends[-1] - 1) * group, QUANTILE_GROUPS) for group in range(QUANTILE_GROUPS + 1))
         needed = {bins[bisect_right(ends, side(at))] for at in positions for side in (math.floor, math.ceil)}
         if not (wide := [(low, high) for low, high, _ in needed if low < high]):
             break
-        parts = (
-            f"WHEN x BETWEEN {low} AND {high} THEN array({index}, floor((x - {low}) / ({high} - {low}) * "
-            f"{BINS_PER_REFINEMENT}))"
-            for index, (low, high) in enumerate(map(double_sql, limits) for limits in wide)
-        )
-        finer = f"CASE {' '.join(parts)} END"
+        finer = f"CASE {' '.join(_finer_bin(index, *limits) for index, limits in enumerate(wide))} END"
         kept = [entry for entry in bins if entry[:2] not in wide]
         bins = sorted(kept + _bins(values.where(f"{finer} IS NOT NULL"), finer, target))
     return Strata.from_counts(target, {high: size for _, high, size in bins})
@@ -120,6 +123,13 @@ def _bins(values: DataFrame, key: str, target: str) -> list[tuple[float, float,
     return sorted(bins)
 
 
+def _finer_bin(index: int, low: float, high: float) -> str:
+    """The SQL case that names the part of a wide bin in which ``x`` lies."""
+    start, end = (f"{limit}L" if isinstance(limit, int) else double_sql(limit) for limit in (low, high))
+    part = f"floor((x - {start}) / ({end} - {start}) * {BINS_PER_REFINEMENT})"
+    return f"WHEN x BETWEEN {start} AND {end} THEN array({index}, {part})"
+
+
 def _band(fraction: float, size: int, standard_errors: float) -> tuple[str, str]:
     """The keys between which a stratum's cut-off is expected, given that keys are uniform."""
     reach = standard_errors * (math.sqrt(fraction * (1 - fraction) * size) + 1) / max(size, 1)

@@ -60,6 +60,11 @@ def holdout(
     return _hold_out(stage(sampled) if store else sampled, {"held_out": "drawn"}, settings.keys)
 
 
+def holdout_with_strata(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
+    """Like ``holdout``, but each row keeps the ``stratum`` that it was drawn from."""
+    return _hold_out(stratified_sample(rows, settings), {"held_out": "drawn"}, settings.keys)
+
+
 def training_and_held_out(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of a ``holdout``."""
     return split.where("NOT held_out").drop("held_out"), split.where("held_out").drop("held_out")

@@ -12,10 +12,13 @@ from halfstar.operators.splits import (
     FOLD_TAG,
     SplitSettings,
     assign_folds,
+    check_coverage,
     check_partition,
+    holdout_with_strata,
     mark_covered,
     nested_split,
     stratified_sample,
+    training_and_held_out,
 )
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, read_valid
@@ -55,6 +58,29 @@ def split_nested(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return train.union(test).union(validation).drop("ts")
 
 
+def holdout_by_numeric_target(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "ts",
+    fraction: float = 0.1,
+    seed: int = 1,
+) -> DataFrame:
+    """Store dev and validation sets that are stratified on the exact quartiles of any numeric column.
+
+    An exact ``fraction`` of each stratum, rounded up, is drawn. A drawn row goes to validation if its user and its
+    movie both occur undrawn. The stored sets have all the columns of the ratings.
+    """
+    settings = SplitSettings(seed=seed, fraction=fraction, target=target)
+    dev, validation = training_and_held_out(holdout_with_strata(read_valid(spark, data_dir), settings))
+    with Store(spark, output_dir).publish(target=target, fraction=fraction, seed=seed) as draft:
+        draft.write_all(dev=dev, validation=validation)
+        dev, validation = (draft.read(name).withColumn("split", F.lit(name)) for name in ("dev", "validation"))
+        check_coverage(dev, validation, settings.keys)
+    shown = dict.fromkeys([settings.id_column, *settings.keys, target, "stratum", "drawn", "split"])
+    return dev.union(validation).select(*shown)
+
+
 def split_coverage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-back ratings in one table, where a row with an unknown user or movie trains."""
     train = read_valid(spark, data_dir)

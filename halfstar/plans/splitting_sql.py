@@ -18,6 +18,26 @@ SELECT rating_id, user_id, movie_id, rating, drawn_outer, drawn AS drawn_inner,
 FROM {holdout("dev", "inner")}
 UNION ALL SELECT rating_id, user_id, movie_id, rating, drawn_outer, false, 'validation' FROM first WHERE validates"""
 
+HOLDOUT_BY_NUMERIC_TARGET = f"""
+WITH ordered AS (
+    SELECT ts::HUGEINT AS here, lead(ts, 1, ts) OVER along AS next, row_number() OVER along - 1 AS position,
+           count(*) OVER () - 1 AS last
+    FROM {RATINGS} WINDOW along AS (ORDER BY ts, rating_id)),
+quartiles AS (
+    SELECT DISTINCT 4 * here + last * quarter % 4 * (next - here) AS times_four
+    FROM ordered JOIN range(5) t(quarter) ON position = last * quarter // 4),
+strata AS (
+    SELECT *, greatest((SELECT count(*) FROM quartiles WHERE times_four < 4 * ts::HUGEINT), 1)::INTEGER AS stratum
+    FROM {RATINGS}),
+sampled AS (
+    SELECT rating_id, user_id, movie_id, ts, stratum,
+           row_number() OVER (PARTITION BY stratum ORDER BY md5('1:holdout:' || rating_id))
+           <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS drawn
+    FROM strata)
+SELECT *, if(drawn AND bool_or(NOT drawn) OVER (PARTITION BY user_id)
+                   AND bool_or(NOT drawn) OVER (PARTITION BY movie_id), 'validation', 'dev') AS split
+FROM sampled"""
+
 SPLIT_COVERAGE_REPAIR = f"""
 WITH train AS {RATINGS}
 SELECT 'ratings' AS source, rating_id AS row_id, user_id, movie_id, rating, ts, 'train' AS split FROM train

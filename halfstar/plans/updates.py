@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_FIELDS
-from halfstar.operators.effects import CLAMPED, DEFAULT_PENALTY, MOVIE_USER, EffectModel, ModelSpec
+from halfstar.operators.effects import CLAMPED, DEFAULT_PENALTY, MOVIE_USER, EffectModel, ModelSpec, fit_effects
+from halfstar.operators.joins import rows_absent_from
+from halfstar.operators.promotion import compare_models
 from halfstar.plans.models import fit_history
-from halfstar.sources.models import has_model, load_model, save_model
-from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, read_valid
+from halfstar.runtime.materialize import carry_over
+from halfstar.runtime.session import run_together
+from halfstar.sources.models import has_model, load_model, put_in_use, save_model
+from halfstar.sources.store import Store, fingerprint
+from halfstar.sources.tables import model_rows, read_catalog, read_table, read_valid
 from halfstar.streaming import monitors
 from halfstar.streaming.ingest import ingest_rating_lines
 from halfstar.streaming.merging import LatestRatings
@@ -52,6 +56,41 @@ def refresh_effects(
     return effects.read()
 
 
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Retrain the final model with the feed added, and put it in use only if it beats the model of the history.
+
+    Both are scored on the held-back ratings that equal no training row. The comparison and the choice are published
+    in one step, and from then on loading a model from the output folder gives the winner. A model's subfolder is named
+    after its inputs, so a rerun fits only what has changed and never touches the model in use.
+    """
+    store, history = Store(spark, output_dir), read_valid(spark, data_dir).select(*RATING_FIELDS)
+    events = carry_over(read_valid(spark, data_dir, "rating_feed").select("event_id", *RATING_FIELDS).distinct())
+    everything = history.union(events.frame.drop("event_id"))
+
+    def saved(name: str, rows: DataFrame, *tables: str) -> str:
+        subfolder = f"{name}/{fingerprint(penalty, *(read_table(spark, data_dir, table) for table in tables))}"
+        if not has_model(store.child(subfolder)):
+            model = fit_effects(model_rows(rows), CLAMPED, penalty, catalog=read_catalog(spark, data_dir))
+            save_model(model, store.child(subfolder))
+        return subfolder
+
+    current, retrained, test = run_together(
+        spark,
+        lambda: saved("current", history, "ratings", "movies"),
+        lambda: saved("retrained", everything, "ratings", "movies", "rating_feed"),
+        lambda: rows_absent_from(read_valid(spark, data_dir, "probe_ratings"), everything, RATING_FIELDS),
+    )
+    subfolders = {"current": current, "retrained": retrained}
+    models = {name: load_model(store.child(subfolder)) for name, subfolder in subfolders.items()}
+    with store.publish(compared=subfolders) as draft:
+        comparison = draft.write("comparison", compare_models(models, model_rows(test)))
+        put_in_use(subfolders[comparison.where("in_use").first().model], draft)
+    events.release()
+    return comparison
+
+
 def stream_ingest_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

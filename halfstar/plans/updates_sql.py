@@ -1,7 +1,7 @@
 """What the update and streaming jobs have stored once they have caught up, as DuckDB SQL."""
 
 from halfstar.plans.loading_sql import LOAD_RATINGS_FILE
-from halfstar.plans.shared_sql import DAY, EVENTS, PERIOD, RATINGS, fitted, history_and, rmse
+from halfstar.plans.shared_sql import DAY, EVENTS, PERIOD, PROBES, RATINGS, fitted, history_and, rmse
 
 _HISTORY_AND_FEED = history_and(EVENTS, "event_id")
 
@@ -14,6 +14,23 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 REFRESH_EFFECTS = f"""{fitted(f"(SELECT * REPLACE (false AS held_out) FROM {_HISTORY_AND_FEED})")}
 SELECT 'movie' AS term, movie_id AS id, n, b_i AS effect FROM b_i UNION ALL SELECT 'user', user_id, n, b_u FROM b_u"""
 
+_BEFORE_AND_AFTER = f"""(
+    WITH known AS {_HISTORY_AND_FEED}
+    SELECT t.run, NULL AS probe_id, user_id, movie_id, rating, ts, false AS held_out
+    FROM known, range(2) t(run) WHERE t.run = 1 OR event_id IS NULL
+    UNION ALL SELECT run, probe_id, user_id, movie_id, rating, ts, true
+    FROM (SELECT * FROM {PROBES} ANTI JOIN known USING (user_id, movie_id, rating, ts)), range(2) t(run))"""
+RETRAIN_AND_PROMOTE_MODEL = f"""{fitted(_BEFORE_AND_AFTER)},
+paired AS (SELECT *, held_out AND count(pred_3) OVER (PARTITION BY probe_id) = 2 AS common FROM scored),
+compared AS (
+    SELECT run, count(*) FILTER (NOT held_out) AS n_train, count(*) FILTER (held_out) AS n_test,
+           count(*) FILTER (held_out AND pred_3 IS NULL) AS n_missing, count(*) FILTER (common) AS n_common,
+           {rmse("pred_3", "common")} AS rmse
+    FROM range(2) t(run) LEFT JOIN paired USING (run) GROUP BY run)
+SELECT if(run = 0, 'current', 'retrained') AS model, * EXCLUDE (run),
+       row_number() OVER (ORDER BY round(rmse, 9), run) = 1 AS in_use
+FROM compared"""
+
 STREAM_INGEST_RATING_LINES = LOAD_RATINGS_FILE
 
 STREAM_PERIOD_MEANS = f"""
