@@ -12,13 +12,15 @@ series has a point per period or year, however many ratings there are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import Enum
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double_sql, named
+from halfstar.functions.student import critical_value
 from halfstar.operators.joins import lookup
 from halfstar.runtime.materialize import Measured, materialize
 from halfstar.runtime.session import shuffle_width
@@ -31,6 +33,13 @@ Z_95 = 1.96
 MIN_NEIGHBOURS_FOR_ERROR = 5
 
 
+class Band(Enum):
+    """Where the width of a 95% band comes from. Student's t is wider, as it allows for the noise being estimated."""
+
+    NORMAL = "normal"
+    STUDENT = "student"
+
+
 def loess(
     points: DataFrame,
     x: str,
@@ -39,33 +48,42 @@ def loess(
     *,
     span: float = DEFAULT_SPAN,
     steps: int = DEFAULT_STEPS,
-    z: float | None = Z_95,
+    band: Band | None = Band.NORMAL,
     min_points: int = 1,
 ) -> DataFrame:
     """Smooth series that have been aggregated to one point per x, such as a mean per period.
 
     Returns, for each group of ``by`` with at least ``min_points`` points and each ``step``: ``n``,
     its number of points; ``x0``, evenly spaced over its range; and ``fit``, which is null where
-    fewer than three points carry weight. Unless ``z`` is None it also returns the standard error
-    ``se``, and ``band_low`` and ``band_high`` at ``z`` standard errors.
+    fewer than three points carry weight. Unless ``band`` is None it also returns the standard error
+    ``se``, ``band_low`` and ``band_high``. Student's band is offered for a single series only.
     """
     if not 0 < span <= 1 or steps < 2:
         raise ValueError("span must be above 0 and at most 1, and steps at least 2")
+    if band is Band.STUDENT and by:
+        raise ValueError("Student's band needs a single series")
     series = ["_series", *by]
     present = points.dropna(subset=[x, y]).select(*by, *named(_series="0", _x=f"double(`{x}`)", _y=f"double(`{y}`)"))
     ordered = materialize(_in_order(present, series, Fraction(str(span))).where(F.col("n") >= min_points))
 
     grid = ordered.frame.where("_position = 1").selectExpr("*", f"explode(sequence(0, {steps - 1})) AS step")
     targets = grid.select(*series, "n", "_size", "step", *named(x0=f"_x + (_last - _x) * step / {steps - 1}"))
-    if z is not None:
+    if band:
         at_points = ordered.frame.select(*series, "n", "_size", *named(x0="_x", _observed="_y"))
         targets = targets.unionByName(at_points, allowMissingColumns=True)
 
-    fits = _solve(_weighted_sums(_with_neighbourhoods(targets, ordered, series), ordered, series, targets.columns))
+    neighbours = _weighted_neighbours(_with_neighbourhoods(targets, ordered, series), ordered, series)
+    keep_weights = band is Band.STUDENT
+    fits = _solve(_weighted_sums(neighbours, targets.columns, keep_weights))
     columns = [*by, "step", "n", "x0", "fit"]
-    if z is None:
+    if band is None:
         return fits.select(*columns)
-    reach = f"{double_sql(z)} * se"
+    width = Z_95
+    if band is Band.STUDENT:
+        fits = materialize(fits.select(*targets.columns, "fit", "c0", "_gain", _residual_row())).frame
+        degrees = _degrees_of_freedom(fits)
+        width = critical_value(degrees) if degrees else None
+    reach = f"{double_sql(width)} * se"
     with_errors = _with_standard_errors(fits, series).dropna(subset="step")
     return with_errors.select(*columns, "se", *named(band_low=f"fit - {reach}", band_high=f"fit + {reach}"))
 
@@ -109,8 +127,8 @@ def _with_neighbourhoods(targets: DataFrame, ordered: Measured, series: list[str
     return located.withColumn("_reach", F.expr("greatest(abs(_low - x0), abs(_high - x0))"))
 
 
-def _weighted_sums(targets: DataFrame, ordered: Measured, series: list[str], identity: list[str]) -> DataFrame:
-    """Sum the products of the basis 1, u, v by weight (s), by squared weight (q), and with y (t).
+def _weighted_neighbours(targets: DataFrame, ordered: Measured, series: list[str]) -> DataFrame:
+    """A row for each target and neighbour, with the weight ``w`` and the basis 1, u, v.
 
     This is Newton's basis at the two nearest points. Unlike plain powers of x, it keeps the sums
     well conditioned next to a long gap in the series.
@@ -123,17 +141,27 @@ def _weighted_sums(targets: DataFrame, ordered: Measured, series: list[str], ide
     spread = targets.repartition(shuffle_width(targets.sparkSession), *series, "step", "x0")
     wanted = spread.selectExpr("*", *basis_at("x0", "0"), "explode(sequence(_start, _start + _size - 1)) AS _position")
     values = ordered.view(ordered.frame.select(*series, "_position", "_x", "_y"))
-    neighbours = (
+    return (
         lookup(wanted, values, [*series, "_position"], null_safe=True)
         .selectExpr("*", *basis_at("_x", ""), "if(_reach > 0, (_reach - abs(_x - x0)) / _reach, 0) AS _slack")
         # 1 - (distance / reach)^3, in a form that stays accurate near the edge of the neighbourhood.
         .selectExpr("*", "_slack * (3 - _slack * (3 - _slack)) AS _closeness")
         .selectExpr("*", "_closeness * _closeness * _closeness AS w")
     )
+
+
+def _weighted_sums(neighbours: DataFrame, identity: list[str], keep_weights: bool) -> DataFrame:
+    """Sum the products of the basis by weight (s), by squared weight (q), and with y (t).
+
+    With ``keep_weights``, the fits at the series' own points also list their neighbours.
+    """
     basis = ("1", "u", "v")
     sums = {"_weighted": "count_if(w > 0)"} | {f"t{i}": f"sum(w * _y * {term})" for i, term in enumerate(basis)}
     for i, j in combinations_with_replacement(range(3), 2):
         sums |= {f"s{i}{j}": f"sum(w * {basis[i]} * {basis[j]})", f"q{i}{j}": f"sum(w * w * {basis[i]} * {basis[j]})"}
+    if keep_weights:
+        neighbour = "struct(_position, w, u, v, _x = x0 AS itself)"
+        sums["_neighbours"] = f"collect_list({neighbour}) FILTER (WHERE step IS NULL AND w > 0)"
     return neighbours.groupBy(*identity, "u0", "v0").agg(*named(**sums))
 
 
@@ -166,6 +194,21 @@ def _solve(sums: DataFrame) -> DataFrame:
     )
 
 
+def _residual_row() -> Column:
+    """A point's sparse row of I - L, the matrix that turns the observations into residuals."""
+    entry = "struct(p._position AS position, int(p.itself) - p.w * (c0 + c1 * p.u + c2 * p.v) AS entry)"
+    return F.expr(f"transform(_neighbours, p -> {entry}) AS _residual_row")
+
+
+def _degrees_of_freedom(fits: DataFrame) -> float | None:
+    """Satterthwaite's trace(M)^2 / trace(M^2) for the band matrix M = (I - L)'(I - L); None without residuals."""
+    entries = fits.selectExpr("_residual_row", "inline(_residual_row) AS (j, a)")
+    products = entries.selectExpr("j", "a", "inline(_residual_row) AS (k, b)").where("j <= k")
+    upper = products.groupBy("j", "k").agg(*named(m="sum(a * b)"))
+    (degrees,) = upper.selectExpr("try_divide(pow(sum(if(j = k, m, 0)), 2), sum(if(j = k, 1, 2) * m * m))").first()
+    return degrees
+
+
 def _with_standard_errors(fits: DataFrame, series: list[str]) -> DataFrame:
     """Estimate each series' noise from the fits at its own points, where ``c0`` is a point's own coefficient."""
     whole = Window.partitionBy(*series)

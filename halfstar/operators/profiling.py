@@ -9,7 +9,7 @@ from halfstar.functions.calendar import time_bucket
 from halfstar.functions.columns import named
 from halfstar.functions.scale import HALF_STAR_EDGES
 from halfstar.operators.histograms import fitted_histogram, histogram
-from halfstar.operators.loess import loess
+from halfstar.operators.loess import Band, loess
 
 # A period, genre combination or release year is shown if it has more ratings than this.
 PERIOD_SUPPORT = 20
@@ -65,9 +65,9 @@ def release_year_trend(ratings: DataFrame, catalog: DataFrame, support: int = YE
     return means_by_movie_attribute(ratings, catalog, "release_year").where(F.col("n") > support)
 
 
-def smooth_means(trend: DataFrame, over: str) -> DataFrame:
+def smooth_means(trend: DataFrame, over: str, band: Band = Band.NORMAL) -> DataFrame:
     """Smooth the ``mean_rating`` of a trend, with a 95% band."""
-    return loess(trend, over, "mean_rating").drop("n")
+    return loess(trend, over, "mean_rating", band=band).drop("n")
 
 
 def spread_of_means(means: DataFrame, bins: int = GROUP_MEAN_BINS) -> DataFrame:

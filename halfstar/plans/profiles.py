@@ -12,7 +12,7 @@ from halfstar.functions.text import genre_names
 from halfstar.operators import profiling
 from halfstar.operators.histograms import histogram
 from halfstar.operators.joins import lookup
-from halfstar.operators.loess import loess
+from halfstar.operators.loess import Band, loess
 from halfstar.runtime.materialize import materialize
 from halfstar.sources.tables import read_catalog, read_table, read_valid
 
@@ -26,8 +26,8 @@ def profile_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean rating over time, smoothed by local regression, with a 95% band."""
-    return profiling.smooth_means(profile_time_trend(spark, data_dir), "period_30d")
+    """The mean rating over time, smoothed by local regression, with a 95% band from Student's t."""
+    return profiling.smooth_means(profile_time_trend(spark, data_dir), "period_30d", Band.STUDENT)
 
 
 def smooth_trends_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def smooth_trends_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     by_movie = read_valid(spark, data_dir).groupBy("movie_id", time_bucket("ts").alias("period_30d"))
     totals = lookup(by_movie.agg(*named(n="count(1)", total="sum(rating)")), genres, "movie_id")
     points = totals.groupBy("genres", "period_30d").agg(*named(n="sum(n)", mean_rating="sum(total) / sum(n)"))
-    return loess(points, "period_30d", "mean_rating", by=["genres"], z=None, min_points=MIN_SERIES_POINTS)
+    return loess(points, "period_30d", "mean_rating", by=["genres"], band=None, min_points=MIN_SERIES_POINTS)
 
 
 def smooth_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,20 +56,39 @@ fits AS (
     FROM coefficients GROUP BY ALL)"""
 
 
-def _smoothed_with_band(points: str) -> str:
+# Student's 97.5% quantile, by Newton's method on Simpson's integral of the density.
+_STUDENT_WIDTH = """(
+    WITH RECURSIVE residual AS (SELECT x0, x, (d = 0)::INTEGER - l AS a FROM coefficients WHERE step IS NULL),
+    product AS (
+        SELECT p.x = q.x AS diagonal, sum(p.a * q.a) AS m FROM residual p JOIN residual q USING (x0) GROUP BY p.x, q.x),
+    newton(iteration, df, t) AS (
+        SELECT 0, pow(sum(m) FILTER (diagonal), 2) / nullif(sum(m * m), 0), 1.9::DOUBLE FROM product
+        UNION ALL
+        SELECT iteration + 1, df, t + pow(1 + t * t / df, (df + 1) / 2) * (
+            0.475 * sqrt(df * pi()) * exp(lgamma(df / 2) - lgamma((df + 1) / 2)) - t / 12000 * list_sum([
+                if(i % 4000 = 0, 1, 2 + i % 2 * 2) * pow(1 + pow(t * i / 4000, 2) / df, -(df + 1) / 2)
+                FOR i IN range(4001)]))
+        FROM newton WHERE iteration < 12)
+    SELECT t FROM newton WHERE iteration = 12)"""
+
+
+def _smoothed_with_band(points: str, width: str = "1.96") -> str:
     return f"""{_local_fits(points)},
 noise AS (
     SELECT CASE WHEN count(*) >= 17 THEN sum(pow(y0 - fit, 2)) / (count(*) - 2 * sum(own) + sum(gain)) END AS variance
-    FROM fits WHERE step IS NULL)
-SELECT step, x0, fit, sqrt(variance * gain) AS se, fit - 1.96 * se AS band_low, fit + 1.96 * se AS band_high
-FROM fits, noise WHERE step IS NOT NULL"""
+    FROM fits WHERE step IS NULL),
+band AS (SELECT {width} AS width)
+SELECT step, x0, fit, sqrt(variance * gain) AS se, fit - width * se AS band_low, fit + width * se AS band_high
+FROM fits, noise, band WHERE step IS NOT NULL"""
 
 
 _MEANS = "count(*) AS n, avg(rating) AS mean_rating"
 
 PROFILE_TIME_TREND = f"SELECT {PERIOD} AS period_30d, {_MEANS} FROM {RATINGS} GROUP BY ALL HAVING n > 20"
 
-SMOOTH_TIME_TREND = _smoothed_with_band(f"SELECT 0, period_30d, mean_rating FROM ({PROFILE_TIME_TREND})")
+SMOOTH_TIME_TREND = _smoothed_with_band(
+    f"SELECT 0, period_30d, mean_rating FROM ({PROFILE_TIME_TREND})", _STUDENT_WIDTH
+)
 
 SMOOTH_TRENDS_BY_GENRES = f"""{_local_fits(f"SELECT genres, {PERIOD}, avg(rating) FROM {facts(RATINGS)} GROUP BY ALL")}
 SELECT series AS genres, step, n, x0, fit FROM fits WHERE step IS NOT NULL AND n > 20"""

@@ -1,11 +1,15 @@
 """Histograms, support thresholds and local regression."""
 
+import math
+
+import numpy as np
 import pytest
 
 from halfstar.functions.scale import HALF_STAR_EDGES
+from halfstar.functions.student import critical_value
 from halfstar.operators import profiling
 from halfstar.operators.histograms import fitted_histogram, histogram
-from halfstar.operators.loess import loess
+from halfstar.operators.loess import Band, loess
 from tests.brute_force import exact_local_fit
 from tests.support import table
 
@@ -65,3 +69,35 @@ def test_fits_match_exact_arithmetic_in_short_series_and_across_long_gaps(spark)
         exact = exact_local_fit(points, row.x0, max(len(points) * 3 // 10, 1))
         assert row.fit == (None if exact is None else pytest.approx(exact, rel=1e-8, abs=1e-9))
         assert (row.se is None) == (len(points) < 17)
+
+
+@pytest.mark.parametrize(
+    ("degrees", "expected"),
+    [(1, math.tan(0.475 * math.pi)), (2, 0.95 * math.sqrt(2 / 0.0975)), (10, 2.228138852), (1000, 1.962339081)],
+)
+def test_critical_values_match_closed_forms_and_tables(degrees, expected):
+    assert critical_value(degrees) == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("xs", [list(range(17)), [-1, 0, *range(50, 75)]])
+def test_a_student_band_matches_dense_matrices(spark, xs):
+    def coefficients(x0):
+        return np.array([exact_local_fit([(x, int(x == one)) for x in xs], x0, len(xs) * 3 // 10) for one in xs])
+
+    ys = [x * x % 11 / 2 for x in xs]
+    residual = np.eye(len(xs)) - [coefficients(x) for x in xs]
+    product = residual.T @ residual
+    noise = math.sqrt(ys @ product @ ys / product.trace())
+    width = critical_value(product.trace() ** 2 / (product**2).sum())
+    rows = loess(table(spark, zip(xs, ys), "x long, y double"), "x", "y", steps=5, band=Band.STUDENT).collect()
+    assert len(rows) == 5
+    for row in rows:
+        reach = width * noise * np.linalg.norm(coefficients(row.x0))
+        assert (row.band_low, row.band_high) == pytest.approx((row.fit - reach, row.fit + reach))
+
+
+def test_a_short_series_has_no_student_band_and_several_series_are_refused(spark):
+    points = spark.range(16).selectExpr("id AS x", "id % 3 AS y", "id % 2 AS series")
+    assert {row.band_low for row in loess(points, "x", "y", band=Band.STUDENT).collect()} == {None}
+    with pytest.raises(ValueError, match="single series"):
+        loess(points, "x", "y", by=["series"], band=Band.STUDENT)
