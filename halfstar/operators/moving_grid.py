@@ -34,7 +34,9 @@ class MovingGrid:
         if self.step <= 0 or self.reach < 1:
             raise ValueError("a grid needs at least one positive step each way")
 
-    def search(self, evaluate: Callable[[Sequence[float]], Scores], per_pass: int, known: Scores | None = None) -> Scores:
+    def search(
+        self, evaluate: Callable[[Sequence[float]], Scores], per_pass: int, known: Scores | None = None
+    ) -> Scores:
         """Return the score of every penalty of the final grid, in order.
 
         A call of ``evaluate`` is a pass over the data, however many penalties it scores. So each call is filled up to

@@ -11,7 +11,7 @@ from halfstar.functions.metrics import count_missing, for_ranking, rmse
 from halfstar.operators.effects import EffectModel
 from halfstar.runtime.materialize import carry_over, parameter_table
 
-COMPARISON_SCHEMA = "model string, n_train long, n_test long, n_missing long, n_common long, rmse double, in_use boolean"
+REPORT_SCHEMA = "model string, n_train long, n_test long, n_missing long, n_common long, rmse double, in_use boolean"
 
 
 def compare_models(models: Mapping[str, EffectModel], test: DataFrame) -> DataFrame:
@@ -40,4 +40,4 @@ def compare_models(models: Mapping[str, EffectModel], test: DataFrame) -> DataFr
 
     winner = min(scores, key=lambda name: scores[name].rank or 0.0)
     report = [(name, model.sizes[0], *scores[name].figures, name == winner) for name, model in models.items()]
-    return parameter_table(test.sparkSession, report, COMPARISON_SCHEMA)
+    return parameter_table(test.sparkSession, report, REPORT_SCHEMA)

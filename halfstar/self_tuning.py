@@ -44,7 +44,7 @@ class SelfTuningStudy:
     profiled_user: int = profiling.EXAMPLE_USER
 
     def run(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-        """Return ``rmse`` and ``is_best`` for every ``stage`` and ``lam``. Only the last stage reads validation rows."""
+        """Return ``rmse`` and ``is_best`` by ``stage`` and ``lam``. Only the last stage reads validation rows."""
         cv_grid = replace(self.grid, reach=self.cv_reach)
         sets, catalog = self._split(ratings), with_release_year(movies)
         self._profile(sets)
@@ -70,7 +70,8 @@ class SelfTuningStudy:
     def _split(self, ratings: DataFrame) -> Edition:
         def build(draft: Draft) -> None:
             rows = model_rows(ratings.where(is_valid()))
-            draft.write_all(**{name: part.select(rows.columns) for name, part in nested_split(rows, self.split).items()})
+            sets = nested_split(rows, self.split)
+            draft.write_all(**{name: part.select(rows.columns) for name, part in sets.items()})
 
         return self.store.child("sets").publish_once(build, fingerprint(ratings, self.split))
 

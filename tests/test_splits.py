@@ -22,7 +22,7 @@ from halfstar.operators.splits import (
     stratified_sample,
     training_and_held_out,
 )
-from halfstar.plans.splitting import split_nested
+from halfstar.plans.splitting import holdout_by_numeric_target, split_nested
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_valid
 from tests.support import assert_same_rows, plan_of, table
@@ -59,6 +59,33 @@ def test_a_continuous_target_is_cut_at_its_exact_quartiles(spark):
     assert strata.sizes == (50_000,) * 4 and stratified_sample(rows).where("drawn").count() == 20_000
 
 
+@pytest.mark.parametrize(
+    ("values", "strata"),
+    [
+        ([2**63 - 8 + offset for offset in range(8)], [1, 1, 2, 2, 3, 3, 4, 4]),
+        ([-(2**63), -(2**63) + 1, 0, 2**63 - 2, 2**63 - 1], [1, 1, 2, 3, 4]),
+        ([5, 6], [1, 4]),
+        ([7, 7, 7], [1, 1, 1]),
+    ],
+)
+def test_whole_targets_are_cut_exactly_and_empty_strata_keep_their_number(spark, values, strata):
+    rows = table(spark, enumerate(values), "rating_id long, ts long")
+    assert [row.stratum for row in sorted(stratified_sample(rows, SplitSettings(target="ts")).collect())] == strata
+
+
+def test_a_target_must_be_numeric(spark):
+    with pytest.raises(ValueError, match="not numeric"):
+        quartile_strata(table(spark, [("4",)], "rating string"))
+
+
+def test_a_holdout_by_any_target_stores_each_set_alone(spark, typical_dir, store):
+    split = holdout_by_numeric_target(spark, typical_dir, store.folder.path, "movie_id", 0.25, seed=3).toPandas()
+    assert all(rows.drawn.sum() == (len(rows) + 3) // 4 for _, rows in split.groupby("stratum"))
+    assert split.groupby("movie_id").stratum.nunique().max() == 1
+    for name in ("dev", "validation"):
+        assert sorted(store.read(name).toPandas().rating_id) == sorted(split.rating_id[split.split == name])
+
+
 def test_applying_a_draw_shuffles_nothing(spark, typical_dir):
     assert "Exchange" not in plan_of(stratified_sample(read_valid(spark, typical_dir)))
 
