@@ -2,6 +2,9 @@
 
 The order of the blocks is that of ``pfair``. Weights are never rounded, so the bound holds however long the mixture
 is. The order repeats, so at most one period is planned, and later slots follow from it by arithmetic.
+
+Under a ``Quota`` a source's weight is its number of blocks. The sources stay in Spark, however many there are: only
+their distinct numbers of blocks are collected, of which a mixture of n blocks has fewer than the square root of 2n.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from halfstar.llm.corpus import Fields, column, restore_row, row_hash, whole_row
 from halfstar.llm.pfair import plan_slots, whole_shares
 from halfstar.llm.running import with_total_before
 from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import carry_over, collect_bounded, materialize, parameter_table
+from halfstar.runtime.materialize import Measured, carry_over, collect_bounded, materialize, parameter_table
 from halfstar.runtime.session import shuffle_width
 
 STRETCHES_PER_TASK = 4
@@ -39,6 +42,18 @@ class Targets:
     max_epochs: int | None = None
 
 
+@dataclass(frozen=True)
+class Quota:
+    """Every source is granted ``size``, or ``max_epochs`` passes over its documents if that is less.
+
+    A source gives all of its grant, and goes on to the end of its last block as far as its epochs allow. A grant
+    of whole passes, or of less than one block, is given exactly, and leaves that block short.
+    """
+
+    size: int
+    max_epochs: int = 1
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a document's source and size are found, and how each source's documents are laid out in blocks.
@@ -64,26 +79,20 @@ class Layout:
         )
 
 
-def even_targets(
-    docs: DataFrame, share: float = 1.0, max_epochs: int = 1, max_named: int = 1_000, layout: Layout = Layout()
-) -> Targets:
+def even_targets(docs: DataFrame, share: float = 1.0, max_epochs: int = 1, layout: Layout = Layout()) -> Quota:
     """The most even weights for a mixture of ``share`` times the corpus that uses no source over ``max_epochs`` times.
 
     Small sources give all they may, and the others share the rest equally (Chung et al., "UniMax", 2023).
-    Sources beyond the ``max_named`` largest are pooled, and weighted as one.
     """
-    sizes = materialize(layout.describe(docs).groupBy("source").agg(*named(size="sum(size)")), total="sum(size)")
-    total = sizes.facts["total"] or 0
-    largest = dict(sizes.frame.orderBy(F.desc("size"), "source").limit(max_named).collect())
-    supplies = [max_epochs * size for size in (*largest.values(), total - sum(largest.values()))]
-    grants, budget = [0] * len(supplies), math.ceil(share * total)
-    for served, index in enumerate(sorted(range(len(supplies)), key=supplies.__getitem__)):
-        grants[index] = min(supplies[index], -(-budget // (len(supplies) - served)))
-        budget -= grants[index]
-    return Targets(dict(zip(largest, grants)), grants[-1], sum(grants), max_epochs)
-
-
-def mix_sources(docs: DataFrame, targets: Targets, layout: Layout = Layout()) -> DataFrame:
+    sources = _supplies(layout.describe(docs))
+    budget, size, n_small, small = math.ceil(share * sources.facts["total"]), 0, 0, 0
+    while (n_large := sources.rows - n_small) and n_large * size + max_epochs * small < budget:
+        size = -(-(budget - max_epochs * small) // n_large)
+        n_small, small = _count_and_supply(sources, f"{max_epochs} * supply <= {size}")
+    return Quota(size, max_epochs)
+
+
+def mix_sources(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layout()) -> DataFrame:
     """Schedule the mixture: a row for every part of a document that lies in one block, with the document's columns.
 
     A source's documents are laid end to end in a seeded random order, and cut into blocks. The mixture is the
@@ -91,26 +100,73 @@ def mix_sources(docs: DataFrame, targets: Targets, layout: Layout = Layout()) ->
     counts earlier passes over the source, ``block`` its earlier blocks, and ``release``, ``deadline`` and
     ``weight`` are what the schedule was made from. Input columns of these nine names are replaced.
 
-    Equal deadlines go to the source named first. A null source is a source like any other, a null text or size
-    measures 1, and null ids and repeated rows are documents like any other. A source of no weight is left out,
-    and the weight of a source without documents goes to the others. An empty table gives no rows.
+    Equal deadlines go to the source named first; under a quota, to the one with more blocks, and then by name.
+    A null source is a source like any other, a null text or size measures 1, and null ids and repeated rows are
+    documents like any other. A source of no weight is left out, and the weight of a source without documents goes
+    to the others. An empty table gives no rows.
     """
     return restore_row(_schedule(docs, targets, layout), *SCHEDULE_COLUMNS)
 
 
-def mixed_documents(docs: DataFrame, targets: Targets, layout: Layout = Layout()) -> DataFrame:
+def mixed_documents(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layout()) -> DataFrame:
     """The whole documents that ``mix_sources`` begins, once per epoch and in its order, with unchanged columns."""
     return restore_row(_schedule(docs, targets, layout).where("start = 0").orderBy("slot", "offset"))
 
 
-def _schedule(docs: DataFrame, targets: Targets, layout: Layout) -> DataFrame:
-    """The parts, with their documents as ``row``. What is broadcast unmeasured has a row per named source."""
+def _supplies(rows: DataFrame) -> Measured:
+    """Each source, as ``stream``, with the summed size of its documents."""
+    sizes = rows.groupBy(F.col("source").alias("stream")).agg(*named(supply="sum(size)"))
+    return materialize(sizes, total="coalesce(sum(supply), 0)")
+
+
+def _count_and_supply(sources: Measured, condition: str) -> tuple[int, int]:
+    return sources.frame.where(condition).selectExpr("count(1)", "coalesce(sum(supply), 0)").first()
+
+
+def _schedule(docs: DataFrame, targets: Targets | Quota, layout: Layout) -> DataFrame:
+    """The parts, with their documents as ``row``."""
+    plan = _plan_quota if isinstance(targets, Quota) else _plan_weights
+    rows, turns = plan(layout.describe(docs), targets, layout.block_size)
+    laid_out = with_total_before(
+        rows, "before", F.col("size"), group="stream", stretch=_range_of_draw(), order=["draw", row_hash(rows)]
+    )
+    parts = _parts(laid_out, layout.block_size).withColumn("turn", F.expr("block % share * peers + place"))
+    in_period = {name: F.expr(f"block div share * {turns.rows} + {name}") for name in ("slot", "release", "deadline")}
+    return lookup(parts, turns, ["source", "turn"], "inner").withColumns(in_period)
+
+
+def _plan_quota(rows: DataFrame, quota: Quota, block_size: int) -> tuple[DataFrame, Measured]:
+    """The documents with what their sources are granted, and the turns of one period."""
+    if min(quota.size, quota.max_epochs) < 0:
+        raise ValueError("a quota must not be negative")
+    spark, supplies = rows.sparkSession, _supplies(rows)
+    grants = named(
+        allowed=f"{quota.max_epochs} * supply",
+        granted=f"least({quota.size}, allowed)",
+        blocks=f"(granted + {block_size - 1}) div {block_size}",
+        demand=f"if(granted % supply = 0 OR blocks = 1, granted, least(blocks * {block_size}, allowed))",
+        stretches=f"1 + supply * {STRETCHES_PER_TASK * shuffle_width(spark)} div {supplies.facts['total'] or 1}",
+    )
+    sources = supplies.frame.select("*", *grants).where("blocks > 0")
+    counts = dict(sorted(sources.groupBy("blocks").count().collect(), reverse=True))
+    shares, peers = whole_shares(list(counts)), list(counts.values())
+    period = sum(share * count for share, count in zip(shares, peers))
+    turns = carry_over(plan_slots(spark, shares, period, peers=peers))
+
+    entries = [(blocks, n, shares[n] / period, shares[n], peers[n]) for n, blocks in enumerate(counts)]
+    weights = parameter_table(spark, entries, "blocks long, source int, weight double, share long, peers long")
+    placed = with_total_before(sources, "place", F.lit(1), group="blocks", stretch=F.col("stream"), order=["stream"])
+    streams = materialize(placed.join(F.broadcast(weights), "blocks").drop("allowed", "granted", "blocks"))
+    return lookup(rows.withColumnRenamed("source", "stream"), streams, "stream", "inner", null_safe=True), turns
+
+
+def _plan_weights(rows: DataFrame, targets: Targets, block_size: int) -> tuple[DataFrame, Measured]:
+    """Like ``_plan_quota``, for at most one period. What is broadcast unmeasured has a row per named source."""
     if any(not 0 <= weight < math.inf for weight in (*targets.weights.values(), targets.others)):
         raise ValueError("weights must be finite and not negative")
-    spark, block_size = docs.sparkSession, layout.block_size
-    weights = [*targets.weights.values(), targets.others]
+    spark, weights = rows.sparkSession, [*targets.weights.values(), targets.others]
     names = parameter_table(spark, enumerate(targets.weights), "stream int, name string")
-    rows = layout.describe(docs).join(F.broadcast(names), F.expr("source <=> name"), "left")
+    rows = rows.join(F.broadcast(names), F.expr("source <=> name"), "left")
     rows = rows.select(F.coalesce("stream", F.lit(len(weights) - 1)).alias("stream"), "size", "draw", "row")
 
     sizes = collect_bounded(rows.groupBy("stream").agg(F.sum("size")), len(weights), "sources")
@@ -120,18 +176,7 @@ def _schedule(docs: DataFrame, targets: Targets, layout: Layout) -> DataFrame:
     planned = min(sum(shares), n_slots)
     turns = carry_over(plan_slots(spark, shares, planned))
     streams = _streams(turns.frame, supplies, shares, n_slots, block_size, targets.max_epochs)
-
-    laid_out = with_total_before(
-        rows.join(F.broadcast(streams), "stream"),
-        "before",
-        F.col("size"),
-        group="stream",
-        stretch=_range_of_draw(),
-        order=["draw", row_hash(rows)],
-    )
-    parts = _parts(laid_out, block_size).withColumn("turn", F.expr("block % share"))
-    in_period = {name: F.expr(f"block div share * {planned} + {name}") for name in ("slot", "release", "deadline")}
-    return lookup(parts, turns, ["source", "turn"], "inner").withColumns(in_period)
+    return rows.join(F.broadcast(streams), "stream").select("*", *named(peers="1", place="0")), turns
 
 
 def _streams(

@@ -7,6 +7,9 @@ deadline, and equal deadlines go to the source that comes first.
 A span needs no replay of the slots before it. The backlog at any slot, the turns released less the slots gone by,
 follows from the weights alone. Only a source's latest turn can still wait, and those that do are the least urgent
 for which the backlog has had room ever since their release.
+
+Sources of equal weight may be given as one share, with their number in ``peers``. The order is the same as if each
+were listed: of n peers, turn j of the one in place i is turn j * n + i of the share.
 """
 
 from __future__ import annotations
@@ -38,62 +41,76 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [int(weight / total * period) for weight in exact]
 
 
-def plan_slots(spark: SparkSession, shares: Sequence[int], n_slots: int, span: int = SLOTS_PER_SPAN) -> DataFrame:
+def plan_slots(
+    spark: SparkSession, shares: Sequence[int], n_slots: int, span: int = SLOTS_PER_SPAN, peers: Sequence[int] = ()
+) -> DataFrame:
     """The first slots, each with the index of its ``source`` and that one's ``turn``, ``release`` and ``deadline``.
 
     ``span`` only arranges the work. A deadline that a long cannot hold is given as ``LATEST_DEADLINE``.
     """
-    tasks = min(n_slots // span + 1, shuffle_width(spark))
-    lows = map_rows(spark.range(0, n_slots, span, tasks), _backlog_rows, BACKLOG_SCHEMA, shares=shares, span=span)
+    tasks, options = min(n_slots // span + 1, shuffle_width(spark)), dict(shares=shares, peers=peers, span=span)
+    lows = map_rows(spark.range(0, n_slots, span, tasks), _backlog_rows, BACKLOG_SCHEMA, **options)
     since_release = lows.withColumn("low", F.min("low").over(Window.partitionBy("source", "turn").orderBy("first")))
     by_source = named(lows="sort_array(collect_list(struct(source, low))).low")
     starts = since_release.repartition(tasks, "first").groupBy("first").agg(*by_source)
-    return map_rows(starts, _slot_rows, SLOT_SCHEMA, shares=shares, span=span, n_slots=n_slots)
+    return map_rows(starts, _slot_rows, SLOT_SCHEMA, n_slots=n_slots, **options)
 
 
 def earliest_deadline_first(
-    shares: Sequence[int], n_slots: int | None = None, served: Sequence[int] | None = None
+    shares: Sequence[int], n_slots: int | None = None, served: Sequence[int] | None = None, peers: Sequence[int] = ()
 ) -> Iterator[tuple[int, int]]:
     """The source and turn of each slot after the turns already ``served``; by default one period from the start."""
-    period, served = sum(shares), served or [0] * len(shares)
-    waiting = sorted((turn * period // shares[source], source, turn) for source, turn in enumerate(served))
+    (peers, period), served = _with_period(shares, peers), served or [0] * len(shares)
+
+    def pending(source: int, turn: int) -> tuple[int, int, int]:
+        return turn // peers[source] * period // shares[source], source, turn
+
+    waiting = sorted(pending(source, turn) for source, turn in enumerate(served))
     released, first = [], sum(served)
     for slot in range(first, first + (period if n_slots is None else n_slots)):
         while waiting and waiting[0][0] <= slot:
             _, source, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (_deadline(turn, shares[source], period), source, turn))
+            heapq.heappush(released, (_deadline(turn // peers[source], shares[source], period), source, turn))
         _, source, turn = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * period // shares[source], source, turn + 1))
+        heapq.heappush(waiting, pending(source, turn + 1))
         yield source, turn
 
 
-def least_backlogs(shares: Sequence[int], since: int, slot: int) -> list[int]:
+def least_backlogs(shares: Sequence[int], since: int, slot: int, peers: Sequence[int] = ()) -> list[int]:
     """Per source, the least backlog up to ``slot``, counted from its latest release or, if that is later, ``since``."""
-    period, before, after = sum(shares), _released(shares, since), _released(shares, slot)
-    changes = [sum(before) - since] + [-1] * (slot - since)
-    for share, first, end in zip(shares, before, after):
+    peers, period = _with_period(shares, peers)
+    before, after = _released(shares, period, since), _released(shares, period, slot)
+    changes = [sum(turns * count for turns, count in zip(before, peers)) - since] + [-1] * (slot - since)
+    for share, count, first, end in zip(shares, peers, before, after):
         for turn in range(first, end):
-            changes[turn * period // share + 1 - since] += 1
+            changes[turn * period // share + 1 - since] += count
     lows = np.minimum.accumulate(np.cumsum(changes)[::-1])[::-1]
     return [int(lows[max((end - 1) * period // share + 1 - since, 0)]) for share, end in zip(shares, after)]
 
 
-def served_before(shares: Sequence[int], slot: int, lows: Sequence[int]) -> list[int]:
+def served_before(shares: Sequence[int], slot: int, lows: Sequence[int], peers: Sequence[int] = ()) -> list[int]:
     """Each source's turns before a slot, given the least backlog since its latest release."""
-    period, served, room = sum(shares), _released(shares, slot), np.array(lows)
-    releases = np.array([max(turns - 1, 0) * period // share for share, turns in zip(shares, served)])
-    urgency = sorted((_deadline(served[source] - 1, share, period), source) for source, share in enumerate(shares))
+    peers, period = _with_period(shares, peers)
+    released, room = _released(shares, period, slot), np.array(lows)
+    served = [turns * count for turns, count in zip(released, peers)]
+    releases = np.array([max(turns - 1, 0) * period // share for share, turns in zip(shares, released)])
+    urgency = sorted((_deadline(released[source] - 1, share, period), source) for source, share in enumerate(shares))
     for _, source in reversed(urgency):
         not_earlier = releases >= releases[source]
-        if room[not_earlier].all():
-            room[not_earlier] -= 1
-            served[source] -= 1
+        waiting = min(peers[source], int(room[not_earlier].min()))
+        room[not_earlier] -= waiting
+        served[source] -= waiting
     return served
 
 
-def _released(shares: Sequence[int], slot: int) -> list[int]:
+def _with_period(shares: Sequence[int], peers: Sequence[int]) -> tuple[Sequence[int], int]:
+    """The number of sources that have each share, by default one, and the sum of all their shares."""
+    peers = peers or [1] * len(shares)
+    return peers, sum(share * count for share, count in zip(shares, peers))
+
+
+def _released(shares: Sequence[int], period: int, slot: int) -> list[int]:
     """How many turns of each source are released before a slot."""
-    period = sum(shares)
     return [-(-slot * share // period) for share in shares]
 
 
@@ -101,16 +118,20 @@ def _deadline(turn: int, share: int, period: int) -> int:
     return -(-(turn + 1) * period // share)
 
 
-def _backlog_rows(starts: Iterable[tuple], shares: Sequence[int], span: int) -> Iterator[tuple]:
+def _backlog_rows(starts: Iterable[tuple], shares: Sequence[int], peers: Sequence[int], span: int) -> Iterator[tuple]:
+    peers, period = _with_period(shares, peers)
     for (first,) in starts:
-        lows = least_backlogs(shares, max(first - span, 0), first)
-        yield from ((first, source, turns - 1, lows[source]) for source, turns in enumerate(_released(shares, first)))
+        lows, released = least_backlogs(shares, max(first - span, 0), first, peers), _released(shares, period, first)
+        yield from ((first, source, turns - 1, lows[source]) for source, turns in enumerate(released))
 
 
-def _slot_rows(starts: Iterable[tuple], shares: Sequence[int], span: int, n_slots: int) -> Iterator[tuple]:
-    period = sum(shares)
+def _slot_rows(
+    starts: Iterable[tuple], shares: Sequence[int], peers: Sequence[int], span: int, n_slots: int
+) -> Iterator[tuple]:
+    peers, period = _with_period(shares, peers)
     for first, lows in starts:
-        turns = earliest_deadline_first(shares, min(span, n_slots - first), served_before(shares, first, lows))
+        served = served_before(shares, first, lows, peers)
+        turns = earliest_deadline_first(shares, min(span, n_slots - first), served, peers)
         for slot, (source, turn) in enumerate(turns, first):
-            share = shares[source]
-            yield slot, source, turn, turn * period // share, min(_deadline(turn, share, period), LATEST_DEADLINE)
+            share, own = shares[source], turn // peers[source]
+            yield slot, source, turn, own * period // share, min(_deadline(own, share, period), LATEST_DEADLINE)

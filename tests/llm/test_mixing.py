@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm.mixing import SCHEDULE_COLUMNS, Layout, Targets, even_targets, mix_sources, mixed_documents
+from halfstar.llm.mixing import SCHEDULE_COLUMNS, Layout, Quota, Targets, even_targets, mix_sources, mixed_documents
 from halfstar.llm.pfair import earliest_deadline_first, whole_shares
 from halfstar.llm.queries import source_mixture
 from tests.llm.made_up_corpus import as_bag, documents
@@ -76,12 +76,31 @@ def test_the_schedule_does_not_depend_on_partitioning(spark):
 def test_even_targets_take_small_sources_whole_and_cut_the_large(spark):
     rows = [(n, "x" * 9, source) for n, source in enumerate("a" * 70 + "b" * 20 + "c" * 6 + "d" * 4)]
     docs = documents(spark, rows, SCHEMA)
-    targets = even_targets(docs, share=0.6, max_named=2)
-    assert targets == Targets({"a": 300, "b": 200}, others=100, size=600, max_epochs=1)
+    targets = even_targets(docs, share=0.6)
+    assert targets == Quota(300, max_epochs=1)
     mixed = mixed_documents(docs, targets, Layout(block_size=10))
     kept = mixed.collect()
     assert mixed.dtypes == docs.dtypes and len({row.doc_id for row in kept}) == len(kept) == 60
-    assert_proportionate([row.source for row in kept], {"a": Fraction(1, 2), "b": Fraction(1, 3)})
+    weights = {"a": Fraction(1, 2), "b": Fraction(1, 3), "c": Fraction(1, 10), "d": Fraction(1, 15)}
+    assert_proportionate([row.source for row in kept], weights)
+
+
+def test_thousands_of_equal_sources_give_every_document_once(spark, tmp_path):
+    rows = [(n, "x" * 99, f"site{n:04}") for n in range(5_000)]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    parts = source_mixture(spark, str(tmp_path)).select("doc_id", "slot", "length", "epoch", "deadline", "weight")
+    assert sorted(parts.collect()) == [(n, n, 100, 0, 5_000, 1 / 5_000) for n in range(5_000)]
+
+
+def test_each_of_many_uneven_sources_has_its_own_deadlines(spark):
+    sizes = {f"site{n:04}": 9 if n < 400 else 2 if n < 800 else 1 for n in range(1_199)} | {None: 1}
+    docs = documents(spark, [(0, *entry) for entry in sizes.items()], "doc_id long, source string, n long")
+    layout, names, grants = Layout(size="n", block_size=1), list(sizes), [6] * 400 + [4] * 400 + [2] * 400
+    with session_settings(spark, NO_BROADCAST):
+        parts = mix_sources(docs, even_targets(docs, max_epochs=2, layout=layout), layout).collect()
+    assert owners_of_full_slots(parts, 1) == [names[source] for source, _ in earliest_deadline_first(grants)]
+    gaps = {name: sum(grants) // grant for name, grant in zip(names, grants)}
+    assert all(part.release == part.block * gaps[part.source] == part.deadline - gaps[part.source] for part in parts)
 
 
 def test_typical_documents(spark, typical_dir):

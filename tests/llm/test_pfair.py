@@ -18,6 +18,25 @@ def test_the_turns_before_any_slot_follow_from_the_backlog(shares, slot):
     assert served_before(shares, slot, least_backlogs(shares, 0, slot)) == [replayed[n] for n in range(len(shares))]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 6)), min_size=1, max_size=6), st.integers(0, 400))
+def test_peers_are_served_as_if_each_were_listed(groups, slot):
+    shares, peers = zip(*groups)
+    listed = [(source, place) for source, count in enumerate(peers) for place in range(count)]
+    one_by_one = ((*listed[n], turn) for n, turn in earliest_deadline_first([shares[n] for n, _ in listed], slot))
+    expected = [(source, turn * peers[source] + place) for source, place, turn in one_by_one]
+    assert list(earliest_deadline_first(shares, slot, peers=peers)) == expected
+    served = served_before(shares, slot, least_backlogs(shares, 0, slot, peers), peers)
+    assert served == [sum(source == n for source, _ in expected) for n in range(len(shares))]
+
+
+def test_spans_equal_one_pass_over_peers(spark):
+    shares, peers = [97, 13, 5, 2, 1], [1, 3, 11, 40, 150]
+    planned = sorted(plan_slots(spark, shares, 1_000, span=7, peers=peers).collect())
+    assert [row[1:3] for row in planned] == list(earliest_deadline_first(shares, 1_000, peers=peers))
+    assert all(row.release <= row.slot < row.deadline for row in planned)
+
+
 @pytest.mark.parametrize("weights", [[1 / 3, 0.31, 0.2, 0.11, 0.013, 0.004, 0.0011, 1e-30], [1, 1, 1, 2]])
 def test_spans_equal_one_pass_even_if_a_turn_waits_through_many(spark, weights):
     shares = whole_shares(weights)
