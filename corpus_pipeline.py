@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import read_corpus_table
-from halfstar.llm.mixing import Layout, even_targets, mixed_documents
+from halfstar.llm.mixing import Layout, capped_targets, mixed_documents
 from halfstar.llm.packing import cut_pieces, place_pieces
 from halfstar.llm.pii import find_personal_data, redact
 from halfstar.llm.quality import keep_good_documents
@@ -19,8 +19,8 @@ from halfstar.llm.tokens import Vocabulary
 from halfstar.runtime.files import Scratch
 from halfstar.runtime.materialize import stage
 
-# The share of the cleaned text that goes into the mixture. The rest is what the largest sources give up.
-MIXTURE_SHARE = 0.85
+# The target weights: of n sources, none may hold more than this many n-ths of the mixture.
+MAX_EVEN_SHARES = 2
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +40,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_evenly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at the most even weights that repeat no document, since copies were just removed."""
+    """Interleave the sources, repeating no document and dropping one only if its source is over its target weight."""
     layout = Layout(size="n_chars")
-    return mixed_documents(docs, even_targets(docs, MIXTURE_SHARE, max_epochs=1, layout=layout), layout)
+    return mixed_documents(docs, capped_targets(docs, MAX_EVEN_SHARES, layout), layout)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,22 @@ def even_targets(docs: DataFrame, share: float = 1.0, max_epochs: int = 1, layou
     return Quota(size, max_epochs)
 
 
+def capped_targets(docs: DataFrame, multiple: float, layout: Layout = Layout()) -> Quota:
+    """The largest mixture without repeats in which no source weighs over ``multiple`` times the even share.
+
+    Only a source above that weight gives up text, so a balanced corpus, or one of a single source, stays whole.
+    """
+    if not 1 <= multiple < math.inf:
+        raise ValueError("the multiple must be finite and at least 1")
+    sources, multiple = _supplies(layout.describe(docs)), Fraction(str(multiple))
+    size, n_large, small = sources.facts["largest"], 0, sources.facts["total"]
+    while sources.rows * size > multiple * (n_large * size + small):
+        size = multiple * small // (sources.rows - multiple * n_large)
+        n_small, small = _count_and_supply(sources, f"supply < {size}")
+        n_large = sources.rows - n_small
+    return Quota(size)
+
+
 def mix_sources(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layout()) -> DataFrame:
     """Schedule the mixture: a row for every part of a document that lies in one block, with the document's columns.
 
@@ -116,7 +133,7 @@ def mixed_documents(docs: DataFrame, targets: Targets | Quota, layout: Layout =
 def _supplies(rows: DataFrame) -> Measured:
     """Each source, as ``stream``, with the summed size of its documents."""
     sizes = rows.groupBy(F.col("source").alias("stream")).agg(*named(supply="sum(size)"))
-    return materialize(sizes, total="coalesce(sum(supply), 0)")
+    return materialize(sizes, total="coalesce(sum(supply), 0)", largest="coalesce(max(supply), 0)")
 
 
 def _count_and_supply(sources: Measured, condition: str) -> tuple[int, int]:

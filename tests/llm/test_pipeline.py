@@ -15,7 +15,8 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     # The corrupted text and the address are made up for the test.
     texts = [(n, prose(n, 400)) for n in range(90)] + [(100, "$$$ " * 99), (101, prose(0, 400))]
     texts += [(102, prose(102) + " Write to ann@example.com today."), *odd_documents()]
-    rows = [(doc_id, text, None, "web" if n < 80 else None, None) for n, (doc_id, text) in enumerate(texts)]
+    sources = ["books", "code", "news", "poems", *["web"] * 76]
+    rows = [(doc_id, text, None, sources[n] if n < 80 else None, None) for n, (doc_id, text) in enumerate(texts)]
     docs, seen = documents(spark, rows, SCHEMA), {}
     for name, step in corpus_pipeline.STAGES:
         result = stage(step(spark, docs, "unused"))
@@ -35,4 +36,17 @@ def test_a_whole_run_from_a_folder(spark, tmp_path, n_documents):
     rows = [(n, prose(n), "en", "web", 0) for n in range(n_documents)]
     documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert 0.8 * n_documents <= len(pieces) <= n_documents and all(len(row.ids) == 4 * row.length for row in pieces)
+    assert len(pieces) == n_documents and all(len(row.ids) == 4 * row.length for row in pieces)
+
+
+@pytest.mark.parametrize(
+    "n_chars, held, kept",
+    [
+        (1_000, {"web": 90, "books": 70, "code": 50, None: 1}, {"web": 90, "books": 70, "code": 50, None: 1}),
+        (8_192, {"web": 90, "books": 30, "code": 3, "news": 2, None: 1}, {"web": 12, "books": 12}),
+    ],
+)
+def test_mixing_cuts_only_sources_over_their_target(spark, n_chars, held, kept):
+    rows = [(n, "x" * n_chars, "en", source, n_chars) for n, source in enumerate(Counter(held).elements())]
+    mixed = corpus_pipeline.mix_evenly(spark, documents(spark, rows, SCHEMA), "unused").collect()
+    assert Counter(row.source for row in mixed) == held | kept and len({row.doc_id for row in mixed}) == len(mixed)
