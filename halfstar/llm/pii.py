@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,15 +27,16 @@ MENTION_SCHEMA = "doc_id long, text_hash long, kind string, start int, end int,
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and how many steps from a seed a discovery may be, since errors grow with each.
+    """When a pattern is trusted. Discovery goes on until a generation adds nothing.
 
     A pattern's confidence is the summed confidence of its distinct values over their number plus one, and its
     support is the number of known ones. A seed has confidence 1, and a discovery that of its best pattern.
+    ``generations``, if set, is a safety limit: a discovery more steps than that from a seed is an error.
     """
 
     min_confidence: float = 0.6
     min_support: int = 3
-    generations: int = 3
+    generations: int | None = None
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ def find_personal_data(
     Offsets count code points, and the end is exclusive. A value counts once per pattern, so copies of a document add
     no evidence, and a discovered value is found wherever it stands, also in a context that says nothing.
     """
-    if settings.generations < 1:
+    if settings.generations is not None and settings.generations < 1:
         raise ValueError("bootstrapping needs at least one generation")
     instance = named(instance="xxhash64(lower(value))")
     found = stage(map_rows(fields.select(docs), _mentions, MENTION_SCHEMA).select("*", *instance).drop("value"))
@@ -109,7 +111,7 @@ def _bootstrap(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap) ->
     # Summing in decimal makes a confidence independent of the order of the rows.
     exact = ("instance", "CAST(confidence AS decimal(10, 9)) AS confidence")
     is_trusted = (F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support)
-    for generation in range(1, settings.generations + 1):
+    for generation in count(1):
         scored = lookup(graph.frame, known.select(*exact), "instance", hot=hot).groupBy("pattern").agg(*scores)
         trusted = materialize(scored.withColumn("confidence", F.col("confidence").cast("double")).where(is_trusted))
         reached = lookup(graph.frame, trusted, "pattern", "inner", hot=hot).groupBy("instance")
@@ -118,5 +120,7 @@ def _bootstrap(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap) ->
         before.release()
         if known.rows == before.rows:
             break
+        if settings.generations is not None and generation > settings.generations:
+            raise RuntimeError(f"identifiers are still being discovered after {settings.generations} generations")
     graph.release()
     return known, trusted.frame

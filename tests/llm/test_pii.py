@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,6 +47,13 @@ def chain_of_contexts():
     return list(enumerate(rows + ["part no user0@example.com"] * 50))
 
 
+def long_chain(steps):
+    """Each context is trusted only once the code that it shares with the context before is known."""
+    rows = ["step0 first@example.com"] + [f"step{'x' * n}0 user{k}@example.com" for n in range(steps) for k in range(4)]
+    rows += [f"step{'x' * n}0 ID-10000{k}" for n in range(steps) for k in (n - 1, n) if k >= 0]
+    return list(enumerate(rows))
+
+
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 def test_base_entities_equal_the_plain_patterns(text):
@@ -81,6 +89,18 @@ def test_identifiers_are_discovered_generation_by_generation(spark):
     assert {"reach me at <>", "member number : <>"} <= trusted and "part no <>" not in trusted
 
 
+def test_discovery_goes_on_to_the_end_of_a_long_chain(spark):
+    rows = long_chain(5)
+    found = find_personal_data(documents(spark, rows)).mentions.where("kind = 'identifier'").collect()
+    values = {(rows[row.doc_id][1][row.start : row.end], row.generation) for row in found}
+    assert values == {(f"ID-10000{n}", n + 1) for n in range(5)}
+
+
+def test_discoveries_beyond_the_safety_limit_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="still being discovered"):
+        find_personal_data(documents(spark, long_chain(2)), Bootstrap(generations=1))
+
+
 def test_known_identifiers_can_be_seeds(spark):
     seeds = table(spark, [(f"55500{n}",) for n in range(7)], "value string")
     findings = find_personal_data(documents(spark, chain_of_contexts()[22:31]), seeds=seeds)
