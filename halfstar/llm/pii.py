@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import named
 from halfstar.llm.batches import map_rows
 from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
-from halfstar.llm.pii_mentions import BASE_KINDS, DISCOVERED_KIND, context_patterns, mentions
+from halfstar.llm.pii_mentions import BASE_KINDS, DISCOVERED_KIND, context_patterns, mentions, plain_tokens
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.runtime.materialize import Measured, carry_over, materialize, stage
 
@@ -55,11 +55,20 @@ def find_personal_data(
 
     Offsets count code points, and the end is exclusive. A value counts once per pattern, so copies of a document add
     no evidence, and a discovered value is found wherever it stands, also in a context that says nothing.
+
+    A token is ASCII letters and digits, in groups joined by one of ``._/-`` or by a space between digits. Patterns
+    discover the tokens that mix letters and digits, and numbers of six digits or more. A seed may be any token.
     """
     if settings.generations is not None and settings.generations < 1:
         raise ValueError("bootstrapping needs at least one generation")
     instance = named(instance="xxhash64(lower(value))")
-    found = stage(map_rows(fields.select(docs), _mentions, MENTION_SCHEMA).select("*", *instance).drop("value"))
+    texts = fields.select(docs)
+    candidates = map_rows(texts, _mentions, MENTION_SCHEMA).select("*", *instance)
+    if seeds is not None:
+        plain = map_rows(texts, _plain_tokens, MENTION_SCHEMA).select("*", *instance)
+        given = materialize(seeds.select(*instance).distinct())
+        candidates = candidates.union(lookup(plain, given, "instance", "left_semi"))
+    found = stage(candidates.drop("value"))
     certain = found.where(F.col("kind") != DISCOVERED_KIND).select("instance")
     certain = certain if seeds is None else certain.union(seeds.select(*instance))
     known, patterns = _bootstrap(found.select("instance", F.explode("patterns").alias("pattern")), certain, settings)
@@ -102,6 +111,13 @@ def _mentions(texts: Iterable[tuple]) -> Iterator[tuple]:
             yield doc_id, text_hash, kind, start, end, text[start:end], context_patterns(text, start, end)
 
 
+def _plain_tokens(texts: Iterable[tuple]) -> Iterator[tuple]:
+    """They stand in no pattern: only the known ones are kept, which would overstate its confidence."""
+    for doc_id, text_hash, text in texts:
+        for kind, start, end in plain_tokens(text):
+            yield doc_id, text_hash, kind, start, end, text[start:end], []
+
+
 def _bootstrap(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple[Measured, DataFrame]:
     """Score patterns from instances and instances from patterns in turn. Returns the known and the trusted."""
     graph = carry_over(occurrences.distinct())

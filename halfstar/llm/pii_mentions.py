@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from string import ascii_letters, digits
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -15,9 +15,11 @@ AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP_ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 CARD_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Letters and digits in groups, such as an account, passport or customer number.
-CODE = re.compile(r"(?<!\w)(?=[A-Za-z_-]{0,12}[0-9])[A-Za-z0-9]+(?:(?:[._/-]|(?<=[0-9]) (?=[0-9]))[A-Za-z0-9]+)*")
-MIN_CODE_DIGITS = 6
+# Letters and digits in groups, such as a word, a user name, or an account, passport or customer number.
+TOKEN = re.compile(r"(?<!\w)[A-Za-z0-9]+(?:(?:[._/-]|(?<=[0-9]) (?=[0-9]))[A-Za-z0-9]+)*")
+# A known value is redacted wherever it stands, and a shorter number is also a count, a price or a year.
+MIN_NUMBER_DIGITS = 6
+ANY_LETTER = re.compile("[A-Za-z]")
 ANY_SIGN = re.compile("[0-9@]")
 
 CONTEXT_CHARACTERS = 48
@@ -31,11 +33,15 @@ def mentions(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the base entities, and of the codes outside them that might be identifiers."""
     if not ANY_SIGN.search(text):
         return []
-    found, taken = list(base_entities(text)), bytearray(len(text))
-    for _, start, end in found:
-        taken[start:end] = b"\1" * (end - start)
-    codes = (code.span() for code in CODE.finditer(text) if len(_digits(code[0])) >= MIN_CODE_DIGITS)
-    return found + [(DISCOVERED_KIND, start, end) for start, end in codes if 1 not in taken[start:end]]
+    found = list(base_entities(text))
+    tokens = (token for token in TOKEN.finditer(text) if not token[0].isalpha())
+    return found + _outside(found, (token.span() for token in tokens if _is_code(token[0])), len(text))
+
+
+def plain_tokens(text: str) -> list[tuple[str, int, int]]:
+    """Like ``mentions``, for the words and short numbers that it leaves out. They are identifiers only as seeds."""
+    spans = (token.span() for token in TOKEN.finditer(text) if not _is_code(token[0]))
+    return _outside(base_entities(text), spans, len(text))
 
 
 def base_entities(text: str) -> Iterator[tuple[str, int, int]]:
@@ -61,6 +67,17 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     return [" ".join([*before[len(before) - left :], "<>", *after[:right]]) for left, right in shapes]
 
 
+def _outside(entities: Iterable[tuple], spans: Iterable[tuple[int, int]], length: int) -> list[tuple[str, int, int]]:
+    taken = bytearray(length)
+    for _, start, end in entities:
+        taken[start:end] = b"\1" * (end - start)
+    return [(DISCOVERED_KIND, start, end) for start, end in spans if 1 not in taken[start:end]]
+
+
+def _is_code(token: str) -> bool:
+    return len(_digits(token)) >= (1 if ANY_LETTER.search(token) else MIN_NUMBER_DIGITS)
+
+
 def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character in digits]
 

@@ -107,6 +107,20 @@ def test_known_identifiers_can_be_seeds(spark):
     assert sorted(row.generation for row in findings.mentions.collect()) == [0] * 7 + [1] * 2
 
 
+def test_short_and_long_named_identifiers_are_redacted_in_a_trusted_context(spark):
+    values = [f"user{n}@example.com" for n in range(12)] + ["customer_account_12345678", "AB-12345", "jdoe_77", "5"]
+    docs = documents(spark, list(enumerate([f"reach me at {value}" for value in values] + ["ask jdoe_77", "an mp3"])))
+    texts = [row.text for row in redact(docs, find_personal_data(docs)).orderBy("doc_id").collect()]
+    assert texts[12:] == ["reach me at [IDENTIFIER]"] * 3 + ["reach me at 5", "ask [IDENTIFIER]", "an mp3"]
+
+
+def test_a_seed_may_be_any_token(spark):
+    values = ["customer_account_12345678", "AB-12345", "jdoe_77", "4821", "j.doe"]
+    docs = documents(spark, [(n, f"see {value.upper()}, page 48") for n, value in enumerate(values)])
+    findings = find_personal_data(docs, seeds=table(spark, [(value,) for value in values], "value string"))
+    assert [row.text for row in redact(docs, findings).collect()] == ["see [IDENTIFIER], page 48"] * len(values)
+
+
 def test_redaction_of_odd_rows(spark):
     before = "😀 a@b.co, 10.0.0.1@x.org or +1 555 010 9999.1.2.3; card 4111-1111-1111-1111"
     after = "😀 [EMAIL], [EMAIL] or [PHONE]; card [CARD]"
