@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.runtime.session import default_setting
 from halfstar.sources.store import Draft, Store
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -45,21 +45,6 @@ def publish_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    # Streams remember every event, so their state is kept off the heap.
+    with _starting, default_setting(stream.sparkSession, STATE_STORE_SETTING, DISK_STATE_STORE):
         return writer.option("checkpointLocation", store.folder.locate("_progress")).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams remember every event, so one that starts in this block keeps its state off the heap.
-
-    A session that has chosen a state store keeps its choice.
-    """
-    with _starting:
-        chosen = spark.conf.get(STATE_STORE_SETTING, None)
-        spark.conf.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
-        try:
-            yield
-        finally:
-            if chosen is None:
-                spark.conf.unset(STATE_STORE_SETTING)
