@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import Any
 
 import numpy as np
@@ -12,20 +13,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.runtime.files import ship_package
+from halfstar.runtime.session import ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS, default_setting
 
 ROWS_PER_BATCH = 1024
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BYTES_PER_BATCH = 2 << 20
 
 
-def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, **options: Any) -> DataFrame:
-    """Stream each partition through ``function(tuples, **options)``, which yields tuples of the ``schema``.
+def in_small_batches(operator: Callable) -> Callable:
+    """Let the jobs that an operator runs use the recommended size of Arrow batches, if the session has set none."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> Any:
+        with default_setting(rows.sparkSession, ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS[ARROW_BATCH_SETTING]):
+            return operator(rows, *arguments, **options)
+
+    return run
 
-    A batch is held outside the heap by both the executor and its worker, and Spark's default size is generous for
-    long texts. So a session that has no ``BATCH_SETTING`` of its own is given ``BYTES_PER_BATCH``.
-    """
-    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_SETTING, BYTES_PER_BATCH)
+
+def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, **options: Any) -> DataFrame:
+    """Stream each partition through ``function(tuples, **options)``, which yields tuples of the ``schema``."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
-from halfstar.llm.batches import map_rows
+from halfstar.llm.batches import in_small_batches, map_rows
 from halfstar.llm.corpus import Fields, restore_row, row_hash, whole_row
 from halfstar.llm.packing_plan import Layout, plan_layouts
 from halfstar.llm.running import with_total_before
@@ -45,6 +45,7 @@ def cut_pieces(
     return map_rows(texts, _pieces, PIECE_SCHEMA, vocabulary=vocabulary, capacity=capacity)
 
 
+@in_small_batches
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``capacity``.
 

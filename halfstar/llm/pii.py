@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
-from halfstar.llm.batches import map_rows
+from halfstar.llm.batches import in_small_batches, map_rows
 from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
 from halfstar.llm.pii_mentions import BASE_KINDS, DISCOVERED_KIND, context_patterns, mentions, plain_tokens
 from halfstar.operators.joins import HotKeys, lookup
@@ -48,6 +48,7 @@ class Findings:
     patterns: DataFrame
 
 
+@in_small_batches
 def find_personal_data(
     docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds: DataFrame | None = None, fields: Fields = Fields()
 ) -> Findings:

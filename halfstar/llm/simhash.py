@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from halfstar.functions.columns import named
-from halfstar.llm.batches import map_rows
+from halfstar.llm.batches import in_small_batches, map_rows
 from halfstar.llm.components import connected_components, local_roots
 from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
 from halfstar.operators.joins import lookup
@@ -30,6 +30,7 @@ BUCKET_SIZE = 256
 SHINGLES_AT_ONCE = 1 << 15
 
 
+@in_small_batches
 def group_near_duplicates(
     docs: DataFrame, radius: int = 2, shingle_words: int = 3, bucket_size: int = BUCKET_SIZE, fields: Fields = Fields()
 ) -> DataFrame:

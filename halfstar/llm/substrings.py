@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
 from halfstar.llm.anchors import PASSAGE_SCHEMA, anchor_runs, shared_passages
-from halfstar.llm.batches import chunks, map_rows, run_starts
+from halfstar.llm.batches import chunks, in_small_batches, map_rows, run_starts
 from halfstar.llm.bwt import first_owners
 from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
 from halfstar.operators.joins import PIECES_PER_TASK, lookup
@@ -44,6 +44,7 @@ class Passage(NamedTuple):
     partial: bool
 
 
+@in_small_batches
 def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, index_bytes: int = INDEX_BYTES, fields: Fields = Fields()
 ) -> DataFrame:
