@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.columns import named
 from halfstar.llm.chat import Budget, format_windows
+from halfstar.llm.classifier import classify_quality
+from halfstar.llm.collocations import Mining, best_collocations, mine_collocations
 from halfstar.llm.corpus import read_corpus_table
+from halfstar.llm.frames import sha256_of
+from halfstar.llm.infilling import Infilling, fill_in_middle, restore
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.mixing import SCHEDULE_COLUMNS, Layout, even_targets, mix_sources
 from halfstar.llm.packing import packing_manifest
@@ -95,3 +99,23 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = named(base_labels="array_join(base_labels, ',')", labels="array_join(labels, ',')")
     scanned = scan_licenses(read_corpus_table(spark, data_dir))
     return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score")
+
+
+def top_collocations(spark: SparkSession, data_dir: str, count: int = 2000, min_count: int = 30) -> DataFrame:
+    """Each language's most cohesive phrases of two to four words, with the counts behind their scores."""
+    return best_collocations(mine_collocations(read_corpus_table(spark, data_dir), Mining(min_count)), count)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned probability of being good. The labels of a third of the ids are held out, to test it."""
+    held_out = "crc32(binary(string(doc_id))) % 3 = 1"
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    scores = classify_quality(read_corpus_table(spark, data_dir), labels).scores
+    return scores.select("doc_id", *named(held_out=held_out), "score", "predicted")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of the output and of the text rebuilt from it."""
+    rebuilt = restore(fill_in_middle(read_corpus_table(spark, data_dir), Infilling(seed=seed)))
+    digests = sha256_of("frames").alias("output_sha256"), sha256_of("restored").alias("restored_sha256")
+    return rebuilt.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

@@ -14,3 +14,61 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+TOP_COLLOCATIONS = r"""
+WITH texts AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM texts
+), places AS (
+    SELECT lang, words, size, unnest(range(1, len(words) - size + 2)) AS place FROM pieces, range(1, 5) sizes(size)
+), counts AS (
+    SELECT lang, words[place : place + size - 1] AS words, count(*) AS f FROM places GROUP BY 1, 2
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), candidates AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 30
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND 100 * longer.a >= 80 * own.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+), weakest AS (
+    SELECT cuts.lang, phrase, a, head.f AS l, tail.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[: k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
+
+INFILLED_DOCUMENTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        list_transform([1, 9, 17, 25], lambda i: ('0x' || substring(sha256('1:' || doc_id), i, 8))::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        '<P>' || substring(whole, 1, low) AS prefix,
+        '<M>' || substring(whole, low + 1, high - low) AS middle,
+        '<S>' || substring(whole, high + 1) AS suffix,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, low) AS prefix_chars,
+    if(form = 'plain', NULL, high - low) AS middle_chars,
+    sha256(if(form = 'plain', whole, if(form = 'psm', prefix || suffix, suffix || prefix) || middle)) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

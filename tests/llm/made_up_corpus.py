@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,13 @@ def stored_rows(data_dir: str, name: str = "documents", columns: tuple[str, ...]
     return [tuple(row.values()) for row in stored.to_pylist()]
 
 
+def query_documents(sql: str, data_dir: str) -> pa.Table:
+    """Run DuckDB SQL over the documents of a data folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(sql).to_arrow_table()
+
+
 def as_bag(rows) -> list[str]:
     """Rows in a form that compares regardless of their order."""
     return sorted(repr(tuple(row)) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
