@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
+from halfstar.operators.thinning import covering_ranges, thinned
 from halfstar.runtime.materialize import Measured, carry_over, materialize
 from halfstar.runtime.session import run_together, shuffle_width
 
 SAMPLE_FRACTION = 0.02
 MIN_ROWS_SEEN = 10
-# Pieces land on pieces at random, so they have to be much smaller than a task to even out.
+# Pieces land on tasks at random, so they have to be much smaller than a task to even out.
 PIECES_PER_TASK = 8
 EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp")
 
@@ -29,6 +31,11 @@ class HotKeys:
         self._rows = rows
         self._found: dict[tuple[str, ...], DataFrame | None] = {}
         self._counts: dict[tuple[str, ...], tuple[DataFrame, str]] = {}
+        self._tallies: dict[tuple[str, ...], Measured] = {}
+
+    def use_tally(self, key: str, tally: Measured) -> None:
+        """Name a table of each key's rows ``n``, whose facts ``total`` and ``most`` may show that none is hot."""
+        self._tallies[(key,)] = tally
 
     def use_counts(self, key: str, summary: DataFrame, count: str) -> None:
         """Name a summary whose SQL expression ``count`` gives each key's rows, which saves scanning them."""
@@ -70,16 +77,20 @@ class HotKeys:
 
     def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
         """All hot keys, by digest, with the number of pieces that each needs; None if there is none."""
-        if keys not in self._found:
+        if keys in self._found:
+            return self._found[keys]
+        if keys in self._tallies:
+            counts = self._tallies[keys].select(f"{self._digest(keys)} AS _digest", "n")
+        else:
             evidence, count = self._counts.get(keys) or (self._rows.sample(SAMPLE_FRACTION, seed=0), "1")
             by_key = evidence.groupBy(*named(_digest=self._digest(keys))).agg(*named(n=f"sum({count})"))
             counts = carry_over(by_key, total="coalesce(sum(n), 1)", most="coalesce(max(n), 0)")
-            per_task = counts.facts["total"] / shuffle_width(self._rows.sparkSession)
-            threshold = max(per_task / 2, MIN_ROWS_SEEN)
-            pieces = F.ceil(F.col("n") * PIECES_PER_TASK / per_task).cast("int").alias("_pieces")
-            hot = counts.frame.where(F.col("n") > threshold).select("_digest", pieces)
-            self._found[keys] = materialize(hot).frame if counts.facts["most"] > threshold else None
-            counts.release()
+        per_task = counts.facts["total"] / shuffle_width(self._rows.sparkSession)
+        threshold = max(per_task / 2, MIN_ROWS_SEEN)
+        pieces = F.ceil(F.col("n") * PIECES_PER_TASK / per_task).cast("int").alias("_pieces")
+        hot = counts.frame.where(F.col("n") > threshold).select("_digest", pieces)
+        self._found[keys] = materialize(hot).frame if counts.facts["most"] > threshold else None
+        counts.release()
         return self._found[keys]
 
 
@@ -153,7 +164,7 @@ class RepeatedLookups:
         partitioned = salted.repartition(shuffle_width(salted.sparkSession), key, "_salt")
         self._kept.append(partitioned.sortWithinPartitions(key, "_salt").persist())
         # Spark relies on the partitioning of a cached table only once it has been computed.
-        self._kept[-1].count()
+        self._kept[-1].select().write.format("noop").mode("append").save()
         return self._kept[-1]
 
 
@@ -175,15 +186,31 @@ def mark_seen(rows: DataFrame, known: DataFrame, flags: dict[str, str]) -> DataF
 def rows_absent_from(rows: DataFrame, other: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows that have no equal row in ``other``; repeated rows all stay or all go.
 
-    Rows are compared on ``on``, by default on all shared columns, and null equals null. The values
-    common to both sides are found by aggregation, which folds copies before they are shuffled.
+    Rows are compared on ``on``, by default on all shared columns, and null equals null. ``other`` is
+    thinned where it is read, so what is shuffled follows the size of ``rows``. The values common to both
+    sides are then found by aggregation, which folds copies before they are shuffled.
     """
     keys = list(on or (name for name in rows.columns if name in other.columns))
-    sides = rows.select(*keys, F.lit(0).alias("_side")).union(other.select(*keys, F.lit(1)))
+    suspects = thinned(other.select(*keys), rows, keys)
+    sides = rows.select(*keys, F.lit(0).alias("_side")).union(suspects.select(*keys, F.lit(1)))
     common = sides.groupBy(*keys).agg(*named(_both="min(_side) < max(_side)")).where("_both").drop("_both")
     return lookup(rows, materialize(common), keys, "left_anti", null_safe=True)
 
 
+def entries_for(rows: DataFrame, table: Measured, key: str) -> Measured:
+    """The part of a table that a ``lookup`` from these rows needs, newly measured; release it afterwards.
+
+    The table is not shuffled, and of one that is stored in key order only the pages around the keys are read.
+    Rows with more keys than can be broadcast get the whole table.
+    """
+    wanted = carry_over(rows.select(key).distinct())
+    if not wanted.fits_broadcast:
+        wanted.release()
+        return replace(table, files=None)
+    nearby = table.frame.where(covering_ranges(wanted))
+    return carry_over(lookup(nearby, wanted, key, "left_semi", null_safe=True), wanted)
+
+
 def _salted_join(rows: DataFrame, copies: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     return _join(rows, copies, [*keys, "_salt"], how, null_safe, "merge").drop("_salt")
 

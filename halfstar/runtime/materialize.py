@@ -13,9 +13,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from halfstar.functions.columns import named
 from halfstar.runtime.files import Scratch
+from halfstar.runtime.parquet import FOR_STAGING, write_parquet
 from halfstar.runtime.session import broadcast_limit, shared_folder
 
 WORD = 8
+# A table of this size is summarised faster by one task than by a shuffle.
+ONE_TASK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,10 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    def compact(self) -> DataFrame:
+        """The frame; if it is tiny, in a single partition, so that summarising it takes no shuffle."""
+        return self.frame.coalesce(1) if self.fits_broadcast and self.size_bytes <= ONE_TASK_BYTES else self.frame
+
     def view(self, frame: DataFrame, added_numbers: int = 0) -> Measured:
         """Pass the size on to a frame with no more rows, each at most ``added_numbers`` numbers wider."""
         return Measured(frame, self.rows, self.size_bytes + self.rows * added_numbers * WORD, self.facts, self.files)
@@ -74,15 +81,15 @@ def carry_over(frame: DataFrame, *spent: Measured | None, **facts: str) -> Measu
     return replace(written, files=files)
 
 
-def stage(frame: DataFrame, files: Scratch | None = None) -> DataFrame:
+def stage(frame: DataFrame, files: Scratch | None = None, route_by: str | None = None) -> DataFrame:
     """Write a large table to the shared folder as Parquet, and read it back.
 
     Unlike a checkpoint the copy is compressed, and later passes read only the columns they need.
-    It lasts as long as the application, unless the caller releases its ``files``.
+    It lasts as long as the application, unless the caller releases its ``files``. A filter on
+    ``route_by``, a boolean column that then comes last, reads only the rows that it keeps.
     """
     path = (files or Scratch(frame.sparkSession)).path
-    # Most columns are ids, for which building a dictionary takes a third of the time and saves little.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    write_parquet(frame, path, FOR_STAGING, route_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
