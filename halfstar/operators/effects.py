@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import UNDATED
 from halfstar.functions.columns import double_sql, doubles_sql, named
 from halfstar.functions.scale import clamp
-from halfstar.operators.joins import HotKeys, RepeatedLookups, lookup
+from halfstar.operators.joins import HotKeys, RepeatedLookups, entries_for, lookup
 from halfstar.runtime.materialize import Measured, materialize
 
 # The penalty of the final model.
@@ -98,6 +98,21 @@ FIVE_EFFECTS = ModelSpec((MOVIE, USER, MONTH, GENRES, YEAR))
 CLAMPED = ModelSpec(FIVE_EFFECTS.terms, clamp_by=USER)
 
 
+@dataclass(frozen=True)
+class Folds:
+    """Training subsets that each leave out rows of their own: ``left_out`` names a row's subset from 0, or is -1.
+
+    ``tallies`` holds, by key, row counts that are at hand in the form that ``HotKeys.use_tally`` takes.
+    """
+
+    left_out: Column
+    count: int
+    tallies: Mapping[str, Measured]
+
+    def __len__(self) -> int:
+        return self.count
+
+
 @dataclass(frozen=True)
 class Fits:
     """The fits made together, and how their values share a column.
@@ -151,6 +166,18 @@ class EffectModel:
         """A term's levels with ``n``, their training rows, and their effect."""
         return self.tables[term].frame.select(term.key, F.col(term.count).alias("n"), term.effect)
 
+    def narrowed_to(self, rows: DataFrame) -> EffectModel:
+        """The model with each table that is too large to broadcast cut down to the levels that these rows need.
+
+        It predicts them as the whole model does, and if they are few, without shuffling any table. Releasing its
+        tables leaves the whole model intact.
+        """
+        tables: dict[Term, Measured] = {}
+        for term, table in self.tables.items():
+            keyed = rows if term.key in rows.columns else tables[self.spec.terms[0]].frame
+            tables[term] = replace(table, files=None) if table.fits_broadcast else entries_for(keyed, table, term.key)
+        return replace(self, tables=tables)
+
     def transform(self, rows: DataFrame, subset: Column | None = None, trained_on: str = "false") -> DataFrame:
         """Predict rows, giving one output row per input row and fit.
 
@@ -254,7 +281,7 @@ def fitted_rows(
     spec: ModelSpec,
     penalties: float | Sequence[float],
     catalog: DataFrame | None,
-    subsets: Sequence[Column] | None,
+    subsets: Sequence[Column] | Folds | None,
     scattered: bool,
     carried: Sequence[str] = (),
 ) -> Iterator[tuple[EffectModel, Callable[[], DataFrame]]]:
@@ -333,7 +360,7 @@ class _Residuals(ABC):
 
 
 class _RatingResiduals(_Residuals):
-    """One row per rating, with a flag for each subset that it trains.
+    """One row per rating, with a flag for each subset that it trains, or else the one fold that leaves it out.
 
     Small tables are joined afresh in every pass. A large one is joined once, and ``frame`` then keeps its columns.
     """
@@ -343,7 +370,7 @@ class _RatingResiduals(_Residuals):
         rows: DataFrame,
         spec: ModelSpec,
         fits: Fits,
-        subsets: Sequence[Column],
+        subsets: Sequence[Column] | Folds,
         scattered: bool,
         carried: Sequence[str],
         caches: ExitStack,
@@ -351,13 +378,18 @@ class _RatingResiduals(_Residuals):
         keys = dict.fromkeys([*(term.key for term in spec.terms if term.key in rows.columns), *carried])
         # A missing target becomes NaN, which sums cannot skip, so it shows in the mean.
         target = F.expr(f"coalesce(double(`{spec.target}`), double('NaN')) AS _target")
-        if len(subsets) == 1:
+        if isinstance(subsets, Folds):
+            frame = rows.select(*keys, target, subsets.left_out.alias("_left_out"))
+            self.filters = [f" FILTER (WHERE _left_out != {index})" for index in range(len(subsets))]
+        elif len(subsets) == 1:
             frame, self.filters = rows.where(subsets[0]).select(*keys, target), [""]
         else:
             flags = {f"_in_{index}": member for index, member in enumerate(subsets)}
             frame = rows.withColumns(flags).where(" OR ".join(flags)).select(*keys, target, *flags)
             self.filters = [f" FILTER (WHERE {flag})" for flag in flags]
         super().__init__(frame, fits)
+        for key, tally in subsets.tallies.items() if isinstance(subsets, Folds) else ():
+            self.hot.use_tally(key, tally)
         self.clamp_by = spec.clamp_by
         self._own_keys = set(keys)
         self.means: tuple[float | None, ...] = ()
@@ -383,7 +415,10 @@ class _RatingResiduals(_Residuals):
         """Like ``fit``, for the first term. Its sums also give the means, which so need no pass of their own."""
         counts = {f"_count_{subset}": sql for subset, sql in enumerate(self.counts())}
         sums = {f"_sum_{subset}": sql for subset, sql in enumerate(self._per_subset("sum(_target)"))}
-        levels = self._aggregate([term], counts | sums | self.bounds(term))
+        if "_left_out" in self.frame.columns and term != self.clamp_by:
+            levels = self._totals_less_own_rows(term)
+        else:
+            levels = self._aggregate([term], counts | sums | self.bounds(term))
         described = levels if catalog is None else levels.join(catalog, term.key, "left")
         stored = _store_levels(described, term, **{name: f"sum({name})" for name in counts | sums})
 
@@ -420,7 +455,18 @@ class _RatingResiduals(_Residuals):
     def cells_of(self, terms: Sequence[Term]) -> _CellResiduals:
         """Roll the residuals up to the combinations of the remaining terms."""
         columns = {"_n": self.fits.pack(self.counts()), "_total": self.fits.pack(self.totals())}
-        return _CellResiduals(materialize(self._aggregate(terms, columns)).frame, self.fits)
+        return _CellResiduals(materialize(self._aggregate(terms, columns)).compact(), self.fits)
+
+    def _totals_less_own_rows(self, term: Term) -> DataFrame:
+        """Each fold's count and sum per level. A rating adds to one narrow cell, however many folds it trains."""
+        cells = self.frame.groupBy(term.key, "_left_out").agg(*named(_n="count(1)", _sum="sum(_target)"))
+        by_fold = "map_from_entries(collect_list(struct(_left_out, struct(_n, _sum))))"
+        levels = cells.groupBy(term.key).agg(*named(_all="struct(sum(_n) AS _n, sum(_sum) AS _sum)", _own=by_fold))
+        columns = {}
+        for fold in range(self.fits.subsets):
+            count, total = (f"_all.{name} - coalesce(_own[{fold}].{name}, 0)" for name in ("_n", "_sum"))
+            columns |= {f"_count_{fold}": count, f"_sum_{fold}": f"if({count} > 0, {total}, NULL)"}
+        return levels.select(term.key, *named(**columns))
 
     def _join_large_tables(self) -> None:
         for term, table in list(self.unjoined.items()):

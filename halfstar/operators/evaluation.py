@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -16,12 +16,13 @@ from halfstar.operators.effects import (
     FIVE_EFFECTS,
     MOVIE_USER,
     EffectModel,
+    Folds,
     ModelSpec,
     fit_effects,
     fitted_rows,
 )
-from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, cross_validation_folds, repeated_holdouts
-from halfstar.runtime.materialize import materialize, parameter_table
+from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, repeated_holdouts, tallied_folds
+from halfstar.runtime.materialize import Measured, materialize, parameter_table
 
 # The validation RMSE that the final model is expected to reach.
 TARGET_RMSE = 0.8649
@@ -94,13 +95,18 @@ def sweep(train: DataFrame, test: DataFrame, methods: Sequence[Method], catalog:
 
 @contextmanager
 def fit_folds(
-    folds: DataFrame, method: Method, catalog: DataFrame | None = None, settings: SplitSettings = DEFAULT_SPLIT
+    folds: DataFrame,
+    method: Method,
+    catalog: DataFrame | None = None,
+    settings: SplitSettings = DEFAULT_SPLIT,
+    tallies: Mapping[str, Measured] | None = None,
 ) -> Iterator[tuple[EffectModel, DataFrame]]:
     """Fit every fold of ``cross_validation_folds``; yield the fits and the prediction of each row by its own fold.
 
-    Within the block, predicting reuses the rows as the fit has partitioned them.
+    Within the block, predicting reuses the rows as the fit has partitioned them. The ``tallies`` of ``tallied_folds``
+    save a pass in search of hot keys.
     """
-    trains = [F.expr(f"fold != {fold} OR NOT held_out") for fold in range(1, settings.folds + 1)]
+    trains = Folds(F.expr("if(held_out, fold - 1, -1)"), settings.folds, tallies or {})
     with fitted_rows(folds, method.spec, method.penalties, catalog, trains, True, folds.columns) as (model, joined):
         yield model, model.predict_joined(joined().withColumn("subset", F.col("fold") - 1))
 
@@ -112,17 +118,22 @@ def cross_validate(
     settings: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Score a method on every ``fold`` at every ``lam``."""
-    return score_folds(cross_validation_folds(rows, settings), method, catalog, settings)
+    folds, tallies = tallied_folds(rows, settings)
+    return score_folds(folds, method, catalog, settings, tallies)
 
 
 def score_folds(
-    folds: DataFrame, method: Method, catalog: DataFrame | None = None, settings: SplitSettings = DEFAULT_SPLIT
+    folds: DataFrame,
+    method: Method,
+    catalog: DataFrame | None = None,
+    settings: SplitSettings = DEFAULT_SPLIT,
+    tallies: Mapping[str, Measured] | None = None,
 ) -> DataFrame:
     """Like ``cross_validate``, for rows that ``cross_validation_folds`` has dealt already."""
     trials = [(fold + 1, penalty) for fold in range(settings.folds) for penalty in method.penalties]
     groups = parameter_table(folds.sparkSession, trials, "fold int, lam double")
-    with fit_folds(folds.drop(settings.id_column), method, catalog, settings) as (model, predictions):
-        scores = materialize(score(predictions.where("held_out"), groups, method.spec.target)).frame
+    with fit_folds(folds.drop(settings.id_column), method, catalog, settings, tallies) as (model, predictions):
+        scores = materialize(score(predictions.where("held_out"), groups, method.spec.target)).compact()
     n_train = F.element_at(F.lit(list(model.sizes)), F.col("fold")).cast("long")
     return scores.select("fold", "lam", n_train.alias("n_train"), "n_test", "n_missing", "rmse")
 

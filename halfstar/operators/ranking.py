@@ -26,12 +26,13 @@ def shuffle_key(id_column: str, seed: int, tag: str) -> Column:
 def number_shuffled(rows: DataFrame, id_column: str, name: str, *, seed: int, tag: str) -> DataFrame:
     """Number the rows from 1 in the order of their ``shuffle_key``.
 
-    The keys are uniform, so equal ranges of them make even partitions without sampling the data.
+    The keys are uniform, so equal ranges of them make even partitions without sampling the data. They are
+    computed again after the shuffle, because they would be most of its bytes.
     """
-    width = shuffle_width(rows.sparkSession)
-    key_range = F.expr(f"int(shiftright(bigint(conv(substring(_key, 1, 6), 16, 10)) * {width}, 24))")
-    ranges = rows.withColumn("_key", shuffle_key(id_column, seed, tag)).repartitionById(width, key_range)
-    return _number_in_place(ranges.sortWithinPartitions("_key", id_column).drop("_key"), name)
+    width, key = shuffle_width(rows.sparkSession), shuffle_key(id_column, seed, tag)
+    key_range = F.shiftright(F.conv(F.substring(key, 1, 6), 16, 10).cast("long") * width, 24).cast("int")
+    keyed = rows.repartitionById(width, key_range).withColumn("_key", key)
+    return _number_in_place(keyed.sortWithinPartitions("_key", id_column).drop("_key"), name)
 
 
 def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str, files: Scratch | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from halfstar.functions.columns import named
 from halfstar.operators.joins import HotKeys, lookup, mark_seen
 from halfstar.operators.ranking import number_shuffled
 from halfstar.operators.sampling import quartile_strata, stratified_draws
-from halfstar.runtime.materialize import materialize, stage
+from halfstar.runtime.materialize import Measured, materialize, stage
 
 # Tags of the three independent random orders that one seed drives.
 VALIDATION_TAG = "holdout"
@@ -57,7 +57,7 @@ def holdout(
     Reading the result hashes every id. A caller that reads it many times, as a fit does, can ``store`` it first.
     """
     sampled = stratified_sample(rows, settings, tag).drop("stratum")
-    return _hold_out(stage(sampled) if store else sampled, {"held_out": "drawn"}, settings.keys)
+    return _hold_out(stage(sampled, route_by="drawn") if store else sampled, {"held_out": "drawn"}, settings.keys)
 
 
 def holdout_with_strata(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
@@ -99,7 +99,22 @@ def assign_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> Da
 
 def cross_validation_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
     """Add ``fold`` and ``held_out``: whether the row's keys all occur in other folds, so that its fold tests it."""
-    return repair_coverage(assign_folds(rows, settings), {"held_out": "fold"}, settings.keys)
+    return tallied_folds(rows, settings)[0]
+
+
+def tallied_folds(rows: DataFrame, settings: SplitSettings = DEFAULT_SPLIT) -> tuple[DataFrame, dict[str, Measured]]:
+    """``cross_validation_folds``, and for each key the rows ``n`` of its values, counted in the same pass."""
+    dealt, labels = assign_folds(rows, settings), {"held_out": "fold"}
+    facts = {"total": f"coalesce(sum(n), 1) / {len(settings.keys)}"}
+    for key in settings.keys:
+        facts[f"confined_{key}"] = f"count_if(_confined_held_out AND `{key}` IS NOT NULL)"
+        facts[f"most_{key}"] = f"coalesce(max(if(`{key}` IS NULL, 0, n)), 0)"
+    census, confined, tallies = materialize(_key_census(dealt, labels, settings.keys), **facts), {}, {}
+    for key in settings.keys:
+        confined[key] = census.where(f"`{key}` IS NOT NULL AND _confined_held_out", census.facts[f"confined_{key}"])
+        sizes = {"total": census.facts["total"], "most": census.facts[f"most_{key}"]}
+        tallies[key] = replace(census, frame=census.frame.where(f"`{key}` IS NOT NULL"), facts=sizes)
+    return _returned_to_training(dealt, labels, confined), tallies
 
 
 def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[str], store: bool = False) -> DataFrame:
@@ -110,22 +125,10 @@ def repair_coverage(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[s
     all rows of one of its keys lie in its own set. This is one pass: a candidate that returns to
     training covers no other. The result is stored if asked, or if reading it would take a shuffle.
     """
-    confined_flags = {
-        f"_confined_{flag}": f"min(int(`{label}`)) = max(int(`{label}`)) AND min(int(`{label}`)) != 0"
-        for flag, label in labels.items()
-    }
-    by_key = rows.groupingSets([[key] for key in keys], *keys).agg(*named(**confined_flags))
-    confined = materialize(by_key.where(" OR ".join(confined_flags)), **{key: f"count(`{key}`)" for key in keys})
-
-    flagged = rows.select("*", *named(**{flag: f"int(`{label}`) != 0" for flag, label in labels.items()}))
-    candidates = flagged.where(" OR ".join(labels))
-    hot = HotKeys(candidates)
-    still_held = {flag: F.expr(f"`{flag}` AND `_confined_{flag}` IS NOT TRUE") for flag in labels}
-    for key in keys:
-        if count := confined.facts[key]:
-            of_key = confined.where(f"`{key}` IS NOT NULL", count).select(f"`{key}`", *confined_flags)
-            candidates = lookup(candidates, of_key, key, hot=hot).withColumns(still_held).drop(*confined_flags)
-    return stage(candidates) if store or not confined.fits_broadcast else candidates
+    any_confined = _key_census(rows, labels, keys).where(" OR ".join(f"_confined_{flag}" for flag in labels))
+    confined = materialize(any_confined.drop("n"), **{key: f"count(`{key}`)" for key in keys})
+    by_key = {key: confined.where(f"`{key}` IS NOT NULL", confined.facts[key]) for key in keys}
+    return _returned_to_training(rows, labels, by_key, store)
 
 
 def mark_covered(candidates: DataFrame, train: DataFrame, keys: Sequence[str] = DEFAULT_SPLIT.keys) -> DataFrame:
@@ -161,3 +164,29 @@ def _hold_out(sampled: DataFrame, labels: Mapping[str, str], keys: Sequence[str]
     """Repair one or more draws. A draw is only a condition on the id, so just the drawn rows are joined and stored."""
     undrawn = sampled.where(f"NOT ({' OR '.join(labels.values())})").withColumns(dict.fromkeys(labels, F.lit(False)))
     return undrawn.unionByName(repair_coverage(sampled, labels, keys, store=True))
+
+
+def _key_census(rows: DataFrame, labels: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    """Every value of every key, with its rows ``n`` and, per label, whether they all lie in one candidate set."""
+    confined = {
+        f"_confined_{flag}": f"min(int(`{label}`)) = max(int(`{label}`)) AND min(int(`{label}`)) != 0"
+        for flag, label in labels.items()
+    }
+    return rows.groupingSets([[key] for key in keys], *keys).agg(*named(n="count(1)", **confined))
+
+
+def _returned_to_training(
+    rows: DataFrame, labels: Mapping[str, str], confined: Mapping[str, Measured], store: bool = False
+) -> DataFrame:
+    """The candidates, flagged as held out unless the value of some key is among its ``confined`` ones."""
+    flagged = rows.select("*", *named(**{flag: f"int(`{label}`) != 0" for flag, label in labels.items()}))
+    candidates, marks = flagged.where(" OR ".join(labels)), [f"_confined_{flag}" for flag in labels]
+    hot = HotKeys(candidates)
+    still_held = {flag: F.expr(f"`{flag}` AND `{mark}` IS NOT TRUE") for flag, mark in zip(labels, marks)}
+    for key, values in confined.items():
+        if values.rows:
+            marked = lookup(candidates, values.select(f"`{key}`", *marks), key, hot=hot)
+            candidates = marked.withColumns(still_held).drop(*marks)
+    if store or not all(values.fits_broadcast for values in confined.values()):
+        return stage(candidates, route_by=list(labels)[-1])
+    return candidates
