@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import cache
+
+import numpy as np
+
+from halfstar.functions.columns import double_sql
 
 HALVINGS = 55
+POLYNOMIAL_DEGREE = 18
 
 
 def critical_value(degrees: float, level: float = 0.95) -> float:
@@ -21,6 +27,21 @@ def critical_value(degrees: float, level: float = 0.95) -> float:
     return high
 
 
+def critical_value_sql(degrees: str, level: float = 0.95) -> str:
+    """SQL for ``critical_value`` at a column of one or more degrees of freedom, to about eleven digits."""
+    place, polynomial = f"(2 / {degrees} - 1)", "0D"
+    for coefficient in reversed(_log_critical_polynomial(level)):
+        polynomial = f"({polynomial} * {place} + {double_sql(coefficient)})"
+    return f"exp{polynomial}"
+
+
+@cache
+def _log_critical_polynomial(level: float) -> np.ndarray:
+    """The logarithm of the critical value is smooth in 1 / degrees, so it is interpolated at Chebyshev's points."""
+    at_place = np.vectorize(lambda place: math.log(critical_value(2 / (float(place) + 1), level)))
+    return np.polynomial.chebyshev.cheb2poly(np.polynomial.chebyshev.chebinterpolate(at_place, POLYNOMIAL_DEGREE))
+
+
 def _share_within(t: float, degrees: float) -> float:
     """P(|T| <= t), by the hypergeometric series of the incomplete beta function, whose terms are all positive."""
     x, a, b = t * t / (degrees + t * t), 0.5, degrees / 2

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double_sql, named
-from halfstar.functions.student import critical_value
+from halfstar.functions.student import critical_value_sql
 from halfstar.operators.joins import lookup
 from halfstar.runtime.materialize import Measured, materialize
 from halfstar.runtime.session import shuffle_width
@@ -50,18 +50,17 @@ def loess(
     steps: int = DEFAULT_STEPS,
     band: Band | None = Band.NORMAL,
     min_points: int = 1,
+    with_level: bool = False,
 ) -> DataFrame:
     """Smooth series that have been aggregated to one point per x, such as a mean per period.
 
     Returns, for each group of ``by`` with at least ``min_points`` points and each ``step``: ``n``,
     its number of points; ``x0``, evenly spaced over its range; and ``fit``, which is null where
     fewer than three points carry weight. Unless ``band`` is None it also returns the standard error
-    ``se``, ``band_low`` and ``band_high``. Student's band is offered for a single series only.
+    ``se``, ``band_low`` and ``band_high``, and if asked the series' mean ``level``.
     """
     if not 0 < span <= 1 or steps < 2:
         raise ValueError("span must be above 0 and at most 1, and steps at least 2")
-    if band is Band.STUDENT and by:
-        raise ValueError("Student's band needs a single series")
     series = ["_series", *by]
     present = points.dropna(subset=[x, y]).select(*by, *named(_series="0", _x=f"double(`{x}`)", _y=f"double(`{y}`)"))
     ordered = materialize(_in_order(present, series, Fraction(str(span))).where(F.col("n") >= min_points))
@@ -75,17 +74,15 @@ def loess(
     neighbours = _weighted_neighbours(_with_neighbourhoods(targets, ordered, series), ordered, series)
     keep_weights = band is Band.STUDENT
     fits = _solve(_weighted_sums(neighbours, targets.columns, keep_weights))
+    if band is Band.STUDENT:
+        fits = materialize(fits.select(*targets.columns, "fit", "c0", "_gain", _residual_row())).compact()
+        fits = fits.drop("_row").unionByName(_squared_products(fits, series), allowMissingColumns=True)
     columns = [*by, "step", "n", "x0", "fit"]
     if band is None:
         return fits.select(*columns)
-    width = Z_95
-    if band is Band.STUDENT:
-        fits = materialize(fits.select(*targets.columns, "fit", "c0", "_gain", _residual_row())).frame
-        degrees = _degrees_of_freedom(fits)
-        width = critical_value(degrees) if degrees else None
-    reach = f"{double_sql(width)} * se"
-    with_errors = _with_standard_errors(fits, series).dropna(subset="step")
-    return with_errors.select(*columns, "se", *named(band_low=f"fit - {reach}", band_high=f"fit + {reach}"))
+    with_errors = _with_standard_errors(fits, series, band).dropna(subset="step")
+    limits = named(band_low="fit - _width * se", band_high="fit + _width * se")
+    return with_errors.select(*columns, "se", *limits, *["level"] * with_level)
 
 
 def _in_order(points: DataFrame, series: list[str], span: Fraction) -> DataFrame:
@@ -161,7 +158,7 @@ def _weighted_sums(neighbours: DataFrame, identity: list[str], keep_weights: boo
         sums |= {f"s{i}{j}": f"sum(w * {basis[i]} * {basis[j]})", f"q{i}{j}": f"sum(w * w * {basis[i]} * {basis[j]})"}
     if keep_weights:
         neighbour = "struct(_position, w, u, v, _x = x0 AS itself)"
-        sums["_neighbours"] = f"collect_list({neighbour}) FILTER (WHERE step IS NULL AND w > 0)"
+        sums["_neighbours"] = f"sort_array(collect_list({neighbour}) FILTER (WHERE step IS NULL))"
     return neighbours.groupBy(*identity, "u0", "v0").agg(*named(**sums))
 
 
@@ -195,24 +192,44 @@ def _solve(sums: DataFrame) -> DataFrame:
 
 
 def _residual_row() -> Column:
-    """A point's sparse row of I - L, the matrix that turns the observations into residuals."""
-    entry = "struct(p._position AS position, int(p.itself) - p.w * (c0 + c1 * p.u + c2 * p.v) AS entry)"
-    return F.expr(f"transform(_neighbours, p -> {entry}) AS _residual_row")
-
-
-def _degrees_of_freedom(fits: DataFrame) -> float | None:
-    """Satterthwaite's trace(M)^2 / trace(M^2) for the band matrix M = (I - L)'(I - L); None without residuals."""
-    entries = fits.selectExpr("_residual_row", "inline(_residual_row) AS (j, a)")
-    products = entries.selectExpr("j", "a", "inline(_residual_row) AS (k, b)").where("j <= k")
-    upper = products.groupBy("j", "k").agg(*named(m="sum(a * b)"))
-    (degrees,) = upper.selectExpr("try_divide(pow(sum(if(j = k, m, 0)), 2), sum(if(j = k, 1, 2) * m * m))").first()
-    return degrees
-
-
-def _with_standard_errors(fits: DataFrame, series: list[str]) -> DataFrame:
-    """Estimate each series' noise from the fits at its own points, where ``c0`` is a point's own coefficient."""
-    whole = Window.partitionBy(*series)
-    residual_squares = F.expr("sum(pow(_observed - fit, 2))").over(whole)
-    degrees_of_freedom = F.expr("sum(if(step IS NULL, 1 - 2 * c0 + _gain, 0))").over(whole)
-    variance = F.when(F.col("_size") >= MIN_NEIGHBOURS_FOR_ERROR, F.try_divide(residual_squares, degrees_of_freedom))
-    return fits.withColumn("se", F.sqrt(variance * F.col("_gain")))
+    """A point's row of the band matrix I - L, which turns the observations into residuals, from its first column."""
+    entries = "transform(_neighbours, p -> int(p.itself) - p.w * (c0 + c1 * p.u + c2 * p.v))"
+    return F.expr(f"struct(x0, get(_neighbours, 0)._position AS start, {entries} AS entries) AS _row")
+
+
+def _squared_products(fits: DataFrame, series: list[str]) -> DataFrame:
+    """Parts ``_squares`` of each series' trace(M^2), for M = (I - L)'(I - L).
+
+    That trace is also the sum of the squared dot products of all rows of I - L. A row spans one neighbourhood, so with
+    tiles of that many columns it overlaps only rows that start in its own tile or in one beside it.
+    """
+    rows = fits.where("step IS NULL").selectExpr(*series, "_size", "_row", "(_row.start - 1) div _size AS _own")
+    copies = rows.selectExpr("*", "explode(array(_own, _own - 1)) AS _tile").where("_tile >= 0")
+    tiles = copies.groupBy(*series, "_size", "_tile").agg(
+        *named(_rows="sort_array(collect_list(_row))", _n_own="int(count_if(_own = _tile))")
+    )
+
+    def total(values: str, term: str) -> str:
+        return f"aggregate(transform({values}, {term}), 0D, (so_far, more) -> so_far + more)"
+
+    product = total("slice(a.entries, b.start - a.start + 1, _size)", "(entry, j) -> entry * b.entries[j]")
+    with_later = total("slice(_rows, i + 1, size(_rows))", f"b -> if(a.x0 = b.x0, 1, 2) * pow({product}, 2)")
+    return tiles.select(*series, *named(_squares=total("slice(_rows, 1, _n_own)", f"(a, i) -> {with_later}")))
+
+
+def _with_standard_errors(fits: DataFrame, series: list[str], band: Band) -> DataFrame:
+    """Estimate each series' noise from the fits at its own points, where ``c0`` is a point's own coefficient.
+
+    Student's t has Satterthwaite's trace(M)^2 / trace(M^2) degrees of freedom.
+    """
+    totals = {
+        "level": "avg(_observed)",
+        "_residual_squares": "sum(pow(_observed - fit, 2))",
+        "_trace": "sum(if(step IS NULL, 1 - 2 * c0 + _gain, 0))",
+        "_squares": "sum(_squares)" if band is Band.STUDENT else "sum(0D)",
+    }
+    summed = fits.withColumns({name: F.expr(sql).over(Window.partitionBy(*series)) for name, sql in totals.items()})
+    variance = f"if(_size >= {MIN_NEIGHBOURS_FOR_ERROR}, try_divide(_residual_squares, _trace), NULL)"
+    errors = named(se=f"sqrt({variance} * _gain)", _degrees="greatest(try_divide(_trace * _trace, _squares), 1)")
+    width = critical_value_sql("_degrees") if band is Band.STUDENT else double_sql(Z_95)
+    return summed.select("*", *errors).select("*", *named(_width=width))

@@ -65,7 +65,7 @@ def release_year_trend(ratings: DataFrame, catalog: DataFrame, support: int = YE
     return means_by_movie_attribute(ratings, catalog, "release_year").where(F.col("n") > support)
 
 
-def smooth_means(trend: DataFrame, over: str, band: Band = Band.NORMAL) -> DataFrame:
+def smooth_means(trend: DataFrame, over: str, band: Band = Band.STUDENT) -> DataFrame:
     """Smooth the ``mean_rating`` of a trend, with a 95% band."""
     return loess(trend, over, "mean_rating", band=band).drop("n")
 

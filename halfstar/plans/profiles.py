@@ -12,7 +12,8 @@ from halfstar.functions.text import genre_names
 from halfstar.operators import profiling
 from halfstar.operators.histograms import histogram
 from halfstar.operators.joins import lookup
-from halfstar.operators.loess import Band, loess
+from halfstar.operators.loess import loess
+from halfstar.operators.shifts import level_shifts
 from halfstar.runtime.materialize import materialize
 from halfstar.sources.tables import read_catalog, read_table, read_valid
 
@@ -27,7 +28,7 @@ def profile_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating over time, smoothed by local regression, with a 95% band from Student's t."""
-    return profiling.smooth_means(profile_time_trend(spark, data_dir), "period_30d", Band.STUDENT)
+    return profiling.smooth_means(profile_time_trend(spark, data_dir), "period_30d")
 
 
 def smooth_trends_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,17 @@ def smooth_trends_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return loess(points, "period_30d", "mean_rating", by=["genres"], band=None, min_points=MIN_SERIES_POINTS)
 
 
+def movie_reception_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which a movie was rated clearly above or below its usual level.
+
+    A movie that was rated in more than 20 periods of 30 days gets a smoothed trend of its mean rating per period. A
+    stretch is a run of the trend's 80 steps whose 95% band excludes the mean of those period means.
+    """
+    points = profiling.group_means(read_valid(spark, data_dir), "movie_id", time_bucket("ts").alias("period_30d"))
+    shifts = level_shifts(points, "period_30d", "mean_rating", ["movie_id"], MIN_SERIES_POINTS)
+    return shifts.withColumnsRenamed({"from_x": "from_period", "to_x": "to_period"})
+
+
 def smooth_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings per 30-day period, smoothed by local regression, with a 95% band."""
     return loess(profiling.time_trend(read_valid(spark, data_dir), support=0), "period_30d", "n").drop("n")
@@ -67,7 +79,7 @@ def profile_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean rating over release years, smoothed by local regression, with a 95% band."""
+    """The mean rating over release years, smoothed by local regression, with a 95% band from Student's t."""
     return profiling.smooth_means(profile_release_year(spark, data_dir), "release_year")
 
 

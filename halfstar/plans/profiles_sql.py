@@ -56,44 +56,67 @@ fits AS (
     FROM coefficients GROUP BY ALL)"""
 
 
-# Student's 97.5% quantile, by Newton's method on Simpson's integral of the density.
-_STUDENT_WIDTH = """(
-    WITH RECURSIVE residual AS (SELECT x0, x, (d = 0)::INTEGER - l AS a FROM coefficients WHERE step IS NULL),
+_NORMAL_WIDTHS = "SELECT series, 1.96 AS width FROM extents"
+
+# Each series' 97.5% quantile of Student's t, by Newton's method on Simpson's integral of the density.
+_STUDENT_WIDTHS = """
+    WITH RECURSIVE residual AS (SELECT series, x0, x, (d = 0)::INTEGER - l AS a FROM coefficients WHERE step IS NULL),
     product AS (
-        SELECT p.x = q.x AS diagonal, sum(p.a * q.a) AS m FROM residual p JOIN residual q USING (x0) GROUP BY p.x, q.x),
-    newton(iteration, df, t) AS (
-        SELECT 0, pow(sum(m) FILTER (diagonal), 2) / nullif(sum(m * m), 0), 1.9::DOUBLE FROM product
+        SELECT series, p.x = q.x AS diagonal, sum(p.a * q.a) AS m
+        FROM residual p JOIN residual q USING (series, x0) GROUP BY series, p.x, q.x),
+    newton(series, iteration, df, t) AS (
+        SELECT series, 0, pow(sum(m) FILTER (diagonal), 2) / nullif(sum(m * m), 0), 1.9::DOUBLE
+        FROM product GROUP BY series
         UNION ALL
-        SELECT iteration + 1, df, t + pow(1 + t * t / df, (df + 1) / 2) * (
+        SELECT series, iteration + 1, df, t + pow(1 + t * t / df, (df + 1) / 2) * (
             0.475 * sqrt(df * pi()) * exp(lgamma(df / 2) - lgamma((df + 1) / 2)) - t / 12000 * list_sum([
                 if(i % 4000 = 0, 1, 2 + i % 2 * 2) * pow(1 + pow(t * i / 4000, 2) / df, -(df + 1) / 2)
                 FOR i IN range(4001)]))
         FROM newton WHERE iteration < 12)
-    SELECT t FROM newton WHERE iteration = 12)"""
+    SELECT series, t AS width FROM newton WHERE iteration = 12"""
 
 
-def _smoothed_with_band(points: str, width: str = "1.96") -> str:
+def _curves(points: str, widths: str) -> str:
+    """Defines ``curves``: the fits at the steps of each series, with their band."""
     return f"""{_local_fits(points)},
 noise AS (
-    SELECT CASE WHEN count(*) >= 17 THEN sum(pow(y0 - fit, 2)) / (count(*) - 2 * sum(own) + sum(gain)) END AS variance
-    FROM fits WHERE step IS NULL),
-band AS (SELECT {width} AS width)
-SELECT step, x0, fit, sqrt(variance * gain) AS se, fit - width * se AS band_low, fit + width * se AS band_high
-FROM fits, noise, band WHERE step IS NOT NULL"""
+    SELECT series,
+           CASE WHEN count(*) >= 17 THEN sum(pow(y0 - fit, 2)) / (count(*) - 2 * sum(own) + sum(gain)) END AS variance
+    FROM fits WHERE step IS NULL GROUP BY series),
+curves AS (
+    SELECT series, step, x0, fit, sqrt(variance * gain) AS se,
+           fit - width * se AS band_low, fit + width * se AS band_high
+    FROM fits JOIN noise USING (series) LEFT JOIN ({widths}) USING (series) WHERE step IS NOT NULL)"""
+
+
+def _smoothed_with_band(points: str, widths: str = _STUDENT_WIDTHS) -> str:
+    return f"{_curves(points, widths)} SELECT * EXCLUDE (series) FROM curves"
 
 
 _MEANS = "count(*) AS n, avg(rating) AS mean_rating"
 
 PROFILE_TIME_TREND = f"SELECT {PERIOD} AS period_30d, {_MEANS} FROM {RATINGS} GROUP BY ALL HAVING n > 20"
 
-SMOOTH_TIME_TREND = _smoothed_with_band(
-    f"SELECT 0, period_30d, mean_rating FROM ({PROFILE_TIME_TREND})", _STUDENT_WIDTH
-)
+SMOOTH_TIME_TREND = _smoothed_with_band(f"SELECT 0, period_30d, mean_rating FROM ({PROFILE_TIME_TREND})")
 
 SMOOTH_TRENDS_BY_GENRES = f"""{_local_fits(f"SELECT genres, {PERIOD}, avg(rating) FROM {facts(RATINGS)} GROUP BY ALL")}
 SELECT series AS genres, step, n, x0, fit FROM fits WHERE step IS NOT NULL AND n > 20"""
 
-SMOOTH_RATING_VOLUME = _smoothed_with_band(f"SELECT 0, {PERIOD}, count(*) FROM {RATINGS} GROUP BY ALL")
+SMOOTH_RATING_VOLUME = _smoothed_with_band(f"SELECT 0, {PERIOD}, count(*) FROM {RATINGS} GROUP BY ALL", _NORMAL_WIDTHS)
+
+_MOVIE_SERIES = f"""
+SELECT movie_id, {PERIOD} AS period, avg(rating) FROM {RATINGS} GROUP BY movie_id, period
+QUALIFY count(*) OVER (PARTITION BY movie_id) > 20"""
+
+MOVIE_RECEPTION_SHIFTS = f"""{_curves(_MOVIE_SERIES, _STUDENT_WIDTHS)},
+sides AS (
+    SELECT *, CASE WHEN band_low - level > 1e-6 THEN 'above' WHEN level - band_high > 1e-6 THEN 'below' END AS side
+    FROM curves JOIN (SELECT series, avg(y) AS level FROM points GROUP BY series) USING (series)),
+changes AS (SELECT *, side IS DISTINCT FROM lag(side) OVER (PARTITION BY series ORDER BY step) AS changed FROM sides),
+runs AS (SELECT *, sum(changed::INTEGER) OVER (PARTITION BY series ORDER BY step) AS run FROM changes)
+SELECT series AS movie_id, min(step) AS first_step, max(step) AS last_step, min(x0) AS from_period,
+       max(x0) AS to_period, side, level, avg(fit) AS mean_fit, avg(band_high - fit) AS mean_margin
+FROM runs WHERE side IS NOT NULL GROUP BY series, run, side, level"""
 
 PROFILE_GENRE_MEANS = f"SELECT genres, {_MEANS} FROM {facts(RATINGS)} GROUP BY ALL HAVING n > 20"
 

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 
 from halfstar.functions.scale import HALF_STAR_EDGES
-from halfstar.functions.student import critical_value
+from halfstar.functions.student import critical_value, critical_value_sql
 from halfstar.operators import profiling
 from halfstar.operators.histograms import fitted_histogram, histogram
 from halfstar.operators.loess import Band, loess
+from halfstar.operators.shifts import level_shifts
+from halfstar.runtime.materialize import stage
 from tests.brute_force import exact_local_fit
-from tests.support import table
+from tests.support import NO_BROADCAST, assert_same_rows, session_settings, table
 
 
 def test_bins_are_right_closed_and_the_first_holds_its_lower_edge(spark):
@@ -96,8 +98,32 @@ def test_a_student_band_matches_dense_matrices(spark, xs):
         assert (row.band_low, row.band_high) == pytest.approx((row.fit - reach, row.fit + reach))
 
 
-def test_a_short_series_has_no_student_band_and_several_series_are_refused(spark):
-    points = spark.range(16).selectExpr("id AS x", "id % 3 AS y", "id % 2 AS series")
+def test_a_short_series_has_no_student_band(spark):
+    points = spark.range(16).selectExpr("id AS x", "id % 3 AS y")
     assert {row.band_low for row in loess(points, "x", "y", band=Band.STUDENT).collect()} == {None}
-    with pytest.raises(ValueError, match="single series"):
-        loess(points, "x", "y", by=["series"], band=Band.STUDENT)
+
+
+def test_critical_values_in_sql_match_the_exact_ones(spark):
+    degrees = [1.0, 1.01, 1.5, 2.0, 3.3, 7.0, 19.9, 120.0, 5_000.0, 1e5]
+    found = table(spark, zip(degrees), "degrees double").selectExpr(critical_value_sql("degrees")).collect()
+    assert [value for (value,) in found] == pytest.approx(list(map(critical_value, degrees)), rel=1e-9)
+
+
+def test_every_series_gets_the_student_band_that_it_has_alone(spark):
+    sizes = {None: 17, "short": 16, "middling": 33, "long": 90}
+    rows = [(name, x * x // 7 + x, x * x % 11 / 2) for name, size in sizes.items() for x in range(size)]
+    points = table(spark, rows, "name string, x long, y double")
+    with session_settings(spark, NO_BROADCAST):
+        together = stage(loess(points, "x", "y", ["name"], steps=6, band=Band.STUDENT))
+    for name in sizes:
+        alone = loess(points.where(points["name"].eqNullSafe(name)), "x", "y", steps=6, band=Band.STUDENT)
+        assert_same_rows(together.where(together["name"].eqNullSafe(name)).drop("name"), alone)
+
+
+def test_a_step_in_a_series_gives_two_shifts_and_a_flat_series_none(spark):
+    rows = [("step", x, 2 + 2 * (x >= 30) + x % 2 / 10) for x in range(60)] + [("flat", x, 0.1) for x in range(60)]
+    shifts = level_shifts(table(spark, rows, "name string, x long, y double"), "x", "y", ["name"])
+    below, above = shifts.orderBy("first_step").collect()
+    assert (below.name, below.side, below.first_step, below.from_x) == ("step", "below", 0, 0)
+    assert (above.name, above.side, above.last_step, above.to_x) == ("step", "above", 79, 59)
+    assert below.to_x < 29.5 < above.from_x and above.level == pytest.approx(3.05)
