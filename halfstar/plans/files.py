@@ -73,5 +73,11 @@ def ingest_landed_ratings(
 def score_with_saved_model(spark: SparkSession, model_dir: str, requests_path: str) -> DataFrame:
     """Predict a Parquet table of ``user_id``, ``movie_id`` and ``ts`` with a stored model."""
     requests = spark.read.parquet(requests_path)
-    predictions = load_model(Store(spark, model_dir)).transform(requests.withColumn(MONTH.key, month_key("ts")))
-    return predictions.select(*requests.columns, "pred")
+    rows = requests.withColumn(MONTH.key, month_key("ts"))
+    return load_model(Store(spark, model_dir)).narrowed_to(rows).transform(rows).select(*requests.columns, "pred")
+
+
+def find_user_rows(spark: SparkSession, store_dir: str, user_id: int, table: str = "ratings") -> DataFrame:
+    """One user's rows in a table that a job has stored. Row groups that lack the user are not read."""
+    rows = Store(spark, store_dir).read(table)
+    return rows.where(rows.user_id == user_id)

@@ -13,15 +13,14 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.scale import is_valid
 from halfstar.operators import profiling
 from halfstar.operators.evaluation import CROSS_VALIDATED, SWEPT_METHODS, Method, mean_over_folds, score_folds, sweep
 from halfstar.operators.moving_grid import MovingGrid, Scores, best_penalty
-from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, cross_validation_folds, nested_split
+from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, cross_validation_folds
 from halfstar.runtime.materialize import parameter_table
 from halfstar.sources.store import Draft, Edition, Store, fingerprint
-from halfstar.sources.tables import model_rows, with_release_year
-from halfstar.study import write_validation
+from halfstar.sources.tables import with_release_year
+from halfstar.study import publish_nested_sets, write_validation
 
 SCORE_SCHEMA = "stage int, lam double, rmse double, is_best boolean"
 # How far a pass over the ratings looks ahead: penalties on the test split, and fits of all folds together.
@@ -46,7 +45,7 @@ class SelfTuningStudy:
     def run(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
         """Return ``rmse`` and ``is_best`` by ``stage`` and ``lam``. Only the last stage reads validation rows."""
         cv_grid = replace(self.grid, reach=self.cv_reach)
-        sets, catalog = self._split(ratings), with_release_year(movies)
+        sets, catalog = publish_nested_sets(self.store.child("sets"), ratings, self.split), with_release_year(movies)
         self._profile(sets)
         inputs = fingerprint(sets, movies)
         tuner = _Tuner(sets.read("train"), sets.read("test"), catalog, self.split)
@@ -67,14 +66,6 @@ class SelfTuningStudy:
             draft.write("scores", reduce(DataFrame.union, stages))
         return draft.read("scores").orderBy("stage", "lam")
 
-    def _split(self, ratings: DataFrame) -> Edition:
-        def build(draft: Draft) -> None:
-            rows = model_rows(ratings.where(is_valid()))
-            sets = nested_split(rows, self.split)
-            draft.write_all(**{name: part.select(rows.columns) for name, part in sets.items()})
-
-        return self.store.child("sets").publish_once(build, fingerprint(ratings, self.split))
-
     def _profile(self, sets: Edition) -> None:
         def build(draft: Draft) -> None:
             draft.write("user_ratings", profiling.user_ratings(sets.read("train"), self.profiled_user))

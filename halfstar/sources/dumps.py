@@ -11,12 +11,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.functions.text import INTEGER_PATTERN, is_padded, parse_integer, split_fixed
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import total_before
+from halfstar.runtime.files import Scratch
 from halfstar.runtime.materialize import materialize, stage
-from halfstar.sources.store import Store
+from halfstar.sources.store import Draft, Store
+from halfstar.sources.tables import RATING_SCHEMA
 
 SEPARATOR = "::"
 LINE_END = "\n"
@@ -33,10 +36,38 @@ RATING_LINE_PATTERN = rf" *(?:{SEPARATOR}|\t) *".join(
 
 @dataclass(frozen=True)
 class Parsed:
-    """Typed rows, and the lines that gave none. Both keep any other columns of the input."""
+    """Every line, marked ``readable`` and with its typed ``fields``, or else unchanged and with a ``reason``.
 
-    accepted: DataFrame
-    rejected: DataFrame
+    Other columns of the input are kept on both sides.
+    """
+
+    rows: DataFrame
+    fields: tuple[str, ...]
+
+    @classmethod
+    def of(cls, lines: DataFrame, readable: Column, fields: dict[str, Column], fault: Column) -> Parsed:
+        """Describe lines by their test, their fields, and the fault of one that fails the test."""
+        tested, broken = lines.withColumns({**fields, "readable": readable}), ~F.col("readable")
+        evidence = {"line": F.when(broken, F.col("line")), "reason": F.when(broken, fault)}
+        return cls(tested.withColumns(evidence), tuple(fields))
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The typed rows."""
+        return self.rows.where("readable").drop("readable", "line", "reason")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The lines that gave none."""
+        return self.rows.where("NOT readable").drop("readable", *self.fields)
+
+    def staged(self, files: Scratch) -> Parsed:
+        """Parse the lines now, so that either side can be read without the dump or the other side."""
+        return Parsed(stage(self.rows, files, route_by="readable"), self.fields)
+
+    def write(self, draft: Draft, name: str, append: bool = False) -> None:
+        """Store the typed rows as the table ``name`` and the others as ``quarantine``, reading each line once."""
+        draft.route(self.rows, "readable", {name: self.accepted.schema, "quarantine": self.rejected.schema}, append)
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -81,32 +112,18 @@ def with_tabs(line: Column | str) -> Column:
 
 def parse_ratings(lines: DataFrame) -> Parsed:
     """Accept the lines that have two ids, a half-star rating and a time, and nothing else."""
-    readable = is_padded("line", RATING_LINE_PATTERN)
-    fields = F.split(with_tabs("line"), "\t").alias("_fields")
-    accepted = (
-        lines.where(readable)
-        .select("*", fields)
-        .selectExpr(
-            "* EXCEPT (line, _fields)",
-            "try_cast(get(_fields, 0) AS long) AS user_id",
-            "try_cast(get(_fields, 1) AS long) AS movie_id",
-            "try_cast(get(_fields, 2) AS double) AS rating",
-            "try_cast(get(_fields, 3) AS long) AS ts",
-        )
-    )
-    rejected = lines.where(~readable).select("*", fields).withColumn("reason", _rating_fault()).drop("_fields")
-    return Parsed(accepted, rejected)
+    parts = F.split(with_tabs("line"), "\t")
+    columns = enumerate(StructType.fromDDL(RATING_SCHEMA))
+    fields = {field.name: F.get(parts, index).try_cast(field.dataType) for index, field in columns}
+    return Parsed.of(lines, is_padded("line", RATING_LINE_PATTERN), fields, _rating_fault(parts))
 
 
 def parse_movies(lines: DataFrame) -> Parsed:
     """Accept the lines that start with an id. Title and genres are kept verbatim, and empty if absent."""
     first, title, genres = split_fixed("line", SEPARATOR, 3)
-    movie_id = parse_integer(first)
-    typed = lines.withColumns({"movie_id": movie_id, "title": title, "genres": genres})
-    reason = F.when(is_padded("line", ""), "blank").otherwise("bad_id")
-    return Parsed(
-        typed.dropna(subset="movie_id").drop("line"), lines.where(movie_id.isNull()).withColumn("reason", reason)
-    )
+    fields = {"movie_id": parse_integer(first), "title": title, "genres": genres}
+    fault = F.when(is_padded("line", ""), "blank").otherwise("bad_id")
+    return Parsed.of(lines, fields["movie_id"].isNotNull(), fields, fault)
 
 
 def latest_movies(movies: DataFrame) -> DataFrame:
@@ -117,18 +134,17 @@ def latest_movies(movies: DataFrame) -> DataFrame:
 
 def load_dump(lines: DataFrame, parse: Callable[[DataFrame], Parsed], store: Store, name: str) -> DataFrame:
     """Publish a dump as the table ``name`` and a ``quarantine`` table, and return the stored rows."""
-    parsed = parse(lines)
     with store.publish() as draft:
-        draft.write_all(**{name: parsed.accepted}, quarantine=parsed.rejected)
+        parse(lines).write(draft, name)
     return draft.read(name)
 
 
-def _rating_fault() -> Column:
+def _rating_fault(parts: Column) -> Column:
     """The first fault of a rating line that is known to have one."""
-    user, movie, rating = (F.get("_fields", index) for index in range(3))
+    user, movie, rating = (F.get(parts, index) for index in range(3))
     return (
         F.when(is_padded("line", ""), "blank")
-        .when(F.size("_fields") != 4, "field_count")
+        .when(F.size(parts) != 4, "field_count")
         .when(~(is_padded(user, INTEGER_PATTERN) & is_padded(movie, INTEGER_PATTERN)), "bad_id")
         .when(~is_padded(rating, DECIMAL_PATTERN), "bad_rating")
         .when(~is_padded(rating, HALF_STAR_PATTERN), "off_scale")

@@ -15,10 +15,11 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.runtime.files import Folder
+from halfstar.runtime.parquet import write_parquet
 from halfstar.runtime.session import run_together, shared_folder
 
 MANIFESTS = "_manifests"
@@ -54,16 +56,20 @@ class Edition:
         """Read a table."""
         if name not in self.tables:
             raise FileNotFoundError(f"no table {name} has been published in {self.folder.path}")
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self.folder.locate, self.parts(name)))
+        return self._read_parts(StructType.fromJson(self.tables[name]["schema"]), self.parts(name))
+
+    def _read_parts(self, schema: StructType, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self.folder.locate, parts))
 
 
 class Draft(Edition):
     """The next edition. It starts with the current tables, and readers cannot see it yet."""
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, and return the stored rows."""
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._store(name, rows)], "levels": [0]}
+    def write(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Replace a table, and return the stored rows. A filter on ``cluster_by`` skips most of them."""
+        self._set(name, rows.schema, [self._store(name, rows, cluster_by)], [0])
         return self.read(name)
 
     def write_all(self, **tables: DataFrame) -> None:
@@ -77,18 +83,33 @@ class Draft(Edition):
         rewritten, grow only with the logarithm of the appends. Each part is sorted by ``cluster_by``, if given,
         so that a filter on that column skips most of it.
         """
-        parts = self.parts(name)
-        levels = self.tables.get(name, {}).get("levels", [0] * len(parts))
+        added = [self._store(name, rows, cluster_by)]
+        self._extend(name, rows.schema, added, cluster_by)
+        return self._read_parts(rows.schema, added)
 
-        def read(some: list[str]) -> DataFrame:
-            return self.spark.read.schema(rows.schema).parquet(*map(self.folder.locate, some))
+    def route(self, rows: DataFrame, flag: str, sides: Mapping[str, StructType], append: bool = False) -> None:
+        """Write two tables in one pass: the first of ``sides`` gets the rows with a true ``flag``, the other the rest.
 
+        Each table has the columns of its schema. It is replaced, unless the rows are to be appended.
+        """
+        folder = f"{'-'.join(sides)}/{uuid.uuid4().hex}"
+        write_parquet(rows, self.folder.claim(folder), route_by=flag)
+        written = self.folder.names(folder)
+        for (name, schema), side in zip(sides.items(), (f"{flag}=true", f"{flag}=false"), strict=True):
+            if not append:
+                self.tables.pop(name, None)
+            self._extend(name, schema, [f"{folder}/{side}"] if side in written else [])
+
+    def _extend(self, name: str, schema: StructType, added: list[str], cluster_by: str | None = None) -> None:
+        parts = self.parts(name)
+        levels = self.tables.get(name, {}).get("levels", [0] * len(parts))
         while len(levels) >= PARTS_PER_MERGE and levels[-PARTS_PER_MERGE] == levels[-1]:
-            merged = self._store(name, read(parts[-PARTS_PER_MERGE:]).hint("rebalance"), cluster_by)
+            merged = self._store(name, self._read_parts(schema, parts[-PARTS_PER_MERGE:]).hint("rebalance"), cluster_by)
             parts, levels = [*parts[:-PARTS_PER_MERGE], merged], [*levels[:-PARTS_PER_MERGE], levels[-1] + 1]
-        added = self._store(name, rows, cluster_by)
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*parts, added], "levels": [*levels, 0]}
-        return read([added])
+        self._set(name, schema, parts + added, levels + [0] * len(added))
+
+    def _set(self, name: str, schema: StructType, parts: list[str], levels: list[int]) -> None:
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": parts, "levels": levels}
 
     def _store(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
@@ -96,7 +117,7 @@ class Draft(Edition):
             # The other columns let one frequent value spread over several tasks.
             order = [cluster_by, *(other for other in rows.columns if other != cluster_by)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(cluster_by)
-        rows.write.parquet(self.folder.claim(part))
+        write_parquet(rows, self.folder.claim(part))
         return part
 
 
@@ -130,7 +151,9 @@ class Store:
         manifest = _manifest_name(number + 1)
         self.folder.create_text(manifest, json.dumps({"tables": draft.tables, "notes": draft.notes}, indent=1))
         logging.getLogger(__name__).info("published %s in %s", sorted(draft.tables), self.folder.path)
-        self._recent.append({manifest, *(part for name in draft.tables for part in draft.parts(name))})
+        parts = [part for name in draft.tables for part in draft.parts(name)]
+        # The two sides of a routed write share a folder, which stays while either is in use.
+        self._recent.append({manifest, *parts, *map(posixpath.dirname, parts)})
         self.folder.release_all_but(set().union(*self._recent))
 
     def publish_once(self, build: Callable[[Draft], None], made_from: str) -> Edition:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from halfstar.functions.calendar import month_key
 from halfstar.functions.scale import is_valid
 from halfstar.functions.text import release_year
+from halfstar.runtime.parquet import write_parquet
 
 RATING_SCHEMA = "user_id long, movie_id long, rating double, ts long"
 LINE_SCHEMA = "line_id long, line string"
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Add a table to a data folder, with its declared schema; fails if the folder has it already."""
-    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet")
+    write_parquet(rows.to(StructType.fromDDL(SCHEMAS[name])), f"{data_dir}/{name}.parquet")
 
 
 def read_valid(spark: SparkSession, data_dir: str, name: str = "ratings") -> DataFrame:

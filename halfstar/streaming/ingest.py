@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.runtime.session import run_together
 from halfstar.sources.dumps import parse_ratings
 from halfstar.sources.store import Draft, Store
 from halfstar.streaming.sinks import publish_batches
@@ -15,11 +14,6 @@ def ingest_rating_lines(lines: DataFrame, store: Store, interval: str | None = N
     """Append every line of a stream, exactly once, to the ``ratings`` table or the ``quarantine`` table."""
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        parsed = parse_ratings(batch)
-        run_together(
-            draft.spark,
-            lambda: draft.append("ratings", parsed.accepted),
-            lambda: draft.append("quarantine", parsed.rejected),
-        )
+        parse_ratings(batch).write(draft, "ratings", append=True)
 
     return publish_batches(lines, store, append, interval)

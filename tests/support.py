@@ -68,6 +68,23 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def metric_of(frame: DataFrame, step: str, metric: str) -> int:
+    """Run a small query, and sum a metric over the steps of its plan whose names start with ``step``."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = frame.select("*")
+        query.collect()
+    nodes, total = [query._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+        total += node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+    return total
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """The rows that a query reads from Parquet files, not counting the row groups and pages that it skips."""
+    return metric_of(frame, "Scan parquet", "numOutputRows")
+
+
 def broadcasts_a_table(plan: str) -> bool:
     """Whether a plan broadcasts anything but lists of hot keys, which are bounded by the number of partitions."""
     return any("Broadcast" in line and "Join" in line and "[_digest#" not in line for line in plan.splitlines())
