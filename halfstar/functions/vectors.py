@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 
-def dot_product(left: str, right: str, length: int) -> str:
-    """SQL for the dot product of the first ``length`` elements of two array columns."""
-    return " + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(length))
+def dot_product(left: str, right: str, length: int, start: int = 0) -> str:
+    """SQL for the dot product of ``length`` elements of two array columns."""
+    return " + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(start, start + length))
 
 
 def vector_sum(column: str, length: int, weight: str | None = None, start: int = 0) -> str:
