@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from halfstar.operators.evaluation import TARGET_RMSE
 from halfstar.operators.profiling import PERIOD_SUPPORT
 from halfstar.sources.store import Draft, Store
 from halfstar.streaming.merging import DEFAULT_MAX_PARTS, MergedTable
-from halfstar.streaming.scoring import predict_batch
+from halfstar.streaming.scoring import predicted_batch
 from halfstar.streaming.sinks import publish_batches
 from halfstar.streaming.sources import first_deliveries
 
@@ -33,8 +35,8 @@ class Monitor:
     contribute: Callable[[DataFrame], DataFrame]
     combine: dict[str, str]
     report: Callable[[DataFrame], DataFrame] | None = None
-    # Whether ``contribute`` may read a batch more than once.
-    rereads: bool = False
+    # Yields a batch with the further columns that ``contribute`` needs. It may read the batch more than once.
+    enrich: Callable[[DataFrame], AbstractContextManager[DataFrame]] | None = None
 
     def start_from(self, history: DataFrame, store: Store) -> None:
         """Take in valid ratings from before the stream, unless that is done."""
@@ -46,7 +48,7 @@ class Monitor:
         self, feed: DataFrame, store: Store, interval: str | None = None, max_delay: str | None = None
     ) -> StreamingQuery:
         """Start or resume the stream."""
-        return publish_batches(first_deliveries(feed, max_delay), store, self._update, interval, self.rereads)
+        return publish_batches(first_deliveries(feed, max_delay), store, self._update, interval, bool(self.enrich))
 
     def compact(self, store: Store) -> None:
         """Store the totals as one row per key, for readers of the plain files. The stream must not be running."""
@@ -65,7 +67,8 @@ class Monitor:
 
     def _update(self, events: DataFrame, draft: Draft) -> None:
         totals = self._totals()
-        totals.add(draft, self.contribute(events))
+        with (self.enrich or nullcontext)(events) as rows:
+            totals.add(draft, self.contribute(rows))
         if self.report:
             draft.write("report", self.report(totals.read(draft)))
 
@@ -108,8 +111,8 @@ def user_bounds() -> Monitor:
 def daily_error(model: EffectModel, target: float = TARGET_RMSE) -> Monitor:
     """A fixed model's RMSE per UTC day over the events that it can predict, and whether it misses the target."""
 
-    def contribute(events: DataFrame) -> DataFrame:
-        return predict_batch(model, events).select(
+    def contribute(predictions: DataFrame) -> DataFrame:
+        return predictions.select(
             utc_date("ts").alias("rating_day"),
             *named(n="1L", n_missing="bigint(pred IS NULL)", squared_error="pow(pred - rating, 2)"),
         )
@@ -119,4 +122,5 @@ def daily_error(model: EffectModel, target: float = TARGET_RMSE) -> Monitor:
         above_target = F.coalesce(rmse > target, F.lit(False))
         return totals.withColumns({"rmse": rmse, "above_target": above_target}).drop("squared_error")
 
-    return Monitor("rating_day", contribute, {"n": "sum", "n_missing": "sum", "squared_error": "sum"}, report, True)
+    sums = dict.fromkeys(("n", "n_missing", "squared_error"), "sum")
+    return Monitor("rating_day", contribute, sums, report, partial(predicted_batch, model))

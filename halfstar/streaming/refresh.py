@@ -6,9 +6,13 @@ A new rating moves the mean, and with it every effect. But each effect is linear
     b_u = (stars - mean * weight) / (n + penalty)     stars = sum(rating - movie's share of stars)
                                                       weight = sum(1 - movie's share of weight)
 
-where a movie's shares are its ``stars`` and ``weight`` over ``n + penalty``. These sums are stored.
-They change only through the movies that a batch names. Who rated a movie how often is stored by
-bucket of movies, so a batch reads just its own movies' buckets, and nothing is refitted.
+where a movie's shares are its ``stars`` and ``weight`` over ``n + penalty``. So sums are stored, and effects are
+derived when they are read.
+
+One rating of a hit movie still changes the sums of everyone who rated it. A batch therefore stores only its own
+``changes``, by movie and user, and touches no other sum. Reading applies them, through the stored raters of just the
+buckets of movies that have changed. The sums are rewritten only once the changes have grown to a share of all ratings,
+so the work per rating stays constant however small the batches are.
 """
 
 from __future__ import annotations
@@ -26,69 +30,77 @@ from halfstar.runtime.materialize import Measured, carry_over
 from halfstar.sources.store import Draft, Edition, Store
 from halfstar.streaming.merging import append_new_events
 
-TRIPLE = (USER.key, MOVIE.key, "rating")
 BUCKET = f"int(pmod(xxhash64({MOVIE.key}), 4096))"
+UNSETTLED_SHARE = 0.2
 
 
 class RefreshedEffects:
-    """The effects in a store. Every update is published whole, and an event counts once however often it comes."""
+    """The effects in a store. Every update is published whole, and an event counts once however often it comes.
+
+    Changes are folded into the sums when they exceed ``unsettled_share`` of all ratings. A lower share makes reading
+    cheaper and updating dearer; the effects are the same.
+    """
 
-    def __init__(self, store: Store, penalty: float = DEFAULT_PENALTY):
+    def __init__(self, store: Store, penalty: float = DEFAULT_PENALTY, unsettled_share: float = UNSETTLED_SHARE):
         if store.current().notes.get("penalty", penalty) != penalty:
             raise ValueError(f"the effects in {store.folder.path} were fitted with another penalty")
         self.store = store
         self.penalty = penalty
+        self.unsettled_share = unsettled_share
 
     def start_from(self, ratings: DataFrame) -> None:
         """Take in the valid rows of a history, unless that is done."""
         if not self.store.current().notes.get("has_history"):
             with self.store.publish(penalty=self.penalty, has_history=True) as draft:
-                self._update(draft, ratings.where(is_valid()).select(*TRIPLE))
+                self._record(draft, ratings.where(is_valid()))
 
     def add(self, events: DataFrame) -> None:
         """Take in the valid events of a batch that have not been taken in before."""
         with self.store.publish(penalty=self.penalty) as draft:
-            valid = events.where(is_valid()).select("event_id", *TRIPLE)
-            self._update(draft, append_new_events(draft, "events", valid))
+            valid = events.where(is_valid()).select("event_id", USER.key, MOVIE.key, "rating")
+            self._record(draft, append_new_events(draft, "events", valid))
+
+    def settle(self) -> None:
+        """Fold all changes into the sums now, as before a time of many reads."""
+        if self.store.current().parts("changes"):
+            with self.store.publish() as draft:
+                self._settle(draft)
 
     def read(self) -> DataFrame:
         """The current effects as ``term`` (``movie`` or ``user``), ``id``, ``n`` and ``effect``."""
         edition = self.store.current()
+        if edition.parts("changes"):
+            sums = _current_sums(edition, self._touched_movies(edition))
+        else:
+            sums = {term: edition.read(term.name) for term in (MOVIE, USER)}
+        mean = edition.notes["total"] / edition.notes["size"] if edition.notes["size"] else None
+        effect = f"(stars - {double_sql(mean)} * weight) / (n + {double_sql(self.penalty)}) AS effect"
         movies, users = (
-            edition.read(term.name).selectExpr(f"'{term.name}' AS term", f"{term.key} AS id", "n", "effect")
-            for term in (MOVIE, USER)
+            rows.selectExpr(f"'{term.name}' AS term", f"{term.key} AS id", "n", effect) for term, rows in sums.items()
         )
         return movies.union(users)
 
-    def _update(self, draft: Draft, added: DataFrame) -> None:
-        touched = self._touched_movies(draft, added)
-        size = draft.notes["size"] = draft.notes.get("size", 0) + (touched.facts["size"] or 0)
-        total = draft.notes["total"] = draft.notes.get("total", 0.0) + (touched.facts["total"] or 0.0)
-        mean = double_sql(total / size if size else None)
-
-        shares = touched.select(MOVIE.key, "star_share", "weight_share", "star_shift", "weight_shift")
-        new = lookup(added, shares, MOVIE.key)
-        by_user = [new.selectExpr(USER.key, "1L", "rating - star_share", "1 - weight_share")]
-        if draft.parts("raters"):
-            affected = lookup(raters_in(draft, touched.facts["buckets"]), shares, MOVIE.key, "inner")
-            by_user.append(affected.selectExpr(USER.key, "0L", "-count * star_shift", "-count * weight_shift"))
-        draft.append("raters", added.groupBy(*named(bucket=BUCKET), MOVIE.key, USER.key).count(), cluster_by="bucket")
-
-        def updated(term: Term, changes: list[DataFrame]) -> DataFrame:
-            stored = [draft.read(term.name).drop("effect")] if draft.parts(term.name) else []
-            rows = reduce(DataFrame.union, stored + changes).toDF(term.key, "n", "stars", "weight")
-            sums = rows.groupBy(term.key).agg(*named(n="sum(n)", stars="sum(stars)", weight="sum(weight)"))
-            return sums.selectExpr("*", f"(stars - {mean} * weight) / (n + {double_sql(self.penalty)}) AS effect")
-
-        by_movie = [touched.frame.selectExpr(MOVIE.key, "added_n", "added_stars", "double(added_n)")]
-        draft.write_all(**{MOVIE.name: updated(MOVIE, by_movie), USER.name: updated(USER, by_user)})
+    def _record(self, draft: Draft, added: DataFrame) -> None:
+        by_pair = added.groupBy(MOVIE.key, USER.key).agg(*named(count="count(1)", stars="sum(rating)"))
+        size, total = draft.append("changes", by_pair).selectExpr("sum(count)", "sum(stars)").first()
+        for note, amount in {"size": size, "total": total, "unsettled": size}.items():
+            draft.notes[note] = draft.notes.get(note, 0) + (amount or 0)
+        if draft.notes["unsettled"] > self.unsettled_share * draft.notes["size"]:
+            self._settle(draft)
+
+    def _settle(self, draft: Draft) -> None:
+        touched = self._touched_movies(draft)
+        draft.write_all(**{term.name: sums for term, sums in _current_sums(draft, touched).items()})
+        raters = draft.read("changes").select(*named(bucket=BUCKET), MOVIE.key, USER.key, "count")
+        draft.append("raters", raters, cluster_by="bucket")
+        del draft.tables["changes"], draft.notes["unsettled"]
         touched.release()
 
-    def _touched_movies(self, draft: Draft, added: DataFrame) -> Measured:
-        """The movies of a batch, with their new shares and how far those shifted."""
-        totals = added.groupBy(MOVIE.key).agg(*named(added_n="count(1)", added_stars="sum(rating)"))
-        if draft.parts(MOVIE.name):
-            known = totals.join(draft.read(MOVIE.name), MOVIE.key, "left").fillna(0, ["n", "stars"])
+    def _touched_movies(self, edition: Edition) -> Measured:
+        """The movies that have changes, with their new shares and how far those shifted."""
+        totals = edition.read("changes").groupBy(MOVIE.key).agg(*named(added_n="sum(count)", added_stars="sum(stars)"))
+        if edition.parts(MOVIE.name):
+            known = totals.join(edition.read(MOVIE.name), MOVIE.key, "left").fillna(0, ["n", "stars"])
         else:
             known = totals.selectExpr("*", "0L AS n", "0D AS stars")
         before = f"(n + {double_sql(self.penalty)})"
@@ -101,10 +113,28 @@ class RefreshedEffects:
             f"star_share - if(n = 0, 0, stars / {before}) AS star_shift",
             f"weight_share - if(n = 0, 0, n / {before}) AS weight_shift",
         )
-        buckets = f"array_join(collect_set(string({BUCKET})), ' ')"
-        return carry_over(shares, size="sum(added_n)", total="sum(added_stars)", buckets=buckets)
+        return carry_over(shares, buckets=f"array_join(collect_set(string({BUCKET})), ' ')")
 
 
 def raters_in(edition: Edition, buckets: str) -> DataFrame:
-    """The stored ``count`` of each movie and user in the buckets named, separated by spaces."""
+    """The settled ``count`` of each movie and user in the buckets named, separated by spaces."""
     return edition.read("raters").where(F.col("bucket").isin(list(map(int, buckets.split()))))
+
+
+def _current_sums(edition: Edition, touched: Measured) -> dict[Term, DataFrame]:
+    """The settled sums of all movies and users, with the changes applied."""
+    shares = touched.select(MOVIE.key, "star_share", "weight_share", "star_shift", "weight_shift")
+    new = lookup(edition.read("changes"), shares, MOVIE.key)
+    by_user = [new.selectExpr(USER.key, "count", "stars - count * star_share", "count * (1 - weight_share)")]
+    if edition.parts("raters"):
+        affected = lookup(raters_in(edition, touched.facts["buckets"]), shares, MOVIE.key, "inner")
+        by_user.append(affected.selectExpr(USER.key, "0L", "-count * star_shift", "-count * weight_shift"))
+    by_movie = [touched.frame.selectExpr(MOVIE.key, "added_n", "added_stars", "double(added_n)")]
+
+    def summed(term: Term, changes: list[DataFrame]) -> DataFrame:
+        columns = (term.key, "n", "stars", "weight")
+        settled = [edition.read(term.name).select(*columns)] if edition.parts(term.name) else []
+        rows = reduce(DataFrame.union, settled + changes).toDF(*columns)
+        return rows.groupBy(term.key).agg(*named(n="sum(n)", stars="sum(stars)", weight="sum(weight)"))
+
+    return {MOVIE: summed(MOVIE, by_movie), USER: summed(USER, by_user)}

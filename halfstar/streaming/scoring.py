@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +15,19 @@ from halfstar.streaming.sinks import publish_batches
 from halfstar.streaming.sources import first_deliveries
 
 
-def predict_batch(model: EffectModel, events: DataFrame) -> DataFrame:
-    """Predict a micro-batch. It should be cached, as a lookup in a large model samples it first."""
-    return model.transform(events.withColumn(MONTH.key, month_key("ts")))
+@contextmanager
+def predicted_batch(model: EffectModel, events: DataFrame) -> Iterator[DataFrame]:
+    """Yield the predictions of a micro-batch, made from only the part of the model that its keys need.
+
+    The batch should be cached, as it is read once more for every table that is too large to broadcast.
+    """
+    rows = events.withColumn(MONTH.key, month_key("ts"))
+    needed = model.narrowed_to(rows)
+    try:
+        yield needed.transform(rows)
+    finally:
+        for table in needed.tables.values():
+            table.release()
 
 
 def score_feed(
@@ -23,6 +36,7 @@ def score_feed(
     """Append every valid event, once, to the ``scored`` table with its ``pred``, which may be null."""
 
     def append(events: DataFrame, draft: Draft) -> None:
-        draft.append("scored", predict_batch(model, events).select("event_id", "user_id", "movie_id", "rating", "pred"))
+        with predicted_batch(model, events) as predictions:
+            draft.append("scored", predictions.select("event_id", "user_id", "movie_id", "rating", "pred"))
 
     return publish_batches(first_deliveries(feed, max_delay), store, append, interval, cached=True)
