@@ -6,6 +6,7 @@ the same output folder resumes. To follow a live folder, use ``halfstar.streamin
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,8 @@ from halfstar.operators.effects import CLAMPED, DEFAULT_PENALTY, MOVIE_USER, Eff
 from halfstar.operators.joins import rows_absent_from
 from halfstar.operators.promotion import compare_models
 from halfstar.plans.models import fit_history
-from halfstar.runtime.materialize import carry_over
 from halfstar.runtime.session import run_together
-from halfstar.sources.models import has_model, load_model, put_in_use, save_model
+from halfstar.sources.models import folder_in_use, has_model, load_model, put_in_use, save_model, write_model
 from halfstar.sources.store import Store, fingerprint
 from halfstar.sources.tables import model_rows, read_catalog, read_table, read_valid
 from halfstar.streaming import monitors
@@ -28,6 +28,8 @@ from halfstar.streaming.refresh import RefreshedEffects
 from halfstar.streaming.scoring import score_feed
 from halfstar.streaming.sources import DEFAULT_BATCHES, RATING_FEED, TEXT_LINES
 
+TRAINING_ROWS = "training_rows"
+
 
 def upsert_latest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
@@ -59,35 +61,37 @@ def refresh_effects(
 def retrain_and_promote_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
-    """Retrain the final model with the feed added, and put it in use only if it beats the model of the history.
+    """Retrain the final model with the feed added, and put it in use only if it beats the model in use so far.
 
-    Both are scored on the held-back ratings that equal no training row. The comparison and the choice are published
-    in one step, and from then on loading a model from the output folder gives the winner. A model's subfolder is named
+    An output folder without a model first gets one of the history. Both are scored on the held-back ratings that equal
+    no training row of either, so each model is stored with its rows. The comparison and the choice are published in
+    one step, and from then on loading a model from the output folder gives the winner. A model's subfolder is named
     after its inputs, so a rerun fits only what has changed and never touches the model in use.
     """
     store, history = Store(spark, output_dir), read_valid(spark, data_dir).select(*RATING_FIELDS)
-    events = carry_over(read_valid(spark, data_dir, "rating_feed").select("event_id", *RATING_FIELDS).distinct())
-    everything = history.union(events.frame.drop("event_id"))
+    events = read_valid(spark, data_dir, "rating_feed").select("event_id", *RATING_FIELDS).distinct().drop("event_id")
 
     def saved(name: str, rows: DataFrame, *tables: str) -> str:
         subfolder = f"{name}/{fingerprint(penalty, *(read_table(spark, data_dir, table) for table in tables))}"
         if not has_model(store.child(subfolder)):
-            model = fit_effects(model_rows(rows), CLAMPED, penalty, catalog=read_catalog(spark, data_dir))
-            save_model(model, store.child(subfolder))
+            with store.child(subfolder).publish() as draft:
+                trained_on = model_rows(draft.write(TRAINING_ROWS, rows))
+                write_model(fit_effects(trained_on, CLAMPED, penalty, catalog=read_catalog(spark, data_dir)), draft)
         return subfolder
 
-    current, retrained, test = run_together(
+    current, retrained = run_together(
         spark,
-        lambda: saved("current", history, "ratings", "movies"),
-        lambda: saved("retrained", everything, "ratings", "movies", "rating_feed"),
-        lambda: rows_absent_from(read_valid(spark, data_dir, "probe_ratings"), everything, RATING_FIELDS),
+        lambda: folder_in_use(store) if has_model(store) else saved("current", history, "ratings", "movies"),
+        lambda: saved("retrained", history.union(events), "ratings", "movies", "rating_feed"),
     )
     subfolders = {"current": current, "retrained": retrained}
+    editions = [store.child(subfolder).current() for subfolder in sorted({current, retrained})]
+    seen = reduce(DataFrame.union, [one.read(TRAINING_ROWS) for one in editions if one.parts(TRAINING_ROWS)])
+    test = rows_absent_from(read_valid(spark, data_dir, "probe_ratings"), seen, RATING_FIELDS)
     models = {name: load_model(store.child(subfolder)) for name, subfolder in subfolders.items()}
     with store.publish(compared=subfolders) as draft:
         comparison = draft.write("comparison", compare_models(models, model_rows(test)))
         put_in_use(subfolders[comparison.where("in_use").first().model], draft)
-    events.release()
     return comparison
 
 
