@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.calendar import calendar_month, time_bucket
 from halfstar.functions.text import release_year, title_name
 from halfstar.operators.profiling import rated_movies
+from halfstar.operators.effects import DEFAULT_PENALTY
+from halfstar.operators.history import replay_predictions
+from halfstar.sources.store import Store
 from halfstar.sources.tables import read_catalog, read_table, read_valid
 
 PREVIEW_ROWS = 6
@@ -45,6 +48,17 @@ def release_years_preview(spark: SparkSession, data_dir: str, rows: int = PREVIE
     return years.select("movie_id", "release_year").orderBy("movie_id").limit(rows)
 
 
+def point_in_time_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Predict every rating from strictly earlier ones, and store that as features which leak nothing of the future."""
+    replayed = replay_predictions(read_valid(spark, data_dir), penalty)
+    features = replayed.select("rating_id", "n_movie", "n_user", "mu", "movie_pred", "raw_pred", "pred")
+    with Store(spark, output_dir).publish(penalty=penalty) as draft:
+        draft.write("features", features)
+    return draft.read("features")
+
+
 def _split_titles(movies: DataFrame) -> DataFrame:
     return movies.select(
         "movie_id", "title", title_name("title").alias("title_name"), release_year("title").alias("release_year")
