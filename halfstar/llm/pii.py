@@ -1,8 +1,8 @@
 """Find and redact personal data, learning from the corpus where identifiers tend to stand.
 
 Validated e-mail and IP addresses, card numbers and phone numbers are the seeds. A pattern of context words is trusted
-if most of the distinct values found in it are known to be personal, and the other values in it then become known
-too. This is the bootstrapping of Agichtein and Gravano, "Snowball" (2000), run on a pattern-instance graph in Spark.
+if most of what fills its slot is known to be personal, and the other values in it then become known too.
+This is the bootstrapping of Agichtein and Gravano, "Snowball" (2000), run on a pattern-instance graph in Spark.
 """
 
 from __future__ import annotations
@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import named
 from halfstar.llm.batches import in_small_batches, map_rows
 from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
-from halfstar.llm.pii_mentions import BASE_KINDS, DISCOVERED_KIND, context_patterns, mentions, plain_tokens
+from halfstar.llm.pii_mentions import (
+    BASE_KINDS,
+    DISCOVERED_KIND,
+    MIN_NUMBER_DIGITS,
+    context_patterns,
+    context_tokens,
+    mentions,
+    plain_tokens,
+)
+from halfstar.llm.pii_patterns import slot_purities
+from halfstar.llm.splices import spliced
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.runtime.materialize import Measured, carry_over, materialize, stage
 
@@ -27,16 +37,22 @@ MENTION_SCHEMA = "doc_id long, text_hash long, kind string, start int, end int,
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted. Discovery goes on until a generation adds nothing.
-
-    A pattern's confidence is the summed confidence of its distinct values over their number plus one, and its
-    support is the number of known ones. A seed has confidence 1, and a discovery that of its best pattern.
-    ``generations``, if set, is a safety limit: a discovery more steps than that from a seed is an error.
+    """When a pattern is trusted and a value believed. Discovery goes on until a generation adds nothing.
+
+    A pattern's confidence is the summed confidence of its distinct values over their number plus one or, if that is
+    less, the mean confidence of all that fills its slot anywhere. Its support is the number of known values.
+    A value is discovered once ``min_share`` of its distinct contexts match a trusted pattern, and gets the confidence
+    of the best; a seed has 1. A discovery of fewer than ``min_length`` characters may be a mere word elsewhere, so it
+    counts only in those contexts. Bare numbers need ``min_number_digits``. ``generations``, if set, is a safety limit:
+    a discovery more steps than that from a seed is an error.
     """
 
     min_confidence: float = 0.6
     min_support: int = 3
     generations: int | None = None
+    min_share: float = 0.25
+    min_length: int = 6
+    min_number_digits: int = MIN_NUMBER_DIGITS
 
 
 @dataclass(frozen=True)
@@ -55,25 +71,31 @@ def find_personal_data(
     """All base entities, and the identifiers discovered from them. ``seeds`` may add known ones, as column ``value``.
 
     Offsets count code points, and the end is exclusive. A value counts once per pattern, so copies of a document add
-    no evidence, and a discovered value is found wherever it stands, also in a context that says nothing.
+    no support. A discovered value, unless it is short, is found wherever it stands, also in a context that says
+    nothing. Every text is read twice, in linear time, and a very long one is held as a list of its words.
 
     A token is ASCII letters and digits, in groups joined by one of ``._/-`` or by a space between digits. Patterns
-    discover the tokens that mix letters and digits, and numbers of six digits or more. A seed may be any token.
+    discover the tokens that mix letters and digits, and long numbers. A seed may be any token.
     """
     if settings.generations is not None and settings.generations < 1:
         raise ValueError("bootstrapping needs at least one generation")
-    instance = named(instance="xxhash64(lower(value))")
+    instance, digits = named(instance="xxhash64(lower(value))"), settings.min_number_digits
     texts = fields.select(docs)
-    candidates = map_rows(texts, _mentions, MENTION_SCHEMA).select("*", *instance)
+    candidates = map_rows(texts, _mentions, MENTION_SCHEMA, min_number_digits=digits).select("*", *instance)
     if seeds is not None:
-        plain = map_rows(texts, _plain_tokens, MENTION_SCHEMA).select("*", *instance)
+        plain = map_rows(texts, _plain_tokens, MENTION_SCHEMA, min_number_digits=digits).select("*", *instance)
         given = materialize(seeds.select(*instance).distinct())
         candidates = candidates.union(lookup(plain, given, "instance", "left_semi"))
     found = stage(candidates.drop("value"))
     certain = found.where(F.col("kind") != DISCOVERED_KIND).select("instance")
     certain = certain if seeds is None else certain.union(seeds.select(*instance))
-    known, patterns = _bootstrap(found.select("instance", F.explode("patterns").alias("pattern")), certain, settings)
-    return Findings(lookup(found.drop("patterns"), known, "instance", "inner").drop("instance").distinct(), patterns)
+    known, trusted = _bootstrap(_graph(found, texts, settings), certain, settings)
+
+    personal = lookup(found, known, "instance", "inner").drop("instance")
+    needs_context = F.expr(f"generation > 0 AND end - start < {settings.min_length}")
+    in_patterns = personal.where(needs_context).withColumn("pattern", F.explode("patterns"))
+    vouched = lookup(in_patterns, trusted, "pattern", "left_semi").drop("pattern")
+    return Findings(personal.where(~needs_context).unionByName(vouched).drop("patterns").distinct(), trusted.frame)
 
 
 def with_personal_spans(docs: DataFrame, findings: Findings, fields: Fields = Fields()) -> DataFrame:
@@ -97,47 +119,62 @@ def redact(docs: DataFrame, findings: Findings, fields: Fields = Fields()) -> Da
     earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", F.desc("end"), "kind")
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     cuts = findings.mentions.withColumn("reach", F.coalesce(reach, F.lit(0))).where("end > reach")
-    listed = named(cuts="sort_array(collect_list(struct(start, end, reach, kind)))")
+    listed = named(cuts="sort_array(collect_list(struct(start, end, '[' || upper(kind) || ']' AS insert)))")
     joined = fields.join(docs, materialize(cuts.groupBy(*DOCUMENT_KEY).agg(*listed)), "left")
-    marked = "cut -> substring(original, cut.reach + 1, cut.start - cut.reach) || '[' || upper(cut.kind) || ']'"
-    rewritten = f"array_join(transform(cuts, {marked}), '') || substring(original, element_at(cuts, -1).end + 1)"
-    texts = joined.withColumn("original", F.col("row").getField(fields.text))
-    text = F.expr(f"if(cuts IS NULL, original, {rewritten})")
-    return restore_row(texts.select(F.col("row").withField(f"`{fields.text}`", text).alias("row")))
+    text = spliced(joined, F.col("row").getField(fields.text), "cuts")
+    return restore_row(joined.select(F.col("row").withField(f"`{fields.text}`", text).alias("row")))
 
 
-def _mentions(texts: Iterable[tuple]) -> Iterator[tuple]:
+def _mentions(texts: Iterable[tuple], min_number_digits: int) -> Iterator[tuple]:
     for doc_id, text_hash, text in texts:
-        for kind, start, end in mentions(text):
-            yield doc_id, text_hash, kind, start, end, text[start:end], context_patterns(text, start, end)
+        if found := mentions(text, min_number_digits):
+            tokens, ranges = context_tokens(text, found)
+            for (kind, start, end), filled in zip(found, ranges):
+                yield doc_id, text_hash, kind, start, end, text[start:end], context_patterns(tokens, *filled)
 
 
-def _plain_tokens(texts: Iterable[tuple]) -> Iterator[tuple]:
+def _plain_tokens(texts: Iterable[tuple], min_number_digits: int) -> Iterator[tuple]:
     """They stand in no pattern: only the known ones are kept, which would overstate its confidence."""
     for doc_id, text_hash, text in texts:
-        for kind, start, end in plain_tokens(text):
+        for kind, start, end in plain_tokens(text, min_number_digits):
             yield doc_id, text_hash, kind, start, end, text[start:end], []
 
 
-def _bootstrap(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple[Measured, DataFrame]:
+def _graph(found: DataFrame, texts: DataFrame, settings: Bootstrap) -> Measured:
+    """An edge for each ``context`` of an ``instance`` and each ``pattern`` in it that could come to be trusted."""
+    occurrences = found.select("instance", F.xxhash64("patterns").alias("context"), "patterns")
+    n_contexts = carry_over(occurrences.groupBy("instance").agg(*named(n_contexts="count(DISTINCT context)")))
+    by_pattern = occurrences.withColumn("pattern", F.explode("patterns"))
+    edges = carry_over(by_pattern.groupBy("pattern", "instance", "context").count())
+    sizes = edges.frame.groupBy("pattern").agg(*named(n_mentions="sum(count)", n_values="count(DISTINCT instance)"))
+    purities = slot_purities(sizes.where(F.col("n_values") >= settings.min_support), texts, settings.min_number_digits)
+    promising = purities.view(purities.frame.where(F.col("purity") >= settings.min_confidence))
+    kept = lookup(edges.frame, promising, "pattern", "inner")
+    return carry_over(lookup(kept, n_contexts, "instance"), n_contexts, edges, purities)
+
+
+def _bootstrap(graph: Measured, seeds: DataFrame, settings: Bootstrap) -> tuple[Measured, Measured]:
     """Score patterns from instances and instances from patterns in turn. Returns the known and the trusted."""
-    graph = carry_over(occurrences.distinct())
-    hot = HotKeys(graph.frame)
+    pairs = carry_over(graph.frame.groupBy("pattern", "purity", "instance").agg(*named(n="sum(count)")))
+    hot_pairs, hot_edges = HotKeys(pairs.frame), HotKeys(graph.frame)
     known = carry_over(seeds.distinct().select("instance", *named(confidence="1D", generation="0")))
-    scores = named(confidence="sum(confidence) / (count(1) + 1)", support="count(confidence)")
+    by_value, by_occurrence = "sum(confidence) / (count(1) + 1)", "max(purity) * sum(n * confidence) / sum(n)"
+    scores = named(confidence=f"least(double({by_value}), {by_occurrence})", support="count(confidence)")
     # Summing in decimal makes a confidence independent of the order of the rows.
     exact = ("instance", "CAST(confidence AS decimal(10, 9)) AS confidence")
     is_trusted = (F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support)
+    standing = dict(confidence="max(confidence)", share="count(DISTINCT context) / max(n_contexts)")
     for generation in count(1):
-        scored = lookup(graph.frame, known.select(*exact), "instance", hot=hot).groupBy("pattern").agg(*scores)
-        trusted = materialize(scored.withColumn("confidence", F.col("confidence").cast("double")).where(is_trusted))
-        reached = lookup(graph.frame, trusted, "pattern", "inner", hot=hot).groupBy("instance")
-        best = reached.agg(*named(confidence="max(confidence)", generation=str(generation)))
-        before, known = known, carry_over(known.frame.unionByName(best.join(known.frame, "instance", "left_anti")))
-        before.release()
+        scored = lookup(pairs.frame, known.select(*exact), "instance", hot=hot_pairs).groupBy("pattern").agg(*scores)
+        trusted = materialize(scored.where(is_trusted))
+        reached = lookup(graph.frame, trusted, "pattern", "inner", hot=hot_edges).groupBy("instance")
+        believed = reached.agg(*named(**standing, generation=str(generation))).where(f"share >= {settings.min_share}")
+        added = believed.drop("share").join(known.frame, "instance", "left_anti")
+        before, known = known, carry_over(known.frame.unionByName(added), known)
         if known.rows == before.rows:
             break
         if settings.generations is not None and generation > settings.generations:
             raise RuntimeError(f"identifiers are still being discovered after {settings.generations} generations")
     graph.release()
-    return known, trusted.frame
+    pairs.release()
+    return known, trusted

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from string import ascii_letters, digits
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -17,30 +18,31 @@ CARD_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Letters and digits in groups, such as a word, a user name, or an account, passport or customer number.
 TOKEN = re.compile(r"(?<!\w)[A-Za-z0-9]+(?:(?:[._/-]|(?<=[0-9]) (?=[0-9]))[A-Za-z0-9]+)*")
-# A known value is redacted wherever it stands, and a shorter number is also a count, a price or a year.
+# A shorter number is more likely a count, a price or a year.
 MIN_NUMBER_DIGITS = 6
 ANY_LETTER = re.compile("[A-Za-z]")
+ANY_DIGIT = re.compile("[0-9]")
 ANY_SIGN = re.compile("[0-9@]")
 
-CONTEXT_CHARACTERS = 48
+SLOT = "<>"
 CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 # A pattern is so many tokens before a mention and so many after it.
 CONTEXT_SHAPES = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
-DIGITS_ALIKE = str.maketrans(digits, "0" * len(digits))
 
 
-def mentions(text: str) -> list[tuple[str, int, int]]:
+def mentions(text: str, min_number_digits: int = MIN_NUMBER_DIGITS) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the base entities, and of the codes outside them that might be identifiers."""
     if not ANY_SIGN.search(text):
         return []
     found = list(base_entities(text))
     tokens = (token for token in TOKEN.finditer(text) if not token[0].isalpha())
-    return found + _outside(found, (token.span() for token in tokens if _is_code(token[0])), len(text))
+    codes = (token.span() for token in tokens if _is_code(token[0], min_number_digits))
+    return found + _outside(found, codes, len(text))
 
 
-def plain_tokens(text: str) -> list[tuple[str, int, int]]:
+def plain_tokens(text: str, min_number_digits: int = MIN_NUMBER_DIGITS) -> list[tuple[str, int, int]]:
     """Like ``mentions``, for the words and short numbers that it leaves out. They are identifiers only as seeds."""
-    spans = (token.span() for token in TOKEN.finditer(text) if not _is_code(token[0]))
+    spans = (token.span() for token in TOKEN.finditer(text) if not _is_code(token[0], min_number_digits))
     return _outside(base_entities(text), spans, len(text))
 
 
@@ -59,12 +61,19 @@ def base_entities(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if passes(match[0]))
 
 
-def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns that a mention stands in, such as ``reach me at <>``, in lower case with digits alike."""
-    sides = (text[max(start - CONTEXT_CHARACTERS, 0) : start], text[end : end + CONTEXT_CHARACTERS])
-    before, after = (CONTEXT_TOKEN.findall(side.lower().translate(DIGITS_ALIKE)) for side in sides)
-    shapes = ((left, right) for left, right in CONTEXT_SHAPES if left <= len(before) and right <= len(after))
-    return [" ".join([*before[len(before) - left :], "<>", *after[:right]]) for left, right in shapes]
+def context_tokens(text: str, found: Sequence[tuple[str, int, int]]) -> tuple[list[str], list[tuple[int, int]]]:
+    """A text's words and marks, in lower case and with all digits alike, and the range of them in each mention."""
+    tokens, before = [], {0: 0}
+    for start, end in pairwise(sorted({0, len(text), *(bound for _, *span in found for bound in span)})):
+        tokens += CONTEXT_TOKEN.findall(ANY_DIGIT.sub("0", text[start:end].lower()))
+        before[end] = len(tokens)
+    return tokens, [(before[start], before[end]) for _, start, end in found]
+
+
+def context_patterns(tokens: Sequence[str], first: int, end: int) -> list[str]:
+    """The lexical patterns, such as ``reach me at <>``, whose slot a range of ``context_tokens`` fills."""
+    shapes = ((left, right) for left, right in CONTEXT_SHAPES if left <= first and end + right <= len(tokens))
+    return [" ".join([*tokens[first - left : first], SLOT, *tokens[end : end + right]]) for left, right in shapes]
 
 
 def _outside(entities: Iterable[tuple], spans: Iterable[tuple[int, int]], length: int) -> list[tuple[str, int, int]]:
@@ -74,8 +83,8 @@ def _outside(entities: Iterable[tuple], spans: Iterable[tuple[int, int]], length
     return [(DISCOVERED_KIND, start, end) for start, end in spans if 1 not in taken[start:end]]
 
 
-def _is_code(token: str) -> bool:
-    return len(_digits(token)) >= (1 if ANY_LETTER.search(token) else MIN_NUMBER_DIGITS)
+def _is_code(token: str, min_number_digits: int) -> bool:
+    return len(_digits(token)) >= (1 if ANY_LETTER.search(token) else min_number_digits)
 
 
 def _digits(text: str) -> list[int]:

@@ -1,16 +1,18 @@
 """Base entities follow their patterns exactly, and contexts reveal more. All personal data here is made up."""
 
 import hashlib
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm.pii import Bootstrap, find_personal_data, redact, with_personal_spans
-from halfstar.llm.pii_mentions import BASE_KINDS, base_entities, mentions
+from halfstar.llm.pii_mentions import BASE_KINDS, CONTEXT_SHAPES, base_entities, mentions
 from halfstar.llm.queries import personal_data
-from tests.llm.made_up_corpus import as_bag, documents, odd_documents, stored_rows
+from tests.llm.made_up_corpus import as_bag, documents, odd_documents, prose, stored_rows
 from tests.support import NO_BROADCAST, data_set, session_settings, table
 
 PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "é", "0", "25", "256", "1.1", "b.c", "4111 1111 ", "1111", "+1 555"]
@@ -89,6 +91,76 @@ def test_identifiers_are_discovered_generation_by_generation(spark):
     assert {"reach me at <>", "member number : <>"} <= trusted and "part no <>" not in trusted
 
 
+def labelled_corpus(n_texts):
+    """Prose with addresses, identifiers and harmless codes, in and out of telling contexts; and the identifiers."""
+    rng, texts, identifiers = random.Random(5), [], [f"kx{n * 7919 + 10_000}" for n in range(n_texts // 20)]
+    harmless = ["1990s", "mp3", "5pm", "covid19", "h264", "win32api"]
+    for n in range(n_texts):
+        words, cue = prose(n, 30).split(), rng.choice(["reach me at", "my login is"])
+        value = rng.choices([f"user{n}@example.com", rng.choice(identifiers), "5pm", "home"], [80, 16, 1, 3])[0]
+        for addition in (f"the other{n}@example.com", f"the {rng.choice(harmless)}", f"{cue} {value}"):
+            words.insert(rng.randrange(len(words)), addition)
+        texts.append(" ".join(words + [rng.choice(identifiers)] * (n % 15 == 0)))
+    return list(enumerate(texts)), identifiers
+
+
+def plain_bootstrap(rows, limits):
+    """The generation of every known value, for texts in which all words and values stand between spaces."""
+    fillers, contexts = defaultdict(list), defaultdict(set)
+    for words in (text.split() for _, text in rows):
+        for at, word in enumerate(words):
+            fitting = [(left, right) for left, right in CONTEXT_SHAPES if left <= at < len(words) - right]
+            patterns = tuple((*words[at - left : at], None, *words[at + 1 : at + 1 + right]) for left, right in fitting)
+            contexts[word].add(patterns)
+            for pattern in patterns:
+                fillers[pattern].append(word)
+    known = {word: (1, 0) for word in contexts if "@" in word}
+    for generation in range(1, len(contexts)):
+        trusted = {}
+        for pattern, words in fillers.items():
+            codes = [word for word in words if not word.isalpha()]
+            vouching = [known[code][0] for code in set(codes) if code in known]
+            overall = sum(known[word][0] for word in words if word in known) / len(words)
+            confidence = min(sum(vouching) / (len(set(codes)) + 1), overall)
+            if confidence >= limits.min_confidence and len(vouching) >= limits.min_support:
+                trusted[pattern] = confidence
+        for word in [word for word in contexts if not word.isalpha() and word not in known]:
+            best = [max((trusted.get(pattern, 0) for pattern in patterns), default=0) for patterns in contexts[word]]
+            if sum(map(bool, best)) >= limits.min_share * len(best):
+                known[word] = max(best), generation
+    return {word: generation for word, (_, generation) in known.items()}
+
+
+def test_discovery_equals_a_plain_bootstrap(spark):
+    rng, rows, limits = random.Random(2), [], Bootstrap(min_confidence=0.27)
+    values = [f"u{n}@example.com" for n in range(14)] + [f"code{n}x" for n in range(40)]
+    for n in range(400):
+        step = rng.randrange(14)
+        filler = rng.choice([*values[3 * step : 3 * step + 14], "word"])
+        rows.append((n, f"{rng.choice('xy')} {'c' * (step + 1)} {filler} {rng.choice('pq')}"))
+    found = find_personal_data(documents(spark, rows), limits).mentions.collect()
+    expected = plain_bootstrap(rows, limits)
+    assert {rows[row.doc_id][1][row.start : row.end]: row.generation for row in found} == expected
+    assert max(expected.values()) >= 2 and len(expected) < len(values)
+
+
+def test_identifiers_are_found_and_ordinary_codes_left_alone(spark):
+    rows, identifiers = labelled_corpus(1_000)
+    findings = find_personal_data(documents(spark, rows))
+    spans = findings.mentions.where("kind = 'identifier'").collect()
+    found = Counter(rows[row.doc_id][1][row.start : row.end] for row in spans)
+    planted = Counter(word for _, text in rows for word in text.split() if word in identifiers)
+    assert found <= planted and found.total() >= 0.95 * planted.total()
+    assert not {"the <>", "is <>", ". <>"} & {row.pattern for row in findings.patterns.collect()}
+
+
+def test_a_short_code_counts_only_where_a_trusted_pattern_holds_it(spark):
+    texts = [f"reach me at user{n}@example.com" for n in range(12)] + ["reach me at 5pm", "we close by 5pm"]
+    docs = documents(spark, list(enumerate(texts)))
+    redacted = redact(docs, find_personal_data(docs)).where("doc_id >= 12").orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == ["reach me at [IDENTIFIER]", "we close by 5pm"]
+
+
 def test_discovery_goes_on_to_the_end_of_a_long_chain(spark):
     rows = long_chain(5)
     found = find_personal_data(documents(spark, rows)).mentions.where("kind = 'identifier'").collect()
