@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,8 @@ from halfstar.runtime.materialize import Measured, carry_over, collect_bounded,
 from halfstar.runtime.session import shuffle_width
 
 STRETCHES_PER_TASK = 4
+# More would take a mixture of over 2**39 blocks.
+MAX_DISTINCT_WEIGHTS = 1 << 20
 SCHEDULE_COLUMNS = ("slot", "offset", "start", "length", "epoch", "block", "release", "deadline", "weight")
 
 
@@ -42,6 +43,13 @@ class Targets:
     size: int | None = None
     max_epochs: int | None = None
 
+    @classmethod
+    def parse(cls, weights: str, max_epochs: int | None = None) -> Targets:
+        """Read weights written as ``web=5,books=3``; the name ``*`` stands for the pool of all other sources."""
+        given = {name: float(weight) for name, weight in (entry.rsplit("=", 1) for entry in weights.split(","))}
+        others = given.pop("*", 0)
+        return cls(given, others, max_epochs=max_epochs)
+
 
 @dataclass(frozen=True)
 class Quota:
@@ -55,6 +63,10 @@ class Quota:
     max_epochs: int = 1
 
 
+# Weights every source by its own size, so that each document is used exactly once.
+EVERYTHING_ONCE = Quota(2**63 - 1)
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a document's source and size are found, and how each source's documents are laid out in blocks.
@@ -93,22 +105,6 @@ def even_targets(docs: DataFrame, share: float = 1.0, max_epochs: int = 1, layou
     return Quota(size, max_epochs)
 
 
-def capped_targets(docs: DataFrame, multiple: float, layout: Layout = Layout()) -> Quota:
-    """The largest mixture without repeats in which no source weighs over ``multiple`` times the even share.
-
-    Only a source above that weight gives up text, so a balanced corpus, or one of a single source, stays whole.
-    """
-    if not 1 <= multiple < math.inf:
-        raise ValueError("the multiple must be finite and at least 1")
-    sources, multiple = _supplies(layout.describe(docs)), Fraction(str(multiple))
-    size, n_large, small = sources.facts["largest"], 0, sources.facts["total"]
-    while sources.rows * size > multiple * (n_large * size + small):
-        size = multiple * small // (sources.rows - multiple * n_large)
-        n_small, small = _count_and_supply(sources, f"supply < {size}")
-        n_large = sources.rows - n_small
-    return Quota(size)
-
-
 def mix_sources(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layout()) -> DataFrame:
     """Schedule the mixture: a row for every part of a document that lies in one block, with the document's columns.
 
@@ -120,14 +116,31 @@ def mix_sources(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layo
     Equal deadlines go to the source named first; under a quota, to the one with more blocks, and then by name.
     A null source is a source like any other, a null text or size measures 1, and null ids and repeated rows are
     documents like any other. A source of no weight is left out, and the weight of a source without documents goes
-    to the others. An empty table gives no rows.
+    to the others. A very long document gives a part per block, and an empty table no rows.
     """
-    return restore_row(_schedule(docs, targets, layout), *SCHEDULE_COLUMNS)
+    return restore_row(_schedule(layout.describe(docs), targets, layout.block_size), *SCHEDULE_COLUMNS)
 
 
 def mixed_documents(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layout()) -> DataFrame:
-    """The whole documents that ``mix_sources`` begins, once per epoch and in its order, with unchanged columns."""
-    return restore_row(_schedule(docs, targets, layout).where("start = 0").orderBy("slot", "offset"))
+    """The whole documents that ``mix_sources`` begins, once per epoch and in its order, with unchanged columns.
+
+    The schedule is made from sizes and hashes alone. Each partition of the result holds a range of slots, so Parquet
+    files written from it keep the order.
+    """
+    described = layout.describe(docs)
+    keyed, key = described.withColumn("content", row_hash(described)), ["draw", "content"]
+    sizes = carry_over(keyed.select("source", "size", "draw", F.struct(*key).alias("row")))
+    repeated = materialize(sizes.frame.select("row.*").groupBy(key).count().where("count > 1"))
+    starts = _schedule(sizes.frame, targets, layout.block_size).where("start = 0").select("row.*", "slot", "offset")
+    places = carry_over(starts, sizes, n_slots="coalesce(max(slot), 0) + 1")
+    if repeated.rows:
+        # Identical rows cannot be told apart, so one of them takes the places of all.
+        one_each = lookup(keyed, repeated, key, "left_semi").dropDuplicates(key)
+        keyed = lookup(keyed, repeated, key, "left_anti").unionByName(one_each)
+    width = shuffle_width(docs.sparkSession)
+    in_range = F.expr(f"int(slot * {width} div {places.facts['n_slots']})")
+    placed = keyed.join(F.broadcast(places.frame) if places.fits_broadcast else places.frame, key)
+    return restore_row(placed.repartitionById(width, in_range).sortWithinPartitions("slot", "offset"))
 
 
 def _supplies(rows: DataFrame) -> Measured:
@@ -140,14 +153,14 @@ def _count_and_supply(sources: Measured, condition: str) -> tuple[int, int]:
     return sources.frame.where(condition).selectExpr("count(1)", "coalesce(sum(supply), 0)").first()
 
 
-def _schedule(docs: DataFrame, targets: Targets | Quota, layout: Layout) -> DataFrame:
-    """The parts, with their documents as ``row``."""
+def _schedule(described: DataFrame, targets: Targets | Quota, block_size: int) -> DataFrame:
+    """The parts of the rows of ``Layout.describe``, each with its ``row``."""
     plan = _plan_quota if isinstance(targets, Quota) else _plan_weights
-    rows, turns = plan(layout.describe(docs), targets, layout.block_size)
+    rows, turns = plan(described, targets, block_size)
     laid_out = with_total_before(
         rows, "before", F.col("size"), group="stream", stretch=_range_of_draw(), order=["draw", row_hash(rows)]
     )
-    parts = _parts(laid_out, layout.block_size).withColumn("turn", F.expr("block % share * peers + place"))
+    parts = _parts(laid_out, block_size).withColumn("turn", F.expr("block % share * peers + place"))
     in_period = {name: F.expr(f"block div share * {turns.rows} + {name}") for name in ("slot", "release", "deadline")}
     return lookup(parts, turns, ["source", "turn"], "inner").withColumns(in_period)
 
@@ -165,7 +178,8 @@ def _plan_quota(rows: DataFrame, quota: Quota, block_size: int) -> tuple[DataFra
         stretches=f"1 + supply * {STRETCHES_PER_TASK * shuffle_width(spark)} div {supplies.facts['total'] or 1}",
     )
     sources = supplies.frame.select("*", *grants).where("blocks > 0")
-    counts = dict(sorted(sources.groupBy("blocks").count().collect(), reverse=True))
+    by_weight = collect_bounded(sources.groupBy("blocks").count(), MAX_DISTINCT_WEIGHTS, "distinct source weights")
+    counts = dict(sorted(by_weight, reverse=True))
     shares, peers = whole_shares(list(counts)), list(counts.values())
     period = sum(share * count for share, count in zip(shares, peers))
     turns = carry_over(plan_slots(spark, shares, period, peers=peers))

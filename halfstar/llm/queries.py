@@ -12,7 +12,7 @@ from halfstar.llm.corpus import read_corpus_table
 from halfstar.llm.frames import sha256_of
 from halfstar.llm.infilling import Infilling, fill_in_middle, restore
 from halfstar.llm.licenses import scan_licenses
-from halfstar.llm.mixing import SCHEDULE_COLUMNS, Layout, even_targets, mix_sources
+from halfstar.llm.mixing import EVERYTHING_ONCE, SCHEDULE_COLUMNS, Layout, Quota, Targets, even_targets, mix_sources
 from halfstar.llm.packing import packing_manifest
 from halfstar.llm.pii import find_personal_data, with_personal_spans
 from halfstar.llm.pii_mentions import BASE_KINDS, DISCOVERED_KIND
@@ -25,6 +25,8 @@ from halfstar.llm.tokens import Vocabulary
 from halfstar.runtime.files import scratch_path
 from halfstar.runtime.materialize import stage
 
+BY_SIZE = Layout(size="size")
+
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
@@ -70,12 +72,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_personal_spans(docs, find_personal_data(docs)).select("doc_id", *summary)
 
 
-def source_mixture(spark: SparkSession, data_dir: str, max_epochs: int = 4) -> DataFrame:
-    """The schedule of a mixture as large as the corpus, with its sources as even as the epochs allow."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", *named(size="char_length(text) + 1"))
-    sized, layout = stage(docs), Layout(size="size")
-    schedule = mix_sources(sized, even_targets(sized, max_epochs=max_epochs, layout=layout), layout)
-    return schedule.select("doc_id", "source", *SCHEDULE_COLUMNS)
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot of every part of every document, in an order that holds each source at its share of the corpus."""
+    return _schedule_of(_sizes(spark, data_dir), EVERYTHING_ONCE)
+
+
+def weighted_mixture(spark: SparkSession, data_dir: str, weights: str | None = None, max_epochs: int = 4) -> DataFrame:
+    """The schedule of a mixture as large as the corpus, which repeats or cuts sources to reach their target weights.
+
+    ``weights`` are written as ``web=5,books=3,*=2``. Without any, the sources are as even as the epochs allow.
+    """
+    sized = _sizes(spark, data_dir)
+    if weights:
+        return _schedule_of(sized, Targets.parse(weights, max_epochs))
+    return _schedule_of(sized, even_targets(sized, max_epochs=max_epochs, layout=BY_SIZE))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +129,11 @@ def infilled_documents(spark: SparkSession, data_dir: str, seed: int = 1) -> Dat
     rebuilt = restore(fill_in_middle(read_corpus_table(spark, data_dir), Infilling(seed=seed)))
     digests = sha256_of("frames").alias("output_sha256"), sha256_of("restored").alias("restored_sha256")
     return rebuilt.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(read_corpus_table(spark, data_dir).select("doc_id", "source", *named(size="char_length(text) + 1")))
+
+
+def _schedule_of(sized: DataFrame, targets: Targets | Quota) -> DataFrame:
+    return mix_sources(sized, targets, BY_SIZE).select("doc_id", "source", *SCHEDULE_COLUMNS)

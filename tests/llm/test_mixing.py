@@ -1,5 +1,6 @@
 """Every prefix of a mixture is within one block of its target weights."""
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -9,8 +10,8 @@ from hypothesis import strategies as st
 
 from halfstar.llm.mixing import SCHEDULE_COLUMNS, Layout, Quota, Targets, even_targets, mix_sources, mixed_documents
 from halfstar.llm.pfair import earliest_deadline_first, whole_shares
-from halfstar.llm.queries import source_mixture
-from tests.llm.made_up_corpus import as_bag, documents
+from halfstar.llm.queries import source_mixture, weighted_mixture
+from tests.llm.made_up_corpus import as_bag, documents, stored_rows
 from tests.support import NO_BROADCAST, session_settings
 
 SCHEMA = "doc_id long, text string, source string"
@@ -42,6 +43,17 @@ def test_earliest_deadline_first_never_deviates_by_a_block(shares):
     assert_proportionate(owners * 2, {source: Fraction(share, sum(shares)) for source, share in enumerate(shares)})
 
 
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
+def test_the_order_equals_a_plain_search_for_the_earliest_released_deadline(shares):
+    gaps, served, expected = [Fraction(sum(shares), share) for share in shares], [0] * len(shares), []
+    for slot in range(sum(shares)):
+        released = [source for source, gap in enumerate(gaps) if math.floor(served[source] * gap) <= slot]
+        source = min(released, key=lambda source: math.ceil((served[source] + 1) * gaps[source]))
+        expected.append((source, served[source]))
+        served[source] += 1
+    assert list(earliest_deadline_first(shares)) == expected
+
+
 def test_weights_become_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([1, 1e-9]) == [10**9, 1]
 
@@ -88,7 +100,7 @@ def test_even_targets_take_small_sources_whole_and_cut_the_large(spark):
 def test_thousands_of_equal_sources_give_every_document_once(spark, tmp_path):
     rows = [(n, "x" * 99, f"site{n:04}") for n in range(5_000)]
     documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    parts = source_mixture(spark, str(tmp_path)).select("doc_id", "slot", "length", "epoch", "deadline", "weight")
+    parts = weighted_mixture(spark, str(tmp_path)).select("doc_id", "slot", "length", "epoch", "deadline", "weight")
     assert sorted(parts.collect()) == [(n, n, 100, 0, 5_000, 1 / 5_000) for n in range(5_000)]
 
 
@@ -104,10 +116,28 @@ def test_each_of_many_uneven_sources_has_its_own_deadlines(spark):
 
 
 def test_typical_documents(spark, typical_dir):
-    parts = source_mixture(spark, typical_dir, max_epochs=100).collect()
+    parts = weighted_mixture(spark, typical_dir, max_epochs=100).collect()
     assert_proportionate(owners_of_full_slots(parts, Layout().block_size), {row.source: row.weight for row in parts})
 
 
+def test_the_job_takes_target_weights(spark, tmp_path):
+    documents(spark, ROWS * 20, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    parts = weighted_mixture(spark, str(tmp_path), "web=1,code=3", max_epochs=100).collect()
+    assert_proportionate(owners_of_full_slots(parts, 8192), {"web": Fraction(1, 4), "code": Fraction(3, 4)})
+
+
+def test_by_default_every_part_of_every_document_gets_a_slot(spark, typical_dir):
+    lengths = source_mixture(spark, typical_dir).groupBy("doc_id").sum("length")
+    assert as_bag(lengths) == as_bag((doc_id, len(text) + 1) for doc_id, text in stored_rows(typical_dir))
+
+
+def test_whole_documents_follow_the_schedule_through_repeats_and_epochs(spark):
+    docs, targets = documents(spark, ROWS + ROWS[:9] * 3, SCHEMA), Targets({"web": 2, "code": 2}, 1, size=20_000)
+    begun = mix_sources(docs, targets, SMALL_BLOCKS).where("start = 0").orderBy("slot", "offset").collect()
+    with session_settings(spark, NO_BROADCAST):
+        assert [row[:3] for row in mixed_documents(docs, targets, SMALL_BLOCKS).collect()] == [row[:3] for row in begun]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [], SCHEMA)
     assert mixed_documents(docs, even_targets(docs)).collect() == []
