@@ -7,7 +7,7 @@ builds the rows that a trainer reads. Only the histogram of lengths leaves the e
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
 from halfstar.llm.batches import in_small_batches, map_rows
-from halfstar.llm.corpus import Fields, restore_row, row_hash, whole_row
+from halfstar.llm.corpus import Fields, column, restore_row, row_hash, whole_row
 from halfstar.llm.packing_plan import Layout, plan_layouts
 from halfstar.llm.running import with_total_before
 from halfstar.llm.tokens import ID_BYTES, Vocabulary, pack_ids, with_ids
@@ -33,16 +33,22 @@ PLACE_SCHEMA = (
 
 
 def cut_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, fields: Fields = Fields()
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = CAPACITY,
+    fields: Fields = Fields(),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each document, append the end id, and cut it only if it is longer than a sequence.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit). A null or empty text gives the end id alone. Every row is a document of
-    its own, even if its id is null or the row is repeated. Other columns are ignored.
+    its own, even if its id is null or the row is repeated. A very long text is tokenized whole, in linear time. Columns
+    other than the ``carried`` ones are ignored.
     """
-    texts = fields.select(docs).select("doc_id", "text")
-    return map_rows(texts, _pieces, PIECE_SCHEMA, vocabulary=vocabulary, capacity=capacity)
+    texts = fields.select(docs, *map(column, carried)).drop("text_hash")
+    schema = ", ".join([PIECE_SCHEMA, *(f"`{name}` {kind}" for name, kind in texts.dtypes[2:])])
+    return map_rows(texts, _pieces, schema, vocabulary=vocabulary, capacity=capacity)
 
 
 @in_small_batches
@@ -84,7 +90,11 @@ def packing_manifest(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, their number, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids``, their number, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    A group never exceeds the capacity. Null ids are listed as they are, other columns are ignored, and an empty table
+    gives no rows.
+    """
     parts = placed.groupBy("sequence_id").agg(*named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))"))
     joined = parts.withColumn("ids", F.expr("aggregate(parts.ids, X'', (ids, more) -> concat(ids, more))"))
     summary = named(n_tokens=f"octet_length(ids) div {ID_BYTES}", doc_ids="parts.doc_id", offsets="parts.offset")
@@ -92,11 +102,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _pieces(texts: Iterable[tuple], vocabulary: Vocabulary, capacity: int) -> Iterator[tuple]:
-    for (doc_id, _), ids in with_ids(texts, itemgetter(1), vocabulary):
+    for (doc_id, _, *carried), ids in with_ids(texts, itemgetter(1), vocabulary):
         ids += pack_ids([vocabulary.end_id])
         for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
             part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-            yield doc_id, piece, start, len(part) // ID_BYTES, part
+            yield doc_id, piece, start, len(part) // ID_BYTES, part, *carried
 
 
 def _histogram(rows: DataFrame, capacity: int) -> np.ndarray:

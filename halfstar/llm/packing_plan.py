@@ -11,8 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-PRICING_PASSES = 24
-GRADIENT_STEPS = 60
+# The fit has settled once a pass changes its miss by less than this share of all sequences.
+TOLERANCE = 1e-6
+MAX_PASSES = 10_000
+STEPS_PER_PASS = 60
 
 
 class Layout(NamedTuple):
@@ -45,28 +47,31 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, max_passes: int = MAX_PASSES) -> np.ndarray:
     """Non-negative least squares: the repeat counts whose pieces come closest to the histogram.
 
     A miss is measured in tokens, because a long piece that is left over wastes more room than a short one.
     Counts that are spread thinly over all patterns would round to nothing. So the fit runs on a working set,
     which in each pass gains the steepest pattern of every length and loses those that have fallen to zero.
-    It starts from the pairs that match exactly. A fit short of the optimum only leaves more to ``best_fit``.
+    It starts from the pairs that match exactly, and goes on until it has settled; to reach ``max_passes`` is an error.
     """
     longest, middle, shortest = patterns.T
     partners = np.where(middle == 0, histogram[longest], histogram[middle] / (1 + (middle == longest)))
     repeats = np.where(shortest == 0, np.minimum(histogram[longest], partners), 0.0)
-    for _ in range(PRICING_PASSES):
-        slope = _pull(patterns[repeats > 0], repeats[repeats > 0], histogram)[patterns.T].sum(axis=0)
+    settled, miss = TOLERANCE * np.sqrt(_weights(histogram)) @ histogram, np.inf
+    for _ in range(max_passes):
+        pull = _pull(patterns[repeats > 0], repeats[repeats > 0], histogram)
+        before, miss = miss, np.sqrt(pull[1:] ** 2 @ (1 / _weights(histogram)[1:]))
+        if abs(before - miss) <= settled:
+            return repeats
+        slope = pull[patterns.T].sum(axis=0)
         rising = np.flatnonzero(slope > 1e-3)
-        if not len(rising):
-            break
         rising = rising[np.argsort(-slope[rising], kind="stable")]
         first_use = np.full(len(histogram), len(rising))
         np.minimum.at(first_use, patterns[rising].ravel(), np.repeat(np.arange(len(rising)), 3))
         working = np.union1d(np.flatnonzero(repeats), rising[first_use[first_use < len(rising)]])
         repeats[working] = _descend(patterns[working], repeats[working], histogram)
-    return repeats
+    raise RuntimeError(f"the repeat counts did not settle in {max_passes} passes")
 
 
 def round_repeats(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> tuple[list[Layout], np.ndarray]:
@@ -118,7 +123,7 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -
     uses = _weights(histogram) * np.bincount(patterns.ravel(), minlength=len(histogram))
     step = 1 / uses[patterns].sum(axis=1)
     places, ahead = np.ascontiguousarray(patterns.T), repeats
-    for done in range(GRADIENT_STEPS):
+    for done in range(STEPS_PER_PASS):
         moved = np.maximum(ahead + step * _pull(patterns, ahead, histogram)[places].sum(axis=0), 0)
         ahead, repeats = moved + done / (done + 3) * (moved - repeats), moved
     return repeats

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,12 +11,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from halfstar.llm import tokens
+from halfstar.llm.mixing import EVERYTHING_ONCE, Layout, mixed_documents
+from halfstar.llm.ordered_packing import pack_in_order
 from halfstar.llm.packing import assemble_sequences, cut_pieces, packing_manifest, place_pieces
 from halfstar.llm.packing_plan import best_fit, fit_repeats, full_patterns, plan_layouts
 from halfstar.llm.queries import packed_pieces
 from halfstar.llm.tokens import Vocabulary, encoder, pack_ids
+from halfstar.runtime.materialize import stage
 from tests.llm.made_up_corpus import as_bag, documents, odd_documents, prose, stored_rows
 
+SOURCED = "doc_id long, text string, source string"
 VOCABULARY = Vocabulary.word_bpe()
 TOKENIZER = Tokenizer.from_file(VOCABULARY.path)
 
@@ -79,6 +84,41 @@ def test_the_fit_finds_the_full_sequences_that_best_fit_misses():
     assert sum(layout.count for layout in best_fit(histogram)) == 117
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.integers(0, 500), min_size=3, max_size=7))
+def test_the_fit_misses_no_more_than_the_best_solution_on_any_subset_of_patterns(counts):
+    histogram = np.array([0, *counts])
+    patterns, share = full_patterns(histogram), np.linspace(0, 1, len(histogram))
+    uses = share[:, None] * (patterns == np.arange(len(histogram))[:, None, None]).sum(axis=2)
+    subsets = (uses * np.array(chosen) for chosen in product([0, 1], repeat=len(patterns)))
+    fits = (some @ np.linalg.lstsq(some, share * histogram)[0].clip(0) for some in subsets)
+    least = min(np.linalg.norm(fit - share * histogram) for fit in fits)
+    assert np.linalg.norm(uses @ fit_repeats(patterns, histogram) - share * histogram) <= least + 0.05
+
+
+def test_an_unsettled_fit_is_an_error():
+    histogram = np.arange(40) * 1_000
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_repeats(full_patterns(histogram), histogram, max_passes=2)
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_packing_in_order_keeps_the_shares_of_a_mixture(spark, stored):
+    rows = [(n, "a " * (n % 20 if n < 900 else 40 + n % 50), "web" if n < 900 else "books") for n in range(1_000)]
+    mixed = mixed_documents(documents(spark, rows, SOURCED), EVERYTHING_ONCE, Layout(block_size=100))
+    placed = pack_in_order(stage(mixed) if stored else mixed, VOCABULARY, 64, range_pieces=50).collect()
+    assert as_bag((*row[:4], zlib.crc32(row.ids)) for row in placed) == as_bag(plain_pieces([r[:2] for r in rows], 64))
+    total, of_books = (sum(row.length for row in placed if row.source != other) for other in (None, "web"))
+    # Each range may end in one sequence that is not full.
+    assert count_gapless_sequences(placed, 64) <= total / 64 + len(placed) / 50
+    begun = sorted((row.position, row.doc_id) for row in placed if row.piece == 0)
+    assert [doc_id for _, doc_id in begun] == [row.doc_id for row in mixed.collect()]
+    lead = 0
+    for index, row in enumerate(sorted(placed, key=lambda row: row.sequence_id)):
+        lead += row.length * ((row.source == "books") - of_books / total)
+        assert index // 50 == row.position // 50 and abs(lead) < 5 * 64
+
+
 def test_typical_documents_are_packed_within_a_sequence_of_the_least_possible(spark, typical_dir):
     placed = packed_pieces(spark, typical_dir).collect()
     assert as_bag(row[:5] for row in placed) == as_bag(plain_pieces(stored_rows(typical_dir), 2048))
