@@ -6,7 +6,6 @@ votes occurs, which is a table of at most 3 ** rules rows for a corpus of any si
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,9 +17,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 PRIOR_GOOD_SHARE, PRIOR_ACCURACY_ON_GOOD, PRIOR_ACCURACY_ON_BAD = 0.8, 0.97, 0.3
 PRIOR_DOCUMENTS = 10
 TOLERANCE = 1e-7
-MAX_ITERATIONS = 2_000
-
-log = logging.getLogger(__name__)
+MAX_ITERATIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -46,16 +43,20 @@ class LabelModel:
         return self.good_share, *self.accuracy_on_good, *self.accuracy_on_bad
 
 
-def fit_label_model(ballots: Mapping[Sequence[int], int], n_rules: int) -> LabelModel:
-    """Fit the model to the number of documents with each combination of votes; no documents give the prior."""
+def fit_label_model(
+    ballots: Mapping[Sequence[int], int], n_rules: int, max_iterations: int = MAX_ITERATIONS
+) -> LabelModel:
+    """Fit the model to the number of documents with each combination of votes; no documents give the prior.
+
+    It iterates until the model has settled, and to reach ``max_iterations`` is an error.
+    """
     model = LabelModel(PRIOR_GOOD_SHARE, (PRIOR_ACCURACY_ON_GOOD,) * n_rules, (PRIOR_ACCURACY_ON_BAD,) * n_rules)
     in_order = sorted(ballots.items())
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         model, before = _improved(model, in_order), model
         if math.dist(model.parameters(), before.parameters()) < TOLERANCE:
             return model
-    log.warning("the rule accuracies were still moving after %d iterations", MAX_ITERATIONS)
-    return model
+    raise RuntimeError(f"the rule accuracies did not settle in {max_iterations} iterations")
 
 
 def _improved(model: LabelModel, ballots: Sequence[tuple[Sequence[int], int]]) -> LabelModel:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double_sql, doubles_sql, named
-from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
+from halfstar.llm.corpus import Fields, restore_row, whole_row
 from halfstar.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from halfstar.llm.text_signals import with_signals
-from halfstar.runtime.materialize import collect_bounded, materialize, stage
+from halfstar.runtime.materialize import collect_bounded, stage
 
 
 @dataclass(frozen=True)
@@ -73,23 +73,25 @@ def assess_quality(
     ``p_good``, ``base_failed``, and ``kept``, which needs no base failure and a ``p_good`` of at least ``threshold``.
 
     A null or empty text has no words and fails the base. A null id is passed on, repeated rows vote once each and
-    get the same verdict, an empty table gives no rows, and other columns are ignored.
+    get the same verdict, an empty table gives no rows, and other columns are ignored. A very long text is held as an
+    array of its words, which is sorted once.
     """
-    signals = stage(with_signals(fields.select(docs)))
-    voted = signals.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
-    ballots = collect_bounded(voted.groupBy("votes").count(), 3 ** len(rules), "combinations of votes")
-    model = fit_label_model({tuple(votes): count for votes, count in ballots}, len(rules))
-    scored = voted.select("*", *named(p_good=_posterior_sql(model), base_failed=BASE_FAILURE))
-    return Assessment(scored.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold)), model)
+    return _assess(fields.select(docs), rules, threshold)
 
 
 def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5, fields: Fields = Fields()
 ) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with all their columns unchanged."""
-    verdicts = assess_quality(docs, rules, threshold, fields).verdicts
-    rejected = materialize(verdicts.where("NOT kept").select(*DOCUMENT_KEY).distinct())
-    return restore_row(fields.join(docs, rejected, "left_anti"))
+    """The rows that ``assess_quality`` keeps, unchanged. Each is stored beside its signals, so none is shuffled."""
+    return restore_row(_assess(fields.select(docs, whole_row(docs)), rules, threshold).verdicts.where("kept"))
+
+
+def _assess(texts: DataFrame, rules: Sequence[Rule], threshold: float) -> Assessment:
+    voted = stage(with_signals(texts)).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+    ballots = collect_bounded(voted.groupBy("votes").count(), 3 ** len(rules), "combinations of votes")
+    model = fit_label_model({tuple(votes): count for votes, count in ballots}, len(rules))
+    scored = voted.select("*", *named(p_good=_posterior_sql(model), base_failed=BASE_FAILURE))
+    return Assessment(scored.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold)), model)
 
 
 def _posterior_sql(model: LabelModel) -> str:

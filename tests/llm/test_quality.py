@@ -83,3 +83,8 @@ def test_an_empty_table_keeps_the_prior(spark):
 def test_signals_need_neither_python_nor_a_shuffle(spark, typical_dir):
     plan = plan_of(with_signals(Fields().select(spark.read.parquet(f"{typical_dir}/documents.parquet"))))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+
+
+def test_an_unsettled_label_model_is_an_error():
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_label_model({(GOOD, GOOD): 90, (BAD, ABSTAIN): 7, (BAD, BAD): 20}, 2, max_iterations=2)
