@@ -10,22 +10,20 @@ from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
-from halfstar.llm.batches import chunks, map_rows
+from halfstar.llm.batches import chunks, in_small_batches, map_rows
 from halfstar.llm.chat_template import TURN_END, escape, header, parse_turns, unescape
-from halfstar.llm.running import with_total_before
 from halfstar.llm.tokens import ID_BYTES, Vocabulary, with_ids
 from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import materialize
+from halfstar.operators.ranking import number_sorted
+from halfstar.runtime.materialize import carry_over, materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
-# The markers that open and close a turn are one token each.
-MARKER_TOKENS = 2
-# How a row serves its section: as the conversation's first turn, as history, or as one of its own turns.
-OPENING, HISTORY, OWN = range(3)
+TURN_SCHEMA = "conv_id long, turn long, role string, text string, tokens long"
+SECTION_SCHEMA = "conv_id long, section long"
 READ_BACK_SCHEMA = (
     "conv_id long, first_turn long, text string, loss_spans array<struct<start: long, end: long>>, n_context_turns int"
 )
@@ -41,13 +39,13 @@ WINDOWS_AT_ONCE = 256
 class Budget:
     """The tokens in a window, and how much of the conversation so far a later window may repeat.
 
-    A conversation is worked on in sections of about ``section_turns`` turns, and a section begins a new window.
+    A conversation of more than ``section_turns`` turns is spread over several tasks, which changes no window.
     """
 
     tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    section_turns: int = 256
+    section_turns: int = 512
 
 
 class _Turn(NamedTuple):
@@ -56,6 +54,7 @@ class _Turn(NamedTuple):
     tokens: int
 
 
+@in_small_batches
 def format_windows(turns: DataFrame, vocabulary: Vocabulary, budget: Budget = Budget()) -> DataFrame:
     """Cut conversations, given as rows ``(conv_id, turn, role, text)``, into windows of whole turns.
 
@@ -63,18 +62,24 @@ def format_windows(turns: DataFrame, vocabulary: Vocabulary, budget: Budget = Bu
     history, and then as many new turns as fit; ``first_turn`` counts the turns before those. ``loss_spans`` are the
     code points of ``text`` that hold new assistant texts, so each is a target exactly once. No turn is shortened:
     one that does not fit beside the system turn gets a window of its own, marked ``over_budget``. ``n_turns`` counts
-    the turns of the whole conversation.
+    the turns of the whole conversation. A turn is measured as it is rendered, markers included.
 
     Null texts and roles are empty, and null ids form one conversation. Rows are ordered by turn, nulls last, and
     then by role and text; repeated rows are repeated turns. An empty table gives no rows. Other columns are ignored.
     """
-    if not 0 <= budget.history_turns < budget.section_turns:
-        raise ValueError("a section must be longer than the history")
+    if budget.history_turns < 0 or min(budget.tokens, budget.section_turns) < 1:
+        raise ValueError("a window and a section need room, and the history may not be negative")
     own = dict(role="coalesce(string(role), '')", text="coalesce(string(text), '')")
-    rows = _in_sections(turns.select(*named(conv_id="bigint(conv_id)", turn="bigint(turn)", **own)), budget)
-    order = ("conv_id", "section", "use", F.asc_nulls_last("turn"), "role", "text")
-    in_order = rows.repartition("conv_id", "section").sortWithinPartitions(*order)
-    return map_rows(in_order, _windows, WINDOW_SCHEMA, vocabulary=vocabulary, budget=budget)
+    rows = turns.select(*named(conv_id="bigint(conv_id)", turn="bigint(turn)", **own))
+    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > budget.section_turns))
+
+    def measured(how: str) -> DataFrame:
+        chosen = lookup(rows, long_ones, "conv_id", how, null_safe=True)
+        return map_rows(chosen, _measured_turns, TURN_SCHEMA, vocabulary=vocabulary)
+
+    short_ones = measured("left_anti").repartition("conv_id").sortWithinPartitions(*_turn_order())
+    windows = map_rows(short_ones, _short_windows, WINDOW_SCHEMA, budget=budget)
+    return windows.union(_long_windows(measured("left_semi"), budget)) if long_ones.rows else windows
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -92,76 +97,113 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     return map_rows(in_order, _digest_rest, AUDIT_SCHEMA)
 
 
-def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Split long conversations by counting their turns, and copy to each section the earlier turns it may repeat."""
-    size = budget.section_turns
-    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > size))
-    of_long_ones = lookup(rows.select("conv_id", "turn"), long_ones, "conv_id", "inner", null_safe=True)
-    counts = of_long_ones.groupBy("conv_id", "turn").agg(*named(n="count(1)", n_turns="max(count)"))
-    stretch = F.expr(f"turn div {size}")
-    numbered = with_total_before(counts, "before", F.col("n"), group="conv_id", stretch=stretch, order=["turn"])
-    numbered = materialize(numbered)
-    placed = lookup(rows, numbered, ["conv_id", "turn"], null_safe=True).fillna(0, ["before"])
-    here, following = f"before div {size}", f"(before + n + {budget.history_turns} - 1) div {size}"
-    uses = f"""array(struct({here} AS section, {OWN} AS use))
-        || if({following} > {here}, array(struct({following} AS section, {HISTORY} AS use)), array())"""
-    own = placed.select("conv_id", F.expr(f"inline({uses})"), "before", "n_turns", "turn", "role", "text")
-
-    first = named(first="min(struct(before, n_turns, turn, role, text))")
-    openings = placed.where("before = 0 AND n > 0").groupBy("conv_id").agg(*first)
-    later = numbered.frame.select("conv_id", *named(section=here, use=str(OPENING))).where("section > 0").distinct()
-    return own.union(lookup(later, materialize(openings), "conv_id", null_safe=True).select(*later.columns, "first.*"))
-
-
-def _windows(rows: Iterable[tuple], vocabulary: Vocabulary, budget: Budget) -> Iterator[tuple]:
-    escaped = ((*row[:-1], escape(row[-1])) for row in rows)
-    encoded = with_ids(escaped, lambda row: "\n".join(row[-2:]), vocabulary)
-    turns = ((*row[:5], _Turn(*row[-2:], len(ids) // ID_BYTES + MARKER_TOKENS)) for row, ids in encoded)
-    for (conv_id, _), section in groupby(turns, itemgetter(0, 1)):
-        system, history, position = None, [], None
-        # Rows that share a turn number share a section, so even a section is taken a bounded part at a time.
-        for part in chunks(section, 2 * budget.section_turns):
-            new = []
-            for _, _, use, before, n_turns, turn in part:
-                system = [turn] * (turn.role == SYSTEM) if system is None else system
-                if use == OWN:
-                    position = before if position is None else position
-                    new.append(turn)
-                elif use == HISTORY:
-                    history.append(turn)
-            for context, own in _spans(system, history, new, budget):
-                # Only long conversations were counted; a short one is all in this part.
-                yield conv_id, position, *_render(context, own, budget), n_turns or len(new)
-                position += len(own)
-            history = (history + new)[-budget.history_turns - 1 :]
-
-
-def _spans(
-    system: list[_Turn], history: list[_Turn], new: list[_Turn], budget: Budget
-) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
-    """Choose each window's repeated and new turns by binary search in the prefix sums of their tokens."""
-    turns = history + new
-    sums = list(accumulate((turn.tokens for turn in turns), initial=0))
-    # Where the system turn is among the turns it comes first, and must not return a second time as history.
-    earliest = int(bool(system and turns) and turns[0] is system[0])
-    start = len(history)
-    while start < len(turns):
-        retained = system if start >= earliest else []
-        room = budget.tokens - sum(turn.tokens for turn in retained)
-        spare = min(budget.history_tokens, room - turns[start].tokens)
-        first = min(max(bisect_left(sums, sums[start] - spare), start - budget.history_turns, earliest), start)
-        end = max(bisect_right(sums, sums[first] + room) - 1, start + 1)
-        yield retained + turns[first:start], turns[start:end]
-        start = end
+def _measured_turns(rows: Iterable[tuple], vocabulary: Vocabulary) -> Iterator[tuple]:
+    for row, ids in with_ids(rows, lambda row: header(row[-2]) + escape(row[-1]) + TURN_END, vocabulary):
+        yield *row, len(ids) // ID_BYTES
+
+
+def _short_windows(rows: Iterable[tuple], budget: Budget) -> Iterator[tuple]:
+    for conv_id, own in groupby(rows, itemgetter(0)):
+        turns = dict(enumerate(_Turn(*row[-3:]) for row in own))
+        yield from ((conv_id, *window, len(turns)) for window in _Stretch(turns, budget).windows(0, len(turns)))
+
+
+def _long_windows(measured: DataFrame, budget: Budget) -> DataFrame:
+    """The windows of long conversations, made in sections that are told where their first window starts.
+
+    That start lies within one window's ``reach`` of the section's first turn. So each section works out, for every
+    such start, where the next section's would be, and only those few numbers are followed through a conversation.
+    """
+    stored = carry_over(measured.withColumn("copy", F.monotonically_increasing_id()), least="greatest(min(tokens), 1)")
+    numbered = number_sorted(stored.frame, [*_turn_order(), "copy"], "number")
+    stored.release()
+    extents = materialize(numbered.groupBy("conv_id").agg(*named(first="min(number)", n_turns="count(1)")))
+    reach = budget.tokens // stored.facts["least"] + 1
+    size = max(budget.section_turns, reach)
+    last_use = f"if(place = 0 AND role = '{SYSTEM}', n_turns - 1, least(place + {budget.history_turns}, n_turns - 1))"
+    sections = named(section=f"explode(sequence(greatest(place - {reach}, 0) div {size}, {last_use} div {size}))")
+    placed = lookup(numbered, extents, "conv_id", null_safe=True).select("*", *named(place="number - first"))
+    copies, key = placed.select("*", *sections), ["conv_id", "section"]
+
+    def by_section(rows: DataFrame) -> DataFrame:
+        needed = rows.select(*key, "n_turns", "entry", "place", "role", "text", "tokens")
+        return needed.repartition(*key).sortWithinPartitions(*key, "place")
+
+    sizes_only = by_section(copies.withColumns({"text": F.lit(""), "entry": F.lit(0)}))
+    exits = map_rows(sizes_only, _exits, f"{SECTION_SCHEMA}, exits array<int>", budget=budget, size=size, reach=reach)
+    entries = map_rows(exits.repartition("conv_id").sortWithinPartitions(key), _entries, f"{SECTION_SCHEMA}, entry int")
+    entered = by_section(lookup(copies, materialize(entries), key, null_safe=True))
+    return map_rows(entered, _section_windows, WINDOW_SCHEMA, budget=budget, size=size)
+
+
+def _exits(rows: Iterable[tuple], budget: Budget, size: int, reach: int) -> Iterator[tuple]:
+    for (conv_id, section, n_turns, _), stretch in _sections(rows, budget):
+        first, leads_to = section * size, {}
+        for start in reversed(range(first, min(first + size, n_turns))):
+            end = stretch.span(start)[1].stop
+            leads_to[start] = leads_to.get(end, end)
+        yield conv_id, section, [leads_to[start] - first - size for start in range(first, min(first + reach, n_turns))]
+
+
+def _entries(rows: Iterable[tuple]) -> Iterator[tuple]:
+    entry = 0
+    for conv_id, section, exits in rows:
+        entry = entry if section else 0
+        yield conv_id, section, entry
+        entry = exits[entry] if entry < len(exits) else 0
+
+
+def _section_windows(rows: Iterable[tuple], budget: Budget, size: int) -> Iterator[tuple]:
+    for (conv_id, section, n_turns, entry), stretch in _sections(rows, budget):
+        windows = stretch.windows(section * size + entry, min((section + 1) * size, n_turns))
+        yield from ((conv_id, *window, n_turns) for window in windows)
+
+
+def _sections(rows: Iterable[tuple], budget: Budget) -> Iterator[tuple[tuple, _Stretch]]:
+    for key, own in groupby(rows, itemgetter(0, 1, 2, 3)):
+        yield key, _Stretch({row[-4]: _Turn(*row[-3:]) for row in own}, budget)
+
+
+def _turn_order() -> list[Column | str]:
+    return ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+
+
+class _Stretch:
+    """Turns of one conversation by their places: its system turn, if it has one, and a run of consecutive others."""
+
+    def __init__(self, turns: dict[int, _Turn], budget: Budget):
+        self._turns, self._budget = turns, budget
+        self._system = [0] if 0 in turns and turns[0].role == SYSTEM else []
+        self._sums = list(accumulate((turn.tokens for turn in turns.values()), initial=0))
+        self._skipped = max(turns) + 1 - len(turns)
+
+    def span(self, start: int) -> tuple[list[int], range]:
+        """The repeated and the new places of the window that starts here, by binary search in the prefix sums."""
+        sums, skipped, budget = self._sums, self._skipped, self._budget
+        retained = self._system if start else []
+        room = budget.tokens - sum(self._turns[place].tokens for place in retained)
+        spare = min(budget.history_tokens, room - self._turns[start].tokens)
+        affordable = bisect_left(sums, sums[start - skipped] - spare) + skipped
+        first = min(max(affordable, start - budget.history_turns, len(retained)), start)
+        end = max(bisect_right(sums, sums[first - skipped] + room) - 1 + skipped, start + 1)
+        return [*retained, *range(first, start)], range(start, end)
+
+    def windows(self, start: int, before: int) -> Iterator[tuple]:
+        """Render the chain of windows from ``start``, for as long as they start ``before`` a place."""
+        while start < before:
+            context, own = ([self._turns[place] for place in places] for places in self.span(start))
+            yield start, *_render(context, own, self._budget)
+            start += len(own)
 
 
 def _render(context: Sequence[_Turn], own: Sequence[_Turn], budget: Budget) -> tuple:
     parts, loss_spans, length = [], [], 0
     for index, turn in enumerate([*context, *own]):
-        parts.append(header(turn.role) + turn.text + TURN_END)
+        text = escape(turn.text)
+        parts.append(header(turn.role) + text + TURN_END)
         length += len(parts[-1])
         if turn.role == ASSISTANT and index >= len(context):
-            loss_spans.append((length - len(TURN_END) - len(turn.text), length - len(TURN_END)))
+            loss_spans.append((length - len(TURN_END) - len(text), length - len(TURN_END)))
     n_tokens = sum(turn.tokens for turn in [*context, *own])
     return "".join(parts), loss_spans, len(context), len(own), n_tokens, n_tokens > budget.tokens
 

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from halfstar.llm.chat import WINDOW_SCHEMA, Budget, audit_windows, format_windows
 from halfstar.llm.chat_template import TURN_END, escape, header, parse_turns
@@ -17,9 +18,14 @@ from tests.support import table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 VOCABULARY = Vocabulary.word_bpe()
+TOKENIZER = Tokenizer.from_file(VOCABULARY.path)
 TRICKY = st.lists(st.sampled_from(["<", "|", "\\", ">", "\n", "%0A", "é", "<|im_end|>", "<|im_start|>"])).map("".join)
 
 
+def n_ids(text):
+    return len(TOKENIZER.encode(text, add_special_tokens=False).ids)
+
+
 def expected_audit(rows):
     in_order = sorted(rows, key=lambda row: (str(row[0]), row[1] is None, row[1] or 0, row[2] or "", row[3] or ""))
     for conv_id, turns in groupby(in_order, lambda row: row[0]):
@@ -42,8 +48,8 @@ def test_no_role_or_text_can_forge_a_turn(turns):
 
 
 def test_a_hand_worked_conversation(spark):
-    # Every turn takes six tokens: two markers, its role and three digits.
-    windows = format_windows(documents(spark, conversation(1, 8), SCHEMA), VOCABULARY, Budget(24, history_turns=1))
+    # Every turn takes 18 tokens: two markers of seven, its role and three digits.
+    windows = format_windows(documents(spark, conversation(1, 8), SCHEMA), VOCABULARY, Budget(72, history_turns=1))
     shown = [
         ([int(text) for _, text in parse_turns(row.text)], [int(row.text[start:end]) for start, end in row.loss_spans])
         for row in windows.orderBy("first_turn").collect()
@@ -51,15 +57,40 @@ def test_a_hand_worked_conversation(spark):
     assert shown == [([0, 1, 2, 3], [2]), ([0, 3, 4, 5], [4]), ([0, 5, 6, 7], [6])]
 
 
-@pytest.mark.parametrize("opening", ["system", "user"])
-def test_sections_of_a_long_conversation_keep_the_system_turn_and_the_history(spark, opening):
-    rows = conversation(1, 100, step=7, opening=opening)
-    windows = format_windows(documents(spark, rows, SCHEMA), VOCABULARY, Budget(40, 2, section_turns=8))
-    assert as_bag(row[:5] for row in audit_windows(windows).collect()) == as_bag(expected_audit(rows))
-    for row in windows.where("first_turn > 0").collect():
-        recent = range(row.first_turn - 2, row.first_turn + row.n_new_turns)
-        assert [int(text) for _, text in parse_turns(row.text)] == [0] * (opening == "system") + list(recent)
-        assert row.n_tokens <= 40
+def plain_windows(turns, budget):
+    """Grow each window a turn at a time, tokenizing its whole text again."""
+
+    def text_of(places):
+        return "".join(header(turns[place][0]) + escape(turns[place][1]) + TURN_END for place in places)
+
+    start = 0
+    while start < len(turns):
+        system, first, end = [0] * (start > 0 and turns[0][0] == "system"), start, start + 1
+        while (
+            first > max(start - budget.history_turns, len(system))
+            and n_ids(text_of(range(first - 1, start))) <= budget.history_tokens
+            and n_ids(text_of([*system, *range(first - 1, end)])) <= budget.tokens
+        ):
+            first -= 1
+        while end < len(turns) and n_ids(text_of([*system, *range(first, end + 1)])) <= budget.tokens:
+            end += 1
+        text = text_of([*system, *range(first, end)])
+        yield start, end - start, text, n_ids(text), n_ids(text) > budget.tokens
+        start = end
+
+
+@pytest.mark.parametrize("section_turns", [1, 37, 1_000])
+def test_windows_equal_a_plain_pass_at_any_size_of_section(spark, section_turns):
+    rng, budget = random.Random(1), Budget(160, 3, 70, section_turns)
+    talks = {
+        conv_id: [(row[2], prose(row[1], rng.choice([0, 1, 4, 9, 9, 70]))) for row in conversation(0, size, 1, opening)]
+        for conv_id, size, opening in [(1, 300, "system"), (None, 111, "user"), (3, 12, "system"), (4, 1, "system")]
+    }
+    rows = [(conv_id, 7 * place, *turn) for conv_id, turns in talks.items() for place, turn in enumerate(turns)]
+    windows = format_windows(documents(spark, rows, SCHEMA), VOCABULARY, budget)
+    expected = ((conv_id, *window) for conv_id, turns in talks.items() for window in plain_windows(turns, budget))
+    columns = ("conv_id", "first_turn", "n_new_turns", "text", "n_tokens", "over_budget")
+    assert as_bag(windows.select(*columns)) == as_bag(expected)
 
 
 def test_odd_turns_are_read_back_whole(spark):
@@ -75,7 +106,7 @@ def test_odd_turns_are_read_back_whole(spark):
 
 def test_windows_are_read_back_in_any_layout(spark):
     rows = conversation(1, 30) + conversation(2, 7) + conversation(None, 2)
-    windows = format_windows(documents(spark, rows, SCHEMA), VOCABULARY, Budget(24, 1, section_turns=8)).collect()
+    windows = format_windows(documents(spark, rows, SCHEMA), VOCABULARY, Budget(72, 1, section_turns=8)).collect()
     assert {(row.conv_id, row.n_turns) for row in windows} == {(1, 30), (2, 7), (None, 2)}
     for layout in (windows[::-1], sorted(windows, key=lambda row: row.first_turn)):
         audit = audit_windows(table(spark, layout, WINDOW_SCHEMA)).collect()
@@ -83,7 +114,9 @@ def test_windows_are_read_back_in_any_layout(spark):
 
 
 def test_typical_conversations_are_read_back_whole(spark, typical_dir):
-    audit = audit_windows(chat_windows(spark, typical_dir, tokens=800)).collect()
+    windows = chat_windows(spark, typical_dir, tokens=800)
+    assert all(n_ids(row.text) == row.n_tokens and row.over_budget == (row.n_tokens > 800) for row in windows.collect())
+    audit = audit_windows(windows).collect()
     rows = stored_rows(typical_dir, "conversations", ("conv_id", "turn", "role", "text"))
     assert as_bag(row[:5] for row in audit) == as_bag(expected_audit(rows)) and max(row.n_windows for row in audit) > 1
 
