@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import named
 from halfstar.llm.batches import chunks, run_starts
 from halfstar.llm.corpus import DOCUMENT_KEY
+from halfstar.llm.exchange import DIRECT_GROUPS, PARCEL_SCHEMA, Exchange
 from halfstar.runtime.files import ship_package
 from halfstar.runtime.session import shuffle_width
 
 PASSAGE_SCHEMA = "doc_id long, text_hash long, start long, data binary, home long"
-REPORT_SCHEMA = "bucket long, sender long, tags binary, notes binary"
-REPLY_SCHEMA = "sender long, bucket long, tags binary, homes binary"
 SLICE_WINDOWS = 4096
 BLOCK_BYTES = 1 << 21
 HASHED_AT_ONCE = 1 << 15
 # A reported anchor takes five bytes: a tag, and a note of its place in the block and of whether it recurs there.
+REPORT = np.dtype([("tag", np.uint32), ("note", np.uint8)])
+REPLY = np.dtype([("tag", np.uint32), ("home", np.uint32)])
 PLACES_PER_BLOCK = 128
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,12 +75,13 @@ def shared_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
     ship_package(spark)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(-(-n_bytes // BLOCK_BYTES), shuffle_width(spark))
-    census = _Census(window, gram, n_buckets=n_blocks)
+    exchanges = (Exchange.among(n_blocks, record, DIRECT_GROUPS) for record in (REPORT, REPLY))
+    census = _Census(window, gram, n_blocks, *exchanges)
     block = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), F.lit(n_blocks))
     blocks = _slices(texts, window).withColumn("block", block).repartition("block").distinct().groupBy("block")
-    reports = blocks.applyInArrow(lambda rows: census.report(rows), REPORT_SCHEMA)
-    replies = reports.groupBy("bucket").applyInArrow(_reply, REPLY_SCHEMA)
-    informed = blocks.cogroup(replies.groupBy("sender"))
+    reports = blocks.applyInArrow(lambda rows: census.report(rows), PARCEL_SCHEMA)
+    replies = census.reports.deliver(reports).applyInArrow(lambda rows: census.reply(rows), PARCEL_SCHEMA)
+    informed = blocks.cogroup(census.replies.deliver(replies))
     return informed.applyInArrow(lambda rows, answers: census.passages(rows, answers), PASSAGE_SCHEMA)
 
 
@@ -91,11 +93,13 @@ def _slices(texts: DataFrame, window: int) -> DataFrame:
 
 
 class _Census(NamedTuple):
-    """What a block does before and after the anchors have been counted."""
+    """What a block does before and after its anchors have been counted, and how a bucket counts them."""
 
     window: int
     gram: int
     n_buckets: int
+    reports: Exchange
+    replies: Exchange
 
     def report(self, slices: pa.Table) -> pa.Table:
         runs, order, keys = self._sorted_runs(slices["data"].to_pylist())
@@ -103,20 +107,31 @@ class _Census(NamedTuple):
         first, last = (pick.reduceat(runs.text[order], starts) for pick in (np.minimum, np.maximum))
         places = (slices["text_hash"].to_numpy() + slices["start"].to_numpy() // SLICE_WINDOWS) % PLACES_PER_BLOCK
         notes = 2 * np.minimum.reduceat(places[runs.text[order]], starts) + (first != last)
-        buckets, packed = _pack_by(keys[starts] >> 32, keys[starts].astype(np.uint32), notes.astype(np.uint8))
-        senders = np.full(len(buckets), slices["block"][0].as_py())
-        return pa.table([buckets, senders, *packed], ["bucket", "sender", "tags", "notes"])
-
-    def passages(self, slices: pa.Table, replies: pa.Table) -> pa.Table:
+        return self.reports.pack(slices["block"][0].as_py(), keys[starts] >> 32, keys[starts], notes)
+
+    def reply(self, parcels: pa.Table) -> pa.Table:
+        """Tell the senders to one bucket which of their anchors are shared, and the home of each."""
+        senders, reports = self.reports.unpack(parcels)
+        tags, notes = reports["tag"].copy(), reports["note"]
+        places = (_mix((senders * PLACES_PER_BLOCK + notes // 2).view(np.uint64)) >> 32).astype(np.uint32)
+        order = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags))) & 0xFFFFFFFF
+        starts = run_starts(tags[order])
+        sizes = np.diff(starts, append=len(tags))
+        homes, shared = np.empty_like(places), notes % 2 == 1
+        homes[order] = np.repeat(np.minimum.reduceat(places[order], starts), sizes)
+        shared[order[np.repeat(sizes > 1, sizes)]] = True
+        return self.replies.pack(parcels["to"][0].as_py(), senders[shared], tags[shared], homes[shared])
+
+    def passages(self, slices: pa.Table, parcels: pa.Table) -> pa.Table:
         texts = slices["data"].to_pylist()
         runs, order, keys = self._sorted_runs(texts)
-        replies = replies.sort_by("bucket")
-        buckets, tags = _unpack(replies, "bucket")
-        shared = np.append(buckets << 32 | tags, np.iinfo(np.int64).max)
-        at = np.searchsorted(shared, keys)
+        buckets, replies = self.replies.unpack(parcels)
+        shared = np.append(buckets << 32 | replies["tag"], np.iinfo(np.int64).max)
+        by_key = np.argsort(shared)
+        at = by_key[np.searchsorted(shared[by_key], keys)]
         known = np.flatnonzero(shared[at] == keys)
         homes = np.full(len(keys), -1)
-        homes[order[known]] = _joined(replies["homes"], np.uint32)[at[known]]
+        homes[order[known]] = replies["home"][at[known]]
 
         first = run_starts(runs.text, homes)
         last = np.append(first[1:], len(homes)) - 1
@@ -135,39 +150,6 @@ class _Census(NamedTuple):
         return runs, order, keys[order]
 
 
-def _reply(reports: pa.Table) -> pa.Table:
-    """Tell the senders to one bucket which of their anchors are shared, and the home of each."""
-    reports = reports.sort_by("sender")
-    (senders, tags), notes = _unpack(reports, "sender"), _joined(reports["notes"], np.uint8)
-    places = (_mix((senders * PLACES_PER_BLOCK + notes // 2).view(np.uint64)) >> 32).astype(np.uint32)
-    order = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags))) & 0xFFFFFFFF
-    starts = run_starts(tags[order])
-    sizes = np.diff(starts, append=len(tags))
-    homes, shared = np.empty_like(places), notes % 2 == 1
-    homes[order] = np.repeat(np.minimum.reduceat(places[order], starts), sizes)
-    shared[order[np.repeat(sizes > 1, sizes)]] = True
-    receivers, packed = _pack_by(senders[shared], tags[shared], homes[shared])
-    buckets = np.full(len(receivers), reports["bucket"][0].as_py())
-    return pa.table([receivers, buckets, *packed], ["sender", "bucket", "tags", "homes"])
-
-
-def _pack_by(keys: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """For each run of equal keys, the key and the bytes of each array's part; a row per number would cost far more."""
-    bounds = [*run_starts(keys).tolist(), len(keys)]
-    parts = [[values[low:high].tobytes() for low, high in zip(bounds, bounds[1:])] for values in arrays]
-    return keys[bounds[:-1]], [pa.array(part, pa.binary()) for part in parts]
-
-
-def _unpack(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray]:
-    """All packed tags, and before them the key of each one's row."""
-    counts = np.array([len(tags) // 4 for tags in rows["tags"].to_pylist()], np.int64)
-    return np.repeat(rows[key].to_numpy(), counts), _joined(rows["tags"], np.uint32)
-
-
-def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parts.to_pylist()), kind)
-
-
 def _gram_hashes(data: bytes, gram: int, seed: int) -> np.ndarray:
     count = len(data) - gram + 1
     words = np.ndarray(len(data), "<u8", data + bytes(8), strides=1) & np.uint64(2 ** (8 * min(gram, 8)) - 1)

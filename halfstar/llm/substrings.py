@@ -21,6 +21,7 @@ from halfstar.llm.anchors import PASSAGE_SCHEMA, anchor_runs, shared_passages
 from halfstar.llm.batches import chunks, in_small_batches, map_rows, run_starts
 from halfstar.llm.bwt import first_owners
 from halfstar.llm.corpus import DOCUMENT_KEY, Fields, restore_row
+from halfstar.llm.splices import spliced
 from halfstar.operators.joins import PIECES_PER_TASK, lookup
 from halfstar.runtime.materialize import Measured, carry_over, materialize
 from halfstar.runtime.session import shuffle_width
@@ -55,22 +56,19 @@ def remove_repeats(
     names are replaced. Strings are judged on the input, and ``index_bytes`` only arranges the work.
 
     A null text is empty. A row with a null id is neither earlier nor later than any other, so it loses nothing and
-    takes nothing away, and the same holds between rows of equal id. An empty table gives no rows.
+    takes nothing away, and the same holds between rows of equal id. A very long text is searched in slices that are
+    spread like any other text, and rewritten in one pass. An empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spans = _merged(_repeated_spans(fields.select(docs).where("doc_id IS NOT NULL"), min_bytes, index_bytes))
     data = F.coalesce(F.col("row").getField(fields.text).cast("string"), F.lit("")).cast("binary").alias("data")
     marked = fields.join(docs, materialize(spans), "left").select("row", data, *named(spans="coalesce(spans, array())"))
-    gaps = (
-        "zip_with(array(0L) || spans.end, spans.start || array(n_bytes),"
-        " (low, high) -> string(substring(data, int(low) + 1, int(high - low))))"
-    )
     outcome = named(
         n_bytes="bigint(octet_length(data))",
         n_removed="aggregate(spans, 0L, (total, span) -> total + span.end - span.start)",
     )
-    cut = marked.select("*", *outcome).select("*", *named(kept=f"binary(array_join({gaps}, ''))"))
+    cut = marked.select("*", *outcome, spliced(marked, F.col("data"), "spans").alias("kept"))
     return restore_row(cut, "n_bytes", "n_removed", "spans", "kept")
 
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm import anchors as census
 from halfstar.llm.anchors import anchor_runs
 from halfstar.llm.bwt import common_prefixes, suffix_array
 from halfstar.llm.queries import repeated_substrings
@@ -88,5 +89,11 @@ def test_crowded_homes_are_split_without_losing_a_match(spark, window):
     assert_exact(spark, rows + [(n, "z" * 5_000) for n in (7, 3, 5)], window, index_bytes=2_000)
 
 
+def test_a_census_through_relays_gives_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(census, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(census, "DIRECT_GROUPS", 4)
+    assert_exact(spark, [(n, f"{prose(n, 40)} {prose(n % 17 + 200, 30)} {prose(n + 500, 9)}") for n in range(150)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_exact(spark, [])
