@@ -17,6 +17,7 @@ from halfstar.runtime.session import shuffle_width
 
 # The score of a phrase whose parts never occur without it.
 FULL_SCORE = 1_000_000
+SHARES_PER_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -85,11 +86,15 @@ def score_phrases(counts: PhraseCounts, absorbed_at: int = Mining.absorbed_at) -
 def best_collocations(scored: DataFrame, count: int) -> DataFrame:
     """Each language's first phrases by falling score, falling count and rising bytes, with their ``rank`` from 1.
 
-    A language is first ranked in as many shares as there are tasks, so none has to sort all of its phrases.
+    A language is first ranked in as many shares as there are tasks. The winners of a few shares at a time then meet,
+    so no task has to sort all of its phrases.
     """
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    shares = scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(shuffle_width(scored.sparkSession))))
-    best = top_per_group(top_per_group(shares, ["lang", "share"], order, count), ["lang"], order, count)
+    order, n_shares = [F.desc("score"), F.desc("a"), "phrase"], shuffle_width(scored.sparkSession)
+    best = scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(n_shares)))
+    while n_shares > 1:
+        n_shares = -(-n_shares // SHARES_PER_MERGE)
+        best = top_per_group(best, ["lang", "share"], order, count).withColumn("share", F.col("share") % n_shares)
+    best = top_per_group(best, ["lang"], order, count)
     return best.select("lang", F.col("place").cast("long").alias("rank"), *scored.drop("lang").columns)
 
 
