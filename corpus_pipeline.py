@@ -1,17 +1,19 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns of ``documents``.
+the columns of ``documents``, extra ones included, and all give no rows for an empty table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import read_corpus_table
-from halfstar.llm.mixing import Layout, capped_targets, mixed_documents
-from halfstar.llm.packing import cut_pieces, place_pieces
+from halfstar.llm.mixing import EVERYTHING_ONCE, Layout, Quota, Targets, mixed_documents
+from halfstar.llm.ordered_packing import pack_in_order
 from halfstar.llm.pii import find_personal_data, redact
 from halfstar.llm.quality import keep_good_documents
 from halfstar.llm.simhash import drop_near_duplicates
@@ -19,52 +21,69 @@ from halfstar.llm.tokens import Vocabulary
 from halfstar.runtime.files import Scratch
 from halfstar.runtime.materialize import stage
 
-# The target weights: of n sources, none may hold more than this many n-ths of the mixture.
-MAX_EVEN_SHARES = 2
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weakly supervised rules reject."""
+    """Drop the documents that the weakly supervised rules reject.
+
+    Null and empty texts go. Very long ones are judged whole, repeated rows alike, and other nulls play no part.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of three-word shingles are linked within two bits."""
+    """Keep the first document of each group whose SimHashes of three-word shingles are linked within two bits.
+
+    The smallest id is first, a null id last, and of repeated rows one stays. Texts without words form one group, and a
+    very long text is hashed whole.
+    """
     return drop_near_duplicates(docs, radius=2, shingle_words=3)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace validated and discovered identifiers by their kind, and bring ``n_chars`` up to date."""
+    """Replace validated and discovered identifiers by their kind, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged, and a very long one is rewritten in one pass.
+    """
     redacted = redact(docs, find_personal_data(docs))
     return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def mix_evenly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, repeating no document and dropping one only if its source is over its target weight."""
-    layout = Layout(size="n_chars")
-    return mixed_documents(docs, capped_targets(docs, MAX_EVEN_SHARES, layout), layout)
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, targets: Targets | Quota = EVERYTHING_ONCE) -> DataFrame:
+    """Put the documents in an order in which every source holds its target share of the characters throughout.
+
+    By default a source's target is its share of the corpus, so every row stays, once. Only other ``targets`` drop or
+    repeat documents. A null source is a source, a null size counts as 1, and a very long document stands where its
+    first block is due.
+    """
+    return mixed_documents(docs, targets, Layout(size="n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece, with its ids, a place in a sequence of 2048 tokens."""
-    return place_pieces(cut_pieces(docs, Vocabulary.word_bpe())).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize the documents, and pack their pieces into sequences of 2048 tokens that follow the mixed order.
+
+    Every row is packed, repeated or not. A null or empty text gives the end id alone, and a very long one many pieces.
+    """
+    return pack_in_order(docs, Vocabulary.word_bpe()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
     ("quality_rules", filter_quality),
     ("simhash_near_dedup", deduplicate),
     ("pii", redact_personal_data),
-    ("mix_sources", mix_evenly),
+    ("mix_sources", mix),
     ("best_fit_packing", pack),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, passing each result on as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, targets: Targets | Quota = EVERYTHING_ONCE) -> DataFrame:
+    """Apply all stages to the folder's documents, passing each result on as Parquet in the shared folder.
+
+    ``targets``, such as ``Targets({"books": 3, "web": 1})``, are the weights that the sources are mixed to.
+    """
     docs, previous = read_corpus_table(spark, sf_dir), None
     for _, step in STAGES:
-        files = Scratch(spark)
-        docs = stage(step(spark, docs, sf_dir), files)
+        files, apply = Scratch(spark), partial(mix, targets=targets) if step is mix else step
+        docs = stage(apply(spark, docs, sf_dir), files)
         if previous:
             previous.release()
         previous = files
