@@ -28,7 +28,8 @@ def scan_licenses(
     greatest as ``first_word`` and ``last_word`` (from 0, else null); the sorted, distinct ``base_labels`` and
     ``labels``; the unsuppressed ``detections`` as ``(start, end, label)`` in words; and ``score``, their highest
     confidence, or 0. A null or empty text has no words, a null id is passed on, repeated rows get the same result,
-    an empty table gives no rows, and other columns are ignored.
+    an empty table gives no rows, and other columns are ignored. A very long text is held as an array of its words, and
+    is searched once per signature whose keywords it has.
     """
     hits = _hits(_gated(fields.select(docs), signatures))
     # Repeated rows are folded here, before any shuffle of their hits, and restored at the end.

@@ -43,7 +43,7 @@ def group_near_duplicates(
     A text without words, or a null one, has fingerprint zero and is linked like any other. A row with a null id
     joins and connects groups, but is first only in a group without ids, whose ``component_id`` is null. Between
     equal ids the smaller text hash is first, and repeated rows get the same result. An empty table gives no rows,
-    and other columns are ignored.
+    and other columns are ignored. A very long text takes linear time, and memory for a list of its words.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

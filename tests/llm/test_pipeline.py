@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from halfstar.llm.mixing import Targets
 from halfstar.runtime.materialize import stage
 from tests.llm.made_up_corpus import documents, odd_documents, prose
 
@@ -27,7 +28,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert ids["quality_rules"] - ids["simhash_near_dedup"] == Counter([101, 903])
     assert ids["pii"] == ids["simhash_near_dedup"]
     assert all(("[EMAIL]" in row.text) == (row.doc_id == 102) and row.n_chars == len(row.text) for row in seen["pii"])
-    assert ids["mix_sources"] < ids["pii"]
+    assert ids["mix_sources"] == ids["pii"]
     assert Counter(row.doc_id for row in seen["best_fit_packing"] if row.piece == 0) == ids["mix_sources"]
 
 
@@ -39,14 +40,17 @@ def test_a_whole_run_from_a_folder(spark, tmp_path, n_documents):
     assert len(pieces) == n_documents and all(len(row.ids) == 4 * row.length for row in pieces)
 
 
-@pytest.mark.parametrize(
-    "n_chars, held, kept",
-    [
-        (1_000, {"web": 90, "books": 70, "code": 50, None: 1}, {"web": 90, "books": 70, "code": 50, None: 1}),
-        (8_192, {"web": 90, "books": 30, "code": 3, "news": 2, None: 1}, {"web": 12, "books": 12}),
-    ],
-)
-def test_mixing_cuts_only_sources_over_their_target(spark, n_chars, held, kept):
-    rows = [(n, "x" * n_chars, "en", source, n_chars) for n, source in enumerate(Counter(held).elements())]
-    mixed = corpus_pipeline.mix_evenly(spark, documents(spark, rows, SCHEMA), "unused").collect()
-    assert Counter(row.source for row in mixed) == held | kept and len({row.doc_id for row in mixed}) == len(mixed)
+def test_mixing_keeps_every_document_beside_many_tiny_sources(spark):
+    columns = "id AS doc_id", "'text' AS text", "string(if(id < 20000, id % 20, id)) AS source", "2000L AS n_chars"
+    mixed = corpus_pipeline.mix(spark, spark.range(20_025).selectExpr(*columns), "unused")
+    assert sorted(row.doc_id for row in mixed.collect()) == list(range(20_025))
+
+
+def test_target_weights_hold_along_the_packed_sequences(spark, tmp_path):
+    rows = [(n, prose(n, 150 + n % 200), "en", "web" if n < 1_000 else "books", 0) for n in range(1_200)]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path), Targets({"web": 1, "books": 1})).orderBy("sequence_id").collect()
+    for quarter in range(4):
+        some = pieces[len(pieces) * quarter // 4 : len(pieces) * (quarter + 1) // 4]
+        share = sum(row.length for row in some if row.source == "books") / sum(row.length for row in some)
+        assert share == pytest.approx(0.5, abs=0.08)

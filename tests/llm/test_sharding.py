@@ -1,5 +1,6 @@
 """Shards are even and stable, and writing them loses nothing."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -16,6 +17,19 @@ def test_shards_own_equally_many_slots_in_any_order():
     assert set(Counter(owners).values()) == {655, 656} and fill_table(reversed(shard_names(100))) == owners
 
 
+@pytest.mark.parametrize("count, size", [(1, 2), (3, 7), (7, 7), (10, 101), (64, 1_009)])
+def test_the_table_equals_one_filled_from_whole_preference_lists(count, size):
+    lists, table = {}, [None] * size
+    for shard in shard_names(count):
+        digest = hashlib.sha256(shard.encode()).hexdigest()
+        first, step = int(digest[:16], 16) % size, int(digest[16:32], 16) % (size - 1) + 1
+        lists[shard] = [(first + choice * step) % size for choice in range(size)]
+        assert sorted(lists[shard]) == list(range(size))
+    for shard in (list(lists) * size)[:size]:
+        table[[slot for slot in lists[shard] if table[slot] is None][0]] = shard
+    assert fill_table(lists, size) == table
+
+
 def test_a_new_shard_moves_little_between_the_others():
     before, after = fill_table(shard_names(50)), fill_table(shard_names(51))
     assert sum(old != new and new != "shard-00050" for old, new in zip(before, after)) < 0.01 * TABLE_SIZE
