@@ -19,6 +19,7 @@ RESCORED_SHARE = 1 / 16
 # An attempt at that proof costs about as much as this many postings per vector.
 POSTINGS_PER_PROOF = 4
 COMPONENTS_AT_ONCE = 1 << 20
+NO_FLOOR = np.iinfo(np.int64).min
 
 
 class Tier(NamedTuple):
@@ -32,7 +33,8 @@ class ImpactIndex:
     """Postings in tiers of falling impact, beside the exact vectors that are used for rescoring."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        widest = min(int(vectors.min(initial=0)), ~int(vectors.max(initial=0)))
+        self.ids, self.vectors = ids, vectors.astype(np.min_scalar_type(widest))
         unseen = vectors.astype(np.float64)
         self._largest_norm = np.linalg.norm(unseen, axis=1).max()
         step = max(np.ceil(np.abs(unseen).max(initial=0) / LEVELS), 1)
@@ -43,17 +45,22 @@ class ImpactIndex:
             values = step * levels[dimensions, rows]
             unseen[rows, dimensions] -= values
             order = np.lexsort((values, dimensions))
-            dimensions, values, rows = dimensions[order], values[order], rows[order]
+            dimensions, values = dimensions[order], values[order]
+            rows = rows[order].astype(np.min_scalar_type(len(ids)))
             starts = run_starts(dimensions, values)
             segments = zip(dimensions[starts].tolist(), values[starts].tolist(), np.split(rows, starts[1:]))
-            self.tiers.append(Tier(list(segments), np.linalg.norm(unseen, axis=1)))
+            self.tiers.append(Tier(list(segments), np.linalg.norm(unseen, axis=1).astype(np.float32)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = NO_FLOOR
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield arrays (query id, id, score, postings read) that hold each query's ``k`` best, its own id left out.
 
         By the Cauchy-Schwarz inequality a score exceeds its accumulator by at most the query's norm times the
-        vector's remainder. A vector is ruled out only if even that leaves it below ``k`` exactly known scores.
+        vector's remainder. A vector is ruled out only if even that leaves it below ``k`` exactly known scores,
+        or below the query's entry in ``floors``, which ``k`` vectors elsewhere are known to reach.
         """
+        floors = np.broadcast_to(floors, len(queries))
         norms = np.linalg.norm(queries.astype(np.float64), axis=1)
         if norms.max() * self._largest_norm >= 2.0**63:
             raise OverflowError("inner products of these vectors may not fit in 64 bits")
@@ -71,15 +78,15 @@ class ImpactIndex:
                 continue
             read_at_last_proof = read
             ceilings = totals + np.outer((tier.remainder + rounding).astype(np.float32), norms.astype(np.float32))
-            possible = ceilings >= self._floors(totals, queries, k)
+            possible = ceilings >= np.maximum(self._floors(totals, queries, k), floors)
             proved = is_last | (possible.sum(axis=0) <= max(k, RESCORED_SHARE * len(self.ids)))
             rows, asked = np.nonzero(possible & proved)
-            best = self._best(rows, asked, queries, k)
+            best = self._best(rows, asked, queries, k, floors)
             yield query_ids[best[0]], *best[1:], np.full(len(best[0]), read)
             if proved.all():
                 return
             totals = totals.compress(~proved, axis=1)
-            query_ids, queries, norms = query_ids[~proved], queries[~proved], norms[~proved]
+            query_ids, queries, norms, floors = (values[~proved] for values in (query_ids, queries, norms, floors))
 
     def _floors(self, totals: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """A score that each query's k-th best is sure to reach: the least exact score of its present leaders."""
@@ -92,10 +99,13 @@ class ImpactIndex:
         enough = np.isfinite(np.take_along_axis(totals.T, leaders, axis=1)).all(axis=1)
         return np.where(enough, scores.min(axis=1), unknown)
 
-    def _best(self, rows: np.ndarray, asked: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    def _best(
+        self, rows: np.ndarray, asked: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         scores = self._scores(rows, asked, queries)
         order = np.lexsort((self.ids[rows], -scores, asked))
         best = order[np.arange(len(order)) - np.searchsorted(asked[order], asked[order]) < k]
+        best = best[scores[best] >= floors[asked[best]]]
         return asked[best], self.ids[rows[best]], scores[best]
 
     def _scores(self, rows: np.ndarray, asked: np.ndarray, queries: np.ndarray) -> np.ndarray:

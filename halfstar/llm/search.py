@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import named
+from halfstar.llm.batches import in_small_batches, map_rows
 from halfstar.llm.corpus import column
-from halfstar.llm.impact_index import ImpactIndex
+from halfstar.llm.impact_index import NO_FLOOR, ImpactIndex
 from halfstar.operators.ranking import top_per_group
-from halfstar.runtime.files import ship_package
-from halfstar.runtime.materialize import Measured, carry_over
+from halfstar.runtime.files import scratch_path, ship_package
+from halfstar.runtime.materialize import WORD, Measured, carry_over
+from halfstar.runtime.session import shuffle_width
 
-# The most that a shard, or a block of queries, is planned to hold.
+# The most that a shard, and a broadcast block of queries, are planned to hold.
 TILE_ROWS, TILE_COMPONENTS = 1 << 13, 1 << 21
+BLOCK_BYTES = 32 << 20
+WAVE_GROWTH = 8
 QUERIES_AT_ONCE = 128
 MATCH_COLUMNS = ("query_id", "vec_id", "score", "postings_read")
+MATCH_SCHEMA = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
 
 
 def integer_vectors(
@@ -33,11 +42,15 @@ def integer_vectors(
     return usable.select("vec_id", *named(vector=f"transform(raw, x -> floor({scale} * x))"))
 
 
-def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 5, tile_rows: int = TILE_ROWS) -> DataFrame:
+@in_small_batches
+def top_matches(
+    queries: DataFrame, vectors: DataFrame, k: int = 5, tile_rows: int = TILE_ROWS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each query's ``k`` highest inner products among ``vectors``; both tables are as from ``integer_vectors``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``, and the ``postings_read`` in the match's shard
-    before its best were proved. Every block of queries visits every shard, and only ``k`` rows per query leave a task.
+    before its best were proved. The vectors are shuffled once, and each shard's index is built and stored once.
+    Blocks of queries of bounded size are then broadcast to the indexes in turn.
 
     A query never matches its own id, and equal scores go to the smaller id. Repeated vectors are matches of their
     own, while a repeated query id is asked once, with its least vector. A short vector is padded with zeros. Fewer
@@ -45,40 +58,68 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 5, tile_rows: i
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
     indexed = carry_over(vectors.select("vec_id", "vector"), width="max(size(vector))")
     asked = carry_over(queries.groupBy("vec_id").agg(*named(vector="min(vector)")), width="max(size(vector))")
     width = max(indexed.facts["width"] or 1, asked.facts["width"] or 1)
-    tile_rows = max(min(tile_rows, TILE_COMPONENTS // width), 1)
-    n_shards, n_blocks = (max(-(-table.rows // tile_rows), 1) for table in (indexed, asked))
-    shards = _tiles(indexed, shard=_one_of(n_shards), block=_each_of(n_blocks))
-    blocks = _tiles(asked, shard=_each_of(n_shards), block=_one_of(n_blocks))
-    schema = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
-    matches = shards.cogroup(blocks).applyInArrow(lambda shard, block: _search_tile(shard, block, k, width), schema)
-    best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), *MATCH_COLUMNS[1:])
-
-
-def _tiles(table: Measured, shard: Column, block: Column) -> GroupedData:
-    return table.frame.withColumn("shard", shard).withColumn("block", block).groupBy("shard", "block")
-
-
-def _one_of(count: int) -> Column:
-    """The partition of the stored table takes part, so that even rows of one id are spread."""
-    return F.expr(f"int(pmod(xxhash64(vec_id, vector, spark_partition_id()), {count}))")
-
-
-def _each_of(count: int) -> Column:
-    return F.expr(f"explode(sequence(0, {count - 1}))")
-
-
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Table:
-    found = [[np.empty(0, np.int64)] * len(MATCH_COLUMNS)]
-    if shard.num_rows and block.num_rows:
-        index = ImpactIndex(*_ids_and_matrix(shard, width))
-        for start in range(0, block.num_rows, QUERIES_AT_ONCE):
-            found.extend(index.search(*_ids_and_matrix(block.slice(start, QUERIES_AT_ONCE), width), k))
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], list(MATCH_COLUMNS))
+    n_shards = -(-indexed.rows // max(min(tile_rows, TILE_COMPONENTS // width), 1))
+    n_blocks = max(-(-asked.rows * WORD * (width + 2) // block_bytes), 1)
+    waves = [_stored_indexes(indexed.frame, n_shards, shards, width) for shards in _waves(n_shards)]
+    indexed.release()
+
+    path = scratch_path(spark)
+    for block in range(n_blocks):
+        best = _search_block(asked.frame.where(f"pmod(xxhash64(vec_id), {n_blocks}) = {block}"), waves, k, width)
+        best.frame.write.mode("append").parquet(path)
+        best.release()
+    for table in (asked, *waves):
+        table.release()
+    return spark.read.parquet(path).select("query_id", F.col("place").alias("rank"), *MATCH_COLUMNS[1:])
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    """Growing ranges of shards. Each is expected to beat a query's k best so far only a bounded number of times."""
+    start, end = 0, WAVE_GROWTH
+    while end < n_shards:
+        yield range(start, end)
+        start, end = end, end * WAVE_GROWTH
+    yield range(start, max(n_shards, 1))
+
+
+def _stored_indexes(vectors: DataFrame, n_shards: int, shards: range, width: int) -> Measured:
+    def build(shard: pa.Table) -> pa.Table:
+        return pa.table({"index": [pickle.dumps(ImpactIndex(*_ids_and_matrix(shard, width)))]})
+
+    # The partition of the stored table takes part, so that even rows of one id are spread.
+    dealt = vectors.select("*", *named(shard=f"pmod(xxhash64(vec_id, vector, spark_partition_id()), {n_shards or 1})"))
+    own = dealt.where(F.col("shard").between(shards[0], shards[-1]))
+    spread = own.repartition(shuffle_width(vectors.sparkSession), "shard")
+    return carry_over(spread.groupBy("shard").applyInArrow(build, "index binary"))
+
+
+def _search_block(block: DataFrame, waves: Sequence[Measured], k: int, width: int) -> Measured:
+    """Scan the indexes where they lie. A wave reports only what reaches a query's k-th best score of those before."""
+    ids, queries = _ids_and_matrix(block.toArrow().sort_by("vec_id"), width)
+    floors, best = np.full(len(ids), NO_FLOOR), None
+    for indexes in waves:
+        if best:
+            reached = best.frame.where(F.col("place") == k).select("query_id", "score").toArrow()
+            floors[np.searchsorted(ids, reached["query_id"].to_numpy())] = reached["score"].to_numpy()
+        shared = block.sparkSession.sparkContext.broadcast((ids, queries, floors))
+        found = map_rows(indexes.frame, _matches, MATCH_SCHEMA, block=shared, k=k)
+        rivals = found.union(best.frame.drop("place")) if best else found
+        best = carry_over(top_per_group(rivals, ["query_id"], [F.desc("score"), "vec_id"], k), best)
+        shared.destroy()
+    return best
+
+
+def _matches(indexes: Iterable[tuple], block: Broadcast, k: int) -> Iterator[tuple]:
+    ids, queries, floors = block.value
+    for index in (pickle.loads(stored) for (stored,) in indexes):
+        for some in (slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(ids), QUERIES_AT_ONCE)):
+            for found in index.search(ids[some], queries[some], k, floors[some]):
+                yield from zip(*(values.tolist() for values in found))
 
 
 def _ids_and_matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -46,6 +46,15 @@ def test_a_proof_ends_the_search_before_all_postings_are_read():
     assert len(read) == 100 and np.median(read) < postings
 
 
+def test_floors_from_other_shards_end_a_search_sooner_and_hide_nothing_that_reaches_them():
+    vectors = np.floor(32 * np.random.default_rng(0).standard_normal((64_020, 64))).astype(np.int64)
+    queries, own, others = np.split(vectors, [20, 1_020])
+    floors, index = np.sort(queries @ others.T)[:, -5], ImpactIndex(np.arange(1_000), own)
+    alone, seeded = (np.hstack(list(index.search(-1 - np.arange(20), queries, 5, *known))) for known in ([], [floors]))
+    assert sorted(seeded[2]) == sorted((queries @ own.T)[queries @ own.T >= floors[:, None]]) != []
+    assert seeded[3].mean() < alone[3].mean()
+
+
 def test_odd_vectors_over_many_tiles(spark):
     rng = np.random.default_rng(1)
     usable = [(index, (rng.integers(-4, 4, 6) / 8).tolist()) for index in range(60)]
@@ -54,7 +63,7 @@ def test_odd_vectors_over_many_tiles(spark):
     unusable = [(105, None), (110, [None, 1.0]), (115, [math.nan])]
     unusable += [(120, [math.inf]), (125, [-math.inf]), (None, [9.0])]
     vectors = integer_vectors(documents(spark, usable + unusable, SCHEMA))
-    found = top_matches(vectors.where("vec_id % 5 = 0"), vectors, 5, tile_rows=8).drop("postings_read")
+    found = top_matches(vectors.where("vec_id % 5 = 0"), vectors, 5, tile_rows=8, block_bytes=700).drop("postings_read")
     integers = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
     queries = {vec_id: vector for vec_id, vector in integers if vec_id % 5 == 0}
     assert as_bag(found) == as_bag(best_by_brute_force(queries.items(), integers, 5))
