@@ -6,10 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from halfstar.runtime.session import default_setting
-
-OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-
 # Most columns are ids, for which building a dictionary takes a third of the time and saves little.
 FOR_STAGING = {"parquet.enable.dictionary": "false"}
 # A user's ratings may lie anywhere in a table, so the least and greatest id of a row group rule out nothing. A Bloom
@@ -27,9 +23,4 @@ def write_parquet(
 ) -> None:
     """Write a new folder. With ``route_by``, a boolean column, each side gets a subfolder that can be read alone."""
     writer = rows.write.options(**options)
-    if route_by is None:
-        writer.parquet(path)
-        return
-    # A task that may keep a file open for each side need not sort its rows first.
-    with default_setting(rows.sparkSession, OPEN_FILES_SETTING, "4"):
-        writer.partitionBy(route_by).parquet(path)
+    (writer.partitionBy(route_by) if route_by else writer).parquet(path)

@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task that routes its rows to two tables keeps a file open for each, and so need not sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # An executor and its Python worker both hold a batch outside the heap, and the default is generous for long texts.
     ARROW_BATCH_SETTING: str(2 << 20),
 }
@@ -40,7 +42,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the session has chosen one."""
+    """Give a setting a value for the length of a block, unless the session has chosen one.
+
+    Other threads see it come and go, so it suits only settings that may change under a running query.
+    """
     if spark.conf.get(name, None) is not None:
         yield
         return
