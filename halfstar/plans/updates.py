@@ -63,8 +63,8 @@ def retrain_and_promote_model(
 ) -> DataFrame:
     """Retrain the final model with the feed added, and put it in use only if it beats the model in use so far.
 
-    An output folder without a model first gets one of the history. Both are scored on the held-back ratings that equal
-    no training row of either, so each model is stored with its rows. The comparison and the choice are published in
+    An output folder without a model first gets one of the history. Both are scored on the held-back ratings that are a
+    training row of neither, which is why this job stores them too. The comparison and the choice are published in
     one step, and from then on loading a model from the output folder gives the winner. A model's subfolder is named
     after its inputs, so a rerun fits only what has changed and never touches the model in use.
     """
