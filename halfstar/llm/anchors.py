@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import named
 from halfstar.llm.batches import chunks, run_starts
 from halfstar.llm.corpus import DOCUMENT_KEY
-from halfstar.llm.exchange import DIRECT_GROUPS, PARCEL_SCHEMA, Exchange
+from halfstar.llm.exchange import PARCEL_SCHEMA, Exchange
 from halfstar.runtime.files import ship_package
 from halfstar.runtime.session import shuffle_width
 
 PASSAGE_SCHEMA = "doc_id long, text_hash long, start long, data binary, home long"
 SLICE_WINDOWS = 4096
 BLOCK_BYTES = 1 << 21
+# Relays move every anchor twice, which pays once a block has only some six anchors for each bucket.
+DIRECT_GROUPS = 1 << 15
 HASHED_AT_ONCE = 1 << 15
 # A reported anchor takes five bytes: a tag, and a note of its place in the block and of whether it recurs there.
 REPORT = np.dtype([("tag", np.uint32), ("note", np.uint8)])

@@ -20,7 +20,6 @@ from halfstar.llm.batches import run_starts
 
 # Of ``to`` and ``origin``, one names a district, and ``members`` says which of its groups each record belongs to.
 PARCEL_SCHEMA = "to long, origin long, members binary, records binary"
-DIRECT_GROUPS = 1024
 
 
 class Exchange(NamedTuple):
@@ -30,7 +29,7 @@ class Exchange(NamedTuple):
     district: int
 
     @classmethod
-    def among(cls, n_groups: int, record: np.dtype, direct_groups: int = DIRECT_GROUPS) -> Exchange:
+    def among(cls, n_groups: int, record: np.dtype, direct_groups: int) -> Exchange:
         """Up to ``direct_groups``, every group is a district of its own and needs no relay."""
         return cls(record, 1 if n_groups <= direct_groups else math.isqrt(n_groups))
 
