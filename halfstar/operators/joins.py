@@ -201,14 +201,16 @@ def entries_for(rows: DataFrame, table: Measured, key: str) -> Measured:
     """The part of a table that a ``lookup`` from these rows needs, newly measured; release it afterwards.
 
     The table is not shuffled, and of one that is stored in key order only the pages around the keys are read.
-    Rows with more keys than can be broadcast get the whole table.
+    Rows with more keys than can be broadcast also get the few other entries that ``thinned`` lets through.
     """
     wanted = carry_over(rows.select(key).distinct())
-    if not wanted.fits_broadcast:
-        wanted.release()
-        return replace(table, files=None)
-    nearby = table.frame.where(covering_ranges(wanted))
-    return carry_over(lookup(nearby, wanted, key, "left_semi", null_safe=True), wanted)
+    if wanted.fits_broadcast:
+        nearby = table.frame.where(covering_ranges(wanted))
+        return carry_over(lookup(nearby, wanted, key, "left_semi", null_safe=True), wanted)
+    if (suspects := thinned(table.frame, wanted.frame, [key])) is not table.frame:
+        return carry_over(suspects, wanted)
+    wanted.release()
+    return replace(table, files=None)
 
 
 def _salted_join(rows: DataFrame, copies: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:

@@ -6,6 +6,8 @@ Each may let through rows that have no match, but never drops one that has. An e
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,36 +15,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from halfstar.functions.columns import named
-from halfstar.runtime.materialize import WORD, Measured, materialize
+from halfstar.runtime.materialize import WORD, Measured, carry_over, collect_bounded, materialize
 from halfstar.runtime.session import broadcast_limit
 
 # A key sets one bit in each word of one block (Putze, Sanders and Singler, 2007). A block is a row of a table.
 BLOCK_WORDS = 8
 BLOCK_BITS, BLOCK_BYTES = 64 * BLOCK_WORDS, WORD * (BLOCK_WORDS + 3)
-# With the first, about one stranger in 70,000 gets through; with fewer than the second, over a third.
-AMPLE_BITS_PER_KEY, LEAST_BITS_PER_KEY = 32, 4
+# With these, about one stranger in 70,000, in 1,000, in 30 and in 3 gets through.
+AMPLE_BITS_PER_KEY, GOOD_BITS_PER_KEY, FAIR_BITS_PER_KEY, LEAST_BITS_PER_KEY = 32, 16, 8, 4
+# At worst every slice reads the whole table, so many more would cost more than the shuffle that they save.
+MAX_SLICES = 16
+SAMPLE_PER_SLICE = 256
 MAX_RANGES = 128
+SMALLEST_LONG = -(2**63)
 
 
-def thinned(large: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+class BloomFilter:
+    """A filter of at most ``max_bytes`` over the values that ``digest``, SQL for a 64-bit hash, has in ``members``.
+
+    Spark builds it by aggregation and applies it by a broadcast join, so it never passes through Python.
+    """
+
+    def __init__(self, members: DataFrame, digest: str, n_members: int, max_bytes: int):
+        n_blocks = min(n_members * AMPLE_BITS_PER_KEY // BLOCK_BITS + 1, max_bytes // BLOCK_BYTES)
+        masks = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_bits, {6 * n}) & 63))" for n in range(BLOCK_WORDS)}
+        words = named(**{word: f"bit_or({mask})" for word, mask in masks.items()})
+        self._place = named(_block=f"pmod({digest}, {n_blocks})", _bits=f"xxhash64({digest})")
+        self._blocks = members.select(*self._place).groupBy(F.col("_block").alias("_filled")).agg(*words)
+        self._all_set = " AND ".join(["_block = _filled", *(f"({word} & {mask}) != 0" for word, mask in masks.items())])
+
+    @staticmethod
+    def capacity(max_bytes: int, bits_per_key: int) -> int:
+        """The most members for which a filter of this size has so many bits each."""
+        return max(max_bytes, 0) // BLOCK_BYTES * BLOCK_BITS // bits_per_key
+
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """The rows that may be members."""
+        return self._tested(rows, "left_semi")
+
+    def refused(self, rows: DataFrame) -> DataFrame:
+        """All other rows, none of which is a member."""
+        return self._tested(rows, "left_anti")
+
+    def _tested(self, rows: DataFrame, how: str) -> DataFrame:
+        placed = rows.select("*", *self._place)
+        return placed.join(F.broadcast(self._blocks), F.expr(self._all_set), how).drop("_block", "_bits")
+
+
+def thinned(large: DataFrame, few: DataFrame, keys: Sequence[str], max_slices: int = MAX_SLICES) -> DataFrame:
     """The rows of ``large`` whose ``keys`` may occur in ``few``, without shuffling them. Nulls match, and so do NaNs.
 
     The hashes of the few keys are measured. They are broadcast if they are within the limit, and otherwise a Bloom
-    filter of them that is. If even that would be too full to help, all rows are returned.
+    filter of them that is. Keys that would crowd one filter are cut into up to ``max_slices`` slices, with a filter and
+    a pass each. Slices are ranges of the first whole-number key, so a table that is stored in its order is still read
+    about once. If even those filters would be too full to help, ``large`` itself is returned.
     """
-    most_blocks = broadcast_limit(large.sparkSession) // BLOCK_BYTES
-    if most_blocks < 1:
+    limit = broadcast_limit(large.sparkSession)
+    if limit < BLOCK_BYTES:
         return large
-    common_types = few.select(*keys).union(large.select(*keys)).dtypes
-    values = (f"CAST(`{key}` AS {kind}), `{key}` IS NULL" for key, kind in common_types)
+    common = few.select(*keys).union(large.select(*keys))
+    values = (f"CAST(`{key}` AS {kind}), `{key}` IS NULL" for key, kind in common.dtypes)
     hashed = named(_hash=f"xxhash64({', '.join(values)})")
     wanted, rows = materialize(few.select(*hashed).distinct()), large.select("*", *hashed)
     if wanted.fits_broadcast:
         return rows.join(F.broadcast(wanted.frame), "_hash", "left_semi").drop("_hash")
-    if most_blocks * BLOCK_BITS < wanted.rows * LEAST_BITS_PER_KEY:
+    if wanted.rows <= BloomFilter.capacity(limit, FAIR_BITS_PER_KEY):
+        return BloomFilter(wanted.frame, "_hash", wanted.rows, limit).admitted(rows).drop("_hash")
+    if wanted.rows > max_slices * BloomFilter.capacity(limit, LEAST_BITS_PER_KEY):
         return large
-    n_blocks = min(wanted.rows * AMPLE_BITS_PER_KEY // BLOCK_BITS + 1, most_blocks)
-    return _through_bloom_filter(rows, wanted.frame, n_blocks).drop("_hash")
+    n_slices = min(-(-wanted.rows // BloomFilter.capacity(limit, GOOD_BITS_PER_KEY)), max_slices)
+    lead = next((f"`{field.name}`" for field in common.schema if isinstance(field.dataType, IntegralType)), "0L")
+    return _thinned_in_slices(rows, few.select("*", *hashed), lead, n_slices, limit).drop("_hash")
 
 
 def covering_ranges(keys: Measured, max_ranges: int = MAX_RANGES) -> Column:
@@ -62,10 +105,29 @@ def covering_ranges(keys: Measured, max_ranges: int = MAX_RANGES) -> Column:
     return F.expr(" OR ".join([*ranges, f"`{field.name}` IS NULL" if collected.null_count else "false"]))
 
 
-def _through_bloom_filter(rows: DataFrame, wanted: DataFrame, n_blocks: int) -> DataFrame:
-    place = named(_block=f"pmod(_hash, {n_blocks})", _bits="xxhash64(_hash)")
-    masks = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_bits, {6 * n}) & 63))" for n in range(BLOCK_WORDS)}
-    words = named(**{word: f"bit_or({mask})" for word, mask in masks.items()})
-    blocks = wanted.select(*place).groupBy(F.col("_block").alias("_filled")).agg(*words)
-    all_set = " AND ".join(["_block = _filled", *(f"({word} & {mask}) != 0" for word, mask in masks.items())])
-    return rows.select("*", *place).join(F.broadcast(blocks), F.expr(all_set), "left_semi").drop("_block", "_bits")
+def _thinned_in_slices(rows: DataFrame, few: DataFrame, lead: str, n_slices: int, max_bytes: int) -> DataFrame:
+    """Each slice's survivors are stored before the next filter is built, so tasks need one filter at a time."""
+    position = named(_lead=f"coalesce(bigint({lead}), {SMALLEST_LONG}L)")
+    wanted, placed = carry_over(few.select(*position, "_hash").distinct()), rows.select("*", *position)
+    survivors = []
+    for low, high in pairwise([(SMALLEST_LONG, SMALLEST_LONG), *_slice_starts(wanted, n_slices), None]):
+        inside = _reaches_sql(*low) + (f" AND NOT {_reaches_sql(*high)}" if high else "")
+        # The same range, widened to whole values of the stored column, which is the form that a scan can use.
+        nearby = f"{lead} >= {low[0]}L" + (f" AND {lead} <= {high[0]}L" if high else "")
+        nearby += f" OR {lead} IS NULL" if low[0] == SMALLEST_LONG else ""
+        bloom = BloomFilter(wanted.frame.where(inside), "_hash", wanted.rows // n_slices, max_bytes)
+        survivors.append(bloom.admitted(placed.where(nearby).where(inside)).drop("_lead").checkpoint())
+    wanted.release()
+    return reduce(DataFrame.union, survivors)
+
+
+def _slice_starts(wanted: Measured, n_slices: int) -> list[tuple[int, int]]:
+    """Sampled ``(_lead, _hash)`` pairs that cut the keys evenly, even if most of them share a leading value."""
+    size = SAMPLE_PER_SLICE * n_slices
+    drawn = wanted.frame.orderBy(F.xxhash64("_hash", "_lead")).limit(size)
+    sample = sorted(map(tuple, collect_bounded(drawn, size, "sampled keys")))
+    return [sample[len(sample) * n // n_slices] for n in range(1, n_slices)]
+
+
+def _reaches_sql(lead: int, digest: int) -> str:
+    return f"(_lead > {lead}L OR _lead = {lead}L AND _hash >= {digest}L)"

@@ -6,8 +6,8 @@ from itertools import product
 import pytest
 
 from halfstar.operators.effects import CLAMPED, MOVIE, USER, fit_effects
-from halfstar.operators.joins import rows_absent_from
-from halfstar.operators.thinning import covering_ranges, thinned
+from halfstar.operators.joins import entries_for, rows_absent_from
+from halfstar.operators.thinning import BloomFilter, covering_ranges, thinned
 from halfstar.plans import updates, updates_sql
 from halfstar.runtime.materialize import materialize
 from halfstar.runtime.session import BROADCAST_SETTING
@@ -31,6 +31,53 @@ def test_what_is_left_of_a_growing_history_follows_the_few_rows(spark, limit, sh
             assert left.where("movie_id < 4").count() == 4_000 and left.count() <= 4_000 + share_of_strangers * size
 
 
+def test_a_filter_divides_rows_in_two_and_refuses_no_member(spark):
+    bloom, rows = BloomFilter(spark.range(0, 9_000, 9), "xxhash64(id)", 1_000, 2_000), spark.range(9_000)
+    admitted, refused = ([row.id for row in side(rows).collect()] for side in (bloom.admitted, bloom.refused))
+    assert sorted(admitted + refused) == list(range(9_000)) and all(n % 9 for n in refused) and len(admitted) < 1_200
+
+
+@pytest.mark.parametrize("user", ["user_id", "if(user_id < 600, 7, user_id)", "string(user_id)"])
+def test_keys_that_crowd_one_filter_are_thinned_in_slices(spark, user):
+    columns = f"{user} AS user_id", "movie_id * 1000 + user_id AS movie_id"
+    history, few = (pairs(spark, size).selectExpr(*columns) for size in (400_000, 4_000))
+    with session_settings(spark, {BROADCAST_SETTING: "2500"}):
+        left = thinned(history, few, history.columns)
+        assert thinned(history, few, history.columns, max_slices=1) is history
+    assert left.dtypes == history.dtypes and left.where("movie_id < 4000").count() == 4_000
+    assert left.count() <= 4_000 + 0.002 * 400_000
+
+
+def test_slices_lose_no_null_or_extreme_key_and_repeat_no_row(spark):
+    values = list(product([None, SMALLEST, 0, LARGEST], range(60)))
+    history, few = (table(spark, rows, "id long, n long") for rows in (values * 2, values[::2]))
+    with session_settings(spark, {BROADCAST_SETTING: "100"}):
+        left = thinned(history, few, ["id", "n"]).where("n % 2 = 0").collect()
+    assert sorted(repr(tuple(row)) for row in left) == sorted(map(repr, values[::2] * 2))
+
+
+def test_slices_together_read_a_table_in_key_order_about_once(spark, tmp_path, monkeypatch):
+    spark.range(0, 400_000, 1, 40).selectExpr("id div 10 AS user_id", "id AS movie_id").write.parquet(f"{tmp_path}/t")
+    history, scanned = spark.read.parquet(f"{tmp_path}/t"), []
+    few, checkpoint = materialize(history.where("movie_id % 100 = 0")).frame, type(history).checkpoint
+
+    def counted(frame):
+        scanned.append(rows_scanned(frame) if "movie_id" in frame.columns else 0)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(history), "checkpoint", counted)
+    with session_settings(spark, {BROADCAST_SETTING: "2500"}):
+        thinned(history, few, history.columns)
+    assert sum(map(bool, scanned)) == 5 and 400_000 <= sum(scanned) <= 480_000
+
+
+def test_a_batch_with_too_many_keys_to_broadcast_still_gets_only_its_part_of_a_table(spark):
+    effects = materialize(spark.range(200_000).selectExpr("id AS user_id", "id / 7 AS effect"))
+    with session_settings(spark, {BROADCAST_SETTING: "12000"}):
+        entries = entries_for(spark.range(0, 200_000, 50).toDF("user_id"), effects, "user_id")
+    assert entries.frame.where("user_id % 50 = 0 AND effect = user_id / 7").count() == 4_000 and entries.rows < 4_400
+
+
 @pytest.mark.parametrize("limit", [1 << 20, 1_000, 100, 0])
 def test_nulls_nans_zeros_and_other_types_match_at_every_limit(spark, limit):
     values = list(product([None, 0, 7], [None, math.nan, 0.0, 2.5], [None, "", "a"], range(5)))
