@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
+from halfstar.operators.thinning import LEAST_BITS_PER_KEY, BloomFilter
 from halfstar.runtime.materialize import Measured
+from halfstar.runtime.session import DEFAULT_BROADCAST_BYTES, broadcast_limit
 
 # An id alone may be null or repeated, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -56,6 +58,18 @@ class Fields:
         return docs.select(doc_id, F.xxhash64(text).alias("text_hash"), text.alias("text"), *others)
 
     def join(self, docs: DataFrame, findings: Measured, how: str) -> DataFrame:
-        """Join documents, packed as ``row``, to a table with at most one row per ``DOCUMENT_KEY``."""
-        keyed = self.select(docs, whole_row(docs)).drop("text")
-        return lookup(keyed, findings, DOCUMENT_KEY, how, null_safe=True)
+        """Join documents, packed as ``row``, to a table with at most one row per ``DOCUMENT_KEY``.
+
+        If a left join cannot broadcast the findings, a Bloom filter of their keys picks the documents that may have
+        any, and only those are shuffled. It takes at most 64 MiB, or the broadcast limit if that is higher. With more
+        findings than that can hold, some 97 million, or with broadcasts turned off, all documents are shuffled.
+        """
+        keyed, limit = self.select(docs, whole_row(docs)).drop("text"), broadcast_limit(docs.sparkSession)
+        max_bytes = max(limit, DEFAULT_BROADCAST_BYTES)
+        can_filter = limit >= 0 and findings.rows <= BloomFilter.capacity(max_bytes, LEAST_BITS_PER_KEY)
+        if findings.fits_broadcast or how != "left" or not can_filter:
+            return lookup(keyed, findings, DOCUMENT_KEY, how, null_safe=True)
+        bloom = BloomFilter(findings.frame, f"xxhash64({', '.join(DOCUMENT_KEY)})", findings.rows, max_bytes)
+        joined = lookup(bloom.admitted(keyed), findings, DOCUMENT_KEY, null_safe=True)
+        nothing = [F.lit(None).cast(field.dataType) for field in findings.frame.drop(*DOCUMENT_KEY).schema]
+        return joined.union(bloom.refused(keyed).select("*", *nothing))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import named
 from halfstar.llm.corpus import Fields, column, restore_row, row_hash, whole_row
 from halfstar.llm.pfair import plan_slots, whole_shares
+from halfstar.llm.reordering import PLACE_KEY, in_scheduled_order
 from halfstar.llm.running import with_total_before
 from halfstar.operators.joins import lookup
 from halfstar.runtime.materialize import Measured, carry_over, collect_bounded, materialize, parameter_table
@@ -118,7 +119,8 @@ def mix_sources(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layo
     documents like any other. A source of no weight is left out, and the weight of a source without documents goes
     to the others. A very long document gives a part per block, and an empty table no rows.
     """
-    return restore_row(_schedule(layout.describe(docs), targets, layout.block_size), *SCHEDULE_COLUMNS)
+    described = layout.describe(docs)
+    return restore_row(_schedule(described, targets, layout.block_size, row_hash(described)), *SCHEDULE_COLUMNS)
 
 
 def mixed_documents(docs: DataFrame, targets: Targets | Quota, layout: Layout = Layout()) -> DataFrame:
@@ -128,19 +130,17 @@ def mixed_documents(docs: DataFrame, targets: Targets | Quota, layout: Layout =
     files written from it keep the order.
     """
     described = layout.describe(docs)
-    keyed, key = described.withColumn("content", row_hash(described)), ["draw", "content"]
+    keyed = described.withColumns({"origin": F.xxhash64("source"), "content": row_hash(described)})
+    key = list(PLACE_KEY)
     sizes = carry_over(keyed.select("source", "size", "draw", F.struct(*key).alias("row")))
     repeated = materialize(sizes.frame.select("row.*").groupBy(key).count().where("count > 1"))
-    starts = _schedule(sizes.frame, targets, layout.block_size).where("start = 0").select("row.*", "slot", "offset")
-    places = carry_over(starts, sizes, n_slots="coalesce(max(slot), 0) + 1")
+    starts = _schedule(sizes.frame, targets, layout.block_size, F.col("row.content")).where("start = 0")
+    places = carry_over(starts.select("row.*", "epoch", "slot", "offset"), sizes, n_slots="coalesce(max(slot), 0) + 1")
     if repeated.rows:
         # Identical rows cannot be told apart, so one of them takes the places of all.
         one_each = lookup(keyed, repeated, key, "left_semi").dropDuplicates(key)
         keyed = lookup(keyed, repeated, key, "left_anti").unionByName(one_each)
-    width = shuffle_width(docs.sparkSession)
-    in_range = F.expr(f"int(slot * {width} div {places.facts['n_slots']})")
-    placed = keyed.join(F.broadcast(places.frame) if places.fits_broadcast else places.frame, key)
-    return restore_row(placed.repartitionById(width, in_range).sortWithinPartitions("slot", "offset"))
+    return restore_row(in_scheduled_order(keyed.select(*key, "row"), places, places.facts["n_slots"]))
 
 
 def _supplies(rows: DataFrame) -> Measured:
@@ -153,12 +153,12 @@ def _count_and_supply(sources: Measured, condition: str) -> tuple[int, int]:
     return sources.frame.where(condition).selectExpr("count(1)", "coalesce(sum(supply), 0)").first()
 
 
-def _schedule(described: DataFrame, targets: Targets | Quota, block_size: int) -> DataFrame:
-    """The parts of the rows of ``Layout.describe``, each with its ``row``."""
+def _schedule(described: DataFrame, targets: Targets | Quota, block_size: int, tie: Column) -> DataFrame:
+    """The parts of the rows of ``Layout.describe``, each with its ``row``. ``tie`` orders rows of equal draw."""
     plan = _plan_quota if isinstance(targets, Quota) else _plan_weights
     rows, turns = plan(described, targets, block_size)
     laid_out = with_total_before(
-        rows, "before", F.col("size"), group="stream", stretch=_range_of_draw(), order=["draw", row_hash(rows)]
+        rows, "before", F.col("size"), group="stream", stretch=_range_of_draw(), order=["draw", tie]
     )
     parts = _parts(laid_out, block_size).withColumn("turn", F.expr("block % share * peers + place"))
     in_period = {name: F.expr(f"block div share * {turns.rows} + {name}") for name in ("slot", "release", "deadline")}
