@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -197,6 +197,18 @@ def rows_absent_from(rows: DataFrame, other: DataFrame, on: Sequence[str] | None
     return lookup(rows, materialize(common), keys, "left_anti", null_safe=True)
 
 
+def key_filter(wanted: Measured) -> Callable[[DataFrame], DataFrame]:
+    """A function that thins any table, without a shuffle, by the values of a one-column table of distinct keys.
+
+    It keeps all rows of those keys. Keys that cannot be broadcast also let through what ``thinned`` does.
+    """
+    (key,) = wanted.frame.columns
+    if not wanted.fits_broadcast:
+        return lambda large: thinned(large, wanted.frame, [key])
+    nearby = covering_ranges(wanted)
+    return lambda large: lookup(large.where(nearby), wanted, key, "left_semi", null_safe=True)
+
+
 def entries_for(rows: DataFrame, table: Measured, key: str) -> Measured:
     """The part of a table that a ``lookup`` from these rows needs, newly measured; release it afterwards.
 
@@ -204,10 +216,7 @@ def entries_for(rows: DataFrame, table: Measured, key: str) -> Measured:
     Rows with more keys than can be broadcast also get the few other entries that ``thinned`` lets through.
     """
     wanted = carry_over(rows.select(key).distinct())
-    if wanted.fits_broadcast:
-        nearby = table.frame.where(covering_ranges(wanted))
-        return carry_over(lookup(nearby, wanted, key, "left_semi", null_safe=True), wanted)
-    if (suspects := thinned(table.frame, wanted.frame, [key])) is not table.frame:
+    if (suspects := key_filter(wanted)(table.frame)) is not table.frame:
         return carry_over(suspects, wanted)
     wanted.release()
     return replace(table, files=None)

@@ -14,6 +14,7 @@ from halfstar.sources.models import load_model
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_SCHEMA, read_table, write_table
 from halfstar.streaming.ingest import ingest_rating_lines
+from halfstar.streaming.refresh import RefreshedEffects
 from halfstar.streaming.sources import TEXT_LINES
 from halfstar.study import Study
 
@@ -77,6 +78,14 @@ def score_with_saved_model(spark: SparkSession, model_dir: str, requests_path: s
     return load_model(Store(spark, model_dir)).narrowed_to(rows).transform(rows).select(*requests.columns, "pred")
 
 
+def score_with_refreshed_effects(spark: SparkSession, effects_dir: str, requests_path: str) -> DataFrame:
+    """Predict a Parquet table of ``user_id`` and ``movie_id`` from the effects that ``refresh_effects`` keeps."""
+    store, requests = Store(spark, effects_dir), spark.read.parquet(requests_path)
+    if "penalty" not in (notes := store.current().notes):
+        raise FileNotFoundError(f"no effects have been stored in {effects_dir}")
+    return RefreshedEffects(store, notes["penalty"]).predict(requests)
+
+
 def find_user_rows(spark: SparkSession, store_dir: str, user_id: int, table: str = "ratings") -> DataFrame:
     """One user's rows in a table that a job has stored. Row groups that lack the user are not read."""
     rows = Store(spark, store_dir).read(table)

@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import count_missing, rmse
 from halfstar.functions.scale import RATING_FIELDS
 from halfstar.operators.effects import CLAMPED, DEFAULT_PENALTY, MOVIE_USER, EffectModel, ModelSpec, fit_effects
 from halfstar.operators.joins import rows_absent_from
@@ -58,6 +59,30 @@ def refresh_effects(
     return effects.read()
 
 
+def refresh_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Show what keeping the effects current gains: predict each batch of the feed, and only then learn from it.
+
+    Every ``batch``, from 1, that has valid events gives a row: their number ``n``, and how many are missed by the movie
+    and user model frozen at the history and by the refreshed one. Both RMSEs cover the events that both predict.
+    """
+    store = Store(spark, output_dir)
+    effects, feed = RefreshedEffects(store), read_table(spark, data_dir, "rating_feed")
+    effects.start_from(read_table(spark, data_dir, "ratings"))
+    for number, batch in enumerate(_in_order_of_arrival(feed, batches) or [feed], 1):
+        effects.predict_then_add(batch, number)
+    refreshed = store.read("predictions").withColumnRenamed("pred", "refreshed")
+    paired = _stored_model(store, data_dir, MOVIE_USER).narrowed_to(refreshed).transform(refreshed)
+    return paired.groupBy("batch").agg(
+        F.count("*").alias("n"),
+        count_missing("rating", "pred").alias("n_missing_frozen"),
+        count_missing("rating", "refreshed").alias("n_missing_refreshed"),
+        rmse("rating", "pred").alias("rmse_frozen"),
+        rmse("rating", F.expr("if(pred IS NULL, NULL, refreshed)")).alias("rmse_refreshed"),
+    )
+
+
 def retrain_and_promote_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:

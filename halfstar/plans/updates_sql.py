@@ -2,6 +2,7 @@
 
 from halfstar.plans.loading_sql import LOAD_RATINGS_FILE
 from halfstar.plans.shared_sql import DAY, EVENTS, PERIOD, PROBES, RATINGS, fitted, history_and, rmse
+from halfstar.streaming.sources import DEFAULT_BATCHES
 
 _HISTORY_AND_FEED = history_and(EVENTS, "event_id")
 
@@ -14,6 +15,25 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 REFRESH_EFFECTS = f"""{fitted(f"(SELECT * REPLACE (false AS held_out) FROM {_HISTORY_AND_FEED})")}
 SELECT 'movie' AS term, movie_id AS id, n, b_i AS effect FROM b_i UNION ALL SELECT 'user', user_id, n, b_u FROM b_u"""
 
+_ARRIVALS = f"""(
+    SELECT e.*, len([i FOR i IN range({DEFAULT_BATCHES})
+                     IF epoch_us(received_at) >= earliest + (latest + 1 - earliest) * i // {DEFAULT_BATCHES}]) AS batch
+    FROM {EVENTS} e,
+         (SELECT min(epoch_us(received_at)) AS earliest, max(epoch_us(received_at)) AS latest FROM rating_feed))"""
+# Run 0 predicts every batch from the history. Each other run predicts the batch of its number from all before it.
+_REPLAYS = f"""(
+    SELECT t.run, event_id, batch, user_id, movie_id, rating, ts, batch >= greatest(t.run, 1) AS held_out
+    FROM (SELECT *, 0 AS batch FROM {RATINGS} UNION ALL BY NAME FROM {_ARRIVALS}), range({DEFAULT_BATCHES + 1}) t(run)
+    WHERE t.run = 0 OR batch <= t.run)"""
+REFRESH_BACKTEST = f"""{fitted(_REPLAYS)},
+paired AS (
+    SELECT event_id, batch, rating, max(pred_1) FILTER (run = 0) AS frozen, max(pred_1) FILTER (run > 0) AS refreshed
+    FROM scored WHERE held_out GROUP BY ALL)
+SELECT batch::INTEGER AS batch, count(*) AS n, n - count(frozen) AS n_missing_frozen,
+       n - count(refreshed) AS n_missing_refreshed, {rmse("frozen")} AS rmse_frozen,
+       {rmse("refreshed", "frozen IS NOT NULL")} AS rmse_refreshed
+FROM paired GROUP BY batch"""
+
 _BEFORE_AND_AFTER = f"""(
     WITH known AS {_HISTORY_AND_FEED}
     SELECT t.run, NULL AS probe_id, user_id, movie_id, rating, ts, false AS held_out

@@ -13,25 +13,34 @@ One rating of a hit movie still changes the sums of everyone who rated it. A bat
 ``changes``, by movie and user, and touches no other sum. Reading applies them, through the stored raters of just the
 buckets of movies that have changed. The sums are rewritten only once the changes have grown to a share of all ratings,
 so the work per rating stays constant however small the batches are.
+
+A prediction derives only the effects that its rows need. The sums are stored in key order, and the sums, changes and
+raters of all other users are dropped where they are read.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.columns import double_sql, named
 from halfstar.functions.scale import is_valid
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE, USER, Term
-from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import Measured, carry_over
+from halfstar.operators.joins import key_filter, lookup
+from halfstar.runtime.materialize import Measured, carry_over, stage
+from halfstar.runtime.session import run_together
 from halfstar.sources.store import Draft, Edition, Store
 from halfstar.streaming.merging import append_new_events
+from halfstar.streaming.sinks import publish_batches
 
 BUCKET = f"int(pmod(xxhash64({MOVIE.key}), 4096))"
 UNSETTLED_SHARE = 0.2
+TERMS = (MOVIE, USER)
 
 
 class RefreshedEffects:
@@ -57,8 +66,33 @@ class RefreshedEffects:
     def add(self, events: DataFrame) -> None:
         """Take in the valid events of a batch that have not been taken in before."""
         with self.store.publish(penalty=self.penalty) as draft:
-            valid = events.where(is_valid()).select("event_id", USER.key, MOVIE.key, "rating")
-            self._record(draft, append_new_events(draft, "events", valid))
+            self._record(draft, _new_events(draft, events))
+
+    def predict_then_add(self, events: DataFrame, batch: int) -> None:
+        """Like ``add``, but first predict the new events from the effects as they stand, which have not seen them.
+
+        They join the ``predictions`` table, with ``pred`` and this ``batch`` number, in the same step as the update.
+        So an event keeps its first prediction when it is delivered again, or when a stopped job is resumed.
+        """
+        with self.store.publish() as draft:
+            self._predict_then_record(events, draft, batch)
+
+    def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Apply ``predict_then_add`` to every micro-batch of a stream, numbering on from the last batch."""
+
+        def take_in(events: DataFrame, draft: Draft) -> None:
+            self._predict_then_record(events, draft, draft.notes.get("predicted_batch", 0) + 1)
+
+        return publish_batches(feed, self.store, take_in, interval)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the current ``b_i``, ``b_u`` and ``pred``, in place of columns of those names, to every row.
+
+        A user or movie that is null or has no rating yet gives null. What is shuffled follows the number of rows and
+        of unsettled changes and movies, not the number of stored users.
+        """
+        with self._predicted(self.store.current(), rows) as predictions:
+            return stage(predictions)
 
     def settle(self) -> None:
         """Fold all changes into the sums now, as before a time of many reads."""
@@ -69,17 +103,47 @@ class RefreshedEffects:
     def read(self) -> DataFrame:
         """The current effects as ``term`` (``movie`` or ``user``), ``id``, ``n`` and ``effect``."""
         edition = self.store.current()
-        if edition.parts("changes"):
-            sums = _current_sums(edition, self._touched_movies(edition))
-        else:
-            sums = {term: edition.read(term.name) for term in (MOVIE, USER)}
-        mean = edition.notes["total"] / edition.notes["size"] if edition.notes["size"] else None
-        effect = f"(stars - {double_sql(mean)} * weight) / (n + {double_sql(self.penalty)}) AS effect"
+        touched = self._touched_movies(edition) if edition.parts("changes") else None
+        effect = f"{self._effect_sql(edition)} AS effect"
         movies, users = (
-            rows.selectExpr(f"'{term.name}' AS term", f"{term.key} AS id", "n", effect) for term, rows in sums.items()
+            _current_sums(edition, term, touched).selectExpr(f"'{term.name}' AS term", f"{term.key} AS id", "n", effect)
+            for term in TERMS
         )
         return movies.union(users)
 
+    def _effect_sql(self, edition: Edition) -> str:
+        return f"(stars - {_mean_sql(edition)} * weight) / (n + {double_sql(self.penalty)})"
+
+    @contextmanager
+    def _predicted(self, edition: Edition, rows: DataFrame) -> Iterator[DataFrame]:
+        outputs = (MOVIE.effect, USER.effect, "pred")
+        rows = rows.drop(*outputs)
+        if not edition.notes.get("size"):
+            yield rows.select("*", *named(**dict.fromkeys(outputs, double_sql(None))))
+            return
+        with ExitStack() as spent:
+
+            def for_now(table: Measured) -> Measured:
+                spent.callback(table.release)
+                return table
+
+            def needed(term: Term) -> Measured:
+                only = key_filter(for_now(carry_over(rows.select(term.key).distinct())))
+                sums = _current_sums(edition, term, touched, only)
+                return for_now(carry_over(sums.selectExpr(term.key, f"{self._effect_sql(edition)} AS {term.effect}")))
+
+            touched = for_now(self._touched_movies(edition)) if edition.parts("changes") else None
+            movies, users = run_together(edition.spark, *(partial(needed, term) for term in TERMS))
+            joined = lookup(lookup(rows, movies, MOVIE.key), users, USER.key)
+            yield joined.select("*", *named(pred=f"{_mean_sql(edition)} + {MOVIE.effect} + {USER.effect}"))
+
+    def _predict_then_record(self, events: DataFrame, draft: Draft, batch: int) -> None:
+        draft.notes.update(penalty=self.penalty, predicted_batch=batch)
+        added = _new_events(draft, events)
+        with self._predicted(draft, added) as predictions:
+            draft.append("predictions", predictions.select(F.lit(batch).alias("batch"), *added.columns, "pred"))
+        self._record(draft, added)
+
     def _record(self, draft: Draft, added: DataFrame) -> None:
         by_pair = added.groupBy(MOVIE.key, USER.key).agg(*named(count="count(1)", stars="sum(rating)"))
         size, total = draft.append("changes", by_pair).selectExpr("sum(count)", "sum(stars)").first()
@@ -90,7 +154,8 @@ class RefreshedEffects:
 
     def _settle(self, draft: Draft) -> None:
         touched = self._touched_movies(draft)
-        draft.write_all(**{term.name: sums for term, sums in _current_sums(draft, touched).items()})
+        writes = [partial(draft.write, term.name, _current_sums(draft, term, touched), term.key) for term in TERMS]
+        run_together(draft.spark, *writes)
         raters = draft.read("changes").select(*named(bucket=BUCKET), MOVIE.key, USER.key, "count")
         draft.append("raters", raters, cluster_by="bucket")
         del draft.tables["changes"], draft.notes["unsettled"]
@@ -121,20 +186,31 @@ def raters_in(edition: Edition, buckets: str) -> DataFrame:
     return edition.read("raters").where(F.col("bucket").isin(list(map(int, buckets.split()))))
 
 
-def _current_sums(edition: Edition, touched: Measured) -> dict[Term, DataFrame]:
-    """The settled sums of all movies and users, with the changes applied."""
-    shares = touched.select(MOVIE.key, "star_share", "weight_share", "star_shift", "weight_shift")
-    new = lookup(edition.read("changes"), shares, MOVIE.key)
-    by_user = [new.selectExpr(USER.key, "count", "stars - count * star_share", "count * (1 - weight_share)")]
-    if edition.parts("raters"):
-        affected = lookup(raters_in(edition, touched.facts["buckets"]), shares, MOVIE.key, "inner")
-        by_user.append(affected.selectExpr(USER.key, "0L", "-count * star_shift", "-count * weight_shift"))
-    by_movie = [touched.frame.selectExpr(MOVIE.key, "added_n", "added_stars", "double(added_n)")]
-
-    def summed(term: Term, changes: list[DataFrame]) -> DataFrame:
-        columns = (term.key, "n", "stars", "weight")
-        settled = [edition.read(term.name).select(*columns)] if edition.parts(term.name) else []
-        rows = reduce(DataFrame.union, settled + changes).toDF(*columns)
-        return rows.groupBy(term.key).agg(*named(n="sum(n)", stars="sum(stars)", weight="sum(weight)"))
-
-    return {MOVIE: summed(MOVIE, by_movie), USER: summed(USER, by_user)}
+def _new_events(draft: Draft, events: DataFrame) -> DataFrame:
+    valid = events.where(is_valid()).select("event_id", USER.key, MOVIE.key, "rating")
+    return append_new_events(draft, "events", valid)
+
+
+def _mean_sql(edition: Edition) -> str:
+    return double_sql(edition.notes["total"] / edition.notes["size"] if edition.notes["size"] else None)
+
+
+def _current_sums(
+    edition: Edition, term: Term, touched: Measured | None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """A term's settled sums with the changes applied, if there are any, for the keys that ``only`` keeps."""
+    columns = (term.key, "n", "stars", "weight")
+    parts = [only(edition.read(term.name).select(*columns))] if edition.parts(term.name) else []
+    if touched is None:
+        return parts[0]
+    if term == MOVIE:
+        parts.append(only(touched.frame).selectExpr(MOVIE.key, "added_n", "added_stars", "double(added_n)"))
+    else:
+        shares = touched.select(MOVIE.key, "star_share", "weight_share", "star_shift", "weight_shift")
+        new = lookup(only(edition.read("changes")), shares, MOVIE.key)
+        parts.append(new.selectExpr(USER.key, "count", "stars - count * star_share", "count * (1 - weight_share)"))
+        if edition.parts("raters"):
+            affected = lookup(only(raters_in(edition, touched.facts["buckets"])), shares, MOVIE.key, "inner")
+            parts.append(affected.selectExpr(USER.key, "0L", "-count * star_shift", "-count * weight_shift"))
+    rows = reduce(DataFrame.union, parts).toDF(*columns)
+    return rows.groupBy(term.key).agg(*named(n="sum(n)", stars="sum(stars)", weight="sum(weight)"))
