@@ -78,21 +78,23 @@ def store_frames(
     spark = docs.sparkSession
     ship_package(spark)
     has_sentinel = F.exists(F.lit(list(astuple(sentinels))), lambda sentinel: F.col("text").contains(sentinel))
-    framed = fields.select(docs).select(
-        "doc_id", has_sentinel.alias("has_sentinel"), compress("text", frame_chars).alias("frames")
-    )
+    flag = has_sentinel.alias("has_sentinel", metadata={"sentinels": list(astuple(sentinels))})
+    framed = fields.select(docs).select("doc_id", flag, compress("text", frame_chars).alias("frames"))
     path = path or scratch_path(spark)
     framed.write.parquet(path)
     return spark.read.schema(framed.schema).parquet(path)
 
 
 def rearrange(stored: DataFrame, settings: Infilling = Infilling()) -> DataFrame:
-    """Cut and reorder texts that ``store_frames`` stored for the same sentinels.
+    """Cut and reorder texts that ``store_frames`` stored. A sentinel that it did not search them for is an error.
 
     Four numbers from the SHA-256 of ``seed:doc_id`` choose two cuts among the ``n`` code points and the ``form``:
     ``plain``, ``psm`` (prefix, suffix, middle) or ``spm``, each section behind its sentinel. Returns ``doc_id``, ``n``,
     ``form``, ``prefix_chars`` and ``middle_chars`` (null if plain), and the ``frames`` of the output.
     """
+    searched = stored.schema["has_sentinel"].metadata.get("sentinels", ())
+    if unknown := sorted(set(astuple(settings.sentinels)).difference(searched)):
+        raise ValueError(f"the texts were not searched for {unknown}; store them again with these sentinels")
     ship_package(stored.sparkSession)
     seeded = stored.select(
         "*", *named(n=_length_sql("frames"), digest=f"sha2('{int(settings.seed)}:' || string(doc_id), 256)")

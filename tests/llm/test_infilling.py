@@ -61,5 +61,14 @@ def test_typical_documents_match_the_sql_and_the_session_stays_as_it_was(spark):
     assert session.conf.get(ARROW_BATCH_SETTING, None) is None
 
 
+def test_a_later_epoch_can_use_only_sentinels_that_the_stored_texts_were_searched_for(spark, tmp_path):
+    rows, path = [(n, "a [MID] b" if n % 2 else "a <M> b") for n in range(10)], str(tmp_path / "frames")
+    store_frames(documents(spark, rows), path)
+    stored, later = spark.read.parquet(path), Infilling(seed=2)
+    assert as_bag(as_text(rearrange(stored, later))) == as_bag(plain_infilling(*row, later) for row in rows)
+    with pytest.raises(ValueError, match="MID"):
+        rearrange(stored, Infilling(sentinels=Sentinels(middle="[MID]")))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert restore(fill_in_middle(documents(spark, []))).collect() == []
