@@ -68,7 +68,7 @@ class Learning:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted classifier. It is a few small arrays, and can be pickled to score other corpora."""
+    """A fitted classifier. It is a few small arrays, which ``saved_classifier`` stores to score other corpora."""
 
     ridge: KernelRidge
     calibration: Calibration

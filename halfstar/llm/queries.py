@@ -17,15 +17,19 @@ from halfstar.llm.packing import packing_manifest
 from halfstar.llm.pii import find_personal_data, with_personal_spans
 from halfstar.llm.pii_mentions import BASE_KINDS, DISCOVERED_KIND
 from halfstar.llm.quality import assess_quality
+from halfstar.llm.saved_classifier import load_classifier, write_classifier
 from halfstar.llm.search import integer_vectors, top_matches
 from halfstar.llm.sharding import shard_names, write_shards
 from halfstar.llm.simhash import group_near_duplicates
 from halfstar.llm.substrings import remove_repeats
+from halfstar.llm.thresholds import threshold_report
 from halfstar.llm.tokens import Vocabulary
 from halfstar.runtime.files import scratch_path
 from halfstar.runtime.materialize import stage
+from halfstar.sources.store import Store
 
 BY_SIZE = Layout(size="size")
+HELD_OUT = "crc32(binary(string(doc_id))) % 3 = 1"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -118,10 +122,25 @@ def top_collocations(spark: SparkSession, data_dir: str, count: int = 2000, min_
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned probability of being good. The labels of a third of the ids are held out, to test it."""
-    held_out = "crc32(binary(string(doc_id))) % 3 = 1"
-    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
     scores = classify_quality(read_corpus_table(spark, data_dir), labels).scores
-    return scores.select("doc_id", *named(held_out=held_out), "score", "predicted")
+    return scores.select("doc_id", *named(held_out=HELD_OUT), "score", "predicted")
+
+
+def train_quality_classifier(spark: SparkSession, data_dir: str, output_dir: str, steps: int = 20) -> DataFrame:
+    """Store the classifier of ``quality_scores``, and show on the held-out labels what each threshold would keep."""
+    store, labels = Store(spark, output_dir), read_corpus_table(spark, data_dir, "labels")
+    result = classify_quality(read_corpus_table(spark, data_dir), labels.where(f"NOT {HELD_OUT}"))
+    with store.publish() as draft:
+        write_classifier(result.model, draft)
+        draft.write("thresholds", threshold_report(result.scores, labels.where(HELD_OUT), steps=steps))
+    return store.read("thresholds")
+
+
+def score_with_saved_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score the documents with a stored classifier, in one pass that needs no labels and shuffles nothing."""
+    scores = load_classifier(Store(spark, model_dir)).score(read_corpus_table(spark, data_dir))
+    return scores.select("doc_id", "score", "predicted")
 
 
 def infilled_documents(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
