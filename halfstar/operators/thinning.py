@@ -10,6 +10,7 @@ from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -27,6 +28,8 @@ AMPLE_BITS_PER_KEY, GOOD_BITS_PER_KEY, FAIR_BITS_PER_KEY, LEAST_BITS_PER_KEY = 3
 MAX_SLICES = 16
 SAMPLE_PER_SLICE = 256
 MAX_RANGES = 128
+# With more keys than this, the ranges around them leave out too little to pay for a job of their own.
+MAX_KEYS_FOR_RANGES = 16 * MAX_RANGES
 SMALLEST_LONG = -(2**63)
 
 
@@ -69,6 +72,9 @@ def thinned(large: DataFrame, few: DataFrame, keys: Sequence[str], max_slices: i
     filter of them that is. Keys that would crowd one filter are cut into up to ``max_slices`` slices, with a filter and
     a pass each. Slices are ranges of the first whole-number key, so a table that is stored in its order is still read
     about once. If even those filters would be too full to help, ``large`` itself is returned.
+
+    Up to 2048 keys are also given to the scan, as ranges of each whole-number column. Of a table that is stored in the
+    order of any one of those, such as by user or by time, only the pages in these ranges are read.
     """
     limit = broadcast_limit(large.sparkSession)
     if limit < BLOCK_BYTES:
@@ -77,14 +83,17 @@ def thinned(large: DataFrame, few: DataFrame, keys: Sequence[str], max_slices: i
     values = (f"CAST(`{key}` AS {kind}), `{key}` IS NULL" for key, kind in common.dtypes)
     hashed = named(_hash=f"xxhash64({', '.join(values)})")
     wanted, rows = materialize(few.select(*hashed).distinct()), large.select("*", *hashed)
+    whole = [field.name for field in common.schema if isinstance(field.dataType, IntegralType)]
     if wanted.fits_broadcast:
+        if whole and wanted.rows <= MAX_KEYS_FOR_RANGES:
+            rows = rows.where(_near_sql(few, whole))
         return rows.join(F.broadcast(wanted.frame), "_hash", "left_semi").drop("_hash")
     if wanted.rows <= BloomFilter.capacity(limit, FAIR_BITS_PER_KEY):
         return BloomFilter(wanted.frame, "_hash", wanted.rows, limit).admitted(rows).drop("_hash")
     if wanted.rows > max_slices * BloomFilter.capacity(limit, LEAST_BITS_PER_KEY):
         return large
     n_slices = min(-(-wanted.rows // BloomFilter.capacity(limit, GOOD_BITS_PER_KEY)), max_slices)
-    lead = next((f"`{field.name}`" for field in common.schema if isinstance(field.dataType, IntegralType)), "0L")
+    lead = f"`{whole[0]}`" if whole else "0L"
     return _thinned_in_slices(rows, few.select("*", *hashed), lead, n_slices, limit).drop("_hash")
 
 
@@ -97,12 +106,21 @@ def covering_ranges(keys: Measured, max_ranges: int = MAX_RANGES) -> Column:
     (field,) = keys.frame.schema
     if not (keys.fits_broadcast and isinstance(field.dataType, IntegralType)):
         return F.lit(True)
-    collected = keys.frame.toArrow()[0]
+    return F.expr(_ranges_sql(field.name, keys.frame.toArrow()[0], max_ranges))
+
+
+def _near_sql(few: DataFrame, names: Sequence[str]) -> str:
+    """SQL that holds for all of at most ``MAX_KEYS_FOR_RANGES`` distinct rows, with ranges for each named column."""
+    collected = few.select(*named(**{name: f"bigint(`{name}`)" for name in names})).distinct().toArrow()
+    return " AND ".join(f"({_ranges_sql(name, collected[name], MAX_RANGES // len(names) or 1)})" for name in names)
+
+
+def _ranges_sql(name: str, collected: pa.ChunkedArray, max_ranges: int) -> str:
     values = np.unique(collected.drop_null().to_numpy())
     widest = np.argsort(-np.diff(values.astype(float)), kind="stable")[: max_ranges - 1]
     runs = [run for run in np.split(values, np.sort(widest) + 1) if len(run)]
-    ranges = [f"`{field.name}` >= {run[0]}L AND `{field.name}` <= {run[-1]}L" for run in runs]
-    return F.expr(" OR ".join([*ranges, f"`{field.name}` IS NULL" if collected.null_count else "false"]))
+    ranges = [f"`{name}` >= {run[0]}L AND `{name}` <= {run[-1]}L" for run in runs]
+    return " OR ".join([*ranges, f"`{name}` IS NULL" if collected.null_count else "false"])
 
 
 def _thinned_in_slices(rows: DataFrame, few: DataFrame, lead: str, n_slices: int, max_bytes: int) -> DataFrame:

@@ -31,6 +31,20 @@ def test_what_is_left_of_a_growing_history_follows_the_few_rows(spark, limit, sh
             assert left.where("movie_id < 4").count() == 4_000 and left.count() <= 4_000 + share_of_strangers * size
 
 
+@pytest.mark.parametrize("ordered_by", ["user_id", "ts"])
+def test_a_small_batch_reads_no_more_of_an_ordered_history_that_grows_tenfold(spark, tmp_path, ordered_by):
+    keys = ["user_id", "movie_id", "ts"]
+    columns = [f"id AS {key}" if key == ordered_by else f"pmod(xxhash64(id, '{key}'), 9999) AS {key}" for key in keys]
+    new = [(None, 5, None), (7, 7, 7)]
+    for n_files in (4, 40):
+        spark.range(0, 5_000 * n_files, 1, n_files).selectExpr(*columns).write.parquet(f"{tmp_path}/{n_files}")
+        history = spark.read.parquet(f"{tmp_path}/{n_files}")
+        repeats = table(spark, zip([*range(100, 400), 15_000]), "id long").selectExpr(*columns)
+        batch = repeats.union(table(spark, new, "user_id long, movie_id long, ts long"))
+        assert rows_scanned(thinned(history, batch, keys)) <= 10_000
+        assert set(rows_absent_from(batch, history).collect()) == set(new)
+
+
 def test_a_filter_divides_rows_in_two_and_refuses_no_member(spark):
     bloom, rows = BloomFilter(spark.range(0, 9_000, 9), "xxhash64(id)", 1_000, 2_000), spark.range(9_000)
     admitted, refused = ([row.id for row in side(rows).collect()] for side in (bloom.admitted, bloom.refused))
