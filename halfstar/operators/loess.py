@@ -7,22 +7,28 @@ The nearest points to any position are consecutive in x. So one ordered pass fin
 neighbourhood, and a position is joined only to the points in it. The fit is then a closed form over
 weighted sums. Only the ordered pass and the final noise estimate see a series in one task, and a
 series has a point per period or year, however many ratings there are.
+
+Where there are very many series, such as one per movie, a row per position and neighbour is too much to shuffle. The
+series themselves then spread the work: each short one travels as a single row, and is fitted in the task that has it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import Enum
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double_sql, named
+from halfstar.functions.local_fit import local_coefficients, residual_traces
 from halfstar.functions.student import critical_value_sql
 from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import Measured, materialize
+from halfstar.runtime.materialize import Measured, carry_over, materialize
 from halfstar.runtime.session import shuffle_width
 
 # The share of the points in a neighbourhood, the points on a curve, and the half-width of a 95% band.
@@ -31,6 +37,9 @@ DEFAULT_STEPS = 80
 Z_95 = 1.96
 # The farthest neighbour has no weight, and a quadratic through three points leaves no residual.
 MIN_NEIGHBOURS_FOR_ERROR = 5
+# Fitting a series within a task takes a square matrix with a row per point.
+SHORT_SERIES = 1024
+SERIES_PER_BATCH = 256
 
 
 class Band(Enum):
@@ -51,20 +60,68 @@ def loess(
     band: Band | None = Band.NORMAL,
     min_points: int = 1,
     with_level: bool = False,
+    many_series: bool = False,
 ) -> DataFrame:
     """Smooth series that have been aggregated to one point per x, such as a mean per period.
 
     Returns, for each group of ``by`` with at least ``min_points`` points and each ``step``: ``n``,
     its number of points; ``x0``, evenly spaced over its range; and ``fit``, which is null where
     fewer than three points carry weight. Unless ``band`` is None it also returns the standard error
-    ``se``, ``band_low`` and ``band_high``, and if asked the series' mean ``level``.
+    ``se``, ``band_low`` and ``band_high``, and if asked the series' mean ``level``. Say that there are
+    ``many_series`` if their number grows with the data; the result is the same.
     """
     if not 0 < span <= 1 or steps < 2:
         raise ValueError("span must be above 0 and at most 1, and steps at least 2")
     series = ["_series", *by]
     present = points.dropna(subset=[x, y]).select(*by, *named(_series="0", _x=f"double(`{x}`)", _y=f"double(`{y}`)"))
-    ordered = materialize(_in_order(present, series, Fraction(str(span))).where(F.col("n") >= min_points))
-
+    numbered = _in_order(present, series, Fraction(str(span))).where(F.col("n") >= min_points)
+    if many_series:
+        is_long = f"n > {SHORT_SERIES}"
+        ordered = carry_over(numbered, in_long_series=f"count_if({is_long})")
+        curves = _curves_in_place(ordered.frame.where(f"NOT {is_long}"), series, steps)
+        if in_long_series := ordered.facts["in_long_series"]:
+            spread = _spread_curves(ordered.where(is_long, in_long_series), series, steps, band)
+            curves = curves.unionByName(spread, allowMissingColumns=True)
+    else:
+        curves = _spread_curves(materialize(numbered), series, steps, band)
+    columns = [*by, "step", "n", "x0", "fit"]
+    if band is None:
+        return curves.select(*columns)
+    limits = named(band_low="fit - _width * se", band_high="fit + _width * se")
+    return _with_standard_errors(curves, band).select(*columns, "se", *limits, *["level"] * with_level)
+
+
+def _curves_in_place(ordered: DataFrame, series: list[str], steps: int) -> DataFrame:
+    """What ``_spread_curves`` gives, for short series, shuffling nothing but their points."""
+    identity = [*series, "n", "_size"]
+    totals = ("level", "_residual_squares", "_trace", "_squares")
+
+    def curve(x: np.ndarray, y: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        grid = x[0] + (x[-1] - x[0]) * np.arange(steps) / (steps - 1)
+        places, coefficients, has_fit = local_coefficients(x, np.concatenate([grid, x]), size)
+        fit, gain = (coefficients * y[places]).sum(axis=1), np.square(coefficients[:steps]).sum(axis=1)
+        summary = y.mean(), np.square(y - fit[steps:]).sum(), *residual_traces(places[steps:], coefficients[steps:])
+        return grid, fit[:steps], gain, has_fit[:steps], np.array([summary])
+
+    def curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in pa.table(batch).to_batches(SERIES_PER_BATCH):
+                ends = np.cumsum(some["n"].to_numpy())[:-1]
+                xs, ys = (np.split(values.to_numpy(), ends) for values in some["_points"].flatten().flatten())
+                fitted = map(curve, xs, ys, some["_size"].to_pylist())
+                grid, fit, gain, has_fit, summaries = map(np.concatenate, zip(*fitted))
+                owner, step = np.divmod(np.arange(len(grid), dtype=np.int32), steps)
+                columns = {name: some[name].take(owner) for name in identity} | {"step": step, "x0": grid}
+                columns |= {"fit": pa.array(fit, mask=~has_fit), "_gain": pa.array(gain, mask=~has_fit)}
+                yield pa.record_batch(columns | dict(zip(totals, summaries.T[:, owner])))
+
+    whole = ordered.groupBy(*identity).agg(*named(_points="sort_array(collect_list(struct(_x, _y)))"))
+    added = named(step="0", **dict.fromkeys(("x0", "fit", "_gain", *totals), double_sql(None)))
+    return whole.mapInArrow(curves, whole.select(*identity, *added).schema)
+
+
+def _spread_curves(ordered: Measured, series: list[str], steps: int, band: Band | None) -> DataFrame:
+    """Every step's ``fit``, with the sums that its band needs. Even a single series is spread over all tasks."""
     grid = ordered.frame.where("_position = 1").selectExpr("*", f"explode(sequence(0, {steps - 1})) AS step")
     targets = grid.select(*series, "n", "_size", "step", *named(x0=f"_x + (_last - _x) * step / {steps - 1}"))
     if band:
@@ -77,12 +134,7 @@ def loess(
     if band is Band.STUDENT:
         fits = materialize(fits.select(*targets.columns, "fit", "c0", "_gain", _residual_row())).compact()
         fits = fits.drop("_row").unionByName(_squared_products(fits, series), allowMissingColumns=True)
-    columns = [*by, "step", "n", "x0", "fit"]
-    if band is None:
-        return fits.select(*columns)
-    with_errors = _with_standard_errors(fits, series, band).dropna(subset="step")
-    limits = named(band_low="fit - _width * se", band_high="fit + _width * se")
-    return with_errors.select(*columns, "se", *limits, *["level"] * with_level)
+    return _with_noise_totals(fits, series, band).dropna(subset="step") if band else fits
 
 
 def _in_order(points: DataFrame, series: list[str], span: Fraction) -> DataFrame:
@@ -217,18 +269,19 @@ def _squared_products(fits: DataFrame, series: list[str]) -> DataFrame:
     return tiles.select(*series, *named(_squares=total("slice(_rows, 1, _n_own)", f"(a, i) -> {with_later}")))
 
 
-def _with_standard_errors(fits: DataFrame, series: list[str], band: Band) -> DataFrame:
-    """Estimate each series' noise from the fits at its own points, where ``c0`` is a point's own coefficient.
-
-    Student's t has Satterthwaite's trace(M)^2 / trace(M^2) degrees of freedom.
-    """
+def _with_noise_totals(fits: DataFrame, series: list[str], band: Band) -> DataFrame:
+    """Sum up each series' noise from the fits at its own points, where ``c0`` is a point's own coefficient."""
     totals = {
         "level": "avg(_observed)",
         "_residual_squares": "sum(pow(_observed - fit, 2))",
         "_trace": "sum(if(step IS NULL, 1 - 2 * c0 + _gain, 0))",
         "_squares": "sum(_squares)" if band is Band.STUDENT else "sum(0D)",
     }
-    summed = fits.withColumns({name: F.expr(sql).over(Window.partitionBy(*series)) for name, sql in totals.items()})
+    return fits.withColumns({name: F.expr(sql).over(Window.partitionBy(*series)) for name, sql in totals.items()})
+
+
+def _with_standard_errors(summed: DataFrame, band: Band) -> DataFrame:
+    """Add ``se`` and ``_width``. Student's t has Satterthwaite's trace(M)^2 / trace(M^2) degrees of freedom."""
     variance = f"if(_size >= {MIN_NEIGHBOURS_FOR_ERROR}, try_divide(_residual_squares, _trace), NULL)"
     errors = named(se=f"sqrt({variance} * _gain)", _degrees="greatest(try_divide(_trace * _trace, _squares), 1)")
     width = critical_value_sql("_degrees") if band is Band.STUDENT else double_sql(Z_95)

@@ -21,7 +21,7 @@ def level_shifts(points: DataFrame, x: str, y: str, by: Sequence[str], min_point
     ``below``), the series' mean ``level``, and the means of the fit and of the band's half-width over its steps.
     Each series has Student's band at its own degrees of freedom, so none affects another.
     """
-    curves = loess(points, x, y, by, band=Band.STUDENT, min_points=min_points, with_level=True)
+    curves = loess(points, x, y, by, band=Band.STUDENT, min_points=min_points, with_level=True, many_series=True)
     clear = double_sql(CLEARANCE)
     side = f"CASE WHEN band_low - level > {clear} THEN 'above' WHEN level - band_high > {clear} THEN 'below' END"
     outside = curves.select("*", *named(side=side)).dropna(subset="side")
