@@ -84,6 +84,13 @@ class ModelSpec:
         same_start = self.first(len(other.terms)) == replace(other, clamp_by=None)
         return same_start and other.clamp_by in (None, self.clamp_by)
 
+    def suits_blocks(self, rows: DataFrame) -> bool:
+        """Whether blocks of users can fit it: the usual terms, with months in the rows and later keys in a catalog."""
+        types = dict(rows.dtypes)
+        usual = len(self.terms) > 1 and self.terms == FIVE_EFFECTS.terms[: len(self.terms)]
+        placed = all((term.key in types) == (term in (MOVIE, USER, MONTH)) for term in self.terms)
+        return usual and placed and types.get(MONTH.key, "int") == "int" and self.clamp_by in (None, USER)
+
     def raw_prediction(self) -> Column:
         """The mean plus the effects, over the columns that ``EffectModel.transform`` adds."""
         return F.expr(" + ".join(["mu", *(f"`{term.effect}`" for term in self.terms)]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from halfstar.operators.effects import (
     fit_effects,
     fitted_rows,
 )
-from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, repeated_holdouts, tallied_folds
-from halfstar.runtime.materialize import Measured, materialize, parameter_table
+from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, cross_validation_folds, repeated_holdouts
+from halfstar.operators.subset_scores import both_sides, subset_errors
+from halfstar.runtime.materialize import Measured, parameter_table
 
 # The validation RMSE that the final model is expected to reach.
 TARGET_RMSE = 0.8649
@@ -75,22 +77,16 @@ def score(predictions: DataFrame, groups: DataFrame | None = None, target: str =
 
 def sweep(train: DataFrame, test: DataFrame, methods: Sequence[Method], catalog: DataFrame | None = None) -> DataFrame:
     """Score each ``method`` at each ``lam`` of its grid, from a single fit of the largest model."""
-    specs = [method.spec for method in methods]
-    largest = next((spec for spec in specs if all(map(spec.includes, specs))), None)
-    if largest is None:
-        raise ValueError("methods can be swept together only if one model includes all the others")
-    trials = [(method.name, penalty) for method in methods for penalty in method.penalties]
-    model = fit_effects(train, largest, sorted(penalty for _, penalty in trials), catalog=catalog)
-    by_method = [
-        F.struct(
-            F.lit(method.name).alias("method"),
-            F.col("lam").isin(*method.penalties).alias("in_grid"),
-            method.spec.prediction().alias("pred"),
+    penalties = sorted(penalty for method in methods for penalty in method.penalties)
+    sides = [(~F.col("_is_test"), F.col("_is_test"))]
+    errors = subset_errors(both_sides(train, test), [method.spec for method in methods], penalties, sides, catalog)
+    by_method = (
+        errors.where((F.col("model") == number) & F.col("lam").isin(*method.penalties)).select(
+            F.lit(method.name).alias("method"), "lam", *_strict_scores()
         )
-        for method in methods
-    ]
-    predictions = model.transform(test).select("lam", largest.target, F.inline(F.array(*by_method))).where("in_grid")
-    return score(predictions, parameter_table(train.sparkSession, trials, "method string, lam double"), largest.target)
+        for number, method in enumerate(methods)
+    )
+    return reduce(DataFrame.union, by_method).coalesce(1)
 
 
 @contextmanager
@@ -118,24 +114,21 @@ def cross_validate(
     settings: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Score a method on every ``fold`` at every ``lam``."""
-    folds, tallies = tallied_folds(rows, settings)
-    return score_folds(folds, method, catalog, settings, tallies)
+    return score_folds(cross_validation_folds(rows, settings), method, catalog, settings)
 
 
 def score_folds(
-    folds: DataFrame,
-    method: Method,
-    catalog: DataFrame | None = None,
-    settings: SplitSettings = DEFAULT_SPLIT,
-    tallies: Mapping[str, Measured] | None = None,
+    folds: DataFrame, method: Method, catalog: DataFrame | None = None, settings: SplitSettings = DEFAULT_SPLIT
 ) -> DataFrame:
     """Like ``cross_validate``, for rows that ``cross_validation_folds`` has dealt already."""
-    trials = [(fold + 1, penalty) for fold in range(settings.folds) for penalty in method.penalties]
-    groups = parameter_table(folds.sparkSession, trials, "fold int, lam double")
-    with fit_folds(folds.drop(settings.id_column), method, catalog, settings, tallies) as (model, predictions):
-        scores = materialize(score(predictions.where("held_out"), groups, method.spec.target)).compact()
-    n_train = F.element_at(F.lit(list(model.sizes)), F.col("fold")).cast("long")
-    return scores.select("fold", "lam", n_train.alias("n_train"), "n_test", "n_missing", "rmse")
+    tests = [F.expr(f"held_out AND fold = {fold + 1}") for fold in range(settings.folds)]
+    errors = subset_errors(folds, [method.spec], method.penalties, [(~test, test) for test in tests], catalog)
+    return errors.select(*named(fold="subset + 1"), "lam", "n_train", *_strict_scores())
+
+
+def _strict_scores() -> list[Column]:
+    """The columns of ``score``, from those of ``subset_errors``."""
+    return named(n_test="n_test", n_missing="n_cold", rmse="if(n_cold = 0, rmse, NULL)")
 
 
 def mean_over_folds(fold_scores: DataFrame) -> DataFrame:

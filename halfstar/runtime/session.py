@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+TASK_ROWS_SETTING = "spark.halfstar.taskRows"
+DEFAULT_TASK_ROWS = 1 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 RECOMMENDED_SETTINGS = {
@@ -87,6 +90,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """Return about how many ratings a task should hold in memory at once."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def wider_shuffle(spark: SparkSession, n_rows: int) -> int | None:
+    """Return the number of partitions that so many ratings need; None if those of any shuffle are enough."""
+    needed = -(-n_rows // task_rows(spark))
+    return needed if needed > shuffle_width(spark) else None
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
