@@ -1,7 +1,8 @@
 """Backfitting of the five-effect model: each effect is refitted, in turn, against the other four.
 
 The movie, genre and year effects depend on the movie alone, so they are refitted on one row per
-movie. A pass therefore reads the ratings three times and not five.
+movie. A pass therefore reads the ratings three times and not five. They stay in blocks of users, to which
+only the movies' effects and the small table of months are sent.
 """
 
 from __future__ import annotations
@@ -9,9 +10,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.blocks import Block, sums_by
 from halfstar.functions.columns import double_sql, named
 from halfstar.operators.effects import (
     DEFAULT_PENALTY,
@@ -24,10 +28,10 @@ from halfstar.operators.effects import (
     EffectModel,
     Fits,
     Term,
-    attach_effects,
 )
-from halfstar.operators.joins import RepeatedLookups, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.profiling import rated_movies
+from halfstar.operators.user_blocks import ROUTES, UserBlocks, effect_by_row
 from halfstar.runtime.materialize import Measured, carry_over, materialize, stage
 
 DEFAULT_PASSES = 10
@@ -48,8 +52,8 @@ def backfit(
     """Return the model after the last pass, and the progress of every pass. One pass equals ``fit_effects``."""
     if passes < 1:
         raise ValueError("at least one pass is needed")
-    rows = stage(rows.select(MOVIE.key, USER.key, MONTH.key, "rating"))
-    with RepeatedLookups(rows) as ratings:
+    rows = stage(rows.select(MOVIE.key, USER.key, MONTH.key, F.col("rating").cast("double")))
+    with UserBlocks(rows) as ratings:
         fit = _Backfit(ratings, rated_movies(rows, catalog), Fits((float(penalty),)))
         progress = [fit.run_pass(number) for number in range(1, passes + 1)]
     return fit.model(), progress
@@ -62,14 +66,15 @@ class _Backfit:
     what the mean, user and month effects leave of its ratings.
     """
 
-    def __init__(self, ratings: RepeatedLookups, movie_totals: DataFrame, fits: Fits):
+    def __init__(self, ratings: UserBlocks, movie_totals: DataFrame, fits: Fits):
         self.fits = fits
         self.penalty = double_sql(fits.penalties[0])
         self.ratings = ratings
         self.tables: dict[Term, Measured] = {}
+        self.month_effect = lambda block: 0.0
 
         described = movie_totals.selectExpr(MOVIE.key, GENRES.key, YEAR.key, "n AS n_movie", "total")
-        stored = materialize(described, size="sum(n_movie)", mean="sum(total) / sum(n_movie)")
+        stored = materialize(ratings.routed(described), size="sum(n_movie)", mean="sum(total) / sum(n_movie)")
         self.size, self.mean = stored.facts["size"] or 0, stored.facts["mean"]
         start = named(rest=f"total - n_movie * {double_sql(self.mean)}", b_g="0D", b_y="0D")
         self.movies = stored.view(stored.frame.select("*", *start).drop("total"), added_numbers=2)
@@ -77,13 +82,7 @@ class _Backfit:
     def run_pass(self, number: int) -> PassResult:
         movie_effect = F.expr(f"(rest - n_movie * (b_g + b_y)) / (n_movie + {self.penalty})")
         movies = self.movies.view(self.movies.frame.withColumn(MOVIE.effect, movie_effect).drop("rest", "rest_squared"))
-        all_three = movies.select(MOVIE.key, "b_i + b_g + b_y AS b_i")
-        for term, other in ((USER, MONTH), (MONTH, USER)):
-            rows = self._rows_without({MOVIE: all_three, **self._effects_of(other)})
-            self._refit(term, rows, "count(1)", "sum(rest)")
-
-        by_movie = self._rows_without(self._effects_of(USER, MONTH)).groupBy(MOVIE.key)
-        rests = by_movie.agg(*named(rest="sum(rest)", rest_squared="sum(rest * rest)"))
+        rests = self._refit_users_and_months(movies.frame.selectExpr(MOVIE.key, "array(b_i + b_g + b_y)", ROUTES))
         stored = carry_over(rests.join(movies.frame, MOVIE.key), movies, squares="sum(b_i * b_i)")
         frame = stored.frame
         for term, other in ((GENRES, YEAR), (YEAR, GENRES)):
@@ -106,13 +105,36 @@ class _Backfit:
     def _effects_of(self, *terms: Term) -> dict[Term, Measured]:
         return {term: self.tables[term].select(term.key, term.effect) for term in terms if term in self.tables}
 
-    def _rows_without(self, effects: dict[Term, Measured]) -> DataFrame:
-        """The ratings with ``rest``: what is left of each after the mean and the given effects."""
-        rest = " - ".join(["rating", double_sql(self.mean), *(term.effect for term in effects)])
-        largest = max(effects, key=lambda term: effects[term].size_bytes)
-        others = {term: table for term, table in effects.items() if term != largest}
-        joined = attach_effects(self.ratings.lookup(effects[largest], largest.key), others, self.ratings.hot)
-        return joined.withColumn("rest", F.expr(rest))
+    def _refit_users_and_months(self, movie_effects: DataFrame) -> DataFrame:
+        """Refit both terms, and return each movie's ``rest`` and ``rest_squared`` after them."""
+        mean, (penalty,), month_key = self.mean, self.fits.penalties, MONTH.key
+        earlier = self.month_effect
+
+        def user_sums(block: Block, movies: np.ndarray) -> np.ndarray:
+            rest = block["rating"] - mean - movies[0][block.movie] - earlier(block)
+            return np.vstack([block.user_sizes, block.by_user([rest])])
+
+        def less_user(block: Block, users: np.ndarray) -> np.ndarray:
+            return block["rating"] - mean - (users[1] / (users[0] + penalty))[block.user]
+
+        def month_sums(block: Block, movies: np.ndarray, users: np.ndarray) -> pa.Table:
+            rest = less_user(block, users) - movies[0][block.movie]
+            months, places = np.unique(block[month_key], return_inverse=True)
+            return sums_by(months.astype(np.int32), places, [np.ones(len(rest)), rest])
+
+        effects = named(n_user="bigint(vector[0])", b_u=f"vector[1] / (vector[0] + {self.penalty})")
+        users = self.ratings.to_users(movie_effects, user_sums).select(USER.key, *effects)
+        self.tables[USER] = carry_over(users, self.tables.get(USER), squares="sum(b_u * b_u)")
+        months = self.ratings.visit(movie_effects, user_sums, month_sums, "key int, vector array<double>")
+        self._refit(MONTH, months.withColumnRenamed("key", MONTH.key), "bigint(sum(vector[0]))", "sum(vector[1])")
+        latest = self.month_effect = effect_by_row(self._effects_of(MONTH)[MONTH].frame)
+
+        def movie_sums(block: Block, _: np.ndarray, users: np.ndarray) -> pa.Table:
+            rest = less_user(block, users) - latest(block)
+            return block.by_movie([rest, rest * rest])
+
+        sums = self.ratings.to_movies(movie_effects, user_sums, movie_sums, 2)
+        return sums.select(MOVIE.key, *named(rest="vector[0]", rest_squared="vector[1]"))
 
     def _refit(self, term: Term, cells: DataFrame, count: str, total: str, error_before: str = "0D") -> None:
         """Refit a term, and note the squared error that remains once its new effect is subtracted."""

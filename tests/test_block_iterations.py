@@ -29,3 +29,12 @@ def test_factors_do_not_depend_on_how_users_are_cut_into_blocks(spark):
         return np.array([row[2] for side in (model.users, model.movies) for row in sorted(side.frame.collect())])
 
     assert factors(as_if_large(spark, task_rows=100)) == pytest.approx(factors(spark), abs=1e-12)
+
+
+def test_backfitting_shuffles_no_row_per_rating(spark):
+    session = as_if_large(spark)
+    work = work_of(spark, lambda: backfit(dense_ratings(session, busy_user=True), dense_catalog(session), passes=1))
+    expected = fit_effects(dense_ratings(spark, busy_user=True), FIVE_EFFECTS, catalog=dense_catalog(spark))
+    for term in FIVE_EFFECTS.terms:
+        assert_same_rows(work.result[0].effects(term), expected.effects(term))
+    assert work.shuffled < N_RATINGS / 4
