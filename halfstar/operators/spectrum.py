@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.blocks import Block
 from halfstar.functions.columns import double_sql, named
-from halfstar.functions.vectors import from_matrix, random_vector, to_matrix, vector_sum
+from halfstar.functions.vectors import from_matrix, random_vector, to_matrix
 from halfstar.operators.effects import MOVIE, USER
-from halfstar.operators.joins import RepeatedLookups
 from halfstar.operators.residual_matrix import ResidualMatrix
+from halfstar.operators.user_blocks import UserBlocks
 from halfstar.runtime.materialize import Measured, carry_over, materialize, parameter_table
 
 EXTRA_VECTORS = 6
@@ -40,9 +41,9 @@ def singular_values(matrix: ResidualMatrix, count: int = 10, tolerance: float =
     count = min(count, energies.rows, users.rows)
     total = energies.facts["total"]
     if count and total > ZERO_CELL_ENERGY * energies.facts["size"]:
-        with RepeatedLookups(matrix.cells) as cells:
+        with UserBlocks(matrix.cells) as cells:
             start = _first_block(energies, count + EXTRA_VECTORS, seed)
-            squares = _leading_eigenvalues(cells, users, start, count, tolerance)
+            squares = _leading_eigenvalues(cells, start, count, tolerance)
         components = [(np.sqrt(square), square / total) for square in squares]
     else:
         components = [(0.0, None)] * count
@@ -53,9 +54,7 @@ def singular_values(matrix: ResidualMatrix, count: int = 10, tolerance: float =
     )
 
 
-def _leading_eigenvalues(
-    cells: RepeatedLookups, users: Measured, basis: Measured, count: int, tolerance: float
-) -> np.ndarray:
+def _leading_eigenvalues(cells: UserBlocks, basis: Measured, count: int, tolerance: float) -> np.ndarray:
     """The largest eigenvalues of M = A'A.
 
     ``earlier`` holds the finished blocks of the basis, ``block`` the newest, and ``image`` is M
@@ -64,10 +63,7 @@ def _leading_eigenvalues(
     size = width = count + EXTRA_VECTORS
     projected = np.zeros((0, 0))
     for _ in range(MAX_ITERATIONS):
-        product = F.expr(vector_sum("block", width, "residual"))
-        by_user = cells.lookup(basis.select(MOVIE.key, "block"), MOVIE.key).groupBy(USER.key)
-        by_movie = cells.lookup(users.view(by_user.agg(product.alias("block")), width), USER.key).groupBy(MOVIE.key)
-        images = by_movie.agg(product.alias("image")).join(basis.frame, MOVIE.key)
+        images = _images(cells, basis.frame.select(MOVIE.key, "block"), width).join(basis.frame, MOVIE.key)
         extended = carry_over(images.selectExpr(MOVIE.key, "concat(earlier, block, image) AS vector"), basis)
 
         gram = _gram(extended.frame, size + width)
@@ -91,6 +87,18 @@ def _leading_eigenvalues(
     raise RuntimeError(f"the singular values did not converge in {MAX_ITERATIONS} iterations")
 
 
+def _images(cells: UserBlocks, vectors: DataFrame, width: int) -> DataFrame:
+    """Each movie's ``image``: its row of A'A times the vectors."""
+
+    def by_user(ratings: Block, movies: np.ndarray) -> np.ndarray:
+        return ratings.by_user(vector[ratings.movie] * ratings["residual"] for vector in movies)
+
+    def by_movie(ratings: Block, _: np.ndarray, users: np.ndarray) -> pa.Table:
+        return ratings.by_movie(vector[ratings.user] * ratings["residual"] for vector in users)
+
+    return cells.to_movies(vectors, by_user, by_movie, width).withColumnRenamed("vector", "image")
+
+
 def _first_block(energies: Measured, width: int, seed: int) -> Measured:
     """Random vectors that lean on the movies with most energy, where the leading vectors lie."""
     heaviest = energies.frame.where("energy > 0").orderBy(F.desc("energy")).limit(width).collect()

@@ -38,3 +38,11 @@ def test_backfitting_shuffles_no_row_per_rating(spark):
     for term in FIVE_EFFECTS.terms:
         assert_same_rows(work.result[0].effects(term), expected.effects(term))
     assert work.shuffled < N_RATINGS / 4
+
+
+def test_singular_values_shuffle_no_row_per_rating(spark):
+    ratings = dense_ratings(as_if_large(spark))
+    matrix = ResidualMatrix.of(ratings)
+    work = work_of(spark, lambda: singular_values(matrix, count=1).first().singular_value)
+    assert work.result == pytest.approx(brute_force.residual_singular_values(ratings.toPandas())[0], rel=0.005)
+    assert work.shuffled < N_RATINGS / 2
