@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.blocks import Block
 from halfstar.functions.columns import double_sql, named
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE, MOVIE_USER, USER, EffectModel, fit_effects
-from halfstar.operators.joins import RepeatedLookups
+from halfstar.operators.user_blocks import UserBlocks
 from halfstar.runtime.materialize import Measured, carry_over, materialize, stage
 
 # A thousandth of the lowest rating.
@@ -31,35 +34,45 @@ def fit_jointly(rows: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: fl
     if penalty <= 0:
         raise ValueError("the joint fit is unique only with a positive penalty")
     rows = stage(rows.select(MOVIE.key, USER.key, "rating"))
-    with RepeatedLookups(rows) as ratings:
-        return _refine(fit_effects(rows, MOVIE_USER, penalty), ratings, tolerance)
+    start = fit_effects(rows, MOVIE_USER, penalty)
+    with UserBlocks(rows.withColumn("rating", F.col("rating").cast("double"))) as ratings:
+        return _refine(start, ratings, tolerance)
 
 
-def _refine(start: EffectModel, ratings: RepeatedLookups, tolerance: float) -> EffectModel:
-    lam, mean = double_sql(start.fits.penalties[0]), double_sql(start.means[0])
+def _refine(start: EffectModel, ratings: UserBlocks, tolerance: float) -> EffectModel:
+    (penalty,), (mean,) = start.fits.penalties, start.means
+    lam = double_sql(penalty)
 
-    def user_response(movie_values: Measured, explained: str) -> Measured:
-        by_user = ratings.lookup(movie_values, MOVIE.key).groupBy(USER.key)
-        effects = by_user.agg(*named(n_user="count(1)", b_u=f"sum({explained}) / (count(1) + {lam})"))
-        return start.tables[USER].view(effects)
+    def unexplained(block: Block, movies: np.ndarray) -> np.ndarray:
+        return np.vstack([block.user_sizes, block.by_user([block["rating"] - mean - movies[0][block.movie]])])
 
-    def per_movie(users: Measured, **sums: str) -> DataFrame:
-        return ratings.lookup(users, USER.key).groupBy(MOVIE.key).agg(*named(**sums))
+    def along_direction(block: Block, movies: np.ndarray) -> np.ndarray:
+        return np.vstack([block.user_sizes, block.by_user([movies[0][block.movie]])])
+
+    def echo(block: Block, _: np.ndarray, users: np.ndarray) -> pa.Table:
+        return block.by_movie([(users[1] / (users[0] + penalty))[block.user]])
+
+    def echo_and_margin(block: Block, _: np.ndarray, users: np.ndarray) -> pa.Table:
+        return block.by_movie((total / (users[0] + penalty))[block.user] for total in (users[1], penalty))
+
+    def sent(movies: Measured, column: str) -> DataFrame:
+        return movies.frame.select(MOVIE.key, F.array(column))
 
     # The one-pass movie effects ignore the user effects, which are therefore all of the residual.
-    equations = per_movie(start.tables[USER], residual="-sum(b_u)", margin=f"{lam} + sum({lam} / (n_user + {lam}))")
+    sums = ratings.to_movies(sent(start.tables[MOVIE], MOVIE.effect), unexplained, echo_and_margin, 2)
+    equations = sums.select(MOVIE.key, *named(residual="-vector[0]", margin=f"{lam} + vector[1]"))
     state = materialize(
         equations.join(start.tables[MOVIE].frame, MOVIE.key).selectExpr(
             "*", f"n_movie + {lam} AS diagonal", f"residual / (n_movie + {lam}) AS direction"
         )
     )
     for _ in range(MAX_ITERATIONS):
-        users = user_response(state.select(MOVIE.key, "direction"), "direction")
-        applied = per_movie(users, echo="sum(b_u)").join(state.frame, MOVIE.key)
-        state = _step(applied.withColumn("image", F.expr("diagonal * direction - echo")).drop("echo"), state)
+        applied = ratings.to_movies(sent(state, "direction"), along_direction, echo, 1).join(state.frame, MOVIE.key)
+        state = _step(applied.withColumn("image", F.expr("diagonal * direction - vector[0]")).drop("vector"), state)
         if (state.facts["error_bound"] or 0.0) <= tolerance:
             movies = state.select(MOVIE.key, MOVIE.count, MOVIE.effect)
-            users = materialize(user_response(movies, f"rating - {mean} - b_i").frame)
+            effects = named(n_user="bigint(vector[0])", b_u=f"vector[1] / (vector[0] + {lam})")
+            users = materialize(ratings.to_users(sent(movies, MOVIE.effect), unexplained).select(USER.key, *effects))
             return replace(start, tables={MOVIE: movies, USER: users})
     raise RuntimeError(f"the joint fit did not converge in {MAX_ITERATIONS} iterations")
 

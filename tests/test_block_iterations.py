@@ -46,3 +46,12 @@ def test_singular_values_shuffle_no_row_per_rating(spark):
     work = work_of(spark, lambda: singular_values(matrix, count=1).first().singular_value)
     assert work.result == pytest.approx(brute_force.residual_singular_values(ratings.toPandas())[0], rel=0.005)
     assert work.shuffled < N_RATINGS / 2
+
+
+def test_the_joint_fit_shuffles_no_row_per_rating(spark):
+    ratings = dense_ratings(as_if_large(spark), busy_user=True)
+    work = work_of(spark, lambda: fit_jointly(ratings))
+    model, (mean,) = work.result, work.result.means
+    fitted = {(term.name, key): mean + b for term in model.tables for key, _, b in model.effects(term).collect()}
+    assert fitted == pytest.approx(brute_force.ridge_adjusted_means(ratings.toPandas()), abs=5e-4)
+    assert work.shuffled < N_RATINGS / 2
