@@ -145,8 +145,9 @@ class RefreshedEffects:
         self._record(draft, added)
 
     def _record(self, draft: Draft, added: DataFrame) -> None:
-        by_pair = added.groupBy(MOVIE.key, USER.key).agg(*named(count="count(1)", stars="sum(rating)"))
-        size, total = draft.append("changes", by_pair).selectExpr("sum(count)", "sum(stars)").first()
+        # Few pairs are rated twice, so folding them would shuffle the whole batch to save next to nothing.
+        changes = added.select(MOVIE.key, USER.key, *named(count="1L", stars="double(rating)"))
+        size, total = draft.append("changes", changes).selectExpr("sum(count)", "sum(stars)").first()
         for note, amount in {"size": size, "total": total, "unsettled": size}.items():
             draft.notes[note] = draft.notes.get(note, 0) + (amount or 0)
         if draft.notes["unsettled"] > self.unsettled_share * draft.notes["size"]:
@@ -195,6 +196,13 @@ def _mean_sql(edition: Edition) -> str:
     return double_sql(edition.notes["total"] / edition.notes["size"] if edition.notes["size"] else None)
 
 
+def _with_shares(rows: DataFrame, touched: Measured, kind: str) -> DataFrame:
+    """The rows of touched movies, with the ``share`` or ``shift`` of stars and weight."""
+    needed = touched.frame.select(MOVIE.key, f"star_{kind}", f"weight_{kind}")
+    shares = touched.view(needed, len(needed.columns) - len(touched.frame.columns))
+    return lookup(rows, shares, MOVIE.key, "inner")
+
+
 def _current_sums(
     edition: Edition, term: Term, touched: Measured | None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
@@ -206,11 +214,11 @@ def _current_sums(
     if term == MOVIE:
         parts.append(only(touched.frame).selectExpr(MOVIE.key, "added_n", "added_stars", "double(added_n)"))
     else:
-        shares = touched.select(MOVIE.key, "star_share", "weight_share", "star_shift", "weight_shift")
-        new = lookup(only(edition.read("changes")), shares, MOVIE.key)
+        new = _with_shares(only(edition.read("changes")), touched, "share")
         parts.append(new.selectExpr(USER.key, "count", "stars - count * star_share", "count * (1 - weight_share)"))
         if edition.parts("raters"):
-            affected = lookup(only(raters_in(edition, touched.facts["buckets"])), shares, MOVIE.key, "inner")
+            raters = only(raters_in(edition, touched.facts["buckets"]))
+            affected = _with_shares(raters, touched, "shift")
             parts.append(affected.selectExpr(USER.key, "0L", "-count * star_shift", "-count * weight_shift"))
     rows = reduce(DataFrame.union, parts).toDF(*columns)
     return rows.groupBy(term.key).agg(*named(n="sum(n)", stars="sum(stars)", weight="sum(weight)"))
