@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import named
 from halfstar.operators.thinning import covering_ranges, thinned
 from halfstar.runtime.materialize import Measured, carry_over, materialize
-from halfstar.runtime.session import run_together, shuffle_width
+from halfstar.runtime.session import run_together, shuffle_width, wider_shuffle
 
 SAMPLE_FRACTION = 0.02
 MIN_ROWS_SEEN = 10
@@ -24,11 +24,13 @@ class HotKeys:
     """Finds the keys of a table that would overload a task, once per set of key columns.
 
     The estimate comes from counts that are at hand, or else from a sample. It decides only how rows
-    are spread, never which are kept.
+    are spread, never which are kept. If ``n_rows``, the table's rough size, is too much for the
+    session's shuffle partitions, a ``lookup`` takes more of them.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, n_rows: int = 0):
         self._rows = rows
+        self.partitions = wider_shuffle(rows.sparkSession, n_rows) if n_rows else None
         self._found: dict[tuple[str, ...], DataFrame | None] = {}
         self._counts: dict[tuple[str, ...], tuple[DataFrame, str]] = {}
         self._tallies: dict[tuple[str, ...], Measured] = {}
@@ -85,7 +87,7 @@ class HotKeys:
             evidence, count = self._counts.get(keys) or (self._rows.sample(SAMPLE_FRACTION, seed=0), "1")
             by_key = evidence.groupBy(*named(_digest=self._digest(keys))).agg(*named(n=f"sum({count})"))
             counts = carry_over(by_key, total="coalesce(sum(n), 1)", most="coalesce(max(n), 0)")
-        per_task = counts.facts["total"] / shuffle_width(self._rows.sparkSession)
+        per_task = counts.facts["total"] / (self.partitions or shuffle_width(self._rows.sparkSession))
         threshold = max(per_task / 2, MIN_ROWS_SEEN)
         pieces = F.ceil(F.col("n") * PIECES_PER_TASK / per_task).cast("int").alias("_pieces")
         hot = counts.frame.where(F.col("n") > threshold).select("_digest", pieces)
@@ -115,6 +117,9 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, table.frame, keys, how, null_safe, "broadcast")
     hot = hot or HotKeys(rows)
+    if hot.partitions:
+        sides = hot.salted(rows, keys), hot.copied(table.frame, keys)
+        return _salted_join(*(side.repartition(hot.partitions, *keys, "_salt") for side in sides), keys, how, null_safe)
     if not hot.any(keys):
         return _join(rows, table.frame, keys, how, null_safe, "merge")
     return _salted_join(hot.salted(rows, keys), hot.copied(table.frame, keys), keys, how, null_safe)

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.runtime.files import Folder
 from halfstar.runtime.parquet import write_parquet
-from halfstar.runtime.session import run_together, shared_folder
+from halfstar.runtime.session import run_together, shared_folder, wider_shuffle
 
 MANIFESTS = "_manifests"
 # A writer keeps this many of its own latest editions, so that a reader can finish with an older one.
@@ -76,14 +76,14 @@ class Draft(Edition):
         """Replace several tables, writing them side by side."""
         run_together(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, cluster_by: str | None = None, n_rows: int = 0) -> DataFrame:
         """Add rows to a table, and return the added rows as stored.
 
         Small parts are merged level by level, so the number of parts, and the number of times that a row is
         rewritten, grow only with the logarithm of the appends. Each part is sorted by ``cluster_by``, if given,
-        so that a filter on that column skips most of it.
+        so that a filter on that column skips most of it. ``n_rows``, the rough number of rows, sizes that sort.
         """
-        added = [self._store(name, rows, cluster_by)]
+        added = [self._store(name, rows, cluster_by, n_rows)]
         self._extend(name, rows.schema, added, cluster_by)
         return self._read_parts(rows.schema, added)
 
@@ -111,12 +111,14 @@ class Draft(Edition):
     def _set(self, name: str, schema: StructType, parts: list[str], levels: list[int]) -> None:
         self.tables[name] = {"schema": schema.jsonValue(), "parts": parts, "levels": levels}
 
-    def _store(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> str:
+    def _store(self, name: str, rows: DataFrame, cluster_by: str | None = None, n_rows: int = 0) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
         if cluster_by:
             # The other columns let one frequent value spread over several tasks.
             order = [cluster_by, *(other for other in rows.columns if other != cluster_by)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(cluster_by)
+            partitions = wider_shuffle(self.spark, n_rows)
+            ranges = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+            rows = ranges.sortWithinPartitions(cluster_by)
         write_parquet(rows, self.folder.claim(part))
         return part
 

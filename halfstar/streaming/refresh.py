@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.functions.columns import double_sql, named
 from halfstar.functions.scale import is_valid
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE, USER, Term
-from halfstar.operators.joins import key_filter, lookup
+from halfstar.operators.joins import HotKeys, key_filter, lookup
 from halfstar.runtime.materialize import Measured, carry_over, stage
 from halfstar.runtime.session import run_together
 from halfstar.sources.store import Draft, Edition, Store
@@ -158,7 +158,7 @@ class RefreshedEffects:
         writes = [partial(draft.write, term.name, _current_sums(draft, term, touched), term.key) for term in TERMS]
         run_together(draft.spark, *writes)
         raters = draft.read("changes").select(*named(bucket=BUCKET), MOVIE.key, USER.key, "count")
-        draft.append("raters", raters, cluster_by="bucket")
+        draft.append("raters", raters, cluster_by="bucket", n_rows=draft.notes["unsettled"])
         del draft.tables["changes"], draft.notes["unsettled"]
         touched.release()
 
@@ -196,11 +196,11 @@ def _mean_sql(edition: Edition) -> str:
     return double_sql(edition.notes["total"] / edition.notes["size"] if edition.notes["size"] else None)
 
 
-def _with_shares(rows: DataFrame, touched: Measured, kind: str) -> DataFrame:
-    """The rows of touched movies, with the ``share`` or ``shift`` of stars and weight."""
+def _with_shares(rows: DataFrame, n_rows: int, touched: Measured, kind: str) -> DataFrame:
+    """Of at most ``n_rows`` rows, those of touched movies, with the ``share`` or ``shift`` of stars and weight."""
     needed = touched.frame.select(MOVIE.key, f"star_{kind}", f"weight_{kind}")
     shares = touched.view(needed, len(needed.columns) - len(touched.frame.columns))
-    return lookup(rows, shares, MOVIE.key, "inner")
+    return lookup(rows, shares, MOVIE.key, "inner", hot=HotKeys(rows, n_rows))
 
 
 def _current_sums(
@@ -214,11 +214,11 @@ def _current_sums(
     if term == MOVIE:
         parts.append(only(touched.frame).selectExpr(MOVIE.key, "added_n", "added_stars", "double(added_n)"))
     else:
-        new = _with_shares(only(edition.read("changes")), touched, "share")
+        new = _with_shares(only(edition.read("changes")), edition.notes["unsettled"], touched, "share")
         parts.append(new.selectExpr(USER.key, "count", "stars - count * star_share", "count * (1 - weight_share)"))
         if edition.parts("raters"):
             raters = only(raters_in(edition, touched.facts["buckets"]))
-            affected = _with_shares(raters, touched, "shift")
+            affected = _with_shares(raters, edition.notes["size"], touched, "shift")
             parts.append(affected.selectExpr(USER.key, "0L", "-count * star_shift", "-count * weight_shift"))
     rows = reduce(DataFrame.union, parts).toDF(*columns)
     return rows.groupBy(term.key).agg(*named(n="sum(n)", stars="sum(stars)", weight="sum(weight)"))

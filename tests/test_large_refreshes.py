@@ -8,6 +8,17 @@ from tests.support import assert_same_rows, session_settings
 from tests.work_done import N_RATINGS, as_if_large, dense_ratings, work_of
 
 
+def test_a_task_gets_a_bounded_part_of_a_long_history(spark, tmp_path):
+    session = as_if_large(spark, task_rows=2_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    effects = RefreshedEffects(Store(session, str(tmp_path)))
+    work = work_of(spark, lambda: effects.start_from(dense_ratings(session).selectExpr("*", "0L AS ts")))
+    model = fit_effects(dense_ratings(spark), MOVIE_USER)
+    movies, users = (model.effects(term).selectExpr(f"'{term.name}'", "*") for term in MOVIE_USER.terms)
+    assert_same_rows(effects.read(), movies.union(users).toDF("term", "id", "n", "effect"))
+    assert work.per_task < 2_500
+
+
 def test_the_history_is_shuffled_once_if_the_shares_that_it_needs_can_be_broadcast(spark, store):
     history = dense_ratings(spark).selectExpr("*", "0L AS ts")
     with session_settings(spark, {BROADCAST_SETTING: "2000"}):
