@@ -7,19 +7,16 @@ so that every part is scored on all of its test rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import CALENDAR_YEARS, FIRST_SECOND, utc_date
-from halfstar.functions.metrics import count_missing, rmse
-from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE_USER, EffectModel, ModelSpec, fit_effects
+from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE_USER, ModelSpec
 from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, assign_folds
+from halfstar.operators.subset_scores import both_sides, subset_errors
 from halfstar.runtime.materialize import collect_bounded, parameter_table
 
-# Keeps the rows of one pass narrow enough for compiled aggregation, however many years there are.
-YEARS_PER_PASS = 32
 SCORE_SCHEMA = "n_train long, n_test long, n_cold long, rmse double, rmse_warm double"
 
 
@@ -32,14 +29,10 @@ def backtest_by_year(rows: DataFrame, spec: ModelSpec = MOVIE_USER, penalty: flo
     dated = rows.withColumn("year", F.coalesce(F.year(utc_date("ts")), outside))
     found = collect_bounded(dated.select("year").distinct(), CALENDAR_YEARS + 2, "years")
     years = sorted(row.year for row in found if row.year <= CALENDAR_YEARS)
-
-    def score_years(tested: Sequence[int]) -> DataFrame:
-        model = fit_effects(dated, spec, penalty, subsets=[F.expr(f"year < {year}") for year in tested])
-        subset = F.array_position(F.lit(list(tested)), F.col("year")).cast("int") - 1
-        return _score_subsets(model, model.transform(dated.where(subset >= 0), subset), "test_year", tested)
-
-    passes = [score_years(years[start : start + YEARS_PER_PASS]) for start in range(1, len(years), YEARS_PER_PASS)]
-    return reduce(DataFrame.union, passes, parameter_table(rows.sparkSession, [], f"test_year int, {SCORE_SCHEMA}"))
+    if not (tested := years[1:]):
+        return parameter_table(rows.sparkSession, [], f"test_year int, {SCORE_SCHEMA}")
+    subsets = [(F.col("year") < year, F.col("year") == year) for year in tested]
+    return _score_subsets(dated, spec, penalty, subsets, "test_year", tested)
 
 
 def learning_curve_scores(
@@ -51,20 +44,18 @@ def learning_curve_scores(
 ) -> DataFrame:
     """Deal ``train`` into folds, and score ``test`` with a fit on the first one, two, ... ``folds``."""
     counts = range(1, settings.folds + 1)
-    subsets = [F.expr(f"fold <= {count}") for count in counts]
-    model = fit_effects(assign_folds(train, settings), spec, penalty, subsets=subsets, scattered=True)
-    return _score_subsets(model, model.transform(test), "folds", counts)
-
-
-def _score_subsets(model: EffectModel, predictions: DataFrame, name: str, labels: Sequence[int]) -> DataFrame:
-    spec, target = model.spec, model.spec.target
-    completed = predictions.fillna(0.0, [term.effect for term in spec.terms])
-    errors = completed.groupBy("subset").agg(
-        F.count("*").alias("n_test"),
-        count_missing(target, "raw_pred").alias("n_cold"),
-        rmse(target, F.coalesce("pred", spec.raw_prediction())).alias("rmse"),
-        rmse(target, "pred").alias("rmse_warm"),
-    )
-    described = [(subset, *pair) for subset, pair in enumerate(zip(labels, model.sizes))]
-    subsets = parameter_table(predictions.sparkSession, described, f"subset int, {name} int, n_train long")
-    return subsets.join(errors, "subset", "left").fillna(0, ["n_test", "n_cold"]).drop("subset")
+    rows = both_sides(assign_folds(train, settings), test.withColumn("fold", F.lit(None).cast("int")))
+    subsets = [(F.col("fold") <= count, F.col("_is_test")) for count in counts]
+    return _score_subsets(rows, spec, penalty, subsets, "folds", counts)
+
+
+def _score_subsets(
+    rows: DataFrame,
+    spec: ModelSpec,
+    penalty: float,
+    subsets: Sequence[tuple[Column, Column]],
+    name: str,
+    labels: Sequence[int],
+) -> DataFrame:
+    errors = subset_errors(rows, [spec], [penalty], subsets)
+    return errors.select(F.get(F.lit(list(labels)), "subset").alias(name), "*").drop("model", "subset", "lam")

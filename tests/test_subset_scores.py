@@ -36,3 +36,10 @@ def test_a_row_without_a_user_can_be_tested_but_cannot_train(spark):
     assert subset_errors(rows, [MOVIE_USER], [1], [(known, ~known)]).collect() == [(0, 0, 1.0, 2, 1, 1, 2.0, None)]
     with pytest.raises(ValueError, match="user_id is null"):
         subset_errors(rows, [MOVIE_USER], [1], [(~known, known)])
+
+
+def test_a_backtest_of_many_years_shuffles_no_row_per_rating(spark):
+    ratings = dense_ratings(as_if_large(spark)).withColumn("ts", F.expr("(rating_id % 20 * 365 + 100) * 86400"))
+    work = work_of(spark, lambda: sorted(backtest_by_year(ratings).collect()))
+    assert [row[:3] for row in work.result] == [(1970 + n, 1_000 * n, 1_000) for n in range(1, 20)]
+    assert work.shuffled < N_RATINGS / 2
