@@ -43,3 +43,13 @@ def test_a_backtest_of_many_years_shuffles_no_row_per_rating(spark):
     work = work_of(spark, lambda: sorted(backtest_by_year(ratings).collect()))
     assert [row[:3] for row in work.result] == [(1970 + n, 1_000 * n, 1_000) for n in range(1, 20)]
     assert work.shuffled < N_RATINGS / 2
+
+
+def test_predicting_folds_without_tables_gives_the_same_rows_and_shuffles_none(spark):
+    def predicted(session, with_tables):
+        with fit_folds(dealt(session), METHOD, dense_catalog(session), with_tables=with_tables) as (_, rows):
+            return rows.selectExpr("rating_id", "user_id", "movie_id", "fold", "int(lam) AS lam", "pred").toArrow()
+
+    work = work_of(spark, lambda: predicted(as_if_large(spark), False))
+    assert_same_rows(work.result, predicted(spark, True))
+    assert work.shuffled < N_RATINGS / 2
