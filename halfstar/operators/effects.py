@@ -10,7 +10,8 @@ fifty fits take the scans and shuffles of one, and no rating is ever copied per
 
 The ratings are shuffled at most once for each term whose table is too large to broadcast. Terms
 that describe the first one, such as a movie's genres and year, are fitted from a roll-up that has
-at most one cell per movie.
+at most one cell per movie. A single fit of the usual terms on many ratings joins no large table to
+them at all: it packs them in blocks of users, and sends those the movie effects.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import UNDATED
 from halfstar.functions.columns import double_sql, doubles_sql, named
 from halfstar.functions.scale import clamp
+from halfstar.operators.block_residuals import BlockResiduals
 from halfstar.operators.joins import HotKeys, RepeatedLookups, entries_for, lookup
+from halfstar.operators.user_blocks import UserBlocks
 from halfstar.runtime.materialize import Measured, materialize
+from halfstar.runtime.session import task_rows
 
 # The penalty of the final model.
 DEFAULT_PENALTY = 4.75
@@ -405,8 +409,16 @@ class _RatingResiduals(_Residuals):
         self._grouped: tuple[str, RepeatedLookups] | None = None
         # A large first table travels as counts and sums, which are far fewer numbers than the effects made of them.
         self._first_effects: list[Column] = []
+        self._tables: dict[Term, Measured] = {}
+        self._blocks: BlockResiduals | None = None
+        self._may_pack = len(fits) == 1 and spec.suits_blocks(rows)
 
     def fit(self, term: Term) -> Measured:
+        if blocks := self._packed():
+            sums = blocks.by_user() if term == USER else _added_up(blocks.by_month(term.key), [term])
+            columns = {term.count: "_n", term.effect: self.fits.shrink(["_n"], ["_total"])}
+            columns |= dict(zip(self.bounds(term), ("_min", "_max")))
+            return self._subtract(term, _store_levels(sums.select(term.key, *named(**columns)), term))
         if not term.coarse:
             self._join_large_tables()
             if self._scattered and term.key in self._own_keys:
@@ -461,9 +473,26 @@ class _RatingResiduals(_Residuals):
 
     def cells_of(self, terms: Sequence[Term]) -> _CellResiduals:
         """Roll the residuals up to the combinations of the remaining terms."""
+        if blocks := self._packed():
+            by_movie = blocks.by_movie(self._tables[MONTH].frame.select(MONTH.key, MONTH.effect))
+            cells = _added_up(by_movie.join(self._tables[MOVIE].frame, MOVIE.key), terms)
+            return _CellResiduals(materialize(cells).compact(), self.fits)
         columns = {"_n": self.fits.pack(self.counts()), "_total": self.fits.pack(self.totals())}
         return _CellResiduals(materialize(self._aggregate(terms, columns)).compact(), self.fits)
 
+    def _packed(self) -> BlockResiduals | None:
+        """The ratings in blocks, from the first term on that would otherwise shuffle many of them to a large table."""
+        if self._may_pack and self.sizes[0] > task_rows(self.frame.sparkSession):
+            if not all(table.fits_broadcast for table in self._tables.values()):
+                keys = [term.key for term in (MOVIE, USER, MONTH) if term.key in self._own_keys]
+                for key, nulls in zip(keys, self.frame.select(*(F.count_if(F.isnull(key)) for key in keys)).first()):
+                    if nulls:
+                        raise ValueError(f"{key} is null in some training rows")
+                blocks = self._caches.enter_context(UserBlocks(self.frame.select(*keys, "_target")))
+                movies = self._tables[MOVIE].frame.select(MOVIE.key, F.array(MOVIE.effect))
+                self._blocks, self._may_pack = BlockResiduals(blocks, movies, *self.means, *self.fits.penalties), False
+        return self._blocks
+
     def _totals_less_own_rows(self, term: Term) -> DataFrame:
         """Each fold's count and sum per level. A rating adds to one narrow cell, however many folds it trains."""
         cells = self.frame.groupBy(term.key, "_left_out").agg(*named(_n="count(1)", _sum="sum(_target)"))
@@ -491,6 +520,7 @@ class _RatingResiduals(_Residuals):
     def _subtract(self, term: Term, table: Measured) -> Measured:
         count = f"`{term.count}`"
         self.hot.use_counts(term.key, table.frame, f"array_max({count})" if len(self.fits) > 1 else count)
+        self._tables[term] = table
         return super()._subtract(term, table)
 
     def _per_subset(self, aggregate: str) -> list[str]:
@@ -511,6 +541,10 @@ class _CellResiduals(_Residuals):
         ]
 
 
+def _added_up(sums: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    return sums.groupBy(*[term.key for term in terms]).agg(*named(_n="sum(_n)", _total="sum(_total)"))
+
+
 def _store_levels(levels: DataFrame, term: Term, **facts: str) -> Measured:
     stored = materialize(levels, null_levels=f"count_if(`{term.key}` IS NULL)", **facts)
     if stored.facts["null_levels"] and not term.null_is_level:
