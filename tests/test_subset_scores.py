@@ -53,3 +53,10 @@ def test_predicting_folds_without_tables_gives_the_same_rows_and_shuffles_none(s
     work = work_of(spark, lambda: predicted(as_if_large(spark), False))
     assert_same_rows(work.result, predicted(spark, True))
     assert work.shuffled < N_RATINGS / 2
+
+
+def test_a_learning_curve_shuffles_the_ratings_only_to_deal_them(spark):
+    ratings = dense_ratings(as_if_large(spark))
+    work = work_of(spark, lambda: sorted(learning_curve_scores(ratings, ratings.where("rating_id < 500")).collect()))
+    assert [row[:3] for row in work.result] == [(n, 2_000 * n, 500) for n in range(1, 11)]
+    assert work.shuffled < 1.5 * N_RATINGS
