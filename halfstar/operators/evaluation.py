@@ -19,12 +19,11 @@ from halfstar.operators.effects import (
     EffectModel,
     Folds,
     ModelSpec,
-    fit_effects,
     fitted_rows,
 )
 from halfstar.operators.splits import DEFAULT_SPLIT, SplitSettings, cross_validation_folds, repeated_holdouts
 from halfstar.operators.subset_scores import both_sides, fits_in_blocks, subset_errors
-from halfstar.runtime.materialize import Measured, parameter_table
+from halfstar.runtime.materialize import Measured
 
 # The validation RMSE that the final model is expected to reach.
 TARGET_RMSE = 0.8649
@@ -157,11 +156,9 @@ def score_repeated_holdouts(
     """Split, fit and score once per ``seed``."""
     seeds = list(dict.fromkeys(seeds))
     splits = repeated_holdouts(rows, seeds, settings)
-    trains = [F.expr(f"NOT held_out[{index}]") for index in range(len(seeds))]
-    model = fit_effects(splits, spec, penalty, catalog=catalog, subsets=trains)
-    held_out = splits.selectExpr("*", "posexplode(held_out) AS (_split, _held)").where("_held").drop("held_out")
-    predictions = model.transform(held_out, subset=F.col("_split")).withColumn("seed", F.get(F.lit(seeds), "subset"))
-    return score(predictions, parameter_table(rows.sparkSession, zip(seeds), "seed int"), spec.target)
+    tests = [F.col("held_out")[index] for index in range(len(seeds))]
+    errors = subset_errors(splits, [spec], [penalty], [(~test, test) for test in tests], catalog)
+    return errors.select(F.get(F.lit(seeds), "subset").alias("seed"), *_strict_scores())
 
 
 def mark_best(scores: DataFrame, measure: str, *parameters: str) -> DataFrame:

@@ -60,3 +60,11 @@ def test_a_learning_curve_shuffles_the_ratings_only_to_deal_them(spark):
     work = work_of(spark, lambda: sorted(learning_curve_scores(ratings, ratings.where("rating_id < 500")).collect()))
     assert [row[:3] for row in work.result] == [(n, 2_000 * n, 500) for n in range(1, 11)]
     assert work.shuffled < 1.5 * N_RATINGS
+
+
+def test_repeated_holdouts_shuffle_fewer_rows_than_there_are_ratings(spark):
+    session = as_if_large(spark)
+    ratings, catalog = dense_ratings(session), dense_catalog(session)
+    work = work_of(spark, lambda: score_repeated_holdouts(ratings, [3, 8], CLAMPED, 2.0, catalog).collect())
+    assert sorted((row.seed, row.n_missing) for row in work.result) == [(3, 0), (8, 0)]
+    assert work.shuffled < N_RATINGS
