@@ -41,7 +41,7 @@ def singular_values(matrix: ResidualMatrix, count: int = 10, tolerance: float =
     count = min(count, energies.rows, users.rows)
     total = energies.facts["total"]
     if count and total > ZERO_CELL_ENERGY * energies.facts["size"]:
-        with UserBlocks(matrix.cells) as cells:
+        with UserBlocks(matrix.cells, count + EXTRA_VECTORS) as cells:
             start = _first_block(energies, count + EXTRA_VECTORS, seed)
             squares = _leading_eigenvalues(cells, start, count, tolerance)
         components = [(np.sqrt(square), square / total) for square in squares]
