@@ -9,8 +9,9 @@ from halfstar.functions.columns import double_sql, named
 from halfstar.functions.scale import HIGHEST_RATING, LOWEST_RATING, clamp
 from halfstar.operators.effects import DEFAULT_PENALTY, MOVIE, USER
 from halfstar.operators.joins import lookup
-from halfstar.runtime.materialize import carry_over, materialize
-from halfstar.runtime.session import shuffle_width
+from halfstar.runtime.materialize import materialize, stage
+from halfstar.runtime.parquet import FOR_ORDERED_STAGING
+from halfstar.runtime.session import shuffle_width, wider_shuffle
 
 SLICES_PER_TASK = 16
 # How the summaries of two sets of rows combine; that of no rows is null.
@@ -30,37 +31,43 @@ def replay_predictions(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) ->
         return f"if({count} > 0, ({total}) / ({count} + {double_sql(penalty)}), 0)"
 
     n_rows, counted, stars = ratings.count(), ("sum", "1L"), ("sum", "rating")
-    overall = with_past(ratings.withColumn("_all", F.lit(0)), "_all", "ts", n_rows, _n=counted, _stars=stars)
-    means = carry_over(overall.select(*ratings.columns, *named(mu="try_divide(_stars, _n)")))
-
-    by_movie = with_past(means.frame, MOVIE.key, "ts", n_rows, n_movie=counted, _stars=stars)
-    movie_pred = named(movie_pred=f"mu + {shrunk('_stars - n_movie * mu', 'n_movie')}")
-    movies = carry_over(by_movie.select("*", *movie_pred).drop("_stars"), means)
-
-    own = dict(_excess=("sum", "rating - movie_pred"), _low=("min", "rating"), _high=("max", "rating"))
-    by_user = with_past(movies.frame, USER.key, "ts", n_rows, n_user=counted, **own)
+    rows = ratings.withColumn("_all", F.lit(0))
+    by_movie = with_past(rows, MOVIE.key, "ts", n_rows, n_movie=counted, _movie_stars=stars)
+    overall = with_past(by_movie, "_all", "ts", n_rows, outline=rows, _n=counted, _stars=stars)
+    # Counts and sums of stars take far fewer bytes than the fractions made of them, so those are derived on reading.
+    stored = stage(overall.drop("_all"), options=FOR_ORDERED_STAGING)
+    means = stored.select(*ratings.columns, *named(mu="try_divide(_stars, _n)"), "n_movie", "_movie_stars")
+
+    movie_pred = f"(mu + {shrunk('_movie_stars - n_movie * mu', 'n_movie')})"
+    own = dict(_excess=("sum", f"rating - {movie_pred}"), _low=("min", "rating"), _high=("max", "rating"))
+    past = with_past(means, USER.key, "ts", n_rows, n_user=counted, **own)
+    by_user = past.select(*ratings.columns, "mu", "n_movie", *named(movie_pred=movie_pred), "n_user", *own)
     raw = by_user.select("*", *named(raw_pred=f"movie_pred + {shrunk('_excess', 'n_user')}"))
     bounded = raw.fillna({"_low": LOWEST_RATING, "_high": HIGHEST_RATING})
     return bounded.withColumn("pred", clamp("raw_pred", "_low", "_high")).drop(*own)
 
 
-def with_past(rows: DataFrame, key: str, time: str, n_rows: int, **summaries: tuple[str, str]) -> DataFrame:
+def with_past(
+    rows: DataFrame, key: str, time: str, n_rows: int, outline: DataFrame | None = None, **summaries: tuple[str, str]
+) -> DataFrame:
     """Add summaries, given as ``name=(sum | min | max, SQL)``, of the rows of the same key with a smaller time.
 
     A sum of no rows is 0. Keys and times may not be null. ``n_rows``, the rough size of the table, only arranges the
-    work, and ``rows`` is read three times.
+    work. ``rows`` is read three times, or once if there is an ``outline``: the same rows, cheaper to read, with at
+    least the columns that the summaries need.
 
     The times of a few sampled rows fence their keys' histories into slices, so a key gets slices in proportion to its
     rows. A task orders single slices, and adds the summaries of the slices before. The rows right on a fence are
     simultaneous and have no past among themselves, so however many they are, they need not meet.
     """
-    share = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession) / max(n_rows, 1), 1.0)
-    by_key = rows.sample(share, seed=0).groupBy(key).agg(*named(_fences=f"sort_array(collect_set(`{time}`))"))
+    outline, partitions = rows if outline is None else outline, wider_shuffle(rows.sparkSession, n_rows)
+    share = min(SLICES_PER_TASK * (partitions or shuffle_width(rows.sparkSession)) / max(n_rows, 1), 1.0)
+    by_key = outline.sample(share, seed=0).groupBy(key).agg(*named(_fences=f"sort_array(collect_set(`{time}`))"))
     fences = materialize(by_key, most="coalesce(max(size(_fences)), 0)")
-    sliced = _with_slice(lookup(rows, fences, key), time, fences.facts["most"])
+    sliced, outlined = (_with_slice(lookup(one, fences, key), time, fences.facts["most"]) for one in (rows, outline))
     aggregates = {name: F.expr(f"{how}({value})") for name, (how, value) in summaries.items()}
 
-    totals = sliced.where("_is_fenced").groupBy(key, "_slice").agg(*(sql.alias(n) for n, sql in aggregates.items()))
+    totals = outlined.where("_is_fenced").groupBy(key, "_slice").agg(*(sql.alias(n) for n, sql in aggregates.items()))
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {f"_carried_{n}": F.expr(f"{how}(`{n}`)").over(earlier_slices) for n, (how, _) in summaries.items()}
     before_slice = materialize(totals.withColumns(carried).drop(*summaries))
@@ -68,6 +75,10 @@ def with_past(rows: DataFrame, key: str, time: str, n_rows: int, **summaries: tu
     in_slice = Window.partitionBy(key, "_slice", "_spread")
     earlier_moments = in_slice.orderBy("_moment").rangeBetween(Window.unboundedPreceding, -1)
     moments = sliced.withColumn("_spread", F.expr("if(_slice % 2 = 1, spark_partition_id(), 0)"))
+    if partitions:
+        # A task with more rows than it can hold would spill. Partitions by a constant key would be shuffled again.
+        task = F.pmod(F.hash(key, "_slice", "_spread"), F.lit(partitions))
+        moments = moments.withColumn("_spread", task).repartitionById(partitions, F.col("_spread"))
     moments = moments.withColumn("_moment", F.dense_rank().over(in_slice.orderBy(time)))
     within = moments.withColumns({name: sql.over(earlier_moments) for name, sql in aggregates.items()})
     whole = {name: COMBINED[how].format(f"`{name}`", f"`_carried_{name}`") for name, (how, _) in summaries.items()}

@@ -81,7 +81,12 @@ def carry_over(frame: DataFrame, *spent: Measured | None, **facts: str) -> Measu
     return replace(written, files=files)
 
 
-def stage(frame: DataFrame, files: Scratch | None = None, route_by: str | None = None) -> DataFrame:
+def stage(
+    frame: DataFrame,
+    files: Scratch | None = None,
+    route_by: str | None = None,
+    options: Mapping[str, str] = FOR_STAGING,
+) -> DataFrame:
     """Write a large table to the shared folder as Parquet, and read it back.
 
     Unlike a checkpoint the copy is compressed, and later passes read only the columns they need.
@@ -89,7 +94,7 @@ def stage(frame: DataFrame, files: Scratch | None = None, route_by: str | None =
     ``route_by``, a boolean column that then comes last, reads only the rows that it keeps.
     """
     path = (files or Scratch(frame.sparkSession)).path
-    write_parquet(frame, path, FOR_STAGING, route_by)
+    write_parquet(frame, path, options, route_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

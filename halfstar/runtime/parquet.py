@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 # Most columns are ids, for which building a dictionary takes a third of the time and saves little.
 FOR_STAGING = {"parquet.enable.dictionary": "false"}
+# For rows in order, with running counts: whole numbers are stored as differences, in as few bits as these need.
+FOR_ORDERED_STAGING = FOR_STAGING | {"parquet.writer.version": "v2", "compression": "zstd"}
 # A user's ratings may lie anywhere in a table, so the least and greatest id of a row group rule out nothing. A Bloom
 # filter does. Each shrinks to the ids that it holds, and at its largest, 1 MiB, has eight bits for every row.
 FOR_USER_LOOKUPS = {

@@ -5,9 +5,11 @@ import random
 import pytest
 
 from halfstar.operators.history import replay_predictions, with_past
+from halfstar.runtime import materialize
 from halfstar.sources.tables import SCHEMAS
 from tests.made_up_data import LARGEST, SMALLEST
-from tests.support import table
+from tests.support import assert_same_rows, table
+from tests.work_done import dense_ratings, work_of
 
 
 @pytest.mark.parametrize("assumed_rows", [1, 600, 10**9])
@@ -42,3 +44,21 @@ def test_a_hand_worked_replay(spark):
     assert found[:3] == [(0, 0, None, None, None, None)] * 2 + [(1, 1, 3, 3.5, 3.5, 2)]
     assert found[3] == pytest.approx((0, 2, 11 / 3, 11 / 3, 11 / 3 + 0.5, 11 / 3 + 0.5))
     assert found[4] == pytest.approx((2, 0, 11 / 3, 38 / 9, 38 / 9, 38 / 9))
+
+
+def test_a_replay_stores_the_ratings_once_and_orders_no_more_than_a_task_can_hold(spark, monkeypatch):
+    def replayed(session):
+        return replay_predictions(dense_ratings(session).selectExpr("*", "rating_id * 7919 % 5003 AS ts")).toArrow()
+
+    expected, session = replayed(spark), spark.newSession()
+    session.conf.set("spark.halfstar.taskRows", "2000")
+    write, written = materialize.write_parquet, []
+
+    def watched(rows, *arguments):
+        written.append("rating_id" in rows.columns)
+        write(rows, *arguments)
+
+    monkeypatch.setattr(materialize, "write_parquet", watched)
+    work = work_of(spark, lambda: replayed(session))
+    assert_same_rows(work.result, expected)
+    assert sum(written) == 1 and work.per_task <= 2_000
