@@ -16,11 +16,15 @@ N_RATINGS = 20_000
 
 @dataclass(frozen=True)
 class Work:
-    """An action's result, the rows that it shuffled, and the most rows that the tasks of a stage read on average."""
+    """An action's result, the rows that it shuffled, and the most rows that the tasks of a stage read on average.
+
+    ``total`` adds up any other metric of its stages, given Spark's name for it.
+    """
 
     result: Any
     shuffled: int
     per_task: float
+    total: Callable[[str], int]
 
 
 def work_of(spark: SparkSession, action: Callable[[], Any]) -> Work:
@@ -36,7 +40,11 @@ def work_of(spark: SparkSession, action: Callable[[], Any]) -> Work:
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     stages = [status.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     per_task = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
-    return Work(result, sum(stage.shuffleWriteRecords() for stage in stages), per_task)
+
+    def total(metric: str) -> int:
+        return sum(getattr(stage, metric)() for stage in stages)
+
+    return Work(result, total("shuffleWriteRecords"), per_task, total)
 
 
 def as_if_large(spark: SparkSession, task_rows: int = 6_000) -> SparkSession:
