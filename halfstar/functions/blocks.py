@@ -31,9 +31,10 @@ class Block:
     @classmethod
     def unpacked(cls, packed: pa.Table) -> Block:
         """The block that a table of one packed row holds."""
-        rows = unpack(packed["rows"][0])
-        movie = rows["_movie"].to_numpy().astype(np.intp)
-        return cls(rows.drop_columns("_movie"), packed["users"][0].values, packed["movies"][0].values, movie)
+        lists = unpack(packed["rows"][0])
+        columns = {name: lists[name][0].values for name in lists.column_names}
+        users, movies, movie = map(columns.pop, ("_users", "_movies", "_movie"))
+        return cls(pa.table(columns), users, movies, movie.to_numpy().astype(np.intp))
 
     def runs(self, size: int) -> Iterator[tuple[Block, np.ndarray]]:
         """Cut the block between users into blocks of about ``size`` rows, each with its movies' places in this one."""
@@ -109,6 +110,12 @@ def pack(rows: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def pack_block(rows: pa.Table, users: pa.Array, movies: pa.Array) -> bytes:
+    """Compress a block into one value. Its columns differ in length, so each becomes one list."""
+    columns = {name: rows[name].combine_chunks() for name in rows.column_names} | {"_users": users, "_movies": movies}
+    return pack(pa.table({name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in columns.items()}))
+
+
 def unpack(packed: pa.Scalar) -> pa.Table:
     """The table that ``pack`` compressed."""
     return pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -15,10 +15,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.blocks import Block, in_key_order, in_tables, keyed, pack, unpack
+from halfstar.functions.blocks import Block, in_key_order, in_tables, keyed, pack, pack_block, unpack
 from halfstar.functions.columns import named
 from halfstar.functions.parcels import added_up, in_columns, parcel_schema, parcels, scattered
 from halfstar.runtime.session import DEFAULT_TASK_ROWS, block_rows
@@ -56,11 +56,10 @@ class UserBlocks:
         # Spark would shuffle a table of a single partition again in every pass.
         self._width = max(self._count, 2)
         self._kept: list[DataFrame] = []
-        user_type, movie_type = self._types[USER_KEY], self._types[MOVIE_KEY]
-        schema = f"block int, users array<{user_type}>, movies array<{movie_type}>, rows binary"
         parts = self._placed(_parts(rows, fences, busy, pieces)).groupBy("block")
         index = _indexer(alike_in, _varying(rows, busy, alike_in) if alike_in and len(busy) else busy[:0])
-        self._blocks = self._keep(self._placed(parts.applyInArrow(index, schema)).sortWithinPartitions("block"))
+        # Spark knows that an aggregate leaves each block in its partition, so no second shuffle has to place it.
+        self._blocks = self._keep(parts.agg(index("rows").alias("rows")).sortWithinPartitions("block"))
 
     def __enter__(self) -> UserBlocks:
         return self
@@ -326,12 +325,13 @@ def _varying(rows: DataFrame, busy: np.ndarray, column: str) -> np.ndarray:
     return varying.toArrow()[USER_KEY].to_numpy()
 
 
-def _indexer(alike_in: str | None, varying: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    """A function from the parts of one block to the row that ``Block`` reads."""
+def _indexer(alike_in: str | None, varying: np.ndarray) -> Callable[[str], Column]:
+    """An aggregate from the parts of one block to the value that ``Block`` reads."""
     keys = [USER_KEY, MOVIE_KEY]
 
-    def index(parts: pa.Table) -> pa.Table:
-        rows = pa.concat_tables(map(unpack, parts["rows"]))
+    @F.arrow_udf("binary")
+    def index(parts: pa.Array) -> bytes:
+        rows = pa.concat_tables(map(unpack, parts))
         (users, user), (movies, movie) = (np.unique(rows[key].to_numpy(), return_inverse=True) for key in keys)
         order = np.argsort(user * len(movies) + movie)
         indexed = rows.append_column("_movie", pa.array(movie.astype(np.int32))).drop_columns(keys).take(order)
@@ -342,7 +342,7 @@ def _indexer(alike_in: str | None, varying: np.ndarray) -> Callable[[pa.Table],
             values, alike = indexed[alike_in].to_numpy(), ~np.isin(users, varying)
             alike[user[values != values[is_first][user]]] = False
             indexed = indexed.append_column("_alike", pa.array(alike[user]))
-        return pa.table({"block": parts["block"][:1], "users": [users], "movies": [movies], "rows": [pack(indexed)]})
+        return pack_block(indexed, pa.array(users), pa.array(movies))
 
     return index
 
