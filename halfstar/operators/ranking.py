@@ -26,13 +26,14 @@ def shuffle_key(id_column: str, seed: int, tag: str) -> Column:
 def number_shuffled(rows: DataFrame, id_column: str, name: str, *, seed: int, tag: str) -> DataFrame:
     """Number the rows from 1 in the order of their ``shuffle_key``.
 
-    The keys are uniform, so equal ranges of them make even partitions without sampling the data. They are
-    computed again after the shuffle, because they would be most of its bytes.
+    The keys are uniform, so equal ranges of them make even partitions without sampling the data. They would be
+    most of the bytes of the shuffle and the sort, so no row carries its key. The sort computes it again, in binary:
+    Spark compares the first eight bytes directly, and those of the hexadecimal text would often tie.
     """
     width, key = shuffle_width(rows.sparkSession), shuffle_key(id_column, seed, tag)
     key_range = F.shiftright(F.conv(F.substring(key, 1, 6), 16, 10).cast("long") * width, 24).cast("int")
-    keyed = rows.repartitionById(width, key_range).withColumn("_key", key)
-    return _number_in_place(keyed.sortWithinPartitions("_key", id_column).drop("_key"), name)
+    in_order = rows.repartitionById(width, key_range).sortWithinPartitions(F.unhex(key), id_column)
+    return _number_in_place(in_order, name)
 
 
 def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str, files: Scratch | None = None) -> DataFrame:

@@ -1,12 +1,38 @@
 """Tuning reads, sorts and stores no more than it needs."""
 
+from hashlib import md5
+
+from halfstar.operators import ranking
 from halfstar.operators.evaluation import SWEPT_METHODS, sweep
+from halfstar.operators.splits import assign_folds
+from tests.support import plan_of
 from tests.work_done import N_RATINGS, as_if_large, dense_catalog, dense_ratings, work_of
 
 
+def plans_given_to(monkeypatch, module, name):
+    """A list that gets the plan of every table which the module passes to its function of this name."""
+    plans, function = [], getattr(module, name)
+
+    def watched(frame, *arguments, **options):
+        plans.append(plan_of(frame))
+        return function(frame, *arguments, **options)
+
+    monkeypatch.setattr(module, name, watched)
+    return plans
+
+
 def test_a_sweep_counts_its_rows_in_the_pass_that_checks_them(spark):
     session = as_if_large(spark)
     train = test = dense_ratings(session)
     work = work_of(spark, lambda: sweep(train, test, SWEPT_METHODS, dense_catalog(session)))
     assert {row.n_test for row in work.result.collect()} == {N_RATINGS}
     assert work.total("inputRecords") < 3.5 * 2 * N_RATINGS
+
+
+def test_folds_follow_the_keys_although_no_sorted_row_carries_one(spark, monkeypatch):
+    plans = plans_given_to(monkeypatch, ranking, "stage")
+    folds = dict(assign_folds(dense_ratings(spark)).select("rating_id", "fold").collect())
+    in_order = sorted(range(N_RATINGS), key=lambda number: md5(f"1:fold:{number}".encode()).hexdigest())
+    assert folds == {number: place % 10 + 1 for place, number in enumerate(in_order)}
+    (plan,) = plans
+    assert "Exchange" in plan.split("Sort [")[1].splitlines()[1]
