@@ -2,9 +2,11 @@
 
 from hashlib import md5
 
-from halfstar.operators import ranking
+from halfstar.operators import joins, ranking
 from halfstar.operators.evaluation import SWEPT_METHODS, sweep
-from halfstar.operators.splits import assign_folds
+from halfstar.operators.splits import assign_folds, holdout
+from halfstar.sources.store import Store
+from halfstar.study import Study
 from tests.support import plan_of
 from tests.work_done import N_RATINGS, as_if_large, dense_catalog, dense_ratings, work_of
 
@@ -36,3 +38,17 @@ def test_folds_follow_the_keys_although_no_sorted_row_carries_one(spark, monkeyp
     assert folds == {number: place % 10 + 1 for place, number in enumerate(in_order)}
     (plan,) = plans
     assert "Exchange" in plan.split("Sort [")[1].splitlines()[1]
+
+
+def test_preparing_a_study_seeks_hit_movies_once_and_without_drawing_the_split(spark, monkeypatch, tmp_path):
+    session, plans = as_if_large(spark), plans_given_to(monkeypatch, joins, "carry_over")
+    line = "concat_ws('::', user_id, movie_id, rating, 946684800) AS line"
+    ratings = dense_ratings(session).selectExpr("rating_id AS line_id", line)
+    movies = session.range(41).selectExpr("id AS line_id", "concat(id, '::Title (2000)::Drama') AS line")
+    dataset = Study(Store(session, str(tmp_path))).prepare(ratings, movies)
+    assert dataset.read("dev").union(dataset.read("validation")).where("genres = 'Drama'").count() == N_RATINGS
+    assert len(plans) == 1 and "md5" not in plans[0]
+
+
+def test_reading_a_holdout_hashes_each_id_once(spark):
+    assert plan_of(holdout(dense_ratings(spark))).count("md5(") == 1
