@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import named
 from halfstar.runtime.files import Scratch
 from halfstar.runtime.materialize import collect_bounded, stage
+from halfstar.runtime.parquet import FOR_ORDERED_STAGING, FOR_STAGING
 from halfstar.runtime.session import shuffle_width
 
 
@@ -33,7 +34,7 @@ def number_shuffled(rows: DataFrame, id_column: str, name: str, *, seed: int, ta
     width, key = shuffle_width(rows.sparkSession), shuffle_key(id_column, seed, tag)
     key_range = F.shiftright(F.conv(F.substring(key, 1, 6), 16, 10).cast("long") * width, 24).cast("int")
     in_order = rows.repartitionById(width, key_range).sortWithinPartitions(F.unhex(key), id_column)
-    return _number_in_place(in_order, name)
+    return _number_in_place(in_order, name, options=FOR_ORDERED_STAGING)
 
 
 def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str, files: Scratch | None = None) -> DataFrame:
@@ -71,11 +72,14 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataF
     return rows.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def _number_in_place(in_order: DataFrame, name: str, files: Scratch | None = None) -> DataFrame:
+def _number_in_place(
+    in_order: DataFrame, name: str, files: Scratch | None = None, options: Mapping[str, str] = FOR_STAGING
+) -> DataFrame:
     """Store the rows with their place in their partition, and add the sizes of the partitions before it."""
     # The lower 33 bits of this id count the rows of a partition from zero.
     place = f"monotonically_increasing_id() & {2**33 - 1}"
-    placed = stage(in_order.select("*", *named(_partition="spark_partition_id()", _place=place)), files)
+    marked = in_order.select("*", *named(_partition="spark_partition_id()", _place=place))
+    placed = stage(marked, files, options=options)
     number = _total_of_earlier_partitions(placed, F.count("*")) + F.col("_place") + 1
     return placed.withColumn(name, number).drop("_partition", "_place")
 

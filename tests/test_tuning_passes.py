@@ -52,3 +52,8 @@ def test_preparing_a_study_seeks_hit_movies_once_and_without_drawing_the_split(s
 
 def test_reading_a_holdout_hashes_each_id_once(spark):
     assert plan_of(holdout(dense_ratings(spark))).count("md5(") == 1
+
+
+def test_dealt_ratings_are_stored_in_a_few_bytes_each(spark):
+    work = work_of(spark, lambda: assign_folds(dense_ratings(spark).drop("month_key")))
+    assert work.result.count() == N_RATINGS and 0 < work.total("outputBytes") < 8 * N_RATINGS
